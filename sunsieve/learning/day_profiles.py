@@ -44,10 +44,12 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 0) -> D
     """
     profiles = checkpointed(profiles)
     centres: Centres = [[0.0] * HOURS]
-    if not profiles.isEmpty():
+    # MLlib cannot fit fewer than two distinct points.
+    if profiles.select("shape").distinct().limit(2).count() == 2:
         vectors = profiles.select(array_to_vector(F.col("shape")).alias("features"))
         fitted = KMeans(k=clusters, seed=seed, maxIter=100, tol=_SAME).fit(vectors)
-        centres = _settle(profiles, [centre.tolist() for centre in fitted.clusterCenters()], clusters)
+        centres = [centre.tolist() for centre in fitted.clusterCenters()]
+    centres = _settle(profiles, centres, clusters)
     return profiles.withColumn("nearest", _nearest(sorted(centres, key=sum))).selectExpr(
         "station_id",
         "profile_date",
@@ -69,6 +71,8 @@ def _settle(profiles: DataFrame, centres: Centres, clusters: int) -> Centres:
             )
             .collect()
         )
+        if not groups:
+            return centres
         moved = any(math.dist(group.mean, centres[group.cluster_id]) > _SAME for group in groups)
         centres = [group.mean for group in groups]
         worst = max(group.worst for group in groups)

@@ -7,9 +7,9 @@ work, and lets streams keep a few numbers per open window. :func:`finish` turns
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from datetime import timedelta
-from math import gcd
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -112,7 +112,7 @@ def sliding_window_metrics(
     Readings are aggregated once into tiles that no frame boundary cuts, and only the tiles are
     copied into the frames that overlap them.
     """
-    tile = timedelta(microseconds=gcd(micros(size), micros(slide)))
+    tile = timedelta(microseconds=math.gcd(micros(size), micros(slide)))
     tiles = with_slot(readings, tile).groupBy(*WINDOW_KEY).agg(*partials_of_readings())
     framed = with_frames(tiles, "slot_start", size, slide)
     return finish(framed.groupBy("plant_id", "frame_start").agg(*merged_partials()))
@@ -120,8 +120,9 @@ def sliding_window_metrics(
 
 def with_frames(rows: DataFrame, time: str, size: timedelta, slide: timedelta) -> DataFrame:
     """Repeat each row for every sliding frame that holds its ``time``, adding ``frame_start``."""
-    frame = F.window(time, f"{micros(size)} microseconds", f"{micros(slide)} microseconds")
-    return rows.withColumn("frame_start", frame.getField("start"))
+    starts = [floor_to(time, slide, -back * slide) for back in range(math.ceil(size / slide))]
+    framed = rows.withColumn("frame_start", F.explode(F.array(*starts)))
+    return framed.where(F.col(time) < shifted("frame_start", size)) if size % slide else framed
 
 
 def distinct_panes(telemetry: DataFrame) -> DataFrame:

@@ -6,6 +6,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+STARTUP = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column doubles the time to plan a micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # The default INT96 timestamps have no statistics, so time filters could not skip row groups.
@@ -22,7 +28,7 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or create a session. ``settings`` and the cluster's own ones win over the defaults."""
-    builder = SparkSession.builder.appName("sunsieve").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("sunsieve").config(map=STARTUP)
     if master:
         builder = builder.master(master)
     spark = builder.config(map=dict(settings or {})).getOrCreate()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -24,10 +25,10 @@ BACKFILL = "backfill"
 RECOVERED_READINGS = Layout({"dead_letter_id": "string", **schemas.READING}, "event_date", "event_ts")
 
 
-def consolidate(inserts: DataFrame, table: Table) -> None:
-    """Replace ``table`` by the streamed ``inserts``, each once, in one load per day.
+def consolidate(inserts: DataFrame, table: Table, days: Collection[str] | None = None) -> None:
+    """Replace ``table``, or some days of it, by the ``inserts``: each once, in one load per day.
 
-    The inserts may be the table's own rows.
+    The inserts may be the table's own rows, of days that no job is still writing to.
     """
     columns = table.layout.columns
     if {name: kind for name, kind in inserts.dtypes if name in columns} != columns:
@@ -37,8 +38,8 @@ def consolidate(inserts: DataFrame, table: Table) -> None:
     expected, broken = inserts.agg(F.count_distinct("event_id"), F.count_if(incomplete)).first()
     if broken:
         raise TableError(f"{broken} rows lack a value in one of {', '.join(required)}")
-    table.replace(distinct_panes(inserts))
-    table.expect_rows(expected)
+    table.replace(distinct_panes(inserts), days)
+    table.expect_rows(expected, days)
 
 
 def backfill(readings: DataFrame, table: Table) -> None:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from sunsieve import files, workspace
 from sunsieve.functions import literals
+from sunsieve.functions.barrier import computed_once
 from sunsieve.functions.times import utc_date
 from sunsieve.schemas import Columns, ddl
 
@@ -119,9 +120,9 @@ class Table:
         days = rows.select(utc_date(self.layout.day_of).cast("string")).distinct()
         return {row[0] for row in days.collect()}
 
-    def expect_rows(self, expected: int) -> None:
-        """Fail unless the table holds exactly this many rows."""
-        found = self.read().count()
+    def expect_rows(self, expected: int, days: Collection[str] | None = None) -> None:
+        """Fail unless the table, or the given days of it, hold exactly this many rows."""
+        found = self.read(days).count()
         if found != expected:
             raise TableError(f"table {self.name} holds {found} rows instead of {expected}")
 
@@ -180,6 +181,9 @@ class Table:
         partition_by = [self.layout.day_column, LOAD_ID]
         if self.layout.cluster_by:
             order = [*partition_by, *self.layout.cluster_by, self.layout.day_of]
+            # Seen as a constant, the load id would be dropped from the sort. The writer would then
+            # miss it there, and replace the whole sort by one on the partition columns.
+            rows = computed_once(rows, LOAD_ID)
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         else:
             rows = rows.hint("rebalance", *partition_by)

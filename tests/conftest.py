@@ -8,7 +8,6 @@ import time
 import pytest
 
 from sunsieve.session import build_session
-from tests.support import connect
 
 # Spark hands timestamps to Python in the process's zone.
 os.environ["TZ"] = "UTC"
@@ -28,7 +27,6 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         # Far from UTC and with summer time, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "Australia/Lord_Howe",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -40,9 +38,3 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir(request):
     return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables"))
-
-
-@pytest.fixture(scope="session")
-def duck(data_dir):
-    with connect(data_dir) as connection:
-        yield connection

@@ -1,12 +1,88 @@
-"""Every query that has an SQL statement gives its rows on the sample tables."""
+"""Queries give the rows of their SQL statements, on the sample tables and on awkward ones."""
+
+from __future__ import annotations
+
+import uuid
 
 import pytest
 
 from sunsieve import catalog
-from sunsieve.plans import sql
-from tests.support import assert_same_rows, records, stated
+from sunsieve.plans import quality, reports, sql, telemetry
+from tests import awkward
+from tests.support import assert_same_rows, connect, records, stated, write_tables
+
+
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def tables(request, tmp_path_factory):
+    if request.param == "sample":
+        return request.getfixturevalue("data_dir")
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables())
 
 
 @pytest.mark.parametrize("name", sql.stated_queries())
-def test_query_matches_its_statement(spark, data_dir, name):
-    assert_same_rows(records(catalog.queries()[name](spark, data_dir)), stated(data_dir, name))
+def test_query_matches_its_statement(spark, tables, name):
+    assert_same_rows(records(catalog.queries()[name](spark, tables)), stated(tables, name))
+
+
+def test_reports_come_in_order(spark, data_dir):
+    totals = [row["total_records"] for row in records(reports.report_plant_arrivals(spark, data_dir))]
+    assert totals == sorted(totals, reverse=True)
+
+
+def test_the_live_job_stores_every_pane_under_an_id_of_its_own(spark, tables):
+    rows = records(telemetry.live_telemetry_job(spark, tables))
+    assert len({uuid.UUID(row.pop("event_id")) for row in rows}) == len(rows)
+    assert all([row.pop("ingestion_timestamp") for row in rows])
+    assert_same_rows(rows, stated(tables, "_live_panes"))
+
+
+def test_every_rejected_message_becomes_a_dead_letter(spark, tables):
+    accepted = {row["message_id"] for row in stated(tables, "parse_readings")}
+    with connect(tables) as duck:
+        messages = duck.sql("SELECT message_id, payload FROM raw_messages").fetchall()
+    rows = records(telemetry.live_dead_letter_job(spark, tables))
+    assert sorted((row["message_id"], row["original_payload"]) for row in rows) == sorted(
+        (number, body.decode(errors="replace")[:10_000])
+        for number, body in messages
+        if number not in accepted
+    )
+    assert len({uuid.UUID(row["event_id"]) for row in rows}) == len(rows)
+
+
+def test_failures_of_all_steps_share_one_table(spark, tables):
+    rows = records(telemetry.dead_letter_union(spark, tables))
+    for row in rows:
+        assert len(row.pop("original_payload")) <= 10_000
+        assert 1 <= len(row.pop("error_message")) <= 500
+    assert_same_rows(rows, stated(tables, "_run_failures"))
+
+
+def test_delay_quantiles_are_within_half_a_percent_of_rank(spark, tables):
+    with connect(tables) as duck:
+        delays = dict(
+            duck.sql("""
+                SELECT plant_id, list_sort(list(epoch_us(publish_ts - event_ts) / 1e6))
+                FROM sensor_readings GROUP BY ROLLUP (plant_id)""").fetchall()
+        )
+    rows = records(quality.approx_delay_quantiles(spark, tables))
+    assert len(rows) == len(delays)
+    for row in rows:
+        exact = delays[row["plant_id"] if row["scope"] == "plant" else None]
+        assert row["reading_count"] == len(exact)
+        for name, quantile in (("p50_s", 0.5), ("p95_s", 0.95), ("p99_s", 0.99)):
+            low, high = (int((quantile + side) * len(exact)) for side in (-0.005, 0.005))
+            assert exact[max(low - 1, 0)] <= row[name] <= exact[high]
+
+
+def test_active_sensors_are_within_five_percent(spark, tables):
+    with connect(tables) as duck:
+        exact = duck.sql("""
+            SELECT grain, date_trunc(grain, event_ts) AS period_start, count(*) AS reading_count,
+                count(DISTINCT (plant_id, sensor_id))::DOUBLE AS sensor_estimate,
+                count(DISTINCT event_id)::DOUBLE AS event_estimate
+            FROM sensor_readings, (VALUES ('hour'), ('day')) grains(grain) GROUP BY ALL""")
+        expected = records(exact)
+    rows = records(quality.approx_active_sensors(spark, tables))
+    for row in rows:
+        row.update({name: float(row[name]) for name in ("sensor_estimate", "event_estimate")})
+    assert_same_rows(rows, expected, tolerance=0.05)
