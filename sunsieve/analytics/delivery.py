@@ -129,9 +129,10 @@ def active_sensors(readings: DataFrame) -> DataFrame:
     estimate depends neither on the order of the rows nor on repeats.
     """
     counted = {"sensor_estimate": F.xxhash64(*SENSOR), "event_estimate": F.xxhash64("event_id")}
-    hours = readings.groupBy(times.floor_to("event_ts", HOUR).alias("hour")).agg(
+    sketches = (F.theta_sketch_agg(key, _DISTINCT_SKETCH_BITS) for key in counted.values())
+    hours = readings.groupBy(times.floor_to("event_ts", HOUR).alias("hour"), _merge_part()).agg(
         F.count("*").alias("readings"),
-        *(F.theta_sketch_agg(key, _DISTINCT_SKETCH_BITS).alias(name) for name, key in counted.items()),
+        *(sketch.alias(name) for name, sketch in zip(counted, sketches)),
     )
     return (
         hours.withColumn("day", times.floor_to("hour", DAY))

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunsieve.functions.times import HOUR, SLOT, shifted
+from sunsieve.functions.times import SLOT, shifted
 from sunsieve.operators import ordered
 from sunsieve.operators.prediction import DAYLIGHT_GHI
-from sunsieve.operators.quantiles import exact_quantiles
+from sunsieve.operators.quantiles import quantiles_by_rank
+from sunsieve.operators.skew import by_group_size
 from sunsieve.operators.windows import WINDOW_KEY, window_metrics, with_slot
 from sunsieve.schemas import SENSOR
 from sunsieve.workspace import checkpointed
@@ -17,9 +20,18 @@ from sunsieve.workspace import checkpointed
 def stuck_sensors(readings: DataFrame, min_samples: int = 6) -> DataFrame:
     """Runs in which a sensor sent exactly the same values at successive times."""
     values = F.struct("lmd_ghi", "power_mw", "module_temp_c", "ambient_temp_c")
-    samples = readings.groupBy(*SENSOR, "event_ts").agg(F.min(values).alias("values"))
+
+    def runs(rows: DataFrame, block: timedelta | None) -> DataFrame:
+        samples = rows.groupBy(*SENSOR, "event_ts").agg(F.min(values).alias("values"))
+        return ordered.runs(samples, SENSOR, "event_ts", "values", block)
+
     return (
-        ordered.runs(samples, SENSOR, "event_ts", "values", block=HOUR)
+        by_group_size(
+            readings,
+            SENSOR,
+            quiet=lambda rows: runs(rows.repartition(*SENSOR), block=None),
+            busy=lambda rows: runs(rows, block=SLOT),
+        )
         .where(F.col("row_count") >= min_samples)
         .selectExpr(
             *SENSOR,
@@ -40,25 +52,11 @@ def peer_deviation(
         .groupBy(*WINDOW_KEY, "sensor_id")
         .agg(F.avg("module_temp_c").alias("temp"), F.avg("lmd_ghi").alias("ghi"))
     )
-    medians = exact_quantiles(
-        means.unpivot(WINDOW_KEY, ["temp", "ghi"], "measure", "mean"),
-        [*WINDOW_KEY, "measure"],
-        "mean",
-        {"median": 0.5},
-        bucket_width=1,
-    )
-    peers = (
-        medians.where(F.col("value_count") >= min_peers)
-        .groupBy(*WINDOW_KEY)
-        .agg(
-            F.expr("max(median) FILTER (WHERE measure = 'temp') AS median_temp"),
-            F.expr("max(median) FILTER (WHERE measure = 'ghi') AS median_ghi"),
-        )
-    )
+    compared = by_group_size(means, WINDOW_KEY, _with_medians, _with_medians_by_rank)
     too_warm_or_cold = F.expr("abs(own_temp_c - peer_temp_c)") > max_temp_gap_c
     too_bright_or_dark = F.expr("abs(own_ghi - peer_ghi)") > max_ghi_share * F.col("peer_ghi")
     return (
-        means.join(peers, WINDOW_KEY)
+        compared.where(F.col("peers") >= min_peers)
         .groupBy(*SENSOR)
         .agg(
             F.count("*").alias("slot_count"),
@@ -71,6 +69,21 @@ def peer_deviation(
     )
 
 
+def _with_medians(means: DataFrame) -> DataFrame:
+    slot = Window.partitionBy(*WINDOW_KEY)
+    medians = {f"median_{measure}": F.median(measure).over(slot) for measure in ("temp", "ghi")}
+    return means.withColumns({"peers": F.count("*").over(slot), **medians})
+
+
+def _with_medians_by_rank(means: DataFrame) -> DataFrame:
+    temp, ghi = (
+        quantiles_by_rank(means, WINDOW_KEY, measure, {f"median_{measure}": 0.5}, bucket_width=0.1)
+        for measure in ("temp", "ghi")
+    )
+    medians = temp.withColumnRenamed("value_count", "peers").join(ghi, WINDOW_KEY)
+    return means.join(medians.drop("value_count"), WINDOW_KEY)
+
+
 def irradiance_drop_causes(
     readings: DataFrame, drop_ratio: float = 0.5, steady_ratio: float = 0.7
 ) -> DataFrame:

@@ -24,7 +24,7 @@ def remainder(value: str) -> str:
     exact = f"cast({value} AS decimal(32, 28)) * {_UNITS_IN_ONE}BD"
     return f"""
         CASE WHEN {units(value)} / {_UNITS_IN_ONE} <> {value}
-        THEN cast({exact} - cast({units(value)} AS decimal(9, 0)) AS decimal(28, 24)) END"""
+        THEN cast({exact} - cast({units(value)} AS decimal(9, 0)) AS decimal(38, 24)) END"""
 
 
 def mean(unit_sum: str, remainder_sum: str, count: str, digits: int) -> str:

@@ -7,10 +7,11 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left, bisect_right
+from collections.abc import Callable
 from functools import reduce
 from itertools import accumulate
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,11 +20,23 @@ from sunsieve.functions.literals import double
 from sunsieve.operators.coverage import outside_reports
 from sunsieve.operators.ordered import rows_before
 from sunsieve.operators.prediction import DAYLIGHT_GHI, RATED_TEMP_C, expected_power
+from sunsieve.schemas import ddl
 
 MIN_READINGS = 10
 # A heat loss is only fitted if the temperatures above the rated one span this many degrees.
 MIN_HEAT_SPAN_C = 1
 
+_CLIPPED = {
+    "plant_id": "string",
+    "reading_count": "bigint",
+    "kept_count": "bigint",
+    "mean_rise_c": "double",
+    "stddev_rise_c": "double",
+    "settled": "boolean",
+    "low": "bigint",
+    "high": "bigint",
+}
+
 
 def fit_plant_models(readings: DataFrame, reports: DataFrame) -> DataFrame:
     """Least-squares ``fitted_factor`` and ``heat_loss`` per plant, leaving out reported faults.
@@ -150,50 +163,54 @@ def clipped_temperature_baseline(
     repeated on a plant's buckets for as long as no limit cuts through one. Only then, which takes
     sensors finer than the buckets, is another pass over the plant's rises needed.
     """
-    rises = (
-        _daytime(readings)
-        .groupBy("plant_id", F.expr("module_temp_c - ambient_temp_c AS degrees"))
-        .agg(F.count("*").alias("n"))
-        .selectExpr("plant_id", "n", "bigint(rint(bround(degrees, 6) * 1e6)) AS rise")
-        .withColumn("removed", F.lit(0))
+    rises = _daytime(readings).selectExpr(
+        "plant_id",
+        "bigint(rint((module_temp_c - ambient_temp_c) * 1e6)) AS rise",
+        "bigint(NULL) AS first_count",
     )
     settled = []
     while True:
-        buckets = rises.groupBy("plant_id", "removed", F.floor(F.col("rise") / bucket_micro_c)).agg(
-            F.expr("min(rise) AS low"),
-            F.expr("max(rise) AS high"),
-            F.expr("sum(n) AS n"),
-            F.expr("sum(cast(n AS decimal(19)) * rise) AS total"),
-            F.expr("sum(cast(n AS decimal(19)) * (rise * rise)) AS squares"),
+        # Measured from the start of their bucket, even the squares add up within a long.
+        buckets = (
+            rises.withColumn("over", F.pmod("rise", bucket_micro_c))
+            .groupBy("plant_id", "first_count", F.expr("rise - over AS start"))
+            .agg(
+                F.expr("min(rise) AS low"),
+                F.expr("max(rise) AS high"),
+                F.expr("count(*) AS n"),
+                F.expr("sum(over) AS total"),
+                F.expr("sum(over * over) AS squares"),
+            )
         )
         clipped = workspace.checkpointed(
-            buckets.groupBy("plant_id").applyInPandas(_clipper(deviations), _CLIPPED)
+            buckets.groupBy("plant_id").applyInArrow(_clipper(deviations), ddl(_CLIPPED))
         )
         settled.append(clipped.where("settled").drop("settled", "low", "high"))
         limits = clipped.where("NOT settled")
         if limits.isEmpty():
             return reduce(DataFrame.union, settled)
-        rises = workspace.checkpointed(_within_limits(rises, limits))
-
-
-_CLIPPED = """plant_id string, reading_count bigint, kept_count bigint, mean_rise_c double,
-    stddev_rise_c double, settled boolean, low bigint, high bigint"""
-
+        rises = workspace.checkpointed(
+            rises.join(limits, "plant_id")
+            .where("rise BETWEEN low AND high")
+            .selectExpr("plant_id", "rise", "reading_count AS first_count")
+        )
 
-def _within_limits(rises: DataFrame, limits: DataFrame) -> DataFrame:
-    kept = rises.join(limits, "plant_id").where("rise BETWEEN low AND high")
-    removed = kept.groupBy("plant_id").agg(F.expr("max(reading_count) - sum(n) AS removed"))
-    return kept.select("plant_id", "n", "rise").join(removed, "plant_id")
 
+def _clipper(deviations: int) -> Callable[[pa.Table], pa.Table]:
+    """Clips one plant's buckets in Python's integers, which do not overflow."""
+    names = list(_CLIPPED)
 
-def _clipper(deviations: int):
-    def clip(buckets: pd.DataFrame) -> pd.DataFrame:
-        buckets = buckets.sort_values("low")
-        lows, highs = buckets["low"].tolist(), buckets["high"].tolist()
-        running = [[0, *accumulate(map(int, buckets[name]))] for name in ("n", "total", "squares")]
+    def clip(table: pa.Table) -> pa.Table:
+        buckets = table.sort_by("start").to_pydict()
+        lows, highs = buckets["low"], buckets["high"]
+        sums = [
+            (n, n * start + total, (n * start + 2 * total) * start + squares)
+            for start, n, total, squares in zip(*map(buckets.get, ("start", "n", "total", "squares")))
+        ]
+        running = [[0, *accumulate(column)] for column in zip(*sums)]
         first, stop = 0, len(lows)
         while True:
-            n, total, squares = (sums[stop] - sums[first] for sums in running)
+            n, total, squares = (column[stop] - column[first] for column in running)
             spread = n * squares - total * total
             reach = math.isqrt(deviations**2 * spread)
             low, high = -((reach - total) // n), (total + reach) // n
@@ -202,10 +219,11 @@ def _clipper(deviations: int):
             stop = bisect_right(lows, high, first, stop)
             if settled or lows[first] < low or highs[stop - 1] > high:
                 break
-        counts = int(buckets["removed"].iat[0]) + running[0][-1], n
+        counts = buckets["first_count"][0] or running[0][-1], n
         moments = total / n / 1e6, math.sqrt(spread) / n / 1e6
         limits = max(low, lows[first]), min(high, highs[stop - 1])
-        return pd.DataFrame([(buckets["plant_id"].iat[0], *counts, *moments, settled, *limits)])
+        row = (buckets["plant_id"][0], *counts, *moments, settled, *limits)
+        return pa.Table.from_pylist([dict(zip(names, row))])
 
     return clip
 

@@ -28,9 +28,16 @@ def outlier_scores(readings: DataFrame) -> DataFrame:
         described_windows(readings).where(f"avg_ghi >= {DAYLIGHT_GHI} OR avg_power_mw > 0")
     )
     described = with_deviations(windows, plant_baselines(windows))
-    # The deviations are bounded and rounded, so an exact percentile holds few distinct values.
-    deciles = (F.percentile(name, [0.1, 0.5, 0.9]).alias(name) for name in DEVIATIONS)
-    fleet = described.agg(F.struct(*deciles)).scalar()
+    # The deviations are bounded and rounded, so their counts are few enough for a percentile.
+    fleet = (
+        described.unpivot([], list(DEVIATIONS), "name", "value")
+        .groupBy("name", "value")
+        .count()
+        .groupBy("name")
+        .agg(F.percentile("value", [0.1, 0.5, 0.9], F.col("count")).alias("deciles"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("name", "deciles"))))
+        .scalar()
+    )
     squares = (
         f"""pow(({name} - fleet.{name}[1])
             / greatest(fleet.{name}[2] - fleet.{name}[0], {_SMALLEST_SPREAD}), 2)"""

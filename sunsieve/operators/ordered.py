@@ -42,18 +42,17 @@ def runs(
     keys: Sequence[str],
     time: str,
     state: str,
-    block: timedelta,
+    block: timedelta | None,
     peak: str = "0",
 ) -> DataFrame:
     """Collapse a key's successive rows with an equal ``state`` expression into one row.
 
     Times must be distinct within a key. The result has the keys, ``state``, ``first_time``,
     ``last_time``, ``row_count``, the greatest ``peak`` expression, and ``next_time``, at which the
-    following run starts.
+    following run starts. Keys that are known to be small need no ``block``.
     """
-    singles = rows.withColumn("_block", period_number(time, block)).selectExpr(
+    singles = rows.selectExpr(
         *keys,
-        "_block",
         f"{state} AS state",
         f"{time} AS first_time",
         f"{time} AS last_time",
@@ -61,7 +60,10 @@ def runs(
         f"{peak} AS peak",
         "timestamp(NULL) AS next_time",
     )
-    pieces = _join_pieces(singles, [*keys, "_block"]).drop("_block")
+    if block is None:
+        return _join_pieces(singles, keys).drop("_run")
+    blocked = singles.withColumn("_block", period_number("first_time", block))
+    pieces = _join_pieces(blocked, [*keys, "_block"]).drop("_block")
     at_edge = F.expr("_run = 1 OR next_time IS NULL")
     stitched = _join_pieces(pieces.where(at_edge), keys)
     return pieces.where(~at_edge).unionByName(stitched).drop("_run")

@@ -2,11 +2,11 @@
 
 The earliest reading of a window that is in no pane yet opens one, which takes everything published
 within the next firing period, but nothing across the window's end. Each opening thus depends on
-the one before, and the plain way to find them walks through a whole window in one task.
+the one before, and finding them takes a walk through the window in one task.
 
-To split a busy window, the walk is done in two levels. Instants are first grouped by their *phase*,
-a thousandth of the firing period. An instant can only open a pane if it is the first of its phase
-in some period, or the first that lies a full period after another such instant of the same phase.
+A busy window is thinned out in parallel first. Its instants are grouped by their *phase*, a
+thousandth of the firing period. An instant can only open a pane if it is the first of its phase in
+some period, or the first at which a pane of another such instant of that phase would have closed.
 Each phase merges its other instants into these candidates, and the walk over the candidates alone
 finds the same openings. The size of the groups at both levels depends on the resolution of the
 clock and on how long the window is open, not on the number of readings.
@@ -14,34 +14,33 @@ clock and on how long the window is open, not on the number of readings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunsieve.functions.times import micros
 from sunsieve.operators import windows
+from sunsieve.operators.skew import by_group_size
 from sunsieve.operators.windows import PARTIAL_COLUMNS, WINDOW_KEY, Windowing
 
 PHASES = 1000
-INSTANT_COLUMNS = [*WINDOW_KEY, "published", *PARTIAL_COLUMNS]
 
 
-def instants(readings: DataFrame, windowing: Windowing = Windowing()) -> DataFrame:
-    """One partial per window and ``published`` microsecond, without readings that are too late."""
+def published_partials(readings: DataFrame, windowing: Windowing = Windowing()) -> DataFrame:
+    """Each reading that is not too late as a partial, with the microsecond it was ``published``."""
     return (
         windows.with_slot(readings, windowing.size)
         .where(F.col("publish_ts") < windowing.expiry())
-        .groupBy(*WINDOW_KEY, F.expr("unix_micros(publish_ts) AS published"))
-        .agg(*windows.partials_of_readings())
+        .selectExpr(*WINDOW_KEY, "unix_micros(publish_ts) AS published", *windows.OWN_PARTIAL)
     )
 
 
 def cut_panes(
     partials: DataFrame, windowing: Windowing = Windowing(), phases: int = PHASES
 ) -> DataFrame:
-    """Merge the output of :func:`instants` into one partial per pane.
+    """Merge the output of :func:`published_partials` into one partial per pane.
 
     ``published`` becomes the pane's opening and ``closes`` the first microsecond after it. Panes
-    can be fed in again together with later instants, and keep their ``pane_index``.
+    can be fed in again together with later partials, and keep their ``pane_index``.
     """
     period = micros(windowing.firing_period)
     end = f"(unix_micros(slot_start) + {micros(windowing.size)})"
@@ -49,24 +48,29 @@ def cut_panes(
     def closes(opening: str) -> str:
         return f"if({opening} < {end}, least({opening} + {period}, {end}), {opening} + {period})"
 
-    may_open = f"""
-        walk.previous < now - pmod(now, {period})
-        OR exists(walk.kept, kept -> {closes("kept")} BETWEEN walk.previous + 1 AND now)"""
+    def thinned_out(busy: DataFrame) -> DataFrame:
+        may_open = f"""
+            walk.previous < now - pmod(now, {period})
+            OR exists(walk.kept, kept -> {closes("kept")} BETWEEN walk.previous + 1 AND now)"""
+        instants = (
+            busy.groupBy(*WINDOW_KEY, "published")
+            .agg(*windows.merged_partials())
+            .selectExpr("*", f"pmod(published, {period}) * {phases} div {period} AS phase")
+        )
+        return _merge_into_kept(instants, [*WINDOW_KEY, "phase"], may_open).select(*busy.columns)
+
+    candidates = by_group_size(partials, WINDOW_KEY, quiet=lambda rows: rows, busy=thinned_out)
     opens = f"now >= {closes('element_at(walk.kept, -1)')}"
-
-    phased = partials.selectExpr("*", f"pmod(published, {period}) * {phases} div {period} AS phase")
-    candidates = _merge_into_kept(phased, [*WINDOW_KEY, "phase"], may_open)
-    in_order = Window.partitionBy(*WINDOW_KEY).orderBy("published")
-    return _merge_into_kept(candidates, WINDOW_KEY, opens).withColumns(
-        {
-            "pane_index": F.row_number().over(in_order) - 1,
-            "closes": F.expr(closes("published")),
-            "timing": F.expr(f"""
-                CASE WHEN published >= {end} THEN 'late'
-                     WHEN published >= {end} - {period} THEN 'on_time'
-                     ELSE 'early'
-                END"""),
-        }
+    timing = f"""
+        CASE WHEN published >= {end} THEN 'late'
+             WHEN published >= {end} - {period} THEN 'on_time'
+             ELSE 'early'
+        END"""
+    return _merge_into_kept(candidates, WINDOW_KEY, opens).selectExpr(
+        "* EXCEPT (position)",
+        "position AS pane_index",
+        f"{closes('published')} AS closes",
+        f"{timing} AS timing",
     )
 
 
@@ -74,7 +78,7 @@ def _merge_into_kept(partials: DataFrame, keys: list[str], keep: str) -> DataFra
     """Walk each group's instants in order and merge each into the last one that was kept.
 
     The first is always kept. ``keep`` decides on the instant ``now`` from ``walk.previous``, the
-    instant before it, and ``walk.kept``.
+    instant before it, and ``walk.kept``. ``position`` counts a group's kept instants from 0.
     """
     kept = f"""
         aggregate(
@@ -89,7 +93,6 @@ def _merge_into_kept(partials: DataFrame, keys: list[str], keep: str) -> DataFra
         .agg(F.expr(f"collect_list(struct(published, {', '.join(PARTIAL_COLUMNS)})) AS parts"))
         .selectExpr(*keys, "parts", f"{kept} AS kept")
         .selectExpr(*keys, "kept", "inline(parts)")
-        .withColumn("published", F.expr("array_max(filter(kept, start -> start <= published))"))
-        .groupBy(*keys, "published")
-        .agg(*windows.merged_partials())
+        .groupBy(*keys, F.expr("size(filter(kept, start -> start <= published)) - 1 AS position"))
+        .agg(F.expr("min(published) AS published"), *windows.merged_partials())
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sunsieve.functions import literals
 from sunsieve.operators.ordered import running_sum
+from sunsieve.operators.skew import by_group_size
 
 
 def exact_quantiles(
@@ -20,10 +21,29 @@ def exact_quantiles(
 ) -> DataFrame:
     """One row per key with ``value_count`` and one column per named quantile.
 
-    Quantiles interpolate linearly between the sorted values, as ``percentile`` does. That function
-    gathers all of a group's distinct values in one task; here they are ranked within buckets of
-    ``bucket_width``, which only affects how the work is split.
+    Quantiles interpolate linearly between the sorted values. The built-in ``percentile`` gathers
+    a group's distinct values in one task, so busy groups use :func:`quantiles_by_rank` instead.
     """
+
+    def built_in(quiet: DataFrame) -> DataFrame:
+        found = F.percentile(value, list(quantiles.values()))
+        named = (found[i].alias(name) for i, name in enumerate(quantiles))
+        return quiet.groupBy(*keys).agg(F.count("*").alias("value_count"), *named)
+
+    def by_rank(busy: DataFrame) -> DataFrame:
+        return quantiles_by_rank(busy, keys, value, quantiles, bucket_width)
+
+    return by_group_size(rows, keys, built_in, by_rank)
+
+
+def quantiles_by_rank(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    quantiles: Mapping[str, float],
+    bucket_width: float,
+) -> DataFrame:
+    """The same result, by ranking values within buckets. Their width only splits the work."""
     counted = (
         rows.groupBy(*keys, F.col(value).alias("value"))
         .agg(F.count("*").alias("copies"))

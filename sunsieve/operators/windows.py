@@ -41,6 +41,7 @@ _PARTIALS = {
     **{f"{measure}_remainder": ("sum", rounding.remainder(measure)) for measure in MEASURES},
 }
 PARTIAL_COLUMNS = list(_PARTIALS)
+OWN_PARTIAL = [f"{value} AS {name}" for name, (_, value) in _PARTIALS.items()]
 
 
 @dataclass(frozen=True)

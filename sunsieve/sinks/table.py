@@ -11,6 +11,7 @@ that it wrote itself; those of earlier runs are listed by :meth:`Table.unused_fo
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections import defaultdict
@@ -27,6 +28,8 @@ from sunsieve.functions.barrier import computed_once
 from sunsieve.functions.times import utc_date
 from sunsieve.schemas import Columns, ddl
 
+log = logging.getLogger(__name__)
+
 LOAD_ID = "load_id"
 # A replaced partition's files stay for this many more writes, for readers that are under way.
 SPARE_VERSIONS = 5
@@ -89,6 +92,7 @@ class Table:
                 CREATE TABLE {name} ({ddl(layout.with_partitions)}) USING parquet
                 PARTITIONED BY ({layout.day_column}, {LOAD_ID})
                 LOCATION {literals.text(files.glob(spark, location)[0])}""")
+            log.info("table created", extra={"table": name, "location": location})
         return cls(spark, name, layout)
 
     @classmethod

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sunsieve import files, workspace
-from sunsieve.functions.times import EPOCH, MINUTE, as_utc, micros
+from sunsieve.functions.times import EPOCH, MICROSECOND, MINUTE, as_utc, micros
 from sunsieve.sources.feeds import Feed
 
 log = logging.getLogger(__name__)
@@ -32,7 +32,7 @@ START_OF_TIME = -(10**17)
 END_OF_TIME = 3 * 10**17
 
 _DRAIN_TICK = "drain"
-_COUNTERS = "counters"
+_DROPPED = "dropped"
 _POLL_SECONDS = 5
 
 
@@ -49,11 +49,12 @@ class Until(StrEnum):
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch. After a crash it is handled again with the same number and ``load_id``."""
+    """One micro-batch. After a crash it is handled again, with all of these values unchanged."""
 
     rows: DataFrame
     number: int
     load_id: str
+    started: datetime
     clock: int = START_OF_TIME
 
 
@@ -66,7 +67,7 @@ class StreamJob:
         self.spark = spark
         self.checkpoint = checkpoint
         self.max_disorder = max_disorder
-        self.counters: Counter[str] = Counter()
+        self.dropped: Counter[str] = Counter()
         self._ticks = f"{checkpoint}/ticks"
         self._writers: list[DataStreamWriter] = []
         self._paced = False
@@ -94,10 +95,10 @@ class StreamJob:
             .drop("_tick")
         )
 
-    def counting(self, stream: DataFrame, **conditions: str) -> DataFrame:
-        """The same stream, adding the rows that meet each condition to the counter of that name."""
-        counts = (F.expr(f"count_if({test}) AS {name}") for name, test in conditions.items())
-        return stream.observe(_COUNTERS, *counts)
+    def dropping(self, stream: DataFrame, condition: str, reason: str) -> DataFrame:
+        """The stream without the rows that meet the condition, which are counted as ``dropped``."""
+        counted = stream.observe(_DROPPED, F.expr(f"count_if({condition}) AS {reason}"))
+        return counted.where(f"NOT ({condition})")
 
     def for_each_batch(
         self,
@@ -117,14 +118,21 @@ class StreamJob:
         def run_batch(rows: DataFrame, number: int) -> None:
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             with self._cached(rows) as cached:
-                count, seen = cached.selectExpr("count(*)", latest).first()
+                count, started, seen = cached.selectExpr("count(*)", "max(_started)", latest).first()
                 if count:
-                    data = cached.where("_tick IS NULL").drop("_tick") if clocked_by else cached
-                    clock = seen - micros(self.max_disorder)
-                    handle(Batch(data, number, f"{query_id}-{number}", clock))
+                    data = cached.where("_tick IS NULL") if clocked_by else cached
+                    batch = Batch(
+                        rows=data.drop("_tick", "_started"),
+                        number=number,
+                        load_id=f"{query_id}-{number}",
+                        started=EPOCH + started * MICROSECOND,
+                        clock=seen - micros(self.max_disorder),
+                    )
+                    handle(batch)
 
         if clocked_by:
             stream = self._with_ticks(stream, clocked_by)
+        stream = stream.withColumn("_started", F.unix_micros(F.current_timestamp()))
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(run_batch)
         self._writers.append(writer.option("checkpointLocation", f"{self.checkpoint}/{name}"))
 
@@ -134,7 +142,7 @@ class StreamJob:
         files.write_new_file(self.spark, self._ticks, uuid.uuid4().hex, str(moment))
 
     def run(self, until: Until = Until.DRAINED, every: timedelta = MINUTE) -> Counter[str]:
-        """Run from where the checkpoint left off, and return the counters.
+        """Run from where the checkpoint left off, and return the rows dropped, by reason.
 
         A job that waits for input starts a micro-batch ``every`` so often.
         """
@@ -166,19 +174,21 @@ class StreamJob:
         finally:
             for query in reported:
                 query.stop()
-        log.info("run ended", extra={"checkpoint": self.checkpoint, **self.counters})
-        return self.counters
+        log.info("run ended", extra={"checkpoint": self.checkpoint, **self.dropped})
+        for reason, count in (+self.dropped).items():
+            log.warning("%d rows were dropped as %s", count, reason)
+        return self.dropped
 
     def _report(self, query: StreamingQuery, after: int) -> int:
         """Log and count the batches that finished since batch ``after``; return the last one."""
         for progress in query.recentProgress:
             if progress.batchId > after and "addBatch" in progress.durationMs:
                 after = progress.batchId
-                observed = progress.observedMetrics.get(_COUNTERS)
+                observed = progress.observedMetrics.get(_DROPPED)
                 counts = Counter(observed.asDict() if observed else {})
                 for operator in progress.stateOperators:
                     counts["behind_watermark"] += operator.numRowsDroppedByWatermark
-                self.counters.update(counts)
+                self.dropped.update(counts)
                 facts = {
                     "query": str(progress.id),
                     "batch": progress.batchId,

@@ -13,6 +13,7 @@ from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sunsieve import workspace
 from sunsieve.contract import MESSAGE_CONTRACT, Contract
@@ -72,11 +73,11 @@ class Bounded:
 
 
 class Outcome(NamedTuple):
-    """The scored windows and dead letters after a run, and what the run counted."""
+    """The scored windows and dead letters after a run, and the readings it dropped, by reason."""
 
     windows: DataFrame
     dead_letters: DataFrame
-    counters: Counter[str]
+    dropped: Counter[str]
 
 
 def run_telemetry_job(
@@ -88,17 +89,34 @@ def run_telemetry_job(
     job = StreamJob(spark, mode.checkpoint, mode.max_disorder)
     add_queries = _add_pane_query if mode.panes else _add_final_queries
     add_queries(job, _validated(job.read(feed), processing), mode, processing)
-    counters = job.run(mode.until, every=processing.windowing.firing_period)
-    return Outcome(mode.telemetry.read(), mode.dead_letters.read(), counters)
+    dropped = job.run(mode.until, every=processing.windowing.firing_period)
+    return Outcome(mode.telemetry.read(), mode.dead_letters.read(), dropped)
 
 
-def store_scored(scored: DataFrame, table: Table, failures: Table, load_id: str) -> None:
-    """Append the output of detection to ``table``, and the windows that failed to ``failures``."""
+def keep_rejected(job: StreamJob, rejected: DataFrame, table: Table) -> None:
+    """Append a stream of rejected messages to a dead-letter table."""
+
+    def handle(batch: Batch) -> None:
+        append_dead_letters(table, dead_letters.from_rejected(batch.rows), batch, "messages")
+
+    job.for_each_batch("rejected", rejected, handle)
+
+
+def append_dead_letters(table: Table, letters: DataFrame, batch: Batch, kind: str) -> None:
+    """Append one kind of a batch's dead letters.
+
+    They get the batch's own time, so that a repeat after midnight finds them on the same day.
+    """
+    if not letters.isEmpty():
+        timed = letters.withColumn("failure_timestamp", F.lit(batch.started))
+        table.append(timed, f"{batch.load_id}-{kind}")
+
+
+def _store(scored: DataFrame, mode: Live, batch: Batch) -> None:
     with workspace.cached(scored):
         formatted = format_windows(scored)
-        table.append(formatted.rows, load_id)
-        if not formatted.dead_letters.isEmpty():
-            failures.append(formatted.dead_letters, f"{load_id}-windows")
+        mode.telemetry.append(formatted.rows, batch.load_id)
+        append_dead_letters(mode.dead_letters, formatted.dead_letters, batch, "windows")
 
 
 def _validated(messages: DataFrame, processing: Processing) -> DataFrame:
@@ -130,9 +148,10 @@ def _add_pane_query(
 
     def handle(batch: Batch) -> None:
         readings, rejected = parsing.split_validated(batch.rows)
-        mode.dead_letters.append(dead_letters.from_rejected(rejected), batch.load_id)
+        letters = dead_letters.from_rejected(rejected)
+        append_dead_letters(mode.dead_letters, letters, batch, "messages")
         scored = detect(closed_panes(batch, readings), processing.model, processing.rules)
-        store_scored(scored, mode.telemetry, mode.dead_letters, batch.load_id)
+        _store(scored, mode, batch)
 
     job.for_each_batch("panes", validated, handle, clocked_by="publish_ts")
 
@@ -146,16 +165,7 @@ def _add_final_queries(
 
     def handle(batch: Batch) -> None:
         scored = detect(with_recent(batch), processing.model, processing.rules).where("is_new")
-        store_scored(scored, mode.telemetry, mode.dead_letters, batch.load_id)
+        _store(scored, mode, batch)
 
     job.for_each_batch("windows", final_windows(job, readings, processing.windowing), handle)
     keep_rejected(job, rejected, mode.dead_letters)
-
-
-def keep_rejected(job: StreamJob, rejected: DataFrame, table: Table) -> None:
-    """Append a stream of rejected messages to a dead-letter table."""
-    job.for_each_batch(
-        "rejected",
-        rejected,
-        lambda batch: table.append(dead_letters.from_rejected(batch.rows), batch.load_id),
-    )

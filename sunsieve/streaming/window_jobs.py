@@ -22,6 +22,7 @@ from sunsieve.schemas import METRICS, SCORES
 from sunsieve.sinks.table import Layout, Table
 from sunsieve.streaming import windows
 from sunsieve.streaming.job import Batch, StreamJob
+from sunsieve.streaming.telemetry import append_dead_letters
 from sunsieve.workspace import cached
 
 
@@ -157,6 +158,6 @@ def store_with_changing_rules(
         with cached(detect(in_force, rules=rules)) as scored:
             table.append(scored.withColumn("failed", F.isnotnull("failure")), batch.load_id)
             failed = dead_letters.from_windows(scored, dead_letters.DETECT_STEP)
-            failures.append(failed, batch.load_id)
+            append_dead_letters(failures, failed, batch, "windows")
 
     job.for_each_batch("scored", windows.final_windows(job, readings, windowing), handle)

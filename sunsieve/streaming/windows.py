@@ -19,6 +19,7 @@ from sunsieve.operators.windows import MEASURES, WINDOW_KEY, Windowing
 from sunsieve.streaming.carry import CarryOver
 from sunsieve.streaming.job import Batch, StreamJob
 
+TOO_LATE = "too_late"
 WINDOW_INPUT = ["plant_id", "event_ts", *MEASURES, "publish_ts"]
 
 
@@ -52,7 +53,7 @@ def admit(job: StreamJob, readings: DataFrame, windowing: Windowing, start: str)
     timed = readings.withColumns(
         {"expiry": windowing.expiry(start), "is_late": F.col("publish_ts") >= windowing.end(start)}
     )
-    return job.counting(timed, too_late="publish_ts >= expiry").where("publish_ts < expiry")
+    return job.dropping(timed, "publish_ts >= expiry", TOO_LATE)
 
 
 def aggregate_until_expiry(admitted: DataFrame, keys: list[str], *more: Column) -> DataFrame:
@@ -104,12 +105,15 @@ def pane_cutter(
         arrived = readings.withColumn("publish_ts", F.greatest("publish_ts", since))
         too_late = F.col("publish_ts") >= windowing.expiry()
         slotted = windows.with_slot(arrived, windowing.size)
-        job.counters["too_late"] += slotted.where(too_late).count()
+        job.dropped[TOO_LATE] += slotted.where(too_late).count()
 
-        pending = carried.plus(panes.instants(arrived, windowing)).where(windowing.expiry() > since)
+        partials = carried.plus(panes.published_partials(arrived, windowing))
+        pending = partials.where(windowing.expiry() > since)
         state = panes.cut_panes(pending.where(f"published <= {carried.clock}"), windowing)
-        ahead = pending.where(f"published > {carried.clock}")
-        saved = carry.save(batch, state.unionByName(ahead, allowMissingColumns=True), carried.clock)
+        if job.max_disorder or carried.rows is not None:
+            ahead = pending.where(f"published > {carried.clock}")
+            state = state.unionByName(ahead, allowMissingColumns=True)
+        saved = carry.save(batch, state, carried.clock)
         closed = saved.where(f"closes > {carried.since} AND closes <= {carried.clock}")
         return windows.finish(closed.drop("published", "closes"))
 

@@ -7,6 +7,7 @@ import time
 
 import pytest
 
+from sunsieve.operators.skew import BUSY_ROWS_SETTING
 from sunsieve.session import build_session
 
 # Spark hands timestamps to Python in the process's zone.
@@ -38,3 +39,10 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir(request):
     return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables"))
+
+
+@pytest.fixture
+def busy_from(spark):
+    """Lets a test lower the group size beyond which the plans for busy groups are used."""
+    yield lambda rows: spark.conf.set(BUSY_ROWS_SETTING, rows)
+    spark.conf.unset(BUSY_ROWS_SETTING)

@@ -24,6 +24,14 @@ def test_query_matches_its_statement(spark, tables, name):
     assert_same_rows(records(catalog.queries()[name](spark, tables)), stated(tables, name))
 
 
+@pytest.mark.parametrize(
+    ("name", "rows"), [("power_curve", 40), ("stuck_sensors", 40), ("sensor_peer_deviation", 3)]
+)
+def test_the_plans_for_busy_groups_give_the_same_rows(spark, tables, busy_from, name, rows):
+    busy_from(rows)
+    assert_same_rows(records(catalog.queries()[name](spark, tables)), stated(tables, name))
+
+
 def test_reports_come_in_order(spark, data_dir):
     totals = [row["total_records"] for row in records(reports.report_plant_arrivals(spark, data_dir))]
     assert totals == sorted(totals, reverse=True)

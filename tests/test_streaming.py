@@ -134,8 +134,8 @@ def test_batch_cuts_restarts_and_crashes_do_not_matter(spark, tmp_path, name, st
 def test_windows_close_by_arrival_and_ticks_not_by_a_wrong_sensor_clock(spark, tmp_path, caplog):
     rig = Rig(spark, tmp_path, window_jobs.store_final_windows, window_jobs.FINAL_WINDOWS)
     rig.run([reading(at(1)), reading(at(24 * 60), publish_ts=at(2))])
-    counters = rig.run([reading(at(3), publish_ts=at(19)), reading(at(-10), publish_ts=at(19))])
-    assert counters["too_late"] == 1
+    dropped = rig.run([reading(at(3), publish_ts=at(19)), reading(at(-10), publish_ts=at(19))])
+    assert dropped["too_late"] == 1
     assert rig.table.read().isEmpty()
 
     rig.new_job().tick(at(20))
@@ -258,4 +258,4 @@ def test_times_at_the_ends_of_the_calendar_do_not_stop_the_live_job(spark, tmp_p
     messages = [(number, at(0), payload(timestamp=text)) for number, text in enumerate(times)]
     land(tmp_path / "landing", schemas.RAW_MESSAGES, messages)
     outcome = run_telemetry_job(spark, ParquetFeed(str(tmp_path / "landing")), new_live_run(spark, panes))
-    assert (outcome.windows.count(), outcome.counters["too_late"]) == (2, 1)
+    assert (outcome.windows.count(), outcome.dropped["too_late"]) == (2, 1)

@@ -104,7 +104,8 @@ def panes_by_walking(rows: list[dict], windowing: Windowing) -> list[tuple]:
         (Windowing(10 * MINUTE, 2 * MINUTE, timedelta(seconds=47)), 2),
     ],
 )
-def test_panes_equal_a_walk_through_each_window(spark, windowing, phases):
+def test_panes_equal_a_walk_through_each_window(spark, busy_from, windowing, phases):
+    busy_from(30 if phases < panes.PHASES else 1000)
     chance = random.Random(phases)
     rows = [
         reading(plant_id=f"{count}/{places}", publish_ts=at(0, round(chance.uniform(-90, 1260), places)))
@@ -112,7 +113,7 @@ def test_panes_equal_a_walk_through_each_window(spark, windowing, phases):
         for places in (-1, 0, 6)
         for _ in range(count)
     ]
-    partials = panes.instants(frame(spark, SENSOR_READINGS, rows), windowing)
+    partials = panes.published_partials(frame(spark, SENSOR_READINGS, rows), windowing)
     result = panes.cut_panes(partials, windowing, phases)
     expected = panes_by_walking(rows, windowing)
     assert tuples(result, "plant_id", "pane_index", "timing", "reading_count") == expected
