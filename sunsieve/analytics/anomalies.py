@@ -137,7 +137,7 @@ def threshold_sweep(
     """Precision and recall of each rule against the reports, at each threshold, in one pass."""
     faulty = {name: f"fault_type = '{name}'" for name in thresholds}
     trials = [(name, threshold) for name, values in thresholds.items() for threshold in values]
-    fires = {f"fires{i}": RULE_BUILDERS[name](value).fires for i, (name, value) in enumerate(trials)}
+    fires = {f"fires{i}": RULE_BUILDERS[name](at).fires for i, (name, at) in enumerate(trials)}
     counts = ", ".join(
         f"""struct(
             '{name}' AS rule_name,

@@ -1,4 +1,4 @@
-"""Reviews of stored dead letters: which errors pile up, who causes them, and what they look like."""
+"""Stored dead letters: which errors pile up, who causes them, and what they look like."""
 
 from __future__ import annotations
 

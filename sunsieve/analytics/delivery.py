@@ -75,12 +75,12 @@ def window_completeness(
     readings: DataFrame, plants: DataFrame, first_day: date, last_day: date
 ) -> DataFrame:
     """Per registered plant and UTC day: the slots with readings, and the longest run without."""
-    start = times.midnight(first_day)
+    slot_of_day = F.pmod(times.period_number("event_ts", SLOT), SLOTS_PER_DAY)
     filled = (
-        readings.where(F.col("event_ts") >= start)
+        readings.where(F.col("event_ts") >= times.midnight(first_day))
         .where(F.col("event_ts") < times.midnight(last_day) + DAY)
         .groupBy("plant_id", times.utc_date("event_ts").alias("report_date"))
-        .agg(F.collect_set(F.pmod(times.period_number("event_ts", SLOT), SLOTS_PER_DAY)).alias("at"))
+        .agg(F.collect_set(slot_of_day).alias("at"))
     )
     days = F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("report_date")
     gaps = f"""zip_with(
@@ -100,6 +100,24 @@ def window_completeness(
     )
 
 
+def unregistered_plants(readings: DataFrame, plants: DataFrame) -> DataFrame:
+    """Reporting ids that the register lacks, with the registered id that differs only in case.
+
+    Ids are compared exactly everywhere else, so a sensor that spells its plant differently takes
+    its readings out of that plant's windows.
+    """
+    spellings = plants.groupBy(F.lower("plant_id").alias("folded")).agg(
+        F.min("plant_id").alias("likely_plant_id")
+    )
+    return (
+        readings.groupBy("plant_id")
+        .agg(F.count("*").alias("reading_count"), F.count_distinct("sensor_id").alias("sensors"))
+        .join(plants, "plant_id", "left_anti")
+        .join(spellings, F.lower("plant_id") == F.col("folded"), "left")
+        .selectExpr("plant_id", "likely_plant_id", "sensors AS sensor_count", "reading_count")
+    )
+
+
 def delay_quantiles(readings: DataFrame) -> DataFrame:
     """Estimated quantiles of the time from sensor to bus, per plant and for the fleet."""
     scopes = "stack(2, 'plant', plant_id, 'fleet', 'ALL') AS (scope, plant_id)"

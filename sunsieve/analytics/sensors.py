@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunsieve.functions.times import SLOT, shifted
+from sunsieve.functions.times import DAY, MINUTE, SLOT, seconds_between, shifted
 from sunsieve.operators import ordered
 from sunsieve.operators.prediction import DAYLIGHT_GHI
 from sunsieve.operators.quantiles import quantiles_by_rank
@@ -103,3 +103,25 @@ def irradiance_drop_causes(
         .where(F.col("ghi_ratio") < drop_ratio)
         .withColumn("cause", F.expr(f"if(power_ratio >= {steady_ratio}D, 'sensor', 'sky')"))
     )
+
+
+def clock_errors(
+    readings: DataFrame, ahead: timedelta = MINUTE, behind: timedelta = DAY
+) -> DataFrame:
+    """Sensors that date readings after their arrival, or earlier than any delay can explain.
+
+    Readings from a clock that is ``ahead`` keep windows open; those from one ``behind`` are
+    dropped as too late. ``worst_offset_s`` is the sensor's time minus the bus's.
+    """
+    offset = seconds_between("publish_ts", "event_ts")
+    is_off = (offset > ahead.total_seconds()) | (offset < -behind.total_seconds())
+    return (
+        readings.where(is_off)
+        .groupBy(*SENSOR, F.when(offset > 0, "ahead").otherwise("behind").alias("direction"))
+        .agg(
+            F.count("*").alias("reading_count"),
+            F.max_by(offset, F.abs(offset)).alias("worst_offset_s"),
+            F.min("publish_ts").alias("first_published"),
+            F.max("publish_ts").alias("last_published"),
+        )
+    )

@@ -19,16 +19,29 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+def size(spark: SparkSession, location: str) -> int:
+    """Bytes in a file, or in all files under a folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
+def rename(spark: SparkSession, old: str, new: str) -> None:
+    """Give a file or folder a name that is not taken."""
+    file_system, target = _resolve(spark, new)
+    if file_system.exists(target) or not file_system.rename(_resolve(spark, old)[1], target):
+        raise OSError(f"could not rename {old} to {new}")
+
+
 def write_new_file(spark: SparkSession, folder: str, name: str, content: str) -> None:
     """Write a small text file that readers see either whole or not at all."""
-    file_system, draft = _resolve(spark, f"{folder}/_draft-{uuid.uuid4().hex}")
-    stream = file_system.create(draft, False)
+    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+    file_system, path = _resolve(spark, draft)
+    stream = file_system.create(path, False)
     try:
         stream.write(content.encode())
     finally:
         stream.close()
-    if not file_system.rename(draft, _resolve(spark, f"{folder}/{name}")[1]):
-        raise OSError(f"could not publish {name} in {folder}")
+    rename(spark, draft, f"{folder}/{name}")
 
 
 class OwnFolder:

@@ -28,6 +28,16 @@ def as_utc(moment: datetime) -> datetime:
     return moment.replace(tzinfo=UTC) if moment.tzinfo is None else moment.astimezone(UTC)
 
 
+def to_epoch_micros(moment: datetime) -> int:
+    """Microseconds since the epoch."""
+    return micros(as_utc(moment) - EPOCH)
+
+
+def from_epoch_micros(count: int) -> datetime:
+    """The inverse of :func:`to_epoch_micros`."""
+    return EPOCH + count * MICROSECOND
+
+
 def midnight(day: date) -> datetime:
     """The start of a UTC day."""
     return datetime(day.year, day.month, day.day, tzinfo=UTC)

@@ -58,7 +58,7 @@ def blank_frozen_values(grid: DataFrame, repeats: int = 4) -> DataFrame:
 
 
 def with_spikes(grid: DataFrame, reach: timedelta = 45 * MINUTE, sigmas: float = 3) -> DataFrame:
-    """Add ``is_spike`` and ``filtered_power_mw``: a Hampel filter over the power within ``reach``."""
+    """Add ``is_spike`` and ``filtered_power_mw``: a Hampel filter over power within ``reach``."""
     slots = reach // SLOT
     nearby = (
         Window.partitionBy("station_id")
@@ -146,3 +146,24 @@ def clean(
 ) -> DataFrame:
     """Apply the steps in order. Together they need one shuffle, by station."""
     return reduce(DataFrame.transform, steps, grid)
+
+
+def cleaning_report(grid: DataFrame) -> DataFrame:
+    """Per station, what :func:`clean` changes, and how closely power follows light either way."""
+    unclean = grid.selectExpr("*", "lmd_ghi AS raw_ghi", f"{POWER} AS raw_power")
+
+    def correlation(x: str, y: str) -> str:
+        return f"try_divide(regr_sxy({y}, {x}), sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})))"
+
+    return (
+        clean(unclean)
+        .groupBy("station_id")
+        .agg(
+            F.expr("count(*) AS slot_count"),
+            F.expr("count_if(is_spike) AS spike_count"),
+            F.expr("count_if(origin = 'filled') AS filled_count"),
+            F.expr("count_if(origin = 'missing') AS missing_count"),
+            F.expr(f"{correlation('raw_ghi', 'raw_power')} AS correlation_before"),
+            F.expr(f"{correlation('lmd_ghi', POWER)} AS correlation_after"),
+        )
+    )

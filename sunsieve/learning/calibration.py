@@ -205,7 +205,9 @@ def _clipper(deviations: int) -> Callable[[pa.Table], pa.Table]:
         lows, highs = buckets["low"], buckets["high"]
         sums = [
             (n, n * start + total, (n * start + 2 * total) * start + squares)
-            for start, n, total, squares in zip(*map(buckets.get, ("start", "n", "total", "squares")))
+            for start, n, total, squares in zip(
+                buckets["start"], buckets["n"], buckets["total"], buckets["squares"]
+            )
         ]
         running = [[0, *accumulate(column)] for column in zip(*sums)]
         first, stop = 0, len(lows)

@@ -31,7 +31,7 @@ _TOLERANCE = 0.05
 
 
 def forecast_examples(grid: DataFrame) -> DataFrame:
-    """The rows with a known power that also have one a horizon earlier, with what was known then."""
+    """The rows whose power is known, also a horizon earlier, with what was known then."""
     steps = HORIZON // SLOT
     by_slot = Window.partitionBy("station_id").orderBy(period_number("grid_time", SLOT))
     then = by_slot.rangeBetween(-steps, -steps)

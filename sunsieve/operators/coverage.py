@@ -26,7 +26,8 @@ _BASE, _DIGITS = 32, 6
 def with_slot_range(reports: DataFrame) -> DataFrame:
     """Add the numbers of the first slot that each report covers and the first that it does not."""
     to_next_midpoint = SLOT / 2 - MICROSECOND
-    first, end = (period_number(time, SLOT, to_next_midpoint) for time in ("started_at", "ended_at"))
+    first = period_number("started_at", SLOT, to_next_midpoint)
+    end = period_number("ended_at", SLOT, to_next_midpoint)
     return reports.withColumns(
         {"first_slot": first, "end_slot": F.coalesce(end, F.lit(_BASE**_DIGITS))}
     )
@@ -52,7 +53,7 @@ def with_reported(windows: DataFrame, reports: DataFrame, flags: Mapping[str, st
     starts = (
         with_slot_range(reports)
         .groupBy("plant_id", F.col("first_slot").alias("_slot"))
-        .agg(*(F.expr(f"max(end_slot) FILTER (WHERE {test}) {flag}") for flag, test in flags.items()))
+        .agg(*(F.expr(f"max(if({test}, end_slot, NULL)) AS {to}") for to, test in flags.items()))
     )
     so_far = Window.partitionBy("plant_id").orderBy("_slot")
     return (

@@ -3,10 +3,10 @@
 Everything here is a narrow projection of built-in functions: no shuffle, no Python per row, and
 no payload can raise an error. The same code serves batch tables and streams.
 
-Nearly all messages are *plain*: a flat object of known keys, with bare numbers and with strings
-that are neither padded nor escaped. One regular expression recognises those and extracts their
-fields. The others go through the JSON parser, which costs several times as much. Both ways give
-each field as text, and one set of checks follows.
+Nearly all messages are *plain*: a flat object of known keys, with bare numbers, a time in the
+usual form, and strings that are neither padded nor escaped. One regular expression recognises those
+and extracts their fields. The others go through the JSON parser, which costs several times as much.
+Both ways give each field as text, and one set of checks follows.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from sunsieve.contract import MESSAGE_CONTRACT, Contract, Field
-from sunsieve.functions import json_text, literals
+from sunsieve.functions import iso_time, json_text, literals
 from sunsieve.functions.barrier import computed_once
 
 # The code points with the Unicode property White_Space.
@@ -26,10 +26,6 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 NUMBER_PATTERN = r"^[+-]?(\d++\.?+\d*+|\.\d++)([eE][+-]?\d++)?\z"
-TIME_PATTERN = (
-    r"^(?!0000)\d{4}-\d\d-\d\d"
-    r"(?:[T ]\d\d:\d\d:\d\d(?:\.\d++)?(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?)?\z"
-)
 FULL_TIME_PATTERN = r"T.*[Z+-]"
 UUID_PATTERN = r"^\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"
 
@@ -132,9 +128,9 @@ def plain_message_pattern(contract: Contract = MESSAGE_CONTRACT) -> str:
     string = r'"((?!\p{IsWhite_Space})[^"\\\x00-\x1f]++(?<!\p{IsWhite_Space}))"'
     digits = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
     number = rf"(?:(?=[-\d])|null(?![-\d]))({digits}|)"
+    values = {"text": string, "number": number, "time": f'"({iso_time.USUAL_FORM})"'}
     members = "|".join(
-        f'{re.escape(field.name)}"{space}:{space}{number if field.kind == "number" else string}'
-        for field in contract
+        f'{re.escape(field.name)}"{space}:{space}{values[field.kind]}' for field in contract
     )
     separator = rf'{space}(?:,{space}(?=")|(?=\}}))'
     return rf'\A{space}\{{{space}(?:"(?:{members}){separator})*+\}}{space}\z'
@@ -155,8 +151,13 @@ def _parsed_fields(json: str, contract: Contract) -> str:
         {json_text.number_text("sent")},
         regexp_substr({stripped}, {literals.text(NUMBER_PATTERN)}))"""
     text = f"""
-        CASE WHEN sent IS NOT NULL
-        THEN coalesce(if({_is_number_field("i", contract)}, {number}, {stripped}), {_WRONG_TYPE})
+        CASE WHEN sent IS NOT NULL THEN coalesce(
+            CASE {_kind_of_field("i", contract)}
+                WHEN 'number' THEN {number}
+                WHEN 'time' THEN {iso_time.in_usual_form(stripped)}
+                ELSE {stripped}
+            END,
+            {_WRONG_TYPE})
         END"""
     sent = f"transform({names}, name -> {json_text.member('members', 'name')})"
     return f"""
@@ -168,8 +169,8 @@ def _parsed_fields(json: str, contract: Contract) -> str:
             END)[0]"""
 
 
-def _is_number_field(index: str, contract: Contract) -> str:
-    return f"array({', '.join(str(field.kind == 'number') for field in contract)})[{index}]"
+def _kind_of_field(index: str, contract: Contract) -> str:
+    return f"array({literals.texts(field.kind for field in contract)})[{index}]"
 
 
 def _stripped(text: str) -> str:
@@ -179,26 +180,7 @@ def _stripped(text: str) -> str:
 def _typed(field: Field, text: str) -> str:
     if field.kind == "number":
         return f"try_cast({text} AS double)"
-    return _instant(text) if field.kind == "time" else text
-
-
-def _instant(text: str) -> str:
-    """ISO 8601 text as an instant, in UTC if it names no zone.
-
-    The offset is subtracted by hand because a cast refuses offsets beyond 18 hours.
-    """
-    sign = f"substr({text}, -6, 1)"
-    local = f"try_cast(concat(substr({text}, 1, length({text}) - 6), 'Z') AS timestamp)"
-    minutes = f"int(substr({text}, -6, 3)) * 60 + int(concat({sign}, substr({text}, -2)))"
-    return f"""
-        CASE WHEN {text} RLIKE {literals.text(TIME_PATTERN)} THEN
-            CASE WHEN endswith({text}, 'Z') THEN try_cast({text} AS timestamp)
-                 WHEN length({text}) = 10 THEN try_cast(concat({text}, 'T00:00:00Z') AS timestamp)
-                 WHEN {sign} IN ('+', '-')
-                     THEN timestamp_micros(unix_micros({local}) - ({minutes}) * 60000000L)
-                 ELSE try_cast(concat({text}, 'Z') AS timestamp)
-            END
-        END"""
+    return iso_time.instant(text) if field.kind == "time" else text
 
 
 def _reason(field: Field, text: str, value: str) -> str:
@@ -252,7 +234,7 @@ def _gaps(contract: Contract) -> str:
         return " OR ".join(unmatched) or "false"
 
     def any_sent(in_number_field: bool, test: str) -> str:
-        kind = f"{_is_number_field('i', contract)} = {in_number_field}"
+        kind = f"({_kind_of_field('i', contract)} = 'number') = {in_number_field}"
         return f"size(filter(_parsed.sent, (sent, i) -> {kind} AND {test})) > 0"
 
     ids = [i for i, field in enumerate(contract) if field.name == "event_id"]

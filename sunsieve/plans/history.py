@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunsieve.history import cleaning
-from sunsieve.history.grid import GRID_KEY, HISTORY_GRID, POWER, history_grid, load_history_grid
+from sunsieve.history import cleaning, grid
+from sunsieve.history.grid import GRID_KEY, HISTORY_GRID, POWER
 from sunsieve.sinks.table import Table
 from sunsieve.sources.tables import read_table
 
@@ -13,7 +13,7 @@ from sunsieve.sources.tables import read_table
 def history_grid_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Align the history to the 15-minute grid, zero the nights and load it as a table."""
     table = Table.scratch(spark, "history_grid", HISTORY_GRID)
-    load_history_grid(read_table(spark, data_dir, "station_history"), table)
+    grid.load_history_grid(read_table(spark, data_dir, "station_history"), table)
     return table.content()
 
 
@@ -31,5 +31,10 @@ def history_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return regular.selectExpr(*GRID_KEY, f"{POWER} AS power_mw", "origin")
 
 
+def history_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the seven cleaning steps change at each station."""
+    return cleaning.cleaning_report(grid.align(read_table(spark, data_dir, "station_history")))
+
+
 def _grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history_grid(read_table(spark, data_dir, "station_history"))
+    return grid.history_grid(read_table(spark, data_dir, "station_history"))

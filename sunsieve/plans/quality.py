@@ -98,3 +98,14 @@ def sensor_peer_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
 def irradiance_drop_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Abrupt drops in irradiance, and whether the sensor or the sky caused them."""
     return sensors.irradiance_drop_causes(read_table(spark, data_dir, "sensor_readings"))
+
+
+def sensor_clock_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensors whose clocks run ahead or far behind."""
+    return sensors.clock_errors(read_table(spark, data_dir, "sensor_readings"))
+
+
+def unregistered_plants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plant ids that report but are not registered, and the plant that each probably means."""
+    readings = read_table(spark, data_dir, "sensor_readings")
+    return delivery.unregistered_plants(readings, read_table(spark, data_dir, "plants"))

@@ -18,7 +18,8 @@ SELECT *,
     CASE WHEN wanted IS NULL THEN 'extra'
          WHEN coalesce(type, 'null') = 'null' THEN CASE WHEN required THEN 'missing' END
          WHEN wanted = 'number' THEN
-             CASE WHEN number IS NULL THEN 'type' WHEN number NOT BETWEEN low AND high THEN 'range' END
+             CASE WHEN number IS NULL THEN 'type'
+                  WHEN number NOT BETWEEN low AND high THEN 'range' END
          WHEN type <> 'string' THEN 'type'
          WHEN length(stripped) < low OR length(stripped) > high THEN 'length'
          WHEN key = 'sensor_type'

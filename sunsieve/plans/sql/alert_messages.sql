@@ -25,7 +25,8 @@ shown AS (
             format('Temperatura media del módulo ({}°C) excede umbral de 85.0°C', texts[1]),
             format('GHI medio ({} W/m²) anormalmente bajo con potencia activa ({} MW)',
                 texts[2], texts[3]),
-            format('Desviación de potencia ({}%) excede umbral de 25%. Real: {} MW, Predicho: {} MW',
+            format(
+                'Desviación de potencia ({}%) excede umbral de 25%. Real: {} MW, Predicho: {} MW',
                 texts[4], texts[3], texts[5])
         ]) AS message
     FROM shown

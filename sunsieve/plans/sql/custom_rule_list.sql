@@ -4,7 +4,8 @@ rule_inputs AS (
     FROM ${_default_inputs}
 ), listed AS (
     SELECT event_id, (max_power_mw - min_power_mw) / nullif(max_power_mw, 0) AS swing,
-        [inverter, CASE WHEN swing > 0.18e0 THEN least(swing, 1) END, thermal, irradiance] AS scores,
+        CASE WHEN swing > 0.18e0 THEN least(swing, 1) END AS unsteady,
+        [inverter, unsteady, thermal, irradiance] AS scores,
         ['inverter_failure', 'power_deviation', 'thermal_anomaly', 'irradiance_drop'] AS names,
         greatest(list_max(scores), 0) AS best
     FROM ${_rule_scores}

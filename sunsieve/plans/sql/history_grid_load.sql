@@ -4,7 +4,8 @@ WITH records AS (
         THEN COLUMNS(* EXCLUDE (station_id, date_time)) END
     FROM station_history
 ), means AS (
-    SELECT station_id, time_bucket(INTERVAL 15 MINUTE, date_time + INTERVAL 450 SECOND) AS grid_time,
+    SELECT station_id,
+        time_bucket(INTERVAL 15 MINUTE, date_time + INTERVAL 450 SECOND) AS grid_time,
         count(*) AS record_count, avg(COLUMNS(* EXCLUDE (station_id, date_time)))
     FROM records
     GROUP BY 1, 2

@@ -4,7 +4,9 @@ FROM (
         unnest(['system_lag', 'watermark_lag', 'backlog']) AS alert_type,
         unnest([300, 600, 10000]) AS alert_level,
         unnest([
-            epoch(sampled_at - oldest_pending_ts), epoch(sampled_at - watermark_ts), backlog_messages
+            epoch(sampled_at - oldest_pending_ts),
+            epoch(sampled_at - watermark_ts),
+            backlog_messages
         ]) AS observed
     FROM job_progress
 )

@@ -7,7 +7,7 @@ losses AS (
     GROUP BY ALL
 )
 SELECT grid_region,
-    (row_number() OVER (PARTITION BY grid_region ORDER BY round(lost_mwh, 6) DESC, plant_id))::INTEGER
+    (row_number() OVER (PARTITION BY grid_region ORDER BY round(lost_mwh, 6) DESC, plant_id))::INT
         AS loss_rank,
     plant_id, lost_mwh, expected_mwh
 FROM losses

@@ -10,7 +10,8 @@ rule_inputs AS (
             SELECT max({since: valid_from, id: setting_id, value: [threshold]}).value
             FROM rule_settings setting
             WHERE setting.plant_id = input.plant_id AND valid_from <= slot_start
-                AND rule_name = 'irradiance_drop'), [irradiance_threshold])[1] AS irradiance_threshold,
+                AND rule_name = 'irradiance_drop'), [irradiance_threshold])[1]
+            AS irradiance_threshold,
         coalesce((
             SELECT max({since: valid_from, id: setting_id, value: [threshold]}).value
             FROM rule_settings setting

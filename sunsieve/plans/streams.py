@@ -1,7 +1,4 @@
-"""Stream jobs over stored tables: each replays its input, drains, and gives what it stored.
-
-The files of a stored table are in no particular order, so all of them make up one micro-batch.
-"""
+"""Stream jobs over stored tables: each replays its input, drains, and gives what it stored."""
 
 from __future__ import annotations
 
@@ -17,6 +14,7 @@ from sunsieve.sinks.table import Layout, Table
 from sunsieve.sources.tables import read_table, table_feed
 from sunsieve.streaming import alert_jobs, sensor_jobs, window_jobs
 from sunsieve.streaming.job import StreamJob
+from sunsieve.streaming.replay import Replay
 
 
 def stream_final_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,12 +35,15 @@ def stream_sliding_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_forecast_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each window compared with the newest forecast for it."""
-
-    def store(job: StreamJob, readings: DataFrame, table: Table) -> None:
-        forecasts = job.read(table_feed(data_dir, "power_forecasts"))
-        window_jobs.store_forecast_deviations(job, readings, forecasts, table)
-
-    return _replay(spark, data_dir, store, window_jobs.FORECAST_DEVIATIONS)
+    readings = Replay(spark, table_feed(data_dir, "sensor_readings"))
+    forecasts = Replay(spark, table_feed(data_dir, "power_forecasts"), "issued_at", readings.cuts)
+    job = StreamJob.scratch(spark)
+    table = Table.scratch(spark, "replayed", window_jobs.FORECAST_DEVIATIONS)
+    streams = job.read(readings.feed), job.read(forecasts.feed)
+    window_jobs.store_forecast_deviations(job, *streams, table)
+    for until, _ in zip(readings.runs(), forecasts.runs()):
+        job.run(until)
+    return table.content()
 
 
 def stream_rule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +83,9 @@ def stream_sustained_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dead_letter_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dead letters per minute, with an alert above 100."""
     layout = alert_jobs.DEAD_LETTER_RATES
-    store = partial(alert_jobs.store_dead_letter_rates, alerts=Table.scratch(spark, "alerts", layout))
-    return _replay(spark, data_dir, store, layout, source="dead_letter_queue")
+    alerts = Table.scratch(spark, "alerts", layout)
+    store = partial(alert_jobs.store_dead_letter_rates, alerts=alerts)
+    return _replay(spark, data_dir, store, layout, "dead_letter_queue", "failure_timestamp")
 
 
 def _replay(
@@ -92,8 +94,11 @@ def _replay(
     store: Callable[[StreamJob, DataFrame, Table], None],
     layout: Layout,
     source: str = "sensor_readings",
+    arrival: str = "publish_ts",
 ) -> DataFrame:
+    replay = Replay(spark, table_feed(data_dir, source), arrival)
     job, table = StreamJob.scratch(spark), Table.scratch(spark, "replayed", layout)
-    store(job, job.read(table_feed(data_dir, source)), table)
-    job.run()
+    store(job, job.read(replay.feed), table)
+    for until in replay.runs():
+        job.run(until)
     return table.content()

@@ -17,9 +17,9 @@ from sunsieve.plans.dates import PLANNED_STOP
 from sunsieve.schemas import METRICS, SCORES
 from sunsieve.sinks.layouts import LIVE_DEAD_LETTERS, LIVE_TELEMETRY
 from sunsieve.sinks.table import Table
-from sunsieve.sources.feeds import ParquetFeed
 from sunsieve.sources.tables import read_table, table_feed
 from sunsieve.streaming.job import StreamJob, Until
+from sunsieve.streaming.replay import Replay, even_cuts
 from sunsieve.streaming.telemetry import Bounded, Live, Processing, keep_rejected, run_telemetry_job
 
 SCORED_WINDOW = [*WINDOW_KEY, *METRICS, *SCORES]
@@ -52,8 +52,7 @@ def bounded_telemetry_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_telemetry_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the messages through the live job, drain it, and give the panes that it stored."""
-    outcome = run_telemetry_job(spark, table_feed(data_dir, "raw_messages"), new_live_run(spark))
-    return outcome.windows.select(
+    return replay_live(spark, Replay(spark, table_feed(data_dir, "raw_messages"))).select(
         "event_id", *WINDOW_KEY, "pane_index", *METRICS, *SCORES, "ingestion_timestamp"
     )
 
@@ -62,9 +61,10 @@ def live_dead_letter_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the messages through the live job's error path, and give the dead letters."""
     table = Table.scratch(spark, "dead_letters", LIVE_DEAD_LETTERS)
     job = StreamJob.scratch(spark)
-    messages = job.read(table_feed(data_dir, "raw_messages"))
-    keep_rejected(job, parsing.parse_messages(messages).rejected, table)
-    job.run()
+    replay = Replay(spark, table_feed(data_dir, "raw_messages"))
+    keep_rejected(job, parsing.parse_messages(job.read(replay.feed)).rejected, table)
+    for until in replay.runs():
+        job.run(until)
     return table.read().select(
         "event_id",
         "message_id",
@@ -79,14 +79,10 @@ def resume_telemetry_job(
     spark: SparkSession, data_dir: str, stop_at: datetime = PLANNED_STOP
 ) -> DataFrame:
     """A restart drill: stop the live job with windows open, start it again, and drain it."""
-    messages = read_table(spark, data_dir, "raw_messages")
-    landing = ParquetFeed(workspace.new_path(spark, "landing"))
-    live = new_live_run(spark, panes=False)
-    before_stop = F.col("publish_ts") < as_utc(stop_at)
-    for arrived, until in ((before_stop, Until.CAUGHT_UP), (~before_stop, Until.DRAINED)):
-        messages.where(arrived).write.parquet(landing.path, mode="append")
-        run_telemetry_job(spark, landing, replace(live, until=until))
-    return live.telemetry.read().select(*SCORED_WINDOW)
+    messages = table_feed(data_dir, "raw_messages")
+    cuts = [as_utc(stop_at), *even_cuts(spark, messages, "publish_ts")]
+    stored = replay_live(spark, Replay(spark, messages, cuts=cuts), panes=False)
+    return stored.select(*SCORED_WINDOW)
 
 
 def dead_letter_union(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +100,16 @@ def dead_letter_union(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def replay_live(
+    spark: SparkSession, replay: Replay, processing: Processing = Processing(), panes: bool = True
+) -> DataFrame:
+    """Start the live job anew for each slice of stored messages, and give its telemetry table."""
+    live = new_live_run(spark, panes)
+    for until in replay.runs():
+        run_telemetry_job(spark, replay.feed, replace(live, until=until), processing)
+    return live.telemetry.read()
+
+
 def new_live_run(spark: SparkSession, panes: bool = True) -> Live:
     """Set up empty tables and a checkpoint for a live run that drains at the end of its input."""
     return Live(

@@ -22,7 +22,9 @@ TELEMETRY_RETENTION = timedelta(days=90)
 DEAD_LETTER_RETENTION = timedelta(days=30)
 BACKFILL = "backfill"
 
-RECOVERED_READINGS = Layout({"dead_letter_id": "string", **schemas.READING}, "event_date", "event_ts")
+RECOVERED_READINGS = Layout(
+    {"dead_letter_id": "string", **schemas.READING}, "event_date", "event_ts"
+)
 
 
 def consolidate(inserts: DataFrame, table: Table, days: Collection[str] | None = None) -> None:
@@ -77,7 +79,7 @@ def replay_dead_letters(dead_letters: DataFrame, recovered: Table, remaining: Ta
     """
     stored = dead_letters.select(*schemas.DEAD_LETTERS).distinct()
     payload = f"if(failed_step = '{PARSE_STEP}', original_payload, NULL) AS payload"
-    outcome = "CASE WHEN payload IS NULL THEN 'skipped' WHEN is_valid THEN 'recovered' ELSE 'rejected' END"
+    outcome = "nvl2(payload, if(is_valid, 'recovered', 'rejected'), 'skipped')"
     judged = workspace.staged(
         parsing.validate(stored.selectExpr("struct(*) AS letter", payload)).selectExpr(
             "letter",

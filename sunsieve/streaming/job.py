@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sunsieve import files, workspace
-from sunsieve.functions.times import EPOCH, MICROSECOND, MINUTE, as_utc, micros
+from sunsieve.functions.times import MINUTE, from_epoch_micros, micros, to_epoch_micros
 from sunsieve.sources.feeds import Feed
 
 log = logging.getLogger(__name__)
@@ -34,6 +34,12 @@ END_OF_TIME = 3 * 10**17
 _DRAIN_TICK = "drain"
 _DROPPED = "dropped"
 _POLL_SECONDS = 5
+_ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class Until(StrEnum):
@@ -118,14 +124,15 @@ class StreamJob:
         def run_batch(rows: DataFrame, number: int) -> None:
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             with self._cached(rows) as cached:
-                count, started, seen = cached.selectExpr("count(*)", "max(_started)", latest).first()
+                summary = cached.selectExpr("count(*)", "max(_started)", latest)
+                count, started, seen = summary.first()
                 if count:
                     data = cached.where("_tick IS NULL") if clocked_by else cached
                     batch = Batch(
                         rows=data.drop("_tick", "_started"),
                         number=number,
                         load_id=f"{query_id}-{number}",
-                        started=EPOCH + started * MICROSECOND,
+                        started=from_epoch_micros(started),
                         clock=seen - micros(self.max_disorder),
                     )
                     handle(batch)
@@ -138,8 +145,7 @@ class StreamJob:
 
     def tick(self, now: datetime) -> None:
         """Declare that everything published before ``now`` has arrived. Any process may do so."""
-        moment = micros(as_utc(now) - EPOCH)
-        files.write_new_file(self.spark, self._ticks, uuid.uuid4().hex, str(moment))
+        files.write_new_file(self.spark, self._ticks, uuid.uuid4().hex, str(to_epoch_micros(now)))
 
     def run(self, until: Until = Until.DRAINED, every: timedelta = MINUTE) -> Counter[str]:
         """Run from where the checkpoint left off, and return the rows dropped, by reason.
@@ -162,7 +168,7 @@ class StreamJob:
         """Run all queries until they end. If one fails, the others are stopped."""
         reported: dict[StreamingQuery, int] = {}
         try:
-            with _few_state_partitions_locally(self.spark):
+            with _state_defaults(self.spark):
                 for writer in self._writers:
                     reported[writer.trigger(**trigger).start()] = -1
             running = list(reported)
@@ -226,17 +232,20 @@ class StreamJob:
 
 
 @contextmanager
-def _few_state_partitions_locally(spark: SparkSession) -> Iterator[None]:
-    """On one machine, default to one state partition per core instead of 200.
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Choose how state is kept, where the session does not say, while queries are being started.
 
-    State partitions are never coalesced, and each of them commits files in every micro-batch.
+    On a cluster, state goes to RocksDB, off the executors' heaps. On one machine it gets one
+    partition per core instead of 200, each of which would commit files in every micro-batch.
     """
-    setting = "spark.sql.shuffle.partitions"
-    unset = spark.conf.get(setting, None) is None and spark.sparkContext.master.startswith("local")
-    if unset:
-        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    context = spark.sparkContext
+    on_one_machine = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+    defaults = on_one_machine if context.master.startswith("local") else _ROCKSDB
+    unset = [setting for setting in defaults if spark.conf.get(setting, None) is None]
     try:
+        for setting in unset:
+            spark.conf.set(setting, defaults[setting])
         yield
     finally:
-        if unset:
+        for setting in unset:
             spark.conf.unset(setting)

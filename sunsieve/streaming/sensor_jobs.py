@@ -11,7 +11,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunsieve.functions.times import EPOCH, HOUR, as_utc, micros
+from sunsieve.functions.times import HOUR, micros, to_epoch_micros
 from sunsieve.schemas import SENSOR, SENSOR_READINGS
 from sunsieve.sinks.table import Layout, Table
 from sunsieve.streaming.carry import CarryOver
@@ -123,7 +123,7 @@ def store_outages(
     """
     carry = CarryOver(job, "outages")
     limit = micros(patience)
-    end = END_OF_TIME if watch_until is None else micros(as_utc(watch_until) - EPOCH)
+    end = END_OF_TIME if watch_until is None else to_epoch_micros(watch_until)
 
     def handle(batch: Batch) -> None:
         carried = carry.load(batch)

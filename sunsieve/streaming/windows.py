@@ -69,7 +69,7 @@ def aggregate_until_expiry(admitted: DataFrame, keys: list[str], *more: Column)
 
 
 def recent_windows(job: StreamJob, lookback: timedelta) -> Callable[[Batch], DataFrame]:
-    """A function that adds to a batch of final windows each plant's ones of the ``lookback`` before.
+    """A function that adds to a batch of final windows those of the ``lookback`` before them.
 
     ``is_new`` tells the batch's own windows from the earlier ones.
     """
@@ -82,7 +82,8 @@ def recent_windows(job: StreamJob, lookback: timedelta) -> Callable[[Batch], Dat
             known = carried.plus(known)
             latest = F.max("slot_start").over(Window.partitionBy("plant_id"))
             needed = known.withColumn("needed", shifted("slot_start", lookback) > latest)
-            carry.save(batch, needed.where("needed").withColumn("is_new", F.lit(False)), batch.clock)
+            kept = needed.where("needed").withColumn("is_new", F.lit(False))
+            carry.save(batch, kept, carried.clock)
         return known
 
     return with_recent

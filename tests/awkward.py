@@ -40,7 +40,8 @@ def tables(seed: int = 5) -> dict[str, list]:
             {one_of("firmware", "", " plant_id"): one_of("1", 2, None, NAN, False, [], {"a": 1})},
             {"sensor_id": one_of(" s1", 7), "event_id": "x"},
         )
-        body = payload(plant_id=one_of(*PLANTS), timestamp=sent.isoformat(one_of("T", " ")), **oddity)
+        time = sent.isoformat(one_of("T", " "))
+        body = payload(plant_id=one_of(*PLANTS), timestamp=time, **oddity)
         return one_of(*[body] * 20, body[:-1], b"\xff" + body, b"[]", b"")
 
     def raw_message(number: int) -> tuple:
@@ -91,12 +92,14 @@ def tables(seed: int = 5) -> dict[str, list]:
 
     def progress(_: int) -> tuple:
         now = around(dates.NOW, 100, 60)
-        lags = (one_of(None, *(now - timedelta(seconds=s) for s in (300, 300.5, 601))) for _ in "ab")
+        earlier = [now - timedelta(seconds=seconds) for seconds in (300, 300.5, 601)]
+        lags = (one_of(None, *earlier) for _ in range(2))
         return one_of(1, 1, 2), now, *lags, one_of(None, 10_000, 10_001), one_of(None, 0, 5, 9)
 
     def record(_: int) -> tuple:
         light, power = one_of(None, NAN, -1, 0, 512), one_of(None, -INFINITY, -0.5, 2, 2, 2.5, 90)
-        return one_of(1, 1, 1, 1, 1, 2), around(dates.HISTORY_TO, 200, 450), None, light, 9, NAN, power
+        station = one_of(1, 1, 1, 1, 1, 2)
+        return station, around(dates.HISTORY_TO, 200, 450), None, light, 9, NAN, power
 
     def forecast(number: int) -> tuple:
         slot = around(at(720), 8, 900)

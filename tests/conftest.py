@@ -7,7 +7,6 @@ import time
 
 import pytest
 
-from sunsieve.operators.skew import BUSY_ROWS_SETTING
 from sunsieve.session import build_session
 
 # Spark hands timestamps to Python in the process's zone.
@@ -42,7 +41,11 @@ def data_dir(request):
 
 
 @pytest.fixture
-def busy_from(spark):
-    """Lets a test lower the group size beyond which the plans for busy groups are used."""
-    yield lambda rows: spark.conf.set(BUSY_ROWS_SETTING, rows)
-    spark.conf.unset(BUSY_ROWS_SETTING)
+def setting(spark, request):
+    """Lets a test give the session a setting that is removed again afterwards."""
+
+    def change(name: str, value) -> None:
+        spark.conf.set(name, value)
+        request.addfinalizer(lambda: spark.conf.unset(name))
+
+    return change

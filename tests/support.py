@@ -156,7 +156,5 @@ def _close(left, right, tolerance: float) -> bool:
 
 def _sort_key(values) -> list:
     """Nulls first; doubles rounded and after all other values, so that noise cannot reorder."""
-    keys = [(value is not None, value) for value in values]
-    return [(True, 0.0) if isinstance(value, float) else (known, value) for known, value in keys] + [
-        round(value, 7) for _, value in keys if isinstance(value, float)
-    ]
+    exact = [(value is not None, 0 if isinstance(value, float) else value) for value in values]
+    return exact + [round(value, 7) for value in values if isinstance(value, float)]

@@ -53,7 +53,8 @@ def test_life_of_the_tables(sunsieve, spark, messages, tmp_path):
     def command(*arguments, now=at(30)):
         return sunsieve("--table-prefix", "cli_", "--now", now.isoformat(), *arguments)
 
-    run = ["run", messages, "--format", "jsonl", "--checkpoint", tmp_path / "job", "--until", "drained"]
+    live = ["--checkpoint", tmp_path / "job", "--until", "drained"]
+    run = ["run", messages, "--format", "jsonl", *live]
     with pytest.raises(SystemExit):
         command(*run)
     command("create-tables", tmp_path / "tables")

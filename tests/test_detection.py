@@ -33,7 +33,7 @@ CASES = {
 @pytest.fixture(scope="module")
 def cases(spark):
     rows = [
-        window(event_id=name, plant_id=name, avg_ghi=ghi, avg_power_mw=power, avg_module_temp_c=temp)
+        window(plant_id=name, avg_ghi=ghi, avg_power_mw=power, avg_module_temp_c=temp)
         for name, ((ghi, power, temp), _) in CASES.items()
     ]
     return frame(spark, TELEMETRY, rows)
@@ -56,7 +56,8 @@ def test_own_rules_keep_their_labels_and_need_a_positive_score(cases):
         rules.Rule("noted", F.lit(True), F.lit(-1)),
     ]
     scored = by_case(detect(cases, rules=own))
-    assert (scored["night"]["anomaly_type"], scored["night"]["fired_rules"]) == ("idle", ["idle", "noted"])
+    assert scored["night"]["anomaly_type"] == "idle"
+    assert scored["night"]["fired_rules"] == ["idle", "noted"]
     assert (scored["hot"]["anomaly_type"], scored["hot"]["anomaly_score"]) == ("none", 0)
 
 
@@ -64,7 +65,11 @@ def test_every_fired_rule_gives_a_text(cases):
     result = alerts(cases.where("plant_id = 'the strongest wins' OR avg_ghi = 10"))
     assert tuples(result, "is_strongest", "message") == [
         (False, "Temperatura media del módulo (90.0°C) excede umbral de 85.0°C"),
-        (True, "Desviación de potencia (100.0%) excede umbral de 25%. Real: 0.00 MW, Predicho: 3.70 MW"),
+        (
+            True,
+            "Desviación de potencia (100.0%) excede umbral de 25%. "
+            "Real: 0.00 MW, Predicho: 3.70 MW",
+        ),
         (True, "GHI medio (10.0 W/m²) anormalmente bajo con potencia activa (0.05 MW)"),
     ]
 

@@ -44,7 +44,7 @@ def clusters_from_all_pairs(reports: list[dict], plants: list[dict]) -> list[tup
         known = None not in here + there
         return a["plant_id"] == b["plant_id"] or known and distance_km(here, there) <= 10
 
-    groups = {report["report_id"]: {(report["report_id"], report["plant_id"])} for report in reports}
+    groups = {row["report_id"]: {(row["report_id"], row["plant_id"])} for row in reports}
     for a, b in combinations(reports, 2):
         if linked(a, b):
             merged = groups[a["report_id"]] | groups[b["report_id"]]
@@ -64,7 +64,9 @@ def test_fault_clusters_of_the_sample_tables(spark, data_dir):
 @pytest.mark.parametrize("direct_comparisons", [1024, 16])
 def test_fault_clusters_at_the_pole_and_date_line_with_odd_reports(spark, direct_comparisons):
     chance = random.Random(direct_comparisons)
-    places = [(chance.uniform(-0.2, 0.2), chance.uniform(-0.2, 0.2) % 360 - 180) for _ in range(120)]
+    places = [
+        (chance.uniform(-0.2, 0.2), chance.uniform(-0.2, 0.2) % 360 - 180) for _ in range(120)
+    ]
     places += [(chance.uniform(89.9, 90), chance.uniform(-180, 180)) for _ in range(20)]
     places += [places[0]] * 5 + [(None, 180.0)] * 5
     plants = [
@@ -75,7 +77,9 @@ def test_fault_clusters_at_the_pole_and_date_line_with_odd_reports(spark, direct
     for number in range(600):
         start, plant = 30 * chance.randrange(100), chance.choice([0, *chance.sample(range(160), 4)])
         end = at(start + 30 * chance.randint(-1, 3)) if number % 200 else None
-        reports.append(dict(report_id=number, plant_id=str(plant), started_at=at(start), ended_at=end))
+        reports.append(
+            {"report_id": number, "plant_id": str(plant), "started_at": at(start), "ended_at": end}
+        )
     inputs = frame(spark, FAULT_REPORTS, reports), frame(spark, PLANTS, plants)
     result = fault_clusters(*inputs, direct_comparisons=direct_comparisons)
     assert tuples(result, *result.columns) == clusters_from_all_pairs(reports, plants)

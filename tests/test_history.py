@@ -7,8 +7,9 @@ from pathlib import Path
 import pytest
 
 from sunsieve.history.batch_job import CLEAN_HISTORY, run_history_job
+from sunsieve.plans import history
 from sunsieve.sinks.table import Table
-from tests.support import at, records, tuples
+from tests.support import at, records, stated, tuples
 
 HEADER = "station_id,date_time,nwp_ghi,lmd_ghi,ambient_temp_c,wind_speed_ms,local_power_output\n"
 
@@ -57,3 +58,10 @@ def test_a_file_with_other_columns_fails_the_job(spark, tmp_path):
     table = Table.scratch(spark, "history", CLEAN_HISTORY)
     with pytest.raises(Exception, match="header does not conform"):
         run_history_job(spark, str(tmp_path / "a.csv"), str(tmp_path / "out"), table)
+
+
+def test_cleaning_makes_power_follow_light_more_closely(spark, data_dir):
+    report = records(history.history_cleaning_report(spark, data_dir))
+    assert sum(row["slot_count"] for row in report) == len(stated(data_dir, "history_gap_fill"))
+    spiky = [row for row in report if row["correlation_before"] < 0.98]
+    assert spiky and all(row["correlation_after"] > row["correlation_before"] for row in spiky)

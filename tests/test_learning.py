@@ -25,7 +25,8 @@ WINDOW_KEY = ["plant_id", "slot_start"]
 
 
 def table(rows, key: list[str]) -> pd.DataFrame:
-    return pd.DataFrame(rows if isinstance(rows, list) else records(rows)).set_index(key).sort_index()
+    listed = rows if isinstance(rows, list) else records(rows)
+    return pd.DataFrame(listed).set_index(key).sort_index()
 
 
 def mean_miss(result: pd.DataFrame, column: str) -> float:
@@ -158,8 +159,9 @@ def test_day_clusters_are_settled(spark, data_dir, grid):
 @pytest.mark.parametrize(("levels", "clusters"), [([0.3] * 9, 1), ([0, 1] * 500 + [1e-6, 1e-5], 4)])
 def test_no_cluster_stays_empty_while_profiles_differ(spark, levels, clusters):
     rows = [(i, at().date(), [float(level)] * 24) for i, level in enumerate(levels)]
-    profiles = spark.createDataFrame(rows, "station_id long, profile_date date, shape array<double>")
-    assert {row["cluster_id"] for row in records(cluster_profiles(profiles))} == set(range(clusters))
+    columns = "station_id long, profile_date date, shape array<double>"
+    result = records(cluster_profiles(spark.createDataFrame(rows, columns)))
+    assert {row["cluster_id"] for row in result} == set(range(clusters))
 
 
 def test_network_gradient_matches_finite_differences():
@@ -189,7 +191,8 @@ def test_live_sequences_reach_back_into_earlier_batches(spark, tmp_path):
         times = [at(15 * slot) for slot in slots]
         messages = [(0, t, payload(timestamp=t.isoformat(), power_mw=t.minute / 9)) for t in times]
         land(tmp_path, schemas.RAW_MESSAGES, messages)
-    feed, processing = ParquetFeed(str(tmp_path), batch_limit=1), Processing(model=model, lookback=LOOKBACK)
+    feed = ParquetFeed(str(tmp_path), batch_limit=1)
+    processing = Processing(model=model, lookback=LOOKBACK)
     live, bounded = (
         records(run_telemetry_job(spark, feed, mode, processing).windows.select(*SCORED_WINDOW))
         for mode in (new_live_run(spark, panes=False), Bounded())

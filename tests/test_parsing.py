@@ -28,7 +28,7 @@ ACCEPTED = {
     "on the bounds": (payload(lmd_ghi=1500, module_temp_c=-40), {"lmd_ghi": 1500.0}),
     "number as text": (payload(power_mw=" +.5e1 "), {"power_mw": 5.0}),
     "booleans": (payload(power_mw=True, lmd_ghi=False), {"power_mw": 1.0, "lmd_ghi": 0.0}),
-    "padded": (payload(plant_id="  north\t", sensor_type="weather "), {"plant_id": "north"}),
+    "padded": (payload(plant_id="\u2003 north\t", sensor_type="weather "), {"plant_id": "north"}),
     "code points count": (payload(plant_id="🔆" * 50), {"plant_id": "🔆" * 50}),
     "escapes": (payload(sensor_id='a"b\\c: "'), {"sensor_id": 'a"b\\c: "'}),
     "escaped key": (ending('"power\\u005fmw": 7'), {"power_mw": 7.0}),
@@ -41,6 +41,18 @@ ACCEPTED = {
     "no zone": (payload(timestamp="2025-06-12 12:00:01.5"), {"event_ts": at(0, 1.5)}),
     "small offset": (payload(timestamp="2025-06-12T11:30:00-00:30"), {"event_ts": NOON}),
     "large offset": (payload(timestamp="2025-06-13T11:00:00+23:00"), {"event_ts": NOON}),
+    **{
+        f"time {text}": (payload(timestamp=text), {"event_ts": datetime.fromisoformat(text)})
+        for text in (
+            "20250612T120001Z",
+            "20250612T1230+0530",
+            "2025-06-12t12:00:00Z",
+            "2025-06-12T12-03",
+            "2025-06-12 12:30+01:00",
+            "2025-06-12T12:00:00,25-0100",
+            "2025-06-12T12:00:00.123456789Z",
+        )
+    },
 }
 
 REJECTED = {
@@ -65,7 +77,10 @@ REJECTED = {
     "extra": (payload(Power_MW=None), "Power_MW:extra"),
     "number for text": (payload(sensor_id=7), "sensor_id:type"),
     "no number": (payload(power_mw="5d", lmd_ghi="nan"), "lmd_ghi:type power_mw:type"),
-    "blank and long": (payload(plant_id=" ", sensor_id="x" * 101), "plant_id:length sensor_id:length"),
+    "blank and long": (
+        payload(plant_id=" ", sensor_id="x" * 101),
+        "plant_id:length sensor_id:length",
+    ),
     "unknown type": (payload(sensor_type="Inverter"), "sensor_type:enum"),
     "two ranges": (payload(lmd_ghi=2000, power_mw=-1), "lmd_ghi:range power_mw:range"),
     "not finite": (ending('"power_mw": NaN, "lmd_ghi": -Infinity'), "lmd_ghi:range power_mw:range"),
@@ -74,6 +89,9 @@ REJECTED = {
         for text in (
             "12:00",
             "2025",
+            "1750030000",
+            "2025-06-12T1",
+            "2025-06-12T12:00:00+1",
             "2025-02-30",
             "0000-01-01",
             "2025-06-12T24:00:00",
@@ -124,7 +142,7 @@ def judge_in_python(body: bytes) -> tuple[set[str], dict]:
         return {f"payload:{'encoding' if isinstance(error, UnicodeError) else 'json'}"}, {}
     if not isinstance(document, dict):
         return {"payload:not_object"}, {}
-    outcomes = {field: judge_field(field, document.pop(field.name, None)) for field in MESSAGE_CONTRACT}
+    outcomes = {f: judge_field(f, document.pop(f.name, None)) for f in MESSAGE_CONTRACT}
     faults = {f"{field.name}:{reason}" for field, (reason, _) in outcomes.items() if reason}
     values = {field.column: value for field, (_, value) in outcomes.items()}
     return faults | {f"{key}:extra" for key in document}, values
@@ -156,7 +174,8 @@ def judge_field(field: Field, value) -> tuple[str | None, object]:
 
 def damaged_payloads(count: int) -> set[bytes]:
     chance = random.Random(7)
-    values = [None, True, 0, -0.0, 1e-7, 99.5, 1e400, "", " 8 ", "1.", "x", "weather", [1], {"a": {}}]
+    values = [None, True, 0, -0.0, 1e-7, 99.5, 1e400]
+    values += ["", " 8 ", "1.", "x", "weather", [1], {"a": {}}]
     splinters = [*'{}[]",:\\ \t\x00.-+e0é', "null", "NaN", "-INF", '"x":1,', "\\u00e9", '\\"']
     found = set()
     for _ in range(count):

@@ -38,7 +38,8 @@ def test_generated_validation_code_is_small_enough_to_be_compiled(plan):
 
 def test_windows_read_five_columns_and_combine_before_their_one_shuffle(plan):
     explained = plan(telemetry.window_metrics)
-    assert operators(explained)[:5] == ["Scan", "Project", "HashAggregate", "Exchange", "HashAggregate"]
+    expected = ["Scan", "Project", "HashAggregate", "Exchange", "HashAggregate"]
+    assert operators(explained)[:5] == expected
     assert operators(explained).count("Exchange") == 1
     assert re.search(r"ReadSchema: (.*)", explained)[1].count(":") == 5
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 import pytest
 
 from sunsieve import catalog
-from sunsieve.plans import quality, reports, sql, telemetry
+from sunsieve.operators.skew import BUSY_ROWS_SETTING
+from sunsieve.plans import quality, reports, sql, streams, telemetry
+from sunsieve.streaming.replay import SLICE_BYTES_SETTING
 from tests import awkward
-from tests.support import assert_same_rows, connect, records, stated, write_tables
+from tests.support import NOON, assert_same_rows, connect, payload, records, stated, write_tables
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward"])
@@ -27,13 +30,29 @@ def test_query_matches_its_statement(spark, tables, name):
 @pytest.mark.parametrize(
     ("name", "rows"), [("power_curve", 40), ("stuck_sensors", 40), ("sensor_peer_deviation", 3)]
 )
-def test_the_plans_for_busy_groups_give_the_same_rows(spark, tables, busy_from, name, rows):
-    busy_from(rows)
+def test_the_plans_for_busy_groups_give_the_same_rows(spark, tables, setting, name, rows):
+    setting(BUSY_ROWS_SETTING, rows)
     assert_same_rows(records(catalog.queries()[name](spark, tables)), stated(tables, name))
 
 
+def test_a_large_table_is_replayed_in_slices(spark, data_dir, setting, caplog):
+    setting(SLICE_BYTES_SETTING, os.path.getsize(f"{data_dir}/sensor_readings.parquet") // 3 + 1)
+    with caplog.at_level("INFO", "sunsieve"):
+        result = streams.stream_forecast_deviation(spark, data_dir)
+    assert caplog.messages.count("run ended") == 3
+    assert_same_rows(records(result), stated(data_dir, "stream_forecast_deviation"))
+
+
+@pytest.mark.parametrize("year", [2000, 2100])
+def test_the_restart_drill_copes_with_an_empty_half(spark, tmp_path, year):
+    tables = write_tables(tmp_path, raw_messages=[(1, NOON, payload())])
+    result = telemetry.resume_telemetry_job(spark, tables, NOON.replace(year=year))
+    assert_same_rows(records(result), stated(tables, "resume_telemetry_job"))
+
+
 def test_reports_come_in_order(spark, data_dir):
-    totals = [row["total_records"] for row in records(reports.report_plant_arrivals(spark, data_dir))]
+    rows = records(reports.report_plant_arrivals(spark, data_dir))
+    totals = [row["total_records"] for row in rows]
     assert totals == sorted(totals, reverse=True)
 
 

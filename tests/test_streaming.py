@@ -78,7 +78,8 @@ def crash_after_writing(table: Table):
         add(*arguments)
         raise ConnectionError("the job was killed")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="killed"):
+    dies = pytest.raises(StreamingQueryException, match="killed")
+    with pytest.MonkeyPatch.context() as patch, dies:
         patch.setattr(table, "_add", add_and_die)
         yield
 
@@ -107,7 +108,11 @@ class Rig:
     [
         ("stream_final_windows", window_jobs.store_final_windows, window_jobs.FINAL_WINDOWS),
         ("stream_window_panes", window_jobs.store_panes, window_jobs.PANES),
-        ("stream_sliding_anomalies", window_jobs.store_sliding_anomalies, window_jobs.SLIDING_ANOMALIES),
+        (
+            "stream_sliding_anomalies",
+            window_jobs.store_sliding_anomalies,
+            window_jobs.SLIDING_ANOMALIES,
+        ),
         ("stream_deduplicate", sensor_jobs.store_unique_readings, sensor_jobs.UNIQUE_READINGS),
         ("stream_sensor_status", sensor_jobs.store_sensor_status, sensor_jobs.SENSOR_STATUS),
         (
@@ -201,7 +206,8 @@ def test_windows_wait_for_the_slower_stream_of_forecasts(spark, tmp_path):
     assert rig.table.read().isEmpty()
     issue((2, at(10), 5), (3, at(10), 2), (4, at(12), float("nan")), (5, at(15), 4))
     rig.run(until=Until.DRAINED)
-    assert tuples(rig.table.read(), "slot_start", "forecast_id", "deviation", "inverter_failure") == [
+    columns = "slot_start", "forecast_id", "deviation", "inverter_failure"
+    assert tuples(rig.table.read(), *columns) == [
         (at(0), 3, 1.0, True),
         (at(300), None, None, False),
     ]
@@ -233,7 +239,9 @@ def as_messages(readings: list[dict]) -> list[tuple]:
     return messages
 
 
-@pytest.mark.parametrize(("panes", "statement"), [(True, "_live_panes"), (False, "resume_telemetry_job")])
+@pytest.mark.parametrize(
+    ("panes", "statement"), [(True, "_live_panes"), (False, "resume_telemetry_job")]
+)
 def test_the_live_job_survives_a_crash(spark, tmp_path, panes, statement):
     messages = as_messages(READINGS)
     live = new_live_run(spark, panes)
@@ -257,5 +265,6 @@ def test_times_at_the_ends_of_the_calendar_do_not_stop_the_live_job(spark, tmp_p
     times = ["0001-01-01T00:00:00+23:00", "9999-12-31T23:59:59-23:00", "2025-06-12T12:00:00Z"]
     messages = [(number, at(0), payload(timestamp=text)) for number, text in enumerate(times)]
     land(tmp_path / "landing", schemas.RAW_MESSAGES, messages)
-    outcome = run_telemetry_job(spark, ParquetFeed(str(tmp_path / "landing")), new_live_run(spark, panes))
+    feed = ParquetFeed(str(tmp_path / "landing"))
+    outcome = run_telemetry_job(spark, feed, new_live_run(spark, panes))
     assert (outcome.windows.count(), outcome.dropped["too_late"]) == (2, 1)

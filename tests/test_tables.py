@@ -87,7 +87,7 @@ def test_expiry_drops_whole_days_and_leaves_the_others_untouched(spark, table):
     assert files_of(table.read()) == kept
 
 
-def test_a_backfill_that_is_stopped_and_repeated_loses_and_doubles_nothing(spark, table, monkeypatch):
+def test_a_stopped_and_repeated_backfill_loses_and_doubles_nothing(spark, table, monkeypatch):
     table.append(windows_at(spark, -DAY, 1, 20), "one")
     table.append(windows_at(spark, 2, 20), "two")
     table.append(windows_at(spark, 3), "three")

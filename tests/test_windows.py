@@ -11,6 +11,7 @@ import pytest
 
 from sunsieve.functions.times import EPOCH, MICROSECOND, MINUTE
 from sunsieve.operators import panes, windows
+from sunsieve.operators.skew import BUSY_ROWS_SETTING
 from sunsieve.operators.windows import Windowing
 from sunsieve.schemas import SENSOR_READINGS, TELEMETRY
 from tests.support import NOON, at, frame, reading, records, tuples, window
@@ -40,10 +41,12 @@ def test_slots_are_half_open_also_before_1970(spark):
 
 def test_rounding_is_half_to_even_on_the_exact_decimal_mean(spark):
     chance = random.Random(3)
-    groups = [[45.2, 45.3], [45.3, 45.4], [2.675], [0.35], [0.00005], [0.0001, 1e-25], [0.1 + 0.2, 0]]
+    groups = [[45.2, 45.3], [45.3, 45.4], [2.675], [0.35]]
+    groups += [[0.00005], [0.0001, 1e-25], [0.1 + 0.2, 0]]
     for _ in range(2000):
         places = chance.choice([1, 2, 4, 5, 6, 17])
-        groups.append([round(chance.uniform(0, 40), places) for _ in range(chance.choice([1, 2, 4]))])
+        size = chance.choice([1, 2, 4])
+        groups.append([round(chance.uniform(0, 40), places) for _ in range(size)])
     rows = [
         reading(plant_id=str(i), lmd_ghi=value, power_mw=value, module_temp_c=-value)
         for i, values in enumerate(groups)
@@ -104,11 +107,14 @@ def panes_by_walking(rows: list[dict], windowing: Windowing) -> list[tuple]:
         (Windowing(10 * MINUTE, 2 * MINUTE, timedelta(seconds=47)), 2),
     ],
 )
-def test_panes_equal_a_walk_through_each_window(spark, busy_from, windowing, phases):
-    busy_from(30 if phases < panes.PHASES else 1000)
+def test_panes_equal_a_walk_through_each_window(spark, setting, windowing, phases):
+    setting(BUSY_ROWS_SETTING, 30 if phases < panes.PHASES else 1000)
     chance = random.Random(phases)
     rows = [
-        reading(plant_id=f"{count}/{places}", publish_ts=at(0, round(chance.uniform(-90, 1260), places)))
+        reading(
+            plant_id=f"{count}/{places}",
+            publish_ts=at(0, round(chance.uniform(-90, 1260), places)),
+        )
         for count in (1, 5, 40, 300, 8000)
         for places in (-1, 0, 6)
         for _ in range(count)
