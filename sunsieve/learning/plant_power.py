@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sunsieve.learning.store import load_model
 from sunsieve.operators.prediction import DAYLIGHT_GHI, RATED_TEMP_C, PowerModel, expected_power
 from sunsieve.operators.windows import window_metrics
 from sunsieve.workspace import checkpointed
@@ -15,7 +16,6 @@ _NORMAL_SHARE = 0.15
 # In °C²: a plant's temperatures must vary by about this much before its own heat slope counts.
 _HEAT_RIDGE = 500
 _HEAT = f"greatest(avg_module_temp_c - {RATED_TEMP_C}, 0)"
-_SCHEMA = "plant_id string, yield double, heat_slope double"
 
 
 def fit_plant_power(readings: DataFrame) -> DataFrame:
@@ -50,8 +50,8 @@ def fit_plant_power(readings: DataFrame) -> DataFrame:
 
 
 def load_plant_power(spark: SparkSession, path: str) -> PowerModel:
-    """The model whose parameters, from :func:`fit_plant_power`, were saved as Parquet."""
-    parameters = spark.read.schema(_SCHEMA).parquet(path)
+    """The model whose parameters, from :func:`fit_plant_power`, were saved under ``path``."""
+    parameters = load_model(spark, path)
     _, fleet_yield, fleet_slope = parameters.where("plant_id IS NULL").first()
     power = F.greatest(expected_power() * F.expr(f"yield + heat_slope * {_HEAT}"), F.lit(0))
 

@@ -1,7 +1,7 @@
 """Anomaly rules: conditions and scores over a window's metrics and its predicted power.
 
 A threshold is a number, or the name of a column that holds one per window. A null there switches
-the rule off for that window. Alert texts are in Spanish, the operators' language.
+the rule off for that window.
 """
 
 from __future__ import annotations
@@ -19,6 +19,14 @@ NO_ANOMALY = "none"
 # The default rules in order of precedence, with their thresholds: °C, W/m², share of prediction.
 DEFAULT_THRESHOLDS = {"thermal_anomaly": 85.0, "irradiance_drop": 50.0, "inverter_failure": 0.25}
 
+# The alert texts that operators know, in Spanish.
+THERMAL_TEXT = "Temperatura media del módulo (%.1f°C) excede umbral de %s°C"
+IRRADIANCE_TEXT = "GHI medio (%.1f W/m²) anormalmente bajo con potencia activa (%.2f MW)"
+INVERTER_TEXT = (
+    "Desviación de potencia (%.1f%%) excede umbral de %.0f%%. Real: %.2f MW, Predicho: %.2f MW"
+)
+SWING_TEXT = "Potencia inestable: varía un %.1f%%"
+
 
 @dataclass(frozen=True, eq=False)
 class Rule:
@@ -40,9 +48,7 @@ def thermal_rule(threshold: float | str = DEFAULT_THRESHOLDS["thermal_anomaly"])
         "thermal_anomaly",
         fires=F.expr(f"avg_module_temp_c > {limit}"),
         score=_at_most_one(f"try_divide(avg_module_temp_c - {limit}, {limit})"),
-        message=F.expr(f"""format_string(
-            'Temperatura media del módulo (%.1f°C) excede umbral de %s°C',
-            bround(avg_module_temp_c, 1), {limit})"""),
+        message=_text(THERMAL_TEXT, "bround(avg_module_temp_c, 1)", limit),
     )
 
 
@@ -53,9 +59,7 @@ def irradiance_rule(threshold: float | str = DEFAULT_THRESHOLDS["irradiance_drop
         "irradiance_drop",
         fires=F.expr(f"avg_ghi < {limit} AND avg_power_mw > 0"),
         score=_at_most_one(f"1 - avg_ghi / greatest({limit}, 1)"),
-        message=F.expr("""format_string(
-            'GHI medio (%.1f W/m²) anormalmente bajo con potencia activa (%.2f MW)',
-            bround(avg_ghi, 1), bround(avg_power_mw, 2))"""),
+        message=_text(IRRADIANCE_TEXT, "bround(avg_ghi, 1)", "bround(avg_power_mw, 2)"),
     )
 
 
@@ -67,11 +71,13 @@ def inverter_rule(threshold: float | str = DEFAULT_THRESHOLDS["inverter_failure"
         "inverter_failure",
         fires=F.expr(f"{deviation} > {limit}"),
         score=_at_most_one(deviation),
-        message=F.expr(f"""format_string(
-            'Desviación de potencia (%.1f%%) excede umbral de %.0f%%. '
-            'Real: %.2f MW, Predicho: %.2f MW',
-            bround({deviation} * 100, 1), bround({limit} * 100),
-            bround(avg_power_mw, 2), bround(predicted_power_mw, 2))"""),
+        message=_text(
+            INVERTER_TEXT,
+            f"bround({deviation} * 100, 1)",
+            f"bround({limit} * 100)",
+            "bround(avg_power_mw, 2)",
+            "bround(predicted_power_mw, 2)",
+        ),
     )
 
 
@@ -82,9 +88,7 @@ def power_swing_rule(threshold: float | str) -> Rule:
         "power_deviation",
         fires=F.expr(f"{swing} > {double_or_column(threshold)}"),
         score=_at_most_one(swing),
-        message=F.expr(
-            f"format_string('Potencia inestable: varía un %.1f%%', bround({swing} * 100, 1))"
-        ),
+        message=_text(SWING_TEXT, f"bround({swing} * 100, 1)"),
     )
 
 
@@ -109,3 +113,7 @@ def deviation_from(expected: str) -> str:
 def _at_most_one(score: str) -> Column:
     """Cap a score. Unlike ``least``, this leaves a null or NaN score for detection to notice."""
     return F.expr(f"if({score} > 1 AND NOT isnan({score}), 1D, {score})")
+
+
+def _text(template: str, *values: str) -> Column:
+    return F.format_string(template, *map(F.expr, values))

@@ -6,7 +6,6 @@ from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sunsieve import workspace
 from sunsieve.functions.times import MINUTE, SLOT, as_utc

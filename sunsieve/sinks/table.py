@@ -181,24 +181,33 @@ class Table:
         )
 
     def _write(self, rows: DataFrame) -> tuple[files.OwnFolder, set[Partition]]:
-        """Write to a new folder. Both ways of spreading the rows split a busy day over tasks."""
+        """Write to a new folder, and say which partitions that holds."""
         partition_by = [self.layout.day_column, LOAD_ID]
-        if self.layout.cluster_by:
-            order = [*partition_by, *self.layout.cluster_by, self.layout.day_of]
-            # Seen as a constant, the load id would be dropped from the sort. The writer would then
-            # miss it there, and replace the whole sort by one on the partition columns.
-            rows = computed_once(rows, LOAD_ID)
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        else:
-            rows = rows.hint("rebalance", *partition_by)
         folder = files.OwnFolder(self.spark, self.location, "write")
-        rows.write.parquet(folder.path, partitionBy=partition_by, compression="zstd")
+        writer = self._arranged(rows, partition_by).write.partitionBy(partition_by)
+        writer.parquet(folder.path, compression="zstd")
         found = files.glob(self.spark, f"{folder.path}/{self._subfolder(Partition('*', '*'))}")
         written = {Partition.from_path(path) for path in found}
         for partition in written:
             self._written[partition].append(folder)
         return folder, written
 
+    def _arranged(self, rows: DataFrame, partition_by: list[str]) -> DataFrame:
+        """Spread rows over tasks so that a quiet day gives one file and a busy day many."""
+        if not self.layout.cluster_by:
+            return rows.hint("rebalance", *partition_by)
+        order = [*partition_by, *self.layout.cluster_by, self.layout.day_of]
+        return (
+            # Seen as a constant, the load id would be dropped from the sort. The writer would then
+            # miss it there, and replace the whole sort by one on the partition columns.
+            computed_once(rows, LOAD_ID)
+            # The task that a row comes from breaks ties, so that even copies of a row are spread.
+            .withColumn("_task", F.spark_partition_id())
+            .repartitionByRange(*order, "_task")
+            .drop("_task")
+            .sortWithinPartitions(*order)
+        )
+
     def _add(self, folder: files.OwnFolder, partitions: Collection[Partition]) -> None:
         located = (f"{self._clause(part)} {self._location(folder, part)}" for part in partitions)
         if partitions:

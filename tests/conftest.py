@@ -1,9 +1,10 @@
-"""Fixtures shared by all tests: one Spark session, and the sample tables in Spark and DuckDB."""
+"""Fixtures shared by all tests: one Spark session, and the folder of sample tables."""
 
 from __future__ import annotations
 
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -27,6 +28,12 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         # Far from UTC and with summer time, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "Australia/Lord_Howe",
+        # On a local disk these two spare streams most of their small file operations.
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing."
+            "FileSystemBasedCheckpointFileManager"
+        ),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -49,3 +56,20 @@ def setting(spark, request):
         request.addfinalizer(lambda: spark.conf.unset(name))
 
     return change
+
+
+@pytest.fixture
+def side_by_side(subtests):
+    """Runs a check for each of several cases at once, and reports each case as a subtest.
+
+    Jobs on small inputs spend most of their time on planning, which uses one core each.
+    """
+
+    def run(check, cases) -> None:
+        with ThreadPoolExecutor(max_workers=7) as pool:
+            outcomes = {case: pool.submit(check, case) for case in cases}
+        for case, outcome in outcomes.items():
+            with subtests.test(str(case)):
+                outcome.result()
+
+    return run

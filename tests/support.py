@@ -117,7 +117,7 @@ def write_tables(folder: Path, **tables) -> str:
 
 def land(folder: Path, columns: schemas.Columns, rows) -> None:
     """Add a file to a landing folder, newer than all before it."""
-    folder.mkdir(exist_ok=True)
+    folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
     path = folder / f"{number}.parquet"
     pq.write_table(arrow(columns, rows), path)

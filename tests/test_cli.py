@@ -14,14 +14,15 @@ from tests.support import NOON, at, frame, payload, tuples
 
 
 @pytest.fixture
-def sunsieve(spark, capsys, monkeypatch):
-    monkeypatch.setattr(logging.getLogger("sunsieve"), "handlers", [])
-
+def sunsieve(spark, capsys):
     def run(*arguments):
         cli.main([str(argument) for argument in arguments])
         return capsys.readouterr()
 
-    return run
+    yield run
+    logger = logging.getLogger("sunsieve")
+    logger.handlers.clear()
+    logger.setLevel(logging.NOTSET)
 
 
 @pytest.fixture

@@ -22,17 +22,24 @@ def tables(request, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables())
 
 
-@pytest.mark.parametrize("name", sql.stated_queries())
-def test_query_matches_its_statement(spark, tables, name):
-    assert_same_rows(records(catalog.queries()[name](spark, tables)), stated(tables, name))
+@pytest.fixture
+def compare(spark, tables):
+    def check(name: str) -> None:
+        assert_same_rows(records(catalog.queries()[name](spark, tables)), stated(tables, name))
+
+    return check
+
+
+def test_queries_match_their_statements(compare, side_by_side):
+    side_by_side(compare, sql.stated_queries())
 
 
 @pytest.mark.parametrize(
     ("name", "rows"), [("power_curve", 40), ("stuck_sensors", 40), ("sensor_peer_deviation", 3)]
 )
-def test_the_plans_for_busy_groups_give_the_same_rows(spark, tables, setting, name, rows):
+def test_the_plans_for_busy_groups_give_the_same_rows(compare, setting, name, rows):
     setting(BUSY_ROWS_SETTING, rows)
-    assert_same_rows(records(catalog.queries()[name](spark, tables)), stated(tables, name))
+    compare(name)
 
 
 def test_a_large_table_is_replayed_in_slices(spark, data_dir, setting, caplog):

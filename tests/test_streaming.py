@@ -14,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 
 from sunsieve import schemas
 from sunsieve.functions.times import MINUTE
+from sunsieve.plans.dates import ARCHIVE_END
 from sunsieve.plans.telemetry import new_live_run
 from sunsieve.sinks.layouts import LIVE_DEAD_LETTERS
 from sunsieve.sinks.table import Table
@@ -34,8 +35,6 @@ from tests.support import (
     write_tables,
 )
 
-ARCHIVE_END = at(36 * 60)
-
 
 def made_up_readings() -> list[dict]:
     """Eight hours of readings in order of arrival, with faults, delays, copies and wrong clocks."""
@@ -100,40 +99,41 @@ class Rig:
         job = self.new_job()
         feed = replace(self._feed, batch_limit=1 if len(arrivals) > 1 else None)
         self._store(job, job.read(feed), self.table)
-        return job.run(until)
+        return job.run(until, every=timedelta(seconds=1))
+
+
+JOBS = {
+    "stream_final_windows": (window_jobs.store_final_windows, window_jobs.FINAL_WINDOWS),
+    "stream_window_panes": (window_jobs.store_panes, window_jobs.PANES),
+    "stream_sliding_anomalies": (
+        window_jobs.store_sliding_anomalies,
+        window_jobs.SLIDING_ANOMALIES,
+    ),
+    "stream_deduplicate": (sensor_jobs.store_unique_readings, sensor_jobs.UNIQUE_READINGS),
+    "stream_sensor_status": (sensor_jobs.store_sensor_status, sensor_jobs.SENSOR_STATUS),
+    "stream_sensor_outages": (
+        partial(sensor_jobs.store_outages, watch_until=ARCHIVE_END),
+        sensor_jobs.OUTAGES,
+    ),
+    "stream_sustained_alerts": (alert_jobs.store_sustained_alerts, alert_jobs.SUSTAINED_ALERTS),
+}
+
+
+def test_batch_cuts_restarts_and_crashes_do_not_matter(spark, tmp_path, side_by_side):
+    whole = write_tables(tmp_path / "whole", sensor_readings=READINGS)
+    first, second, third, fourth = cut(READINGS, 4)
 
+    def check(name: str) -> None:
+        rig = Rig(spark, tmp_path / name, *JOBS[name])
+        rig.run(first)
+        with crash_after_writing(rig.table):
+            rig.run(second)
+        rig.run(third, fourth, until=Until.DRAINED)
+        expected = stated(whole, name)
+        assert len(expected) > 20
+        assert_same_rows(records(rig.table.content()), expected)
 
-@pytest.mark.parametrize(
-    ("name", "store", "layout"),
-    [
-        ("stream_final_windows", window_jobs.store_final_windows, window_jobs.FINAL_WINDOWS),
-        ("stream_window_panes", window_jobs.store_panes, window_jobs.PANES),
-        (
-            "stream_sliding_anomalies",
-            window_jobs.store_sliding_anomalies,
-            window_jobs.SLIDING_ANOMALIES,
-        ),
-        ("stream_deduplicate", sensor_jobs.store_unique_readings, sensor_jobs.UNIQUE_READINGS),
-        ("stream_sensor_status", sensor_jobs.store_sensor_status, sensor_jobs.SENSOR_STATUS),
-        (
-            "stream_sensor_outages",
-            partial(sensor_jobs.store_outages, watch_until=ARCHIVE_END),
-            sensor_jobs.OUTAGES,
-        ),
-        ("stream_sustained_alerts", alert_jobs.store_sustained_alerts, alert_jobs.SUSTAINED_ALERTS),
-    ],
-    ids=lambda value: value if isinstance(value, str) else "",
-)
-def test_batch_cuts_restarts_and_crashes_do_not_matter(spark, tmp_path, name, store, layout):
-    rig = Rig(spark, tmp_path, store, layout)
-    first, second, third, fourth = cut(READINGS, 4)
-    rig.run(first)
-    with crash_after_writing(rig.table):
-        rig.run(second)
-    rig.run(third, fourth, until=Until.DRAINED)
-    expected = stated(write_tables(tmp_path / "whole", sensor_readings=READINGS), name)
-    assert len(expected) > 20
-    assert_same_rows(records(rig.table.content()), expected)
+    side_by_side(check, JOBS)
 
 
 def test_windows_close_by_arrival_and_ticks_not_by_a_wrong_sensor_clock(spark, tmp_path, caplog):
@@ -151,6 +151,26 @@ def test_windows_close_by_arrival_and_ticks_not_by_a_wrong_sensor_clock(spark, t
     assert state_sizes == [2, 1]
 
 
+def test_a_waiting_job_repeats_a_failed_batch_unchanged_and_takes_new_files(spark, tmp_path):
+    seen = []
+
+    def store(job, readings, table):
+        def handle(batch):
+            seen.append((batch.load_id, batch.started))
+            if len(seen) != 2:
+                raise ConnectionError("the job was killed")
+            rig.land([reading()])
+
+        job.for_each_batch("watch", readings, handle)
+
+    rig = Rig(spark, tmp_path, store, window_jobs.PANES)
+    rig.land([reading()])
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="killed"):
+            rig.run(until=Until.STOPPED)
+    assert seen[0] == seen[1] != seen[2]
+
+
 def test_panes_are_emitted_as_they_close_and_stragglers_are_not_lost(spark, tmp_path):
     rig = Rig(spark, tmp_path, window_jobs.store_panes, window_jobs.PANES, max_disorder=MINUTE)
     rig.run([reading(at(0, seconds)) for seconds in (0, 59, 150)])
