@@ -39,7 +39,9 @@ def contract_audit(messages: DataFrame, contract_fields: DataFrame) -> DataFrame
 
     audited, present = count("wanted IS NULL"), count("wanted IS NOT NULL")
     return (
-        lookups.join(seen, F.expr("wanted <=> key"), "left")
+        # An inner join can broadcast the rules; the union keeps those that nothing matched.
+        seen.join(lookups, F.expr("wanted <=> key"))
+        .unionByName(lookups, allowMissingColumns=True)
         .groupBy("field_id", "contract_version", "field_name", "is_required")
         .agg(
             F.expr(f"{audited} AS audited_count"),

@@ -145,9 +145,12 @@ def _with_line(knots: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _first_crossing(knots: DataFrame) -> DataFrame:
-    """Per plant and level, the line that leads to the first knot at or below that level."""
+    """Per plant and level, the line that leads to the first knot at or below that level.
+
+    A row may stand for a bucket of knots, and is then judged at its last, after all their bends.
+    """
     return (
-        knots.where("height - slope * knot <= level")
+        knots.where("height + lift - (slope + bend) * knot <= level")
         .groupBy("plant_id", "level", "reading_count")
         .agg(*(F.min_by(name, "knot").alias(name) for name in ("bucket", "height", "slope")))
     )

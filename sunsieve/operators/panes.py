@@ -1,8 +1,8 @@
 """Cut windows into panes: partial results that each hold the readings since the one before.
 
 The earliest reading of a window that is in no pane yet opens one, which takes everything published
-within the next firing period, but nothing across the window's end. Each opening thus depends on
-the one before, and finding them takes a walk through the window in one task.
+within the next firing period, but nothing across the window's end or expiry. Each opening thus
+depends on the one before, and finding them takes a walk through the window in one task.
 
 A busy window is thinned out in parallel first. Its instants are grouped by their *phase*, a
 thousandth of the firing period. An instant can only open a pane if it is the first of its phase in
@@ -44,9 +44,10 @@ def cut_panes(
     """
     period = micros(windowing.firing_period)
     end = f"(unix_micros(slot_start) + {micros(windowing.size)})"
+    expiry = f"({end} + {micros(windowing.lateness)})"
 
     def closes(opening: str) -> str:
-        return f"if({opening} < {end}, least({opening} + {period}, {end}), {opening} + {period})"
+        return f"least({opening} + {period}, if({opening} < {end}, {end}, {expiry}))"
 
     def thinned_out(busy: DataFrame) -> DataFrame:
         may_open = f"""

@@ -68,13 +68,15 @@ def huber_factor_by_bisection(rows: list[dict]) -> float:
     return sum(ends) / 2
 
 
-def test_robust_factor(readings):
+@pytest.mark.parametrize("bucket_width", [2e-5, 3e-3])
+def test_robust_factor(readings, bucket_width):
     expected = [
         dict(plant_id=plant, reading_count=len(rows), fitted_factor=huber_factor_by_bisection(rows))
         for plant, rows in daytime_by_plant(readings).items()
         if len(rows) >= 10
     ]
-    assert_same_rows(records(calibration.robust_plant_factor(readings)), expected)
+    fitted = calibration.robust_plant_factor(readings, bucket_width=bucket_width)
+    assert_same_rows(records(fitted), expected)
 
 
 def clipped_by_definition(rows: list[dict]) -> dict:

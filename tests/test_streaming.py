@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from dataclasses import replace
 from datetime import timedelta
 from functools import partial
+from itertools import pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -182,6 +183,22 @@ def test_panes_are_emitted_as_they_close_and_stragglers_are_not_lost(spark, tmp_
         rig.run()
 
 
+def test_panes_survive_cuts_around_the_end_and_the_expiry_of_their_window(spark, tmp_path):
+    chance = random.Random(8)
+    rows = [
+        reading(plant_id=f"p{chance.randrange(30)}", publish_ts=at(13, chance.randrange(0, 540, 5)))
+        for _ in range(600)
+    ]
+    bounds = [at(minutes) for minutes in (0, 14.5, 15, 19.5, 20.25, 30)]
+    rig = Rig(spark, tmp_path, window_jobs.store_panes, window_jobs.PANES)
+    arrivals = ([row for row in rows if a < row["publish_ts"] <= b] for a, b in pairwise(bounds))
+    dropped = rig.run(*arrivals, until=Until.DRAINED)
+    whole = write_tables(tmp_path / "whole", sensor_readings=rows)
+    stored = records(rig.table.content())
+    assert_same_rows(stored, stated(whole, "stream_window_panes"))
+    assert sum(pane["reading_count"] for pane in stored) + dropped["too_late"] == len(rows)
+
+
 def test_an_outage_opens_while_the_sensor_is_silent_and_closes_on_its_return(spark, tmp_path):
     rig = Rig(spark, tmp_path, sensor_jobs.store_outages, sensor_jobs.OUTAGES)
     rig.run([reading(at(0)), reading(at(61), sensor_id="other")])
