@@ -24,13 +24,18 @@ def contract_audit(messages: DataFrame, contract_fields: DataFrame) -> DataFrame
     All JSON objects are audited, valid or not. Messages are parsed once and reduced to counts per
     key and number before they meet the rules, however many versions there are.
     """
-    number = json_text.number_text(json_text.member("members", "key"))
     # Each message also counts once under the null key, which gives the number of audited ones.
+    entries = f"inline(array_append({json_text.entries('members')}, NULL)) AS (name, value)"
     seen = (
         parsing.json_objects(messages)
-        .selectExpr("members", f"explode(array_append({json_text.keys('members')}, NULL)) AS key")
-        .groupBy("key", F.expr(f"nanvl(double({number}), NULL) AS number"))
-        .agg(F.count("*").alias("messages"))
+        .selectExpr(entries)
+        .groupBy("name", F.expr(f"{json_text.number_text('value')} AS number"))
+        .count()
+        .selectExpr(
+            f"{json_text.string_value('name')} AS key",
+            "nanvl(double(number), NULL) AS number",
+            "count AS messages",
+        )
     )
     lookups = contract_fields.selectExpr("*", "explode(array(field_name, NULL)) AS wanted")
 

@@ -28,7 +28,7 @@ def decoded(payload: str) -> str:
 def parse_object(text: str) -> str:
     """The members of the one JSON object that ``text`` holds, or null if it holds anything else.
 
-    Read the result with :func:`member` and :func:`keys`.
+    Read the result with :func:`keys`, :func:`member` and :func:`entries`.
     """
     items = _parse_items(text, "map<string, string>", '{"end": null}')
     return f"""
@@ -56,17 +56,31 @@ def member(members: str, key: str) -> str:
     return f"get({members}.tagged, int({position}) - 1)"
 
 
+def entries(members: str) -> str:
+    """An array of pairs: each distinct key and its last value, both tagged."""
+    names = f"{members}.names"
+    pairs = f"arrays_zip({names}, {members}.tagged)"
+    return f"""
+        CASE WHEN size(array_distinct({names})) = size({names}) THEN {pairs}
+             ELSE filter({pairs}, (pair, i) -> array_position({names}, pair.names) = i + 1)
+        END"""
+
+
 def string_value(tagged: str) -> str:
-    """The content of a JSON string; null for a value of any other type."""
+    """The content of a key or a JSON string; null for a value of any other type."""
     return f"CASE WHEN startswith({tagged}, '{_TAG}') THEN substr({tagged}, 2) END"
 
 
 def number_text(tagged: str) -> str:
-    """A JSON number as text that casts to double, true as 1, false as 0; otherwise null."""
+    """A JSON number as text that casts to double, true as 1, false as 0; otherwise null.
+
+    Only numbers start with a character that sorts before the colon: a digit, a sign, or the quote
+    that ``from_json`` puts around NaN and infinity.
+    """
     return f"""
-        CASE {type_name(tagged)}
-            WHEN 'number' THEN replace({tagged}, '"')
-            WHEN 'boolean' THEN if({tagged} = 'true', '1', '0')
+        CASE WHEN {tagged} < ':' THEN replace({tagged}, '"')
+             WHEN {tagged} = 'true' THEN '1'
+             WHEN {tagged} = 'false' THEN '0'
         END"""
 
 

@@ -42,7 +42,8 @@ def tables(seed: int = 5) -> dict[str, list]:
         )
         time = sent.isoformat(one_of("T", " "))
         body = payload(plant_id=one_of(*PLANTS), timestamp=time, **oddity)
-        return one_of(*[body] * 20, body[:-1], b"\xff" + body, b"[]", b"")
+        repeated_key = b'{"power_mw": 500, "firmware": true, ' + body[1:]
+        return one_of(*[body] * 20, repeated_key, body[:-1], b"\xff" + body, b"[]", b"")
 
     def raw_message(number: int) -> tuple:
         sent = around(dates.PLANNED_STOP - timedelta(minutes=7), 20)

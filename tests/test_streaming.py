@@ -37,11 +37,11 @@ from tests.support import (
 )
 
 
-def made_up_readings() -> list[dict]:
+def made_up_readings(plants: int) -> list[dict]:
     """Eight hours of readings in order of arrival, with faults, delays, copies and wrong clocks."""
     chance = random.Random(11)
     rows = []
-    for plant in range(20):
+    for plant in range(plants):
         faulty = False
         for slot in range(32):
             faulty ^= chance.random() < 0.3
@@ -62,7 +62,7 @@ def made_up_readings() -> list[dict]:
     return sorted(rows, key=lambda row: row["publish_ts"])
 
 
-READINGS = made_up_readings()
+READINGS = made_up_readings(plants=20)
 
 
 def cut(rows: list, pieces: int) -> list[list]:
@@ -137,6 +137,19 @@ def test_batch_cuts_restarts_and_crashes_do_not_matter(spark, tmp_path, side_by_
     side_by_side(check, JOBS)
 
 
+def test_disorder_within_the_allowance_does_not_matter(spark, tmp_path, side_by_side):
+    rows, chance, allowance = made_up_readings(plants=150), random.Random(3), 7 * MINUTE
+    whole = write_tables(tmp_path / "whole", sensor_readings=rows)
+    rows.sort(key=lambda row: row["publish_ts"] + chance.random() * allowance)
+
+    def check(name: str) -> None:
+        rig = Rig(spark, tmp_path / name, *JOBS[name], max_disorder=allowance)
+        rig.run(*cut(rows, 7), until=Until.DRAINED)
+        assert_same_rows(records(rig.table.content()), stated(whole, name))
+
+    side_by_side(check, ["stream_window_panes", "stream_sensor_outages", "stream_sustained_alerts"])
+
+
 def test_windows_close_by_arrival_and_ticks_not_by_a_wrong_sensor_clock(spark, tmp_path, caplog):
     rig = Rig(spark, tmp_path, window_jobs.store_final_windows, window_jobs.FINAL_WINDOWS)
     rig.run([reading(at(1)), reading(at(24 * 60), publish_ts=at(2))])
