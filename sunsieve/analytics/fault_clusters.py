@@ -25,13 +25,10 @@ def fault_clusters(
     within ``radius_km``. A cluster is named after its smallest ``report_id``.
     """
     members, pairs = neighbourhoods(plants, radius_km, direct_comparisons)
-    clustered = (
-        reports.join(
-            connected_components(_spanning_links(reports, members, pairs)),
-            F.expr("report_id = node"),
-            "left",
-        )
-    ).selectExpr("report_id", "plant_id", "coalesce(component, report_id) AS cluster_id")
+    components = connected_components(_spanning_links(reports, members, pairs))
+    clustered = reports.join(components, F.expr("report_id = node"), "left").selectExpr(
+        "report_id", "plant_id", "coalesce(component, report_id) AS cluster_id"
+    )
     sizes = clustered.groupBy("cluster_id").agg(
         F.count("*").alias("report_count"), F.count_distinct("plant_id").alias("plant_count")
     )
@@ -46,8 +43,8 @@ def _spanning_links(reports: DataFrame, members: DataFrame, pairs: DataFrame) ->
     A report is linked to the longest-lasting one that began before it in the zone, if that is still
     open. Any other open one there overlaps with that too, and so is already in its cluster.
     """
-    # Plants without coordinates are a zone of their own, which is near only itself.
     near = checkpointed(members.join(pairs, "zone"))
+    # A plant without coordinates is a zone of its own, which is near only itself.
     own_zone = "concat('plant ', plant_id)"
     spans = reports.selectExpr(
         "report_id",

@@ -53,6 +53,7 @@ def run_history_job(spark: SparkSession, csv_path: str, export_folder: str, tabl
 
 def _fingerprint(records: DataFrame) -> str:
     """A short digest of the rows that does not depend on their order or on the file names."""
-    row_hash = F.xxhash64(F.to_json(F.struct("*"), {"timestampFormat": "yyyyMMdd HHmmss.SSSSSSX"}))
+    # The hash skips nulls, so it is also told where they are.
+    row_hash = F.xxhash64(*records.columns, *map(F.isnull, records.columns))
     count, total = records.agg(F.count("*"), F.sum(row_hash.cast("decimal(38)"))).first()
     return hashlib.sha256(f"{count} {total}".encode()).hexdigest()[:16]

@@ -8,8 +8,10 @@ from pyspark.sql import SparkSession
 
 STARTUP = {
     "spark.ui.enabled": "false",
-    # Recording the Python call site of every column doubles the time to plan a micro-batch.
+    # Recording the Python call site of every column slows down the planning of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Keeps the code generated for one micro-batch for the next.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 DEFAULTS = {
@@ -22,7 +24,7 @@ DEFAULTS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get or create a session. ``settings`` and the cluster's own ones win over the defaults."""
+    """Get or create a session. ``settings`` win over all others; the cluster's over DEFAULTS."""
     builder = SparkSession.builder.appName("sunsieve").config(map=STARTUP)
     if master:
         builder = builder.master(master)

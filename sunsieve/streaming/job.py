@@ -9,6 +9,7 @@ feed is idle, or to the end of time to drain the job.
 from __future__ import annotations
 
 import logging
+import threading
 import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -34,6 +35,7 @@ END_OF_TIME = 3 * 10**17
 _DRAIN_TICK = "drain"
 _DROPPED = "dropped"
 _POLL_SECONDS = 5
+_STARTING = threading.Lock()
 _ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -235,17 +237,18 @@ class StreamJob:
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Choose how state is kept, where the session does not say, while queries are being started.
 
-    On a cluster, state goes to RocksDB, off the executors' heaps. On one machine it gets one
-    partition per core instead of 200, each of which would commit files in every micro-batch.
+    State goes to RocksDB, off the executors' heaps. On one machine it gets one partition per core
+    instead of 200, each of which would commit files in every micro-batch.
     """
-    context = spark.sparkContext
-    on_one_machine = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
-    defaults = on_one_machine if context.master.startswith("local") else _ROCKSDB
-    unset = [setting for setting in defaults if spark.conf.get(setting, None) is None]
-    try:
-        for setting in unset:
-            spark.conf.set(setting, defaults[setting])
-        yield
-    finally:
-        for setting in unset:
-            spark.conf.unset(setting)
+    defaults = dict(_ROCKSDB)
+    if spark.sparkContext.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _STARTING:
+        unset = [setting for setting in defaults if spark.conf.get(setting, None) is None]
+        try:
+            for setting in unset:
+                spark.conf.set(setting, defaults[setting])
+            yield
+        finally:
+            for setting in unset:
+                spark.conf.unset(setting)
