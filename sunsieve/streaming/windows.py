@@ -111,6 +111,7 @@ def pane_cutter(
         partials = carried.plus(panes.published_partials(arrived, windowing))
         pending = partials.where(windowing.expiry() > since)
         state = panes.cut_panes(pending.where(f"published <= {carried.clock}"), windowing)
+        # Without disorder, nothing in a first batch can be ahead of the clock.
         if job.max_disorder or carried.rows is not None:
             ahead = pending.where(f"published > {carried.clock}")
             state = state.unionByName(ahead, allowMissingColumns=True)

@@ -137,6 +137,29 @@ def test_batch_cuts_restarts_and_crashes_do_not_matter(spark, tmp_path, side_by_
     side_by_side(check, JOBS)
 
 
+def lose_executor_data(spark) -> None:
+    """Forget all cached blocks and shuffle output, as the loss of every executor would."""
+    environment = spark._jsc.sc().env()
+    for number in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(number, True)
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
+@pytest.mark.parametrize("name", ["stream_final_windows", "stream_deduplicate"])
+def test_a_batch_is_computed_again_if_its_cache_is_lost(spark, tmp_path, monkeypatch, name):
+    rig = Rig(spark, tmp_path, *JOBS[name])
+    append = rig.table.append
+
+    def lose_and_append(*arguments):
+        lose_executor_data(spark)
+        append(*arguments)
+
+    monkeypatch.setattr(rig.table, "append", lose_and_append)
+    rig.run(*cut(READINGS, 2), until=Until.DRAINED)
+    whole = write_tables(tmp_path / "whole", sensor_readings=READINGS)
+    assert_same_rows(records(rig.table.content()), stated(whole, name))
+
+
 def test_disorder_within_the_allowance_does_not_matter(spark, tmp_path, side_by_side):
     rows, chance, allowance = made_up_readings(plants=150), random.Random(3), 7 * MINUTE
     whole = write_tables(tmp_path / "whole", sensor_readings=rows)
