@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sunsieve.llm.arrays import as_lists, as_structs, offsets_of, portions, run_starts
 
-type Columns = Mapping[str, np.ndarray | pa.Array]
+Columns = Mapping[str, np.ndarray | pa.Array]
 
 # The working arrays for this much text stay close to the processor.
 PORTION_BYTES = 1 << 19

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunsieve.workspace import staged
@@ -32,17 +32,23 @@ def attach(
     docs: DataFrame,
     results: DataFrame,
     columns: Callable[[Column], Mapping[str, Column]] | None = None,
+    once: bool = False,
 ) -> DataFrame:
     """Add to ``docs`` the columns of ``results``, which has at most one row for each key.
 
     Alternatively ``columns`` derives what to add from the result as a struct, null if it is absent.
+    With ``once``, only one of the rows that share a key is returned.
     """
     key, result = spare_name(docs, "key"), spare_name(docs, "result")
     names = [name for name in results.columns if name not in KEY]
     packed = results.select(F.struct(*KEY).alias(key), F.struct(*names).alias(result))
     added = columns(F.col(result)) if columns else {name: F.col(result)[name] for name in names}
     joined = docs.withColumn(key, F.struct(*_key())).join(packed, key, "left")
-    return joined.withColumns(dict(added)).drop(key, result)
+    joined = joined.withColumns(dict(added))
+    if once:
+        turn = F.row_number().over(Window.partitionBy(key).orderBy(F.lit(0)))
+        joined = joined.withColumn(result, turn).where(F.col(result) == 1)
+    return joined.drop(key, result)
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
@@ -56,6 +62,11 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.drop(*names).select("*", F.inline(F.array(held))).drop(held)
 
 
+def shielded(docs: DataFrame) -> DataFrame:
+    """Id and text, with the whole row as the struct ``given``, where no operator replaces a column."""
+    return docs.select("doc_id", "text", F.struct("*").alias("given"))
+
+
 def spare_name(rows: DataFrame, stem: str) -> str:
     """A column name that ``rows`` does not use."""
     taken = {name.lower() for name in rows.columns}

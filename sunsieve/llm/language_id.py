@@ -22,9 +22,9 @@ UNDETERMINED = "und"
 
 # Long texts are compressed in chunks, or their own earlier words would outweigh the dictionary.
 _CHUNK_BYTES = 2048
-# A chunk below this size needs Zstandard's most thorough search to shrink at all.
-_SHORT_BYTES = 256
-_FAST_LEVEL, _THOROUGH_LEVEL = 4, 16
+# A shorter chunk is filled up with zeros, or Zstandard would store it as it is in every language.
+_LEAST_BYTES = 256
+_LEVEL = 4
 # The odds of a language fall by a factor of e for this many more compressed bytes.
 _BYTES_PER_NAT = 2.0
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
@@ -103,28 +103,22 @@ class _Classifier:
         counts = -(-lengths // _CHUNK_BYTES)
         within = ranges(0, counts) * np.repeat(lengths, counts) // np.repeat(counts, counts)
         cuts = np.append(np.repeat(bounds[:-1], counts) + within, len(data))
-        chunks = as_binary(data, cuts).to_pylist()
-        sizes = [
-            [len((fast if len(chunk) > _SHORT_BYTES else slow).compress(chunk)) for chunk in chunks]
-            for fast, slow in self._compressors
-        ]
+        chunks = [chunk.ljust(_LEAST_BYTES, b"\0") for chunk in as_binary(data, cuts).to_pylist()]
+        sizes = [[len(each.compress(chunk)) for chunk in chunks] for each in self._compressors]
         return np.stack([list_sums(np.array(row), offsets_of(counts)) for row in sizes])
 
     @cached_property
-    def _compressors(self) -> list[list[zstandard.ZstdCompressor]]:
-        return [
-            [_compressor(content, level) for level in (_FAST_LEVEL, _THOROUGH_LEVEL)]
-            for content in self.dictionaries.values()
-        ]
+    def _compressors(self) -> list[zstandard.ZstdCompressor]:
+        return [_compressor(content) for content in self.dictionaries.values()]
 
 
-def _compressor(content: bytes, level: int) -> zstandard.ZstdCompressor:
+def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     """A compressor whose frames hold as little as possible besides the text."""
     parameters = zstandard.ZstdCompressionParameters.from_level(
-        level,
+        _LEVEL,
         source_size=_CHUNK_BYTES,
         dict_size=len(content),
-        min_match=4 if level == _FAST_LEVEL else 3,
+        min_match=4,
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
         write_content_size=False,
     )

@@ -2,15 +2,29 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunsieve.llm.corpus import in_fold
+from sunsieve.llm.corpus import in_fold, settled
+from sunsieve.llm.decontamination import find_contamination
 from sunsieve.llm.exact_dedup import find_copies
+from sunsieve.llm.jaccard_join import near_duplicate_groups
 from sunsieve.llm.language_id import identify_languages, learn_dictionaries
+from sunsieve.llm.language_model import score_texts, train_language_model
 from sunsieve.llm.license_templates import COMMON_NAMES
 from sunsieve.llm.licenses import scan_licenses
+from sunsieve.llm.line_dedup import remove_similar_lines
+from sunsieve.llm.piece_codec import encode_texts, load_piece_model
 from sunsieve.llm.substring_dedup import remove_repeated_passages
+from sunsieve.llm.toxicity import (
+    DEFAULT_THRESHOLD,
+    calibrate_thresholds,
+    flag_toxic,
+    score_toxicity,
+    train_toxicity_model,
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -18,6 +32,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def default_piece_model() -> str:
+    """The path of the usual SentencePiece model, in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, linking texts whose 3-word shingles are at least 90% the same."""
+    return near_duplicate_groups(read_table(spark, data_dir), width=3, similarity=0.9).select(
+        "doc_id", "n_shingles", "component_id", "component_size"
+    )
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of identical texts, of which the largest id stays."""
     digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")
@@ -25,6 +51,13 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_copies(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that share 80% of their words with an earlier line."""
+    return remove_similar_lines(read_table(spark, data_dir), similarity=0.8).select(
+        "doc_id", F.size("removed_lines").alias("n_removed"), "removed_lines", "kept_text"
+    )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when all runs of 35 words that occur twice are removed."""
     spaced = F.trim(F.regexp_replace("kept_text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
@@ -33,6 +66,16 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log-probability under models learned from four fifths of the documents."""
+    docs = read_table(spark, data_dir).withColumn("held_out", in_fold(5, 1))
+    model = train_language_model(docs.where("NOT held_out"))
+    trained_on = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    return score_texts(docs, model).select(
+        "doc_id", "held_out", "n_tokens", "n_known", trained_on, "base_score", "score"
+    )
+
+
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document names one of the four common licences, and all licences found in it."""
     common = F.filter("licenses", lambda match: match["template"] < len(COMMON_NAMES))
@@ -52,6 +95,41 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds items of ``benchmark``, and which."""
+    docs, benchmark = read_table(spark, data_dir), read_table(spark, data_dir, "benchmark")
+    return find_contamination(docs, benchmark).select(
+        "doc_id", "contaminated", "item_ids", "matched_tokens", "reparameterised"
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from the ``labels`` of three quarters of the documents.
+
+    ``predicted`` applies one threshold to all, and ``flagged`` that of the document's language.
+    """
+    docs = read_table(spark, data_dir)
+    labels = read_table(spark, data_dir, "labels").where(~in_fold(4, 2))
+    scored = score_toxicity(docs, train_toxicity_model(docs, labels))
+    scored = settled(scored.select("doc_id", "lang", "score"), "toxicity-scores")
+    return flag_toxic(scored, calibrate_thresholds(scored, labels)).select(
+        "doc_id",
+        in_fold(4, 2).alias("held_out"),
+        "score",
+        (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted"),
+        "threshold",
+        "flagged",
+    )
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    pieces = load_piece_model(model or default_piece_model())
+    return encode_texts(read_table(spark, data_dir), pieces, verify=True).select(
+        "doc_id", "token_ids", "n_tokens", "round_trip"
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by dictionaries learned from two thirds of the documents."""
     docs = read_table(spark, data_dir).withColumn("held_out", in_fold(3, 1))

@@ -52,10 +52,11 @@ class Words:
         hashes[long] += list_sums(mix(rest + mix(skipped)), offsets_of(more))
         return mix(hashes)
 
-    def spellings(self) -> pa.Array:
-        """The words themselves, as a binary column."""
+    def spellings(self, chosen: np.ndarray | None = None) -> pa.Array:
+        """The words themselves, or the ``chosen`` ones, as a binary column."""
+        chosen = np.arange(len(self.starts)) if chosen is None else chosen
         bounds = np.append(np.column_stack([self.starts, self.ends]).ravel(), len(self.data))
-        return as_binary(self.data, bounds).take(np.arange(0, len(bounds) - 1, 2))
+        return as_binary(self.data, bounds).take(2 * chosen)
 
     def _load(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         overlapping = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)
