@@ -111,11 +111,16 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         .groupBy("row")
         .agg(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + _SMOOTHING)).alias("logs"))
     )
-    base = F.expr("log_counts + zeroifnull(logs)") - F.col("n_tokens") * math.log10(model.mass)
+    known = F.expr("n_known + zeroifnull(known)")
+    base = (
+        F.expr("log_counts + zeroifnull(logs)")
+        + (F.col("n_tokens") - known) * math.log10(_SMOOTHING)
+        - F.col("n_tokens") * math.log10(model.mass)
+    )
     scores = measured.join(rare, "row", "left").select(
         *KEY,
         "n_tokens",
-        F.expr("n_known + zeroifnull(known) AS n_known"),
+        known.alias("n_known"),
         base.alias("base_score"),
         (base + F.col("gain")).alias("score"),
     )
