@@ -21,8 +21,8 @@ from sunsieve.sinks.table import Layout
 def since(rows: DataFrame, layout: Layout, start: datetime) -> DataFrame:
     """The rows from ``start`` on. If the table is partitioned, earlier days are not read."""
     start = as_utc(start)
-    if layout.day_column in rows.columns:
-        rows = rows.where(F.col(layout.day_column) >= start.date())
+    if layout.partition_column in rows.columns:
+        rows = rows.where(F.col(layout.partition_column) >= start.date())
     return rows.where(F.col(layout.day_of) >= start)
 
 

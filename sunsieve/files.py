@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +14,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is such a file or folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, path = _resolve(spark, folder)
@@ -32,7 +39,17 @@ def rename(spark: SparkSession, old: str, new: str) -> None:
         raise OSError(f"could not rename {old} to {new}")
 
 
-def write_new_file(spark: SparkSession, folder: str, name: str, content: str) -> None:
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small text file."""
+    file_system, path = _resolve(spark, location)
+    stream = file_system.open(path)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
+def write_new_file(spark: SparkSession, folder: str, name: str, content: str) -> OwnFile:
     """Write a small text file that readers see either whole or not at all."""
     draft = f"{folder}/_draft-{uuid.uuid4().hex}"
     file_system, path = _resolve(spark, draft)
@@ -42,23 +59,41 @@ def write_new_file(spark: SparkSession, folder: str, name: str, content: str) ->
     finally:
         stream.close()
     rename(spark, draft, f"{folder}/{name}")
+    return OwnFile(spark, f"{folder}/{name}")
+
+
+class OwnFile:
+    """A file that this run wrote. These and own folders are all that the library ever deletes."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark, self.path = spark, path
+
+    def discard(self) -> None:
+        """Delete the file."""
+        file_system, path = _resolve(self._spark, self.path)
+        file_system.delete(path, False)
 
 
 class OwnFolder:
-    """A new, uniquely named folder. Its contents are all that the library ever deletes."""
+    """A new, uniquely named folder, which only this run writes to."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
         self._spark = spark
-        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
 
-    def discard(self, subfolder: str = "") -> None:
-        """Delete the folder, or one of the subfolders written to it."""
-        if ".." in subfolder.split("/"):
-            raise ValueError(f"{subfolder!r} leads out of {self.path}")
-        file_system, path = _resolve(self._spark, f"{self.path}/{subfolder}")
+    def discard(self) -> None:
+        """Delete the folder."""
+        file_system, path = _resolve(self._spark, self.path)
         file_system.delete(path, True)
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+    path_class, configuration = _hadoop(spark)
+    path = path_class(location)
+    return path.getFileSystem(configuration), path
+
+
+@lru_cache(maxsize=1)
+def _hadoop(spark: SparkSession):
+    return spark._jvm.org.apache.hadoop.fs.Path, spark._jsc.hadoopConfiguration()

@@ -65,7 +65,12 @@ def detect(
 def alerts(
     windows: DataFrame, model: PowerModel = default_model, rules: Sequence[Rule] = ()
 ) -> DataFrame:
-    """Repeat each window for every rule that fires on it, with that rule's score and text."""
+    """Score the windows, and give their :func:`fired_alerts`."""
+    return fired_alerts(detect(windows, model, rules), rules)
+
+
+def fired_alerts(scored: DataFrame, rules: Sequence[Rule] = ()) -> DataFrame:
+    """Repeat each scored window for every rule that fires on it, with its score and text."""
     rules = rules or build_rules()
     candidates = [
         F.when(
@@ -79,8 +84,7 @@ def alerts(
         for rule in rules
     ]
     return (
-        detect(windows, model, rules)
-        .select("*", F.inline(F.array(*candidates)))
+        scored.select("*", F.inline(F.array(*candidates)))
         .where("rule_name IS NOT NULL")
         .withColumn("is_strongest", F.expr("rule_name <=> anomaly_type"))
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunsieve.functions.ids import content_id
@@ -21,6 +21,11 @@ class Formatted(NamedTuple):
     dead_letters: DataFrame
 
 
+def is_unfit() -> Column:
+    """Whether a scored window will become a dead letter."""
+    return F.expr(" OR ".join(["failure IS NOT NULL", *(f"{name} IS NULL" for name in REQUIRED)]))
+
+
 def format_windows(scored: DataFrame) -> Formatted:
     """Give the output of detection its row ids and write time, and split off the failures.
 

@@ -35,12 +35,16 @@ def published_partials(readings: DataFrame, windowing: Windowing = Windowing())
 
 
 def cut_panes(
-    partials: DataFrame, windowing: Windowing = Windowing(), phases: int = PHASES
+    partials: DataFrame,
+    windowing: Windowing = Windowing(),
+    phases: int = PHASES,
+    at_most: int | None = None,
 ) -> DataFrame:
     """Merge the output of :func:`published_partials` into one partial per pane.
 
     ``published`` becomes the pane's opening and ``closes`` the first microsecond after it. Panes
-    can be fed in again together with later partials, and keep their ``pane_index``.
+    can be fed in again together with later partials, and keep their ``pane_index``. ``at_most``
+    bounds the readings among the partials, if the caller knows them.
     """
     period = micros(windowing.firing_period)
     end = f"(unix_micros(slot_start) + {micros(windowing.size)})"
@@ -60,7 +64,7 @@ def cut_panes(
         )
         return _merge_into_kept(instants, [*WINDOW_KEY, "phase"], may_open).select(*busy.columns)
 
-    candidates = by_group_size(partials, WINDOW_KEY, quiet=lambda rows: rows, busy=thinned_out)
+    candidates = by_group_size(partials, WINDOW_KEY, lambda rows: rows, thinned_out, at_most)
     opens = f"now >= {closes('element_at(walk.kept, -1)')}"
     timing = f"""
         CASE WHEN published >= {end} THEN 'late'

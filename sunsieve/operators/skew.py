@@ -18,14 +18,18 @@ def by_group_size(
     keys: Sequence[str],
     quiet: Callable[[DataFrame], DataFrame],
     busy: Callable[[DataFrame], DataFrame],
+    at_most: int | None = None,
 ) -> DataFrame:
     """Apply ``quiet`` to the groups that fit easily in one task, and ``busy`` to the others.
 
     Both must give the same result for any group; ``busy`` does so without gathering it. The groups
-    are counted right away. Busy ones are then told by their hash, and a quiet group that shares
-    such a hash only takes the longer way.
+    are counted right away, unless ``at_most`` says that there are too few rows for a busy one.
+    Busy ones are then told by their hash, and a quiet group that shares such a hash only takes the
+    longer way.
     """
     limit = int(rows.sparkSession.conf.get(BUSY_ROWS_SETTING, str(BUSY_ROWS)))
+    if at_most is not None and at_most <= limit:
+        return quiet(rows)
     group = f"xxhash64({', '.join(keys)})"
     large = rows.groupBy(F.expr(group)).count().where(F.col("count") > limit).take(_MOST_LISTED + 1)
     if not large:

@@ -70,6 +70,7 @@ def expire_partitions(
         table = _copy(spark, data_dir, name, layout)
         before = workspace.checkpointed(_rows_per_day(table, "rows_before"))
         expired_days = maintenance.expire(table, now, retention)
+        table.purge()
         return before.join(_rows_per_day(table, "rows_after"), "partition_date", "left").select(
             F.lit(name).alias("table_name"),
             "partition_date",
@@ -82,6 +83,44 @@ def expire_partitions(
     return telemetry.union(expire("dead_letter_queue", DEAD_LETTERS, dead_letter_retention))
 
 
+def reclaim_table_storage(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = NOW,
+    telemetry_retention: timedelta = maintenance.TELEMETRY_RETENTION,
+    dead_letter_retention: timedelta = maintenance.DEAD_LETTER_RETENTION,
+    appends: int = 3,
+) -> DataFrame:
+    """Expire, compact and purge both tables, and give each day's rows and bytes before and after."""
+
+    def reclaim(name: str, layout: Layout, retention: timedelta) -> DataFrame:
+        table, rows = Table.scratch(spark, name, layout), read_table(spark, data_dir, name)
+        for number in range(appends):
+            share = rows.where(f"pmod(xxhash64(event_id), {appends}) = {number}")
+            table.append(share, f"copy-{number}")
+        before = workspace.staged(maintenance.storage_by_day(table), "storage")
+        expired_days = maintenance.upkeep(table, now, retention, purge=True)
+        after = maintenance.storage_by_day(table).toDF("partition_date", "on_disk", "bytes_after")
+        return (
+            before.toDF("partition_date", "rows_before", "bytes_before")
+            .join(_rows_per_day(table, "rows_after"), "partition_date", "left")
+            .join(after, "partition_date", "left")
+            .select(
+                F.lit(name).alias("table_name"),
+                "partition_date",
+                F.col("partition_date").cast("string").isin(expired_days).alias("expired"),
+                "rows_before",
+                F.zeroifnull("rows_after").alias("rows_after"),
+                F.zeroifnull("on_disk").alias("rows_on_disk"),
+                "bytes_before",
+                F.zeroifnull("bytes_after").alias("bytes_after"),
+            )
+        )
+
+    telemetry = reclaim("telemetry_validated", TELEMETRY, telemetry_retention)
+    return telemetry.union(reclaim("dead_letter_queue", DEAD_LETTERS, dead_letter_retention))
+
+
 def _copy(spark: SparkSession, data_dir: str, name: str, layout: Layout) -> Table:
     table = Table.scratch(spark, name, layout)
     table.replace(read_table(spark, data_dir, name))
@@ -89,5 +128,5 @@ def _copy(spark: SparkSession, data_dir: str, name: str, layout: Layout) -> Tabl
 
 
 def _rows_per_day(table: Table, name: str) -> DataFrame:
-    day = F.col(table.layout.day_column).alias("partition_date")
+    day = F.col(table.layout.partition_column).alias("partition_date")
     return table.read().groupBy(day).agg(F.count("*").alias(name))

@@ -14,10 +14,11 @@ from sunsieve.operators.prediction import data_sheet_model
 from sunsieve.operators.windows import WINDOW_KEY
 from sunsieve.plans.dates import PLANNED_STOP
 from sunsieve.schemas import METRICS, SCORES
-from sunsieve.sinks.layouts import LIVE_DEAD_LETTERS, LIVE_TELEMETRY
+from sunsieve.sinks.layouts import ALERTS, LATE_READINGS, LIVE_DEAD_LETTERS, LIVE_TELEMETRY
 from sunsieve.sinks.table import Table
 from sunsieve.sources.tables import read_table, table_feed
 from sunsieve.streaming.job import StreamJob, Until
+from sunsieve.streaming.progress import LAG_ALERTS, PROGRESS, Monitor
 from sunsieve.streaming.replay import Replay, even_cuts
 from sunsieve.streaming.telemetry import Bounded, Live, Processing, keep_rejected, run_telemetry_job
 
@@ -84,6 +85,31 @@ def resume_telemetry_job(
     return stored.select(*SCORED_WINDOW)
 
 
+def live_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the messages through the live job, and give a text for every rule that fired."""
+    alerts = Table.scratch(spark, "alerts", ALERTS)
+    replay_live(spark, Replay(spark, table_feed(data_dir, "raw_messages")), alerts=alerts)
+    return alerts.content()
+
+
+def stream_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the messages through the live job, and give the readings that missed their window."""
+    late = Table.scratch(spark, "late_readings", LATE_READINGS)
+    replay_live(spark, Replay(spark, table_feed(data_dir, "raw_messages")), late_readings=late)
+    return late.content()
+
+
+def live_progress_job(
+    spark: SparkSession, data_dir: str, stop_at: datetime = PLANNED_STOP
+) -> DataFrame:
+    """Run the live job up to a stop and again to the end, and give each run's last sample."""
+    samples = Table.scratch(spark, "progress", PROGRESS)
+    replay = Replay(spark, table_feed(data_dir, "raw_messages"), cuts=[as_utc(stop_at)])
+    replay_live(spark, replay, monitor=Monitor(samples, Table.scratch(spark, "lag", LAG_ALERTS)))
+    last = F.max_by(F.struct(*PROGRESS.columns), "sampled_at").alias("last")
+    return samples.read().groupBy("run_number").agg(last).select("last.*")
+
+
 def dead_letter_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of all steps of a bounded run with each plant's own model, in one table."""
     table = Table.scratch(spark, "dead_letters", LIVE_DEAD_LETTERS)
@@ -100,10 +126,13 @@ def dead_letter_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_live(
-    spark: SparkSession, replay: Replay, processing: Processing = Processing(), panes: bool = True
+    spark: SparkSession, replay: Replay, processing: Processing = Processing(), **options
 ) -> DataFrame:
-    """Start the live job anew for each slice of stored messages, and give its telemetry table."""
-    live = new_live_run(spark, panes)
+    """Start the live job anew for each slice of stored messages, and give its telemetry table.
+
+    ``options`` are those of :class:`Live`.
+    """
+    live = replace(new_live_run(spark), **options)
     for until in replay.runs():
         run_telemetry_job(spark, replay.feed, replace(live, until=until), processing)
     return live.telemetry.read()

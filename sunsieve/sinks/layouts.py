@@ -16,3 +16,29 @@ LIVE_TELEMETRY = replace(
     TELEMETRY, columns={**schemas.TELEMETRY, "slot_start": "timestamp", "pane_index": "int"}
 )
 LIVE_DEAD_LETTERS = replace(DEAD_LETTERS, columns={**schemas.DEAD_LETTERS, **ORIGIN})
+
+ALERTS = Layout(
+    {
+        "plant_id": "string",
+        "slot_start": "timestamp",
+        "pane_index": "int",
+        "rule_name": "string",
+        "score": "double",
+        "is_strongest": "boolean",
+        "message": "string",
+    },
+    "window_date",
+    "slot_start",
+    ("plant_id",),
+)
+LATE_READINGS = Layout(
+    {
+        "message_id": "bigint",
+        "publish_ts": "timestamp",
+        **schemas.READING,
+        "slot_start": "timestamp",
+        "late_seconds": "double",
+    },
+    "event_date",
+    "event_ts",
+)

@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunsieve import schemas, workspace
+from sunsieve.contract import MESSAGE_CONTRACT, Contract
 from sunsieve.functions.times import SLOT, as_utc, floor_to
 from sunsieve.operators import parsing
 from sunsieve.operators.dead_letters import PARSE_STEP
 from sunsieve.operators.detection import detect
 from sunsieve.operators.formatting import format_windows
 from sunsieve.operators.windows import distinct_panes, window_metrics
-from sunsieve.sinks.table import Layout, Table, TableError
+from sunsieve.sinks.table import FULL_LOAD, LOAD_ID, Layout, Table, TableError
 
 TELEMETRY_RETENTION = timedelta(days=90)
 DEAD_LETTER_RETENTION = timedelta(days=30)
@@ -51,7 +52,7 @@ def backfill(readings: DataFrame, table: Table) -> None:
     """
     windows = workspace.checkpointed(format_windows(detect(window_metrics(readings))).rows)
     key = ["plant_id", floor_to("window_start", SLOT)]
-    table.upsert(windows, key, table.days_of(windows), BACKFILL)
+    table.upsert(windows, key, table.partitions_of(windows), BACKFILL)
 
 
 def expire(table: Table, now: datetime, retention: timedelta) -> set[str]:
@@ -61,16 +62,55 @@ def expire(table: Table, now: datetime, retention: timedelta) -> set[str]:
     """
     first_kept = (as_utc(now) - retention).date().isoformat()
     # Years beyond 9999, from a broken clock, are written with a plus sign and would sort first.
-    expired = [
-        partition
-        for partition in table.partitions()
-        if partition.day < first_kept and not partition.day.startswith("+")
-    ]
+    expired = {day for day in table.partitions() if day < first_kept and not day.startswith("+")}
     table.drop(expired)
-    return {partition.day for partition in expired}
+    return expired
 
 
-def replay_dead_letters(dead_letters: DataFrame, recovered: Table, remaining: Table) -> DataFrame:
+def compact(table: Table, key: Sequence[str] = (), days: Collection[str] | None = None) -> set[str]:
+    """Rewrite in few files those days that were appended to since, and return them.
+
+    Rows that share a ``key`` are copies, of which one stays. No job may be writing to the days.
+    """
+    day = F.col(table.layout.partition_column).cast("string")
+    appended = table.read(days).where(F.col(LOAD_ID) != FULL_LOAD).select(day).distinct()
+    due = {row[0] for row in appended.collect()}
+    if due:
+        table.replace(table.read(due).dropDuplicates(list(key)) if key else table.read(due), due)
+    return due
+
+
+def upkeep(table: Table, now: datetime, retention: timedelta, purge: bool = False) -> set[str]:
+    """Expire and compact the telemetry or dead-letter table, and return the expired days.
+
+    Only with ``purge`` are files deleted, and only those that were written through ``table``.
+    """
+    expired = expire(table, now, retention)
+    compact(table, ["event_id"])
+    if purge:
+        table.purge()
+    return expired
+
+
+def storage_by_day(table: Table) -> DataFrame:
+    """The ``rows`` and ``bytes`` in all data files of each ``day``, whether in use or not."""
+    day = table.layout.partition_column
+    stored = table.spark.read.schema(f"{LOAD_ID} string, {day} date").parquet(table.location)
+    return (
+        stored.groupBy(F.col(day).alias("day"), "_metadata.file_path", "_metadata.file_size")
+        .count()
+        .groupBy("day")
+        .agg(F.sum("count").alias("rows"), F.sum("file_size").alias("bytes"))
+    )
+
+
+def replay_dead_letters(
+    dead_letters: DataFrame,
+    recovered: Table,
+    remaining: Table,
+    contract: Contract = MESSAGE_CONTRACT,
+    strict: bool = False,
+) -> DataFrame:
     """Validate stored payloads again, and return each dead letter's ``outcome`` and reading.
 
     Readings that are valid now are appended to ``recovered``, unless an earlier replay did so.
@@ -80,8 +120,9 @@ def replay_dead_letters(dead_letters: DataFrame, recovered: Table, remaining: Ta
     stored = dead_letters.select(*schemas.DEAD_LETTERS).distinct()
     payload = f"if(failed_step = '{PARSE_STEP}', original_payload, NULL) AS payload"
     outcome = "nvl2(payload, if(is_valid, 'recovered', 'rejected'), 'skipped')"
+    letters = stored.selectExpr("struct(*) AS letter", payload)
     judged = workspace.staged(
-        parsing.validate(stored.selectExpr("struct(*) AS letter", payload)).selectExpr(
+        parsing.validate(letters, contract=contract, strict=strict).selectExpr(
             "letter",
             "letter.event_id AS dead_letter_id",
             f"{outcome} AS outcome",

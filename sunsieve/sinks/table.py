@@ -1,12 +1,14 @@
-"""Day-partitioned Parquet tables in the Spark catalog, with writes that are safe to repeat.
+"""Partitioned Parquet tables in the Spark catalog, with writes that are safe to stop and repeat.
 
-A write never touches the files that a table already has. It goes to a new folder, and only when
-that is complete are the table's partitions added or pointed at it. A job that dies half-way
-therefore leaves nothing behind that readers see. Within a day, rows are partitioned by ``load_id``,
-the write that delivered them, which is how a repeated write is recognised.
+A partition, usually a day, lies in ``<location>/<column>=<value>/version=<n>``. The highest version
+is its content, and an empty one means that it was dropped, so the folder alone describes the table.
+Spark first writes to a draft folder. A rewrite then renames each partition's draft to its next
+version, and points the catalog there in one step. An append is recorded in ``_loads`` before its
+files join the current version; that record outlasts rewrites and is how a repeat is recognised.
+Like Spark's stream checkpoints, this needs a file system that renames atomically.
 
-Tables are external, so the catalog deletes no files. A :class:`Table` cleans up superseded folders
-that it wrote itself; those of earlier runs are listed by :meth:`Table.unused_folders`.
+Tables are external, so the catalog deletes no files. A :class:`Table` deletes superseded files only
+if it wrote them itself; those of earlier runs are listed by :meth:`Table.unused_folders`.
 """
 
 from __future__ import annotations
@@ -15,24 +17,25 @@ import logging
 import re
 import uuid
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from posixpath import basename, dirname
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunsieve import files, workspace
 from sunsieve.functions import literals
-from sunsieve.functions.barrier import computed_once
 from sunsieve.functions.times import utc_date
 from sunsieve.schemas import Columns, ddl
 
 log = logging.getLogger(__name__)
 
 LOAD_ID = "load_id"
-# A replaced partition's files stay for this many more writes, for readers that are under way.
+FULL_LOAD = "full"
+# A replaced partition's files stay for this many more rewrites, for readers that are under way.
 SPARE_VERSIONS = 5
+_ROWS_FOR_ONE_TASK = 100_000
 
 
 class TableError(RuntimeError):
@@ -41,59 +44,67 @@ class TableError(RuntimeError):
 
 @dataclass(frozen=True)
 class Layout:
-    """Columns of a table, the timestamp whose UTC date partitions it, and its sort order."""
+    """Columns of a table, how it is partitioned, and its sort order.
+
+    Rows are partitioned by the UTC date of the timestamp ``day_of``. With ``buckets`` they are
+    partitioned by a hash of ``cluster_by`` instead, so that a key never changes its partition.
+    """
 
     columns: Columns
-    day_column: str
+    partition_column: str
     day_of: str
     cluster_by: tuple[str, ...] = ()
+    buckets: int = 0
 
     @property
-    def with_partitions(self) -> Columns:
-        """All columns, the partition columns last."""
-        return {**self.columns, self.day_column: "date", LOAD_ID: "string"}
-
-
-class Partition(NamedTuple):
-    """One write's rows of one day. ``day`` is in ISO form."""
-
-    day: str
-    load_id: str
+    def stored_columns(self) -> Columns:
+        """All columns, with the write that delivered a row and its partition last."""
+        kind = "int" if self.buckets else "date"
+        return {**self.columns, LOAD_ID: "string", self.partition_column: kind}
 
-    @classmethod
-    def from_path(cls, path: str) -> Partition:
-        """Read the values from the last two parts of ``.../<day column>=<day>/load_id=<id>``."""
-        return cls(*(part.partition("=")[2] for part in path.split("/")[-2:]))
+    def partition(self) -> Column:
+        """The partition of a row."""
+        if self.buckets:
+            return F.pmod(F.hash(*self.cluster_by), F.lit(self.buckets))
+        return utc_date(self.day_of)
 
 
 class Table:
-    """An existing table. Opening one that is missing or has other columns fails."""
+    """An existing table. Opening one that is missing or has other columns fails.
+
+    Partitions are named by their value as text, days in ISO form.
+    """
 
     def __init__(self, spark: SparkSession, name: str, layout: Layout) -> None:
         if not spark.catalog.tableExists(name):
             raise TableError(f"table {name} does not exist; set it up before starting the job")
-        if dict(spark.table(name).dtypes) != layout.with_partitions:
-            raise TableError(f"table {name} must have the columns {ddl(layout.with_partitions)}")
-        self.spark, self.name, self.layout = spark, name, layout
-        details = self._details()
+        if dict(spark.table(name).dtypes) != layout.stored_columns:
+            raise TableError(f"table {name} must have the columns {ddl(layout.stored_columns)}")
+        details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
         if details["Type"] != "EXTERNAL":
             raise TableError(f"table {name} must be external, or the catalog would delete files")
-        self.location = details["Location"]
-        self._written: dict[Partition, list[files.OwnFolder]] = defaultdict(list)
+        self.spark, self.name, self.layout, self.location = spark, name, layout, details["Location"]
+        self._pointed: dict[str, int] = {}
+        self._own: dict[tuple[str, int], list[files.OwnFile]] = defaultdict(list)
 
     @classmethod
     def create(cls, spark: SparkSession, name: str, layout: Layout, location: str) -> Table:
-        """Set up an empty table whose files will lie under ``location``, unless it exists."""
-        if not spark.catalog.tableExists(name):
-            if files.glob(spark, f"{location}/*"):
-                raise TableError(f"{location} is not empty, but the catalog has no table {name}")
-            files.make_folder(spark, location)
-            spark.sql(f"""
-                CREATE TABLE {name} ({ddl(layout.with_partitions)}) USING parquet
-                PARTITIONED BY ({layout.day_column}, {LOAD_ID})
-                LOCATION {literals.text(files.glob(spark, location)[0])}""")
-            log.info("table created", extra={"table": name, "location": location})
-        return cls(spark, name, layout)
+        """Enter a table in the catalog unless it is there: a new one, or that in ``location``."""
+        if spark.catalog.tableExists(name):
+            return cls(spark, name, layout)
+        columns, described = ddl(layout.stored_columns), f"{location}/_columns"
+        if not files.glob(spark, f"{location}/*"):
+            files.write_new_file(spark, location, "_columns", columns)
+        elif not files.exists(spark, described) or files.read_text(spark, described) != columns:
+            raise TableError(f"{location} is not empty, and holds no table with the columns {columns}")
+        spark.sql(f"""
+            CREATE TABLE {name} ({columns}) USING parquet
+            PARTITIONED BY ({layout.partition_column})
+            LOCATION {literals.text(files.glob(spark, location)[0])}""")
+        log.info("table created", extra={"table": name, "location": location})
+        table = cls(spark, name, layout)
+        table._point(table._versions(table.partitions()))
+        return table
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str, layout: Layout) -> Table:
@@ -101,145 +112,197 @@ class Table:
         name = f"{purpose}_{uuid.uuid4().hex}"
         return cls.create(spark, name, layout, workspace.new_path(spark, purpose))
 
-    def read(self, days: Collection[str] | None = None) -> DataFrame:
-        """The rows with their partition columns, of all days or the given ones."""
-        rows = self.spark.table(self.name)
-        if days is None:
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows with all stored columns, of the whole table or the given partitions."""
+        rows, column = self.spark.table(self.name), self.layout.partition_column
+        if partitions is None:
             return rows
-        dates = ", ".join(f"DATE '{day}'" for day in days)
-        return rows.where(f"{self.layout.day_column} IN ({dates})" if days else "false")
+        values = ", ".join(f"{self.layout.stored_columns[column]}('{part}')" for part in partitions)
+        return rows.where(f"{column} IN ({values})" if partitions else "false")
 
     def content(self) -> DataFrame:
-        """All rows, without the partition columns."""
-        return self.read().drop(self.layout.day_column, LOAD_ID)
-
-    def partitions(self, days: Collection[str] | None = None) -> set[Partition]:
-        """The partitions of all days or the given ones."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        found = {Partition.from_path(row[0]) for row in listed}
-        return {partition for partition in found if days is None or partition.day in days}
-
-    def days_of(self, rows: DataFrame) -> set[str]:
-        """The days on which these rows would be stored."""
-        days = rows.select(utc_date(self.layout.day_of).cast("string")).distinct()
-        return {row[0] for row in days.collect()}
-
-    def expect_rows(self, expected: int, days: Collection[str] | None = None) -> None:
-        """Fail unless the table, or the given days of it, hold exactly this many rows."""
-        found = self.read(days).count()
+        """All rows, with the layout's own columns only."""
+        return self.read().select(*self.layout.columns)
+
+    def partitions(self) -> set[str]:
+        """All partitions that hold rows."""
+        return {part for part, version in self._versions().items() if self._files(part, version)}
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions in which these rows would be stored."""
+        values = rows.select(self.layout.partition().cast("string")).distinct()
+        return {row[0] for row in values.collect()}
+
+    def expect_rows(self, expected: int, partitions: Collection[str] | None = None) -> None:
+        """Fail unless the table, or the given partitions of it, hold exactly this many rows."""
+        found = self.read(partitions).count()
         if found != expected:
             raise TableError(f"table {self.name} holds {found} rows instead of {expected}")
 
-    def append(self, rows: DataFrame, load_id: str) -> None:
-        """Add rows. Repeating an append under the same ``load_id`` adds nothing."""
-        folder, written = self._write(self._labelled(rows, load_id))
-        self._add(folder, written)
+    def append(self, rows: DataFrame, load_id: str, at_most: int | None = None) -> None:
+        """Add rows. A repeat under the same ``load_id`` only finishes the first attempt.
 
-    def replace(self, rows: DataFrame, days: Collection[str] | None = None) -> None:
-        """Make ``rows`` the whole content of the table, or of the given days."""
-        self._swap(self._labelled(rows, "full"), self.partitions(days))
+        A caller who knows that the rows come from ``at_most`` a few spares them a shuffle.
+        """
+        labelled, record = self._labelled(rows, load_id), f"{self.location}/_loads/{load_id}"
+        if files.exists(self.spark, record):
+            self._deliver(f"{self.location}/{files.read_text(self.spark, record)}", own=False)
+        else:
+            draft = self._write(labelled, at_most)
+            files.write_new_file(self.spark, dirname(record), load_id, draft.name)
+            self._deliver(draft.path, own=True)
+            draft.discard()
+
+    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
+        """Make ``rows`` the whole content of the table, or of the given partitions."""
+        self._rewrite(self._labelled(rows, FULL_LOAD), partitions)
 
     def upsert(
         self,
         rows: DataFrame,
         key: Sequence[str | Column],
-        days: Collection[str] | None,
+        partitions: Collection[str],
         load_id: str = "upsert",
     ) -> None:
         """Add rows in place of all stored ones with the same ``key``.
 
-        Only ``days`` are read and rewritten; ``None`` means all. They must include the days of
-        the new rows and of those replaced. Other rows stay in their partitions, so an upsert that
-        stops between two partitions and is repeated neither loses nor doubles any.
+        Only ``partitions`` are read and rewritten. They must include those of the new rows and of
+        the rows replaced.
         """
-        before = self.partitions(days)
         content = self._labelled(rows, load_id)
-        if before:
+        if self._versions(partitions):
             keys = {f"_key{i}": F.col(k) if isinstance(k, str) else k for i, k in enumerate(key)}
-            stored, new = self.read(days).withColumns(keys), rows.withColumns(keys)
+            stored, new = self.read(partitions).withColumns(keys), rows.withColumns(keys)
             content = content.unionByName(stored.join(new, list(keys), "left_anti").drop(*keys))
-        self._swap(content, before)
+        self._rewrite(content, partitions)
 
-    def drop(self, partitions: Collection[Partition]) -> None:
-        """Take partitions out of the table."""
+    def drop(self, partitions: Collection[str]) -> None:
+        """Take partitions out of the table. Their files stay until :meth:`purge`."""
         if partitions:
             self._alter(f"DROP IF EXISTS {', '.join(map(self._clause, partitions))}")
-        self._discard_own(partitions, keep=0)
+        for part, version in self._versions(partitions).items():
+            if self._files(part, version):
+                files.make_folder(self.spark, self._folder(part, version + 1))
+
+    def purge(self) -> None:
+        """Delete the superseded and dropped files that were written through this object."""
+        self._discard_own(self._versions({part for part, _ in self._own}), spare=0)
 
     def unused_folders(self) -> list[str]:
-        """Folders under the table's location that it does not read, writes under way included."""
-        used = {self._details(self._clause(part))["Location"] for part in self.partitions()}
-        found = files.glob(self.spark, f"{self.location}/*/{self._subfolder(Partition('*', '*'))}")
-        return [folder for folder in found if folder not in used]
+        """The folders that still hold files of superseded or dropped partitions."""
+        current = self._versions()
+        filled = {dirname(path) for path in self._files("*", "*")}
+        return sorted(path for path in filled if int(_value(path)) < current[_value(dirname(path))])
 
     def _labelled(self, rows: DataFrame, load_id: str) -> DataFrame:
         if not re.fullmatch(r"[a-z0-9_-]+", load_id):
             raise ValueError(f"load id {load_id!r} may only hold a-z, 0-9, '-' and '_'")
         typed = (f"cast(`{name}` AS {kind})" for name, kind in self.layout.columns.items())
         return rows.selectExpr(*typed).withColumns(
-            {self.layout.day_column: utc_date(self.layout.day_of), LOAD_ID: F.lit(load_id)}
+            {LOAD_ID: F.lit(load_id), self.layout.partition_column: self.layout.partition()}
         )
 
-    def _write(self, rows: DataFrame) -> tuple[files.OwnFolder, set[Partition]]:
-        """Write to a new folder, and say which partitions that holds."""
-        partition_by = [self.layout.day_column, LOAD_ID]
-        folder = files.OwnFolder(self.spark, self.location, "write")
-        writer = self._arranged(rows, partition_by).write.partitionBy(partition_by)
-        writer.parquet(folder.path, compression="zstd")
-        found = files.glob(self.spark, f"{folder.path}/{self._subfolder(Partition('*', '*'))}")
-        written = {Partition.from_path(path) for path in found}
-        for partition in written:
-            self._written[partition].append(folder)
-        return folder, written
-
-    def _arranged(self, rows: DataFrame, partition_by: list[str]) -> DataFrame:
-        """Spread rows over tasks so that a quiet day gives one file and a busy day many."""
-        if not self.layout.cluster_by:
-            return rows.hint("rebalance", *partition_by)
-        order = [*partition_by, *self.layout.cluster_by, self.layout.day_of]
-        return (
-            # Seen as a constant, the load id would be dropped from the sort. The writer would then
-            # miss it there, and replace the whole sort by one on the partition columns.
-            computed_once(rows, LOAD_ID)
+    def _write(self, rows: DataFrame, at_most: int | None = None) -> files.OwnFolder:
+        """Write a draft, in which a quiet partition has one file and a busy one many."""
+        column = self.layout.partition_column
+        order = [column, *self.layout.cluster_by, self.layout.day_of]
+        if at_most is not None and at_most <= _ROWS_FOR_ONE_TASK:
+            rows = rows.coalesce(1).sortWithinPartitions(*order)
+        elif self.layout.cluster_by:
             # The task that a row comes from breaks ties, so that even copies of a row are spread.
-            .withColumn("_task", F.spark_partition_id())
-            .repartitionByRange(*order, "_task")
-            .drop("_task")
-            .sortWithinPartitions(*order)
+            spread = rows.withColumn("_task", F.spark_partition_id())
+            rows = spread.repartitionByRange(*order, "_task").drop("_task")
+            rows = rows.sortWithinPartitions(*order)
+        else:
+            rows = rows.hint("rebalance", column)
+        draft = files.OwnFolder(self.spark, self.location, "_draft")
+        rows.write.parquet(draft.path, partitionBy=column, compression="zstd")
+        return draft
+
+    def _deliver(self, draft: str, own: bool) -> None:
+        """Move what is left in a recorded draft to the current versions of its partitions."""
+        drafted = self._drafted(draft)
+        before = self._versions(drafted)
+        versions = dict.fromkeys(drafted, 0) | before
+        for part in drafted.keys() - before.keys():
+            files.make_folder(self.spark, self._folder(part, 0))
+        self._point(versions, moved=[part for part in before if before[part]])
+        for part, paths in drafted.items():
+            for path in paths:
+                target = f"{self._folder(part, versions[part])}/{basename(path)}"
+                files.rename(self.spark, path, target)
+                if own:
+                    self._own[part, versions[part]].append(files.OwnFile(self.spark, target))
+        self.spark.catalog.refreshTable(self.name)
+
+    def _rewrite(self, rows: DataFrame, partitions: Collection[str] | None) -> None:
+        before = self._versions(partitions)
+        seen = {part: self._files(part, version) for part, version in before.items()}
+        draft = self._write(rows)
+        drafted = self._drafted(draft.path)
+        if partitions is not None and not drafted.keys() <= set(partitions):
+            raise TableError(f"rows for {self.name} lie outside the partitions to be replaced")
+        versions = {part: before.get(part, -1) + 1 for part in drafted}
+        for part, paths in drafted.items():
+            if part in before and self._files(part, before[part]) != seen[part]:
+                raise TableError(f"{part} of {self.name} got new rows meanwhile; rewrite it later")
+            target = self._folder(part, versions[part])
+            files.make_folder(self.spark, dirname(target))
+            files.rename(self.spark, dirname(paths[0]), target)
+            moved = (f"{target}/{basename(path)}" for path in paths)
+            self._own[part, versions[part]] = [files.OwnFile(self.spark, path) for path in moved]
+        self._point(versions, moved=before)
+        self.drop(before.keys() - drafted.keys())
+        self._discard_own(versions, SPARE_VERSIONS)
+        draft.discard()
+
+    def _point(self, versions: Mapping[str, int], moved: Collection[str] = ()) -> None:
+        """Tell the catalog where partitions lie. Those ``moved`` may have another place there."""
+        places = {
+            part: f"LOCATION {literals.text(self._folder(part, version))}"
+            for part, version in versions.items()
+            if self._pointed.get(part) != version
+        }
+        if places:
+            added = (f"{self._clause(part)} {place}" for part, place in places.items())
+            self._alter(f"ADD IF NOT EXISTS {' '.join(added)}")
+        for part in places.keys() & set(moved):
+            self._alter(f"{self._clause(part)} SET {places[part]}")
+        self._pointed.update(versions)
+
+    def _discard_own(self, current: Mapping[str, int], spare: int) -> None:
+        for part, version in list(self._own):
+            if version + spare < current.get(part, 0):
+                for file in self._own.pop((part, version)):
+                    file.discard()
+
+    def _versions(self, partitions: Collection[str] | None = None) -> dict[str, int]:
+        """The current version of those partitions that have one."""
+        found = sorted(
+            (int(_value(path)), _value(dirname(path)))
+            for part in (["*"] if partitions is None else partitions)
+            for path in files.glob(self.spark, self._folder(part, "*"))
         )
+        return {part: version for version, part in found}
 
-    def _add(self, folder: files.OwnFolder, partitions: Collection[Partition]) -> None:
-        located = (f"{self._clause(part)} {self._location(folder, part)}" for part in partitions)
-        if partitions:
-            self._alter(f"ADD IF NOT EXISTS {' '.join(located)}")
+    def _drafted(self, draft: str) -> dict[str, list[str]]:
+        drafted = defaultdict(list)
+        for path in files.glob(self.spark, f"{draft}/{self.layout.partition_column}=*/*.parquet"):
+            drafted[_value(dirname(path))].append(path)
+        return drafted
+
+    def _files(self, part: str, version: int | str) -> list[str]:
+        return files.glob(self.spark, f"{self._folder(part, version)}/*.parquet")
 
-    def _swap(self, rows: DataFrame, before: set[Partition]) -> None:
-        folder, written = self._write(rows)
-        self._add(folder, written - before)
-        for partition in written & before:
-            self._alter(f"{self._clause(partition)} SET {self._location(folder, partition)}")
-        self.drop(before - written)
-        self._discard_own(written, keep=1 + SPARE_VERSIONS)
+    def _folder(self, part: str, version: int | str) -> str:
+        return f"{self.location}/{self.layout.partition_column}={part}/version={version}"
 
-    def _discard_own(self, partitions: Iterable[Partition], keep: int) -> None:
-        for partition in partitions:
-            while len(self._written.get(partition, ())) > keep:
-                self._written[partition].pop(0).discard(self._subfolder(partition))
+    def _clause(self, part: str) -> str:
+        return f"PARTITION ({self.layout.partition_column} = {literals.text(part)})"
 
     def _alter(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} {change}")
 
-    def _details(self, partition_clause: str = "") -> dict[str, str]:
-        """What the catalog says, by label. A partition's entries come before the table's."""
-        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} {partition_clause}")
-        return {row.col_name: row.data_type for row in reversed(described.collect())}
-
-    def _clause(self, partition: Partition) -> str:
-        day, load_id = map(literals.text, partition)
-        return f"PARTITION ({self.layout.day_column} = {day}, {LOAD_ID} = {load_id})"
-
-    def _subfolder(self, partition: Partition) -> str:
-        return f"{self.layout.day_column}={partition.day}/{LOAD_ID}={partition.load_id}"
 
-    def _location(self, folder: files.OwnFolder, partition: Partition) -> str:
-        return f"LOCATION {literals.text(f'{folder.path}/{self._subfolder(partition)}')}"
+def _value(folder: str) -> str:
+    return basename(folder).partition("=")[2]

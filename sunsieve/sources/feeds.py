@@ -102,7 +102,8 @@ def kafka_messages(records: DataFrame) -> DataFrame:
 
 
 def _file_stream(spark: SparkSession, batch_limit: int | None) -> DataStreamReader:
-    reader = spark.readStream
+    # By default Spark silently skips a file that is a week older than the newest one.
+    reader = spark.readStream.option("maxFileAge", "365000d")
     return reader.option("maxFilesPerTrigger", batch_limit) if batch_limit else reader
 
 

@@ -52,13 +52,13 @@ def store_sustained_alerts(
             "plant_id", windowing.end().alias("slot_end"), "anomaly_type", "anomaly_score"
         )
         history = history.selectExpr("*", "boolean(NULL) AS signal", "true AS is_new")
-        if carried.rows is not None:
+        if carried is not None:
             # The last windows of a closed alert only count towards streaks from now on.
-            earlier = carried.rows.where("carry").withColumns(
+            earlier = carried.where("carry").withColumns(
                 {"signal": F.expr("signal AND still_open"), "is_new": F.lit(False)}
             )
             history = history.unionByName(earlier.select(*history.columns))
-        state = carry.save(batch, _follow_alerts(history, open_after, close_after), carried.clock)
+        state = carry.save(batch, _follow_alerts(history, open_after, close_after))
         changes = (
             state.where("opened_at IS NOT NULL")
             .groupBy("plant_id", "opened_at")
@@ -70,7 +70,7 @@ def store_sustained_alerts(
             )
             .where("changed")
         )
-        if days := table.days_of(changes):
+        if days := table.partitions_of(changes):
             table.upsert(changes, ["plant_id", "opened_at"], days)
 
     job.for_each_batch("alerts", final_windows(job, readings, windowing), handle)
@@ -140,7 +140,7 @@ def store_dead_letter_rates(
 
     def handle(batch: Batch) -> None:
         for table, minutes in ((rates, batch.rows), (alerts, batch.rows.where("alert"))):
-            if days := table.days_of(minutes):
+            if days := table.partitions_of(minutes):
                 table.upsert(minutes, ["minute_start"], days)
 
     job.for_each_batch("rates", counts, handle, output_mode="update")

@@ -8,28 +8,14 @@ rows over as a small Parquet table in the checkpoint folder.
 from __future__ import annotations
 
 import re
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from sunsieve import files
-from sunsieve.streaming.job import START_OF_TIME, Batch, StreamJob
+from sunsieve.streaming.job import Batch, StreamJob
 
-_MARKER = re.compile(r"(?P<folder>.*/batch-(?P<number>\d+)-\w+)/_clock_(?P<clock>-?\d+)")
-
-
-class Carried(NamedTuple):
-    """The rows left by the batch before, if any, and the job's clock before and after this one."""
-
-    rows: DataFrame | None
-    since: int
-    clock: int
-
-    def plus(self, new_rows: DataFrame) -> DataFrame:
-        """The carried rows, in the columns of the new ones, together with these."""
-        if self.rows is None:
-            return new_rows
-        return new_rows.unionByName(self.rows.select(*new_rows.columns))
+# The file that marks a version as complete also holds its columns.
+_MARKER = re.compile(r"(?P<folder>.*/batch-(?P<number>\d+)-\w+)/_columns")
 
 
 class CarryOver:
@@ -40,22 +26,26 @@ class CarryOver:
         self._root = f"{job.checkpoint}/{name}-carried"
         self._written: list[files.OwnFolder] = []
 
-    def load(self, batch: Batch) -> Carried:
-        """What the last batch before this one left."""
-        markers = files.glob(self._spark, f"{self._root}/batch-*/_clock_*")
+    def load(self, batch: Batch) -> DataFrame | None:
+        """What the last batch before this one left, if there was one."""
+        markers = files.glob(self._spark, f"{self._root}/batch-*/_columns")
         versions = {int(found["number"]): found for found in map(_MARKER.fullmatch, markers)}
         earlier = [number for number in versions if number < batch.number]
         if not earlier:
-            return Carried(None, START_OF_TIME, batch.clock)
+            return None
         last = versions[max(earlier)]
-        since = int(last["clock"])
-        return Carried(self._spark.read.parquet(last["folder"]), since, max(since, batch.clock))
+        return self._spark.read.schema(files.read_text(self._spark, last[0])).parquet(last["folder"])
+
+    def plus(self, batch: Batch, rows: DataFrame, condition: str = "true") -> DataFrame:
+        """``rows``, together with the carried ones that meet the condition, in the same columns."""
+        carried = self.load(batch)
+        return rows if carried is None else rows.union(carried.where(condition).select(rows.columns))
 
-    def save(self, batch: Batch, rows: DataFrame, clock: int) -> DataFrame:
+    def save(self, batch: Batch, rows: DataFrame) -> DataFrame:
         """Write this batch's version, and return it as read back."""
         folder = files.OwnFolder(self._spark, self._root, f"batch-{batch.number}")
         rows.write.parquet(folder.path)
-        files.write_new_file(self._spark, folder.path, f"_clock_{clock}", "")
+        files.write_new_file(self._spark, folder.path, "_columns", rows.schema.toDDL())
         self._written.append(folder)
         # The version before is still needed if this batch fails from here on.
         while len(self._written) > 2:

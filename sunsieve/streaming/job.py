@@ -2,38 +2,38 @@
 
 A job's clock is the latest arrival time that it has seen, less the disorder that the feed is
 allowed. Sensors' own clocks play no part, so one that is wrong cannot close another's window.
-*Ticks*, small files in the checkpoint folder, move the clock without data: to the present when a
-feed is idle, or to the end of time to drain the job.
+While a feed is idle, ticks move the clock to the present; a last one drains the job.
 """
 
 from __future__ import annotations
 
 import logging
 import threading
+import time
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from enum import StrEnum
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sunsieve import files, workspace
 from sunsieve.functions.times import MINUTE, from_epoch_micros, micros, to_epoch_micros
 from sunsieve.sources.feeds import Feed
+from sunsieve.streaming.ledger import Ledger, Tally
+from sunsieve.streaming.ticks import Ticks
 
 log = logging.getLogger(__name__)
 
-# Microseconds since the epoch, before and after every time that a message can name.
-START_OF_TIME = -(10**17)
-END_OF_TIME = 3 * 10**17
+# Names of counts: all rows of a batch, and those dropped because their window had expired.
+ROWS = "rows"
+TOO_LATE = "too_late"
 
-_DRAIN_TICK = "drain"
-_DROPPED = "dropped"
 _POLL_SECONDS = 5
 _STARTING = threading.Lock()
 _ROCKSDB = {
@@ -57,13 +57,25 @@ class Until(StrEnum):
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch. After a crash it is handled again, with all of these values unchanged."""
+    """One micro-batch. After a crash it is handled again, with all of these values unchanged.
+
+    ``counts`` are the batch's own and ``tally`` includes them. ``since`` is the job's clock before
+    the batch and ``oldest`` the first arrival in it, both in microseconds.
+    """
 
     rows: DataFrame
     number: int
     load_id: str
     started: datetime
-    clock: int = START_OF_TIME
+    counts: Mapping[str, int]
+    tally: Tally
+    since: int
+    oldest: int | None
+
+    @property
+    def clock(self) -> int:
+        """The job's clock after the batch."""
+        return self.tally.clock
 
 
 class StreamJob:
@@ -75,11 +87,12 @@ class StreamJob:
         self.spark = spark
         self.checkpoint = checkpoint
         self.max_disorder = max_disorder
-        self.dropped: Counter[str] = Counter()
-        self._ticks = f"{checkpoint}/ticks"
+        self.paced = False
+        self.run_number = 0
+        self._ticks = Ticks(spark, checkpoint)
         self._writers: list[DataStreamWriter] = []
-        self._paced = False
-        files.make_folder(spark, self._ticks)
+        self._ledgers: list[Ledger] = []
+        self._behind_watermark = 0
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> StreamJob:
@@ -88,14 +101,14 @@ class StreamJob:
 
     def read(self, feed: Feed) -> DataFrame:
         """The feed as a stream."""
-        self._paced |= feed.batch_limit is not None
+        self.paced |= feed.batch_limit is not None
         return feed.stream(self.spark)
 
     def watermarked(self, stream: DataFrame, arrival: str = "publish_ts") -> DataFrame:
         """The stream with a watermark on its ``arrival`` column that follows the job's clock."""
         delay = f"{micros(self.max_disorder)} microseconds"
         return (
-            self._with_ticks(stream, arrival)
+            self._ticks.among(stream, arrival)
             .withWatermark(arrival, delay)
             # No filter is pushed through an observation, so the ticks always reach the watermark.
             .observe(f"latest_{arrival}", F.max(F.unix_micros(arrival)).alias("micros"))
@@ -103,9 +116,9 @@ class StreamJob:
             .drop("_tick")
         )
 
-    def dropping(self, stream: DataFrame, condition: str, reason: str) -> DataFrame:
-        """The stream without the rows that meet the condition, which are counted as ``dropped``."""
-        counted = stream.observe(_DROPPED, F.expr(f"count_if({condition}) AS {reason}"))
+    def without_late(self, stream: DataFrame, condition: str) -> DataFrame:
+        """The stream without the rows that meet the condition, which are counted as too late."""
+        counted = stream.observe(TOO_LATE, F.expr(f"count_if({condition})"))
         return counted.where(f"NOT ({condition})")
 
     def for_each_batch(
@@ -115,103 +128,166 @@ class StreamJob:
         handle: Callable[[Batch], None],
         output_mode: str = "append",
         clocked_by: str | None = None,
-    ) -> None:
-        """Add a query that passes its micro-batches, cached, to ``handle``.
-
-        Empty batches are skipped. With ``clocked_by``, the arrival column, a batch also has the
-        clock that its rows and ticks give, and a tick alone makes a batch.
+        counted: Mapping[str, Column] | None = None,
+    ) -> Ledger:
+        """Add a query that passes its micro-batches, cached, to ``handle``; return its ledger.
+
+        Empty batches are skipped. The pass that fills the cache also counts the rows that meet each
+        condition of ``counted``. With ``clocked_by``, the arrival column, rows and ticks move the
+        batch's clock and a tick alone makes a batch. Rows then also have ``arrived``, which is
+        their arrival, or the clock if they came behind it.
         """
-        latest = f"max(unix_micros({clocked_by}))" if clocked_by else str(START_OF_TIME)
+        ledger = Ledger(self.spark, f"{self.checkpoint}/{name}-ledger")
+        is_row = F.expr("_tick IS NULL" if clocked_by else "true")
+        arrival = F.unix_micros(clocked_by) if clocked_by else F.lit(None).cast("long")
+        conditions = {ROWS: F.lit(True), **(counted or {})}
+        summary = {
+            "size": F.count("*"),
+            "started": F.max("_started"),
+            "seen": F.max(arrival) - micros(self.max_disorder),
+            "oldest": F.min(F.when(is_row, arrival)),
+            "latest": F.max(F.when(is_row, arrival)),
+            **{count: F.count_if(is_row & condition) for count, condition in conditions.items()},
+        }
 
         def run_batch(rows: DataFrame, number: int) -> None:
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            before = ledger.before(number)
             with self._cached(rows) as cached:
-                summary = cached.selectExpr("count(*)", "max(_started)", latest)
-                count, started, seen = summary.first()
-                if count:
-                    data = cached.where("_tick IS NULL") if clocked_by else cached
+                if clocked_by:
+                    since = F.timestamp_micros(F.lit(before.clock))
+                    cached = cached.withColumn("arrived", F.greatest(clocked_by, since))
+                facts = summarise(cached, summary)
+                counts = {count: facts[count] for count in conditions} | self._dropped(query_id)
+                clock = before.clock if facts["seen"] is None else facts["seen"]
+                tally = before.plus(self.run_number, clock, facts["latest"], counts)
+                tally = ledger.enter(number, tally)
+                if facts["size"]:
                     batch = Batch(
-                        rows=data.drop("_tick", "_started"),
+                        rows=cached.where(is_row).drop("_tick", "_started"),
                         number=number,
                         load_id=f"{query_id}-{number}",
-                        started=from_epoch_micros(started),
-                        clock=seen - micros(self.max_disorder),
+                        started=from_epoch_micros(facts["started"]),
+                        counts=counts,
+                        tally=tally,
+                        since=before.clock,
+                        oldest=facts["oldest"],
                     )
                     handle(batch)
 
         if clocked_by:
-            stream = self._with_ticks(stream, clocked_by)
+            stream = self._ticks.among(stream, clocked_by)
         stream = stream.withColumn("_started", F.unix_micros(F.current_timestamp()))
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(run_batch)
         self._writers.append(writer.option("checkpointLocation", f"{self.checkpoint}/{name}"))
+        self._ledgers.append(ledger)
+        return ledger
 
     def tick(self, now: datetime) -> None:
-        """Declare that everything published before ``now`` has arrived. Any process may do so."""
-        files.write_new_file(self.spark, self._ticks, uuid.uuid4().hex, str(to_epoch_micros(now)))
+        """Declare that everything published before ``now`` has arrived. Any process may do so.
+
+        The next run that ends by itself moves its clock there, once it has read all of that.
+        """
+        self._ticks.request(to_epoch_micros(now))
 
     def run(self, until: Until = Until.DRAINED, every: timedelta = MINUTE) -> Counter[str]:
         """Run from where the checkpoint left off, and return the rows dropped, by reason.
 
-        A job that waits for input starts a micro-batch ``every`` so often.
+        ``too_late`` covers all runs on the checkpoint. A job that waits for input starts a
+        micro-batch ``every`` so often, and keeps its clock at the present by itself.
         """
-        drained = bool(files.glob(self.spark, f"{self._ticks}/{_DRAIN_TICK}"))
-        if drained and until != Until.DRAINED:
+        if until != Until.DRAINED and self._ticks.drained():
             raise RuntimeError(f"{self.checkpoint} was drained; a new job needs a new checkpoint")
+        self.run_number = 1 + len(files.glob(self.spark, f"{self.checkpoint}/runs/*"))
+        files.make_folder(self.spark, f"{self.checkpoint}/runs/{self.run_number}")
         if until == Until.STOPPED:
-            return self._run(processingTime=f"{micros(every)} microseconds")
-        if until == Until.DRAINED and not drained:
-            # The last tick must not overtake input that a batch limit holds back.
-            if self._paced:
-                self._run(availableNow=True)
-            files.write_new_file(self.spark, self._ticks, _DRAIN_TICK, str(END_OF_TIME))
-        return self._run(availableNow=True)
-
-    def _run(self, **trigger: str | bool) -> Counter[str]:
-        """Run all queries until they end. If one fails, the others are stopped."""
+            self._run_until_stopped(every)
+        else:
+            waiting = self._ticks.waiting(drain=until == Until.DRAINED)
+            # Without a limit, the batch that takes a tick also takes all that arrived before it.
+            if waiting and self.paced:
+                self._catch_up()
+            self._ticks.release(waiting)
+            self._catch_up()
+
+        too_late = sum(ledger.before().overall.get(TOO_LATE, 0) for ledger in self._ledgers)
+        dropped = Counter({TOO_LATE: too_late, "behind_watermark": self._behind_watermark})
+        log.info("run ended", extra={"checkpoint": self.checkpoint, **dropped})
+        for reason, count in (+dropped).items():
+            log.warning("%d rows were dropped as %s", count, reason)
+        return dropped
+
+    def _catch_up(self) -> None:
+        with self._started(availableNow=True) as reported:
+            while any([self._goes_on(query, _POLL_SECONDS, reported) for query in reported]):
+                continue
+
+    def _run_until_stopped(self, every: timedelta) -> None:
+        """Tick shortly before each batch is due, which is at multiples of its period."""
+        period = every.total_seconds()
+        lead, ticked = min(period / 4, 1), None
+        with self._started(processingTime=f"{micros(every)} microseconds") as reported:
+            while any([self._goes_on(query, 0.001, reported) for query in reported]):
+                pause = period - (time.time() + lead) % period
+                time.sleep(min(pause, _POLL_SECONDS))
+                read = self._read_until(reported) if pause <= _POLL_SECONDS else None
+                if read and (ticked is None or read > ticked):
+                    self._ticks.advance(to_epoch_micros(ticked := read))
+
+    def _read_until(self, queries: Collection[StreamingQuery]) -> datetime | None:
+        """A time whose tick, released now, would overtake no input."""
+        now = datetime.now(UTC)
+        if not self.paced and not any(query.status["isTriggerActive"] for query in queries):
+            return now
+        # A first batch may repeat one of an earlier run, and then has not looked for new input.
+        histories = [query.recentProgress[1:] for query in queries]
+        if not all(histories):
+            return None
+        reports = [history[-1] for history in histories]
+        sources = (source for report in reports for source in report.sources)
+        if self.paced and any(s.numInputRows for s in sources if not Ticks.is_source(s.description)):
+            return None
+        return min(datetime.fromisoformat(report.timestamp) for report in reports)
+
+    @contextmanager
+    def _started(self, **trigger: str | bool) -> Iterator[dict[StreamingQuery, int]]:
+        """Start all queries, and stop them together. Each maps to its last reported batch."""
         reported: dict[StreamingQuery, int] = {}
         try:
             with _state_defaults(self.spark):
                 for writer in self._writers:
                     reported[writer.trigger(**trigger).start()] = -1
-            running = list(reported)
-            while running:
-                for query in list(running):
-                    if query.awaitTermination(_POLL_SECONDS):
-                        running.remove(query)
-                    reported[query] = self._report(query, after=reported[query])
+            yield reported
         finally:
             for query in reported:
                 query.stop()
-        log.info("run ended", extra={"checkpoint": self.checkpoint, **self.dropped})
-        for reason, count in (+self.dropped).items():
-            log.warning("%d rows were dropped as %s", count, reason)
-        return self.dropped
 
-    def _report(self, query: StreamingQuery, after: int) -> int:
-        """Log and count the batches that finished since batch ``after``; return the last one."""
+    def _goes_on(self, query: StreamingQuery, wait: float, reported: dict) -> bool:
+        """Wait for a query to end, raise its failure, and log the batches that it has finished."""
+        ended = query.awaitTermination(wait)
         for progress in query.recentProgress:
-            if progress.batchId > after and "addBatch" in progress.durationMs:
-                after = progress.batchId
-                observed = progress.observedMetrics.get(_DROPPED)
-                counts = Counter(observed.asDict() if observed else {})
-                for operator in progress.stateOperators:
-                    counts["behind_watermark"] += operator.numRowsDroppedByWatermark
-                self.dropped.update(counts)
+            if progress.batchId > reported[query] and "addBatch" in progress.durationMs:
+                reported[query] = progress.batchId
+                states = progress.stateOperators
+                self._behind_watermark += sum(state.numRowsDroppedByWatermark for state in states)
                 facts = {
                     "query": str(progress.id),
                     "batch": progress.batchId,
                     "input_rows": progress.numInputRows,
                     "watermark": progress.eventTime.get("watermark"),
-                    "state_rows": sum(state.numRowsTotal for state in progress.stateOperators),
+                    "state_rows": sum(state.numRowsTotal for state in states),
                 }
-                log.info("batch done", extra={**facts, **counts})
-        return after
+                log.info("batch done", extra=facts)
+        return not ended
 
-    def _with_ticks(self, stream: DataFrame, arrival: str) -> DataFrame:
-        ticks = self.spark.readStream.text(self._ticks).selectExpr(
-            f"timestamp_micros(bigint(value)) AS {arrival}", "true AS _tick"
-        )
-        return stream.unionByName(ticks, allowMissingColumns=True)
+    def _dropped(self, query_id: str) -> dict[str, int]:
+        """What :meth:`without_late` counted in the batch that was just computed.
+
+        Progress reports tell this only after the commit, when a crash would lose the count.
+        """
+        execution = self.spark.streams.get(query_id)._jsq.streamingQuery().lastExecution()
+        observed = execution.observedMetrics().get(TOO_LATE)
+        return {TOO_LATE: observed.get().getLong(0)} if observed.isDefined() else {}
 
     @contextmanager
     def _cached(self, rows: DataFrame) -> Iterator[DataFrame]:
@@ -233,6 +309,14 @@ class StreamJob:
             self.spark.catalog.dropGlobalTempView(view)
 
 
+def summarise(rows: DataFrame, aggregates: Mapping[str, Column]) -> dict:
+    """Some aggregates over all rows, in a single pass without a shuffle."""
+    observation = Observation()
+    observed = rows.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
+    observed.select().write.save(format="noop", mode="append")
+    return observation.get
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Choose how state is kept, where the session does not say, while queries are being started.

@@ -11,11 +11,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunsieve.functions.times import HOUR, micros, to_epoch_micros
+from sunsieve.functions.times import HOUR, micros, to_epoch_micros, utc_date
 from sunsieve.schemas import SENSOR, SENSOR_READINGS
 from sunsieve.sinks.table import Layout, Table
 from sunsieve.streaming.carry import CarryOver
-from sunsieve.streaming.job import END_OF_TIME, Batch, StreamJob
+from sunsieve.streaming.job import ROWS, Batch, StreamJob
+from sunsieve.streaming.ledger import END_OF_TIME
 
 UNIQUE_READINGS = Layout(SENSOR_READINGS, "event_date", "event_ts")
 
@@ -24,8 +25,8 @@ def store_unique_readings(job: StreamJob, readings: DataFrame, table: Table) ->
     """Keep one reading per ``event_id``: the first published, and of those the least.
 
     Ids are remembered for good, so copies are removed however far apart they are. Normally the
-    table is only appended to. If a feed delivers an earlier copy after a later one, the days
-    concerned are rewritten.
+    table is only appended to. If a feed delivers an earlier copy after a later one, only the days
+    on which that id was seen are read and rewritten.
     """
     others = [name for name in SENSOR_READINGS if name not in ("event_id", "publish_ts")]
     # In a stream, current_timestamp() is the time of the micro-batch, also when that is repeated.
@@ -36,19 +37,21 @@ def store_unique_readings(job: StreamJob, readings: DataFrame, table: Table) ->
             F.min(F.struct("publish_ts", *others, "batch_time")).alias("winner"),
             F.min("batch_time").alias("first_batch"),
             F.max("batch_time").alias("last_batch"),
+            F.collect_set(utc_date("event_ts")).alias("days"),
         )
         .where("winner.batch_time = last_batch")
-        .selectExpr("event_id", "winner.*", "first_batch < last_batch AS is_correction")
+        .selectExpr("event_id", "winner.*", "days", "first_batch < last_batch AS is_correction")
     )
 
     def handle(batch: Batch) -> None:
-        table.append(batch.rows.where("NOT is_correction"), batch.load_id)
-        corrections = batch.rows.where("is_correction")
-        if new_days := table.days_of(corrections):
-            old_days = table.days_of(table.read().join(corrections, "event_id", "left_semi"))
-            table.upsert(corrections, ["event_id"], new_days | old_days)
+        table.append(batch.rows.where("NOT is_correction"), batch.load_id, batch.counts[ROWS])
+        if batch.counts["corrections"]:
+            corrections = batch.rows.where("is_correction")
+            days = corrections.select(F.explode("days").alias("day")).selectExpr("string(day)")
+            table.upsert(corrections, ["event_id"], [day for (day,) in days.distinct().collect()])
 
-    job.for_each_batch("unique", winners, handle, output_mode="update")
+    counted = {"corrections": F.col("is_correction")}
+    job.for_each_batch("unique", winners, handle, output_mode="update", counted=counted)
 
 
 # The latest reading is the greatest in these columns, compared in this order.
@@ -67,9 +70,10 @@ SENSOR_STATUS = Layout(
         "first_event_ts": "timestamp",
         "reading_count": "bigint",
     },
-    "event_date",
+    "sensor_bucket",
     "event_ts",
     tuple(SENSOR),
+    buckets=16,
 )
 
 
@@ -77,7 +81,7 @@ def store_sensor_status(job: StreamJob, readings: DataFrame, table: Table) -> No
     """Keep one row per sensor with its latest reading, whatever the order of arrival.
 
     Totals live in the stream's state and the table only receives their current values, so a batch
-    that is handled twice is counted once.
+    that is handled twice is counted once. Only the buckets of the sensors heard are rewritten.
     """
     status = (
         readings.groupBy(*SENSOR)
@@ -91,7 +95,7 @@ def store_sensor_status(job: StreamJob, readings: DataFrame, table: Table) -> No
     job.for_each_batch(
         "status",
         status,
-        lambda batch: table.upsert(batch.rows, SENSOR, days=None),
+        lambda batch: table.upsert(batch.rows, SENSOR, table.partitions_of(batch.rows)),
         output_mode="update",
     )
 
@@ -126,11 +130,8 @@ def store_outages(
     end = END_OF_TIME if watch_until is None else to_epoch_micros(watch_until)
 
     def handle(batch: Batch) -> None:
-        carried = carry.load(batch)
-        spans = _spans_heard(batch.rows, carried.since, limit)
-        if carried.rows is not None:
-            spans = spans.unionByName(carried.rows.where("carry").select(*spans.columns))
-        state = carry.save(batch, _with_neighbours(spans, carried.clock), carried.clock)
+        spans = carry.plus(batch, _spans_heard(batch.rows, limit), "carry")
+        state = carry.save(batch, _with_neighbours(spans, batch.clock))
 
         ended = state.where(f"due AND first - heard_before > {limit}").selectExpr(
             *SENSOR,
@@ -138,25 +139,22 @@ def store_outages(
             "timestamp_micros(first) AS back_at",
             "(first - heard_before) / 1e6 AS silent_seconds",
         )
-        noticed_from, noticed_to = min(carried.since, end), min(carried.clock, end)
+        noticed_from, noticed_to = min(batch.since, end), min(batch.clock, end)
         begun = state.where(
             f"due AND carry AND last + {limit} >= {noticed_from} AND last + {limit} < {noticed_to}"
         ).selectExpr(*SENSOR, "timestamp_micros(last) AS last_heard")
         changes = ended.unionByName(begun, allowMissingColumns=True)
-        if days := table.days_of(changes):
+        if days := table.partitions_of(changes):
             table.upsert(changes, [*SENSOR, "last_heard"], days)
 
     heard = readings.select(*SENSOR, "publish_ts")
     job.for_each_batch("outages", heard, handle, clocked_by="publish_ts")
 
 
-def _spans_heard(readings: DataFrame, since: int, limit: int) -> DataFrame:
-    """First and last microsecond heard, per sensor and period too short to hide an outage.
-
-    A reading that arrives behind the clock counts as heard at ``since``.
-    """
+def _spans_heard(readings: DataFrame, limit: int) -> DataFrame:
+    """First and last microsecond heard, per sensor and period too short to hide an outage."""
     return (
-        readings.withColumn("heard", F.greatest(F.unix_micros("publish_ts"), F.lit(since)))
+        readings.withColumn("heard", F.unix_micros("arrived"))
         .groupBy(*SENSOR, F.expr(f"heard - pmod(heard, {limit}) AS period"))
         .agg(F.min("heard").alias("first"), F.max("heard").alias("last"))
         .drop("period")

@@ -17,16 +17,19 @@ from pyspark.sql import functions as F
 
 from sunsieve import workspace
 from sunsieve.contract import MESSAGE_CONTRACT, Contract
+from sunsieve.functions.times import seconds_between
 from sunsieve.operators import dead_letters, parsing
-from sunsieve.operators.detection import detect
-from sunsieve.operators.formatting import format_windows
+from sunsieve.operators.detection import detect, fired_alerts
+from sunsieve.operators.formatting import format_windows, is_unfit
 from sunsieve.operators.prediction import PowerModel, default_model
 from sunsieve.operators.rules import Rule
-from sunsieve.operators.windows import Windowing, window_metrics
+from sunsieve.operators.windows import Windowing, window_metrics, with_slot
+from sunsieve.schemas import READING
 from sunsieve.sinks.table import Table
 from sunsieve.sources.feeds import Feed
-from sunsieve.streaming.job import Batch, StreamJob, Until
-from sunsieve.streaming.windows import WINDOW_INPUT, final_windows, pane_cutter, recent_windows
+from sunsieve.streaming import windows
+from sunsieve.streaming.job import ROWS, TOO_LATE, Batch, StreamJob, Until, summarise
+from sunsieve.streaming.progress import REJECTED, Monitor
 
 log = logging.getLogger(__name__)
 
@@ -48,10 +51,11 @@ class Processing:
 
 @dataclass(frozen=True)
 class Live:
-    """Read the feed as a stream and append to the two tables.
+    """Read the feed as a stream and append to the tables.
 
     With ``panes`` a window is written in parts as its readings arrive; without, once when it
-    expires.
+    expires. If they are given, ``alerts`` gets a text for every rule that fires, ``late_readings``
+    what is dropped as too late, and ``monitor`` the job's own progress.
     """
 
     telemetry: Table
@@ -60,6 +64,9 @@ class Live:
     until: Until = Until.STOPPED
     panes: bool = True
     max_disorder: timedelta = timedelta(0)
+    alerts: Table | None = None
+    late_readings: Table | None = None
+    monitor: Monitor | None = None
 
 
 @dataclass(frozen=True)
@@ -86,44 +93,37 @@ def run_telemetry_job(
     """Run the job over a feed of raw messages."""
     if isinstance(mode, Bounded):
         return _run_bounded(_validated(feed.read(spark), processing), mode, processing)
-    job = StreamJob(spark, mode.checkpoint, mode.max_disorder)
-    add_queries = _add_pane_query if mode.panes else _add_final_queries
-    add_queries(job, _validated(job.read(feed), processing), mode, processing)
-    dropped = job.run(mode.until, every=processing.windowing.firing_period)
-    return Outcome(mode.telemetry.read(), mode.dead_letters.read(), dropped)
+    return _run_live(StreamJob(spark, mode.checkpoint, mode.max_disorder), feed, mode, processing)
 
 
 def keep_rejected(job: StreamJob, rejected: DataFrame, table: Table) -> None:
     """Append a stream of rejected messages to a dead-letter table."""
 
     def handle(batch: Batch) -> None:
-        append_dead_letters(table, dead_letters.from_rejected(batch.rows), batch, "messages")
+        letters = dead_letters.from_rejected(batch.rows)
+        append_dead_letters(table, letters, batch, "messages", batch.counts[ROWS])
 
     job.for_each_batch("rejected", rejected, handle)
 
 
-def append_dead_letters(table: Table, letters: DataFrame, batch: Batch, kind: str) -> None:
-    """Append one kind of a batch's dead letters.
+def append_dead_letters(
+    table: Table, letters: DataFrame, batch: Batch, kind: str, at_most: int
+) -> None:
+    """Append one kind of a batch's dead letters, picked from ``at_most`` so many rows.
 
-    They get the batch's own time, so that a repeat after midnight finds them on the same day.
+    They get the batch's own time, which a repeat of the batch has too.
     """
-    if not letters.isEmpty():
-        timed = letters.withColumn("failure_timestamp", F.lit(batch.started))
-        table.append(timed, f"{batch.load_id}-{kind}")
+    timed = letters.withColumn("failure_timestamp", F.lit(batch.started))
+    table.append(timed, f"{batch.load_id}-{kind}", at_most)
 
 
-def _store(scored: DataFrame, mode: Live, batch: Batch) -> None:
-    with workspace.cached(scored):
-        formatted = format_windows(scored)
-        mode.telemetry.append(formatted.rows, batch.load_id)
-        append_dead_letters(mode.dead_letters, formatted.dead_letters, batch, "windows")
-
-
-def _validated(messages: DataFrame, processing: Processing) -> DataFrame:
+def _validated(
+    messages: DataFrame, processing: Processing, kept: Sequence[str] = windows.WINDOW_INPUT
+) -> DataFrame:
     """Validate, and keep only what later steps need: payloads only of rejected messages."""
     checked = parsing.validate(messages, contract=processing.contract, strict=processing.strict)
     return checked.selectExpr(
-        "message_id", *WINDOW_INPUT, "is_valid", "faults", "if(is_valid, NULL, payload) AS payload"
+        "message_id", *kept, "is_valid", "faults", "if(is_valid, NULL, payload) AS payload"
     )
 
 
@@ -139,33 +139,55 @@ def _run_bounded(validated: DataFrame, mode: Bounded, processing: Processing) ->
     return Outcome(formatted.rows, failures, Counter())
 
 
-def _add_pane_query(
-    job: StreamJob, validated: DataFrame, mode: Live, processing: Processing
-) -> None:
-    if processing.lookback:
-        raise ValueError("a model that looks back needs whole windows: run it without panes")
-    closed_panes = pane_cutter(job, processing.windowing)
+def _run_live(job: StreamJob, feed: Feed, mode: Live, processing: Processing) -> Outcome:
+    """One query feeds all tables, so every message is read and parsed once."""
+    windowing = processing.windowing
+    close = (windows.pane_cutter if mode.panes else windows.window_closer)(job, windowing)
+    with_recent = windows.recent_windows(job, windowing, processing.lookback)
+    is_late = F.col("is_valid") & windows.too_late(windowing)
 
     def handle(batch: Batch) -> None:
         readings, rejected = parsing.split_validated(batch.rows)
-        letters = dead_letters.from_rejected(rejected)
-        append_dead_letters(mode.dead_letters, letters, batch, "messages")
-        scored = detect(closed_panes(batch, readings), processing.model, processing.rules)
-        _store(scored, mode, batch)
-
-    job.for_each_batch("panes", validated, handle, clocked_by="publish_ts")
-
-
-def _add_final_queries(
-    job: StreamJob, validated: DataFrame, mode: Live, processing: Processing
-) -> None:
-    """A streaming aggregate has one output, so rejected messages get a query of their own."""
-    readings, rejected = parsing.split_validated(validated)
-    with_recent = recent_windows(job, processing.lookback)
+        if mode.monitor:
+            mode.monitor.batch_started(job, batch)
+        if batch.counts[REJECTED]:
+            letters = dead_letters.from_rejected(rejected)
+            append_dead_letters(mode.dead_letters, letters, batch, "messages", batch.counts[ROWS])
+        if batch.counts[TOO_LATE] and mode.late_readings:
+            late = batch.rows.where(is_late).withColumn("slot_end", windowing.end())
+            late = late.withColumn("late_seconds", seconds_between("slot_end", "publish_ts"))
+            mode.late_readings.append(late, batch.load_id, batch.counts[ROWS])
+        known = with_recent(batch, close(batch, readings))
+        scored = detect(known, processing.model, processing.rules).where("is_new")
+        _store(scored, batch, mode, processing.rules)
+
+    kept = ["publish_ts", *READING] if mode.late_readings else windows.WINDOW_INPUT
+    ledger = job.for_each_batch(
+        "panes" if mode.panes else "windows",
+        with_slot(_validated(job.read(feed), processing, kept), windowing.size),
+        handle,
+        clocked_by="publish_ts",
+        counted={REJECTED: ~F.col("is_valid"), TOO_LATE: is_late},
+    )
+    dropped = job.run(mode.until, every=windowing.firing_period)
+    if mode.monitor and mode.until != Until.STOPPED:
+        mode.monitor.caught_up(job, ledger.before())
+    return Outcome(mode.telemetry.read(), mode.dead_letters.read(), dropped)
 
-    def handle(batch: Batch) -> None:
-        scored = detect(with_recent(batch), processing.model, processing.rules).where("is_new")
-        _store(scored, mode, batch)
 
-    job.for_each_batch("windows", final_windows(job, readings, processing.windowing), handle)
-    keep_rejected(job, rejected, mode.dead_letters)
+def _store(scored: DataFrame, batch: Batch, mode: Live, rules: Sequence[Rule]) -> None:
+    counts = {
+        "all": F.count("*"),
+        "unfit": F.count_if(is_unfit()),
+        "fired": F.count_if(F.size("fired_rules") > 0),
+    }
+    with workspace.cached(scored):
+        found = summarise(scored, counts)
+        if not found["all"]:
+            return
+        stored, failed = format_windows(scored)
+        mode.telemetry.append(stored, batch.load_id, found["all"])
+        if found["unfit"]:
+            append_dead_letters(mode.dead_letters, failed, batch, "windows", found["all"])
+        if found["fired"] and mode.alerts:
+            mode.alerts.append(fired_alerts(stored, rules), batch.load_id, found["all"])

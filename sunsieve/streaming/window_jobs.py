@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from sunsieve.operators.windows import WINDOW_KEY, Windowing, with_slot
 from sunsieve.schemas import METRICS, SCORES
 from sunsieve.sinks.table import Layout, Table
 from sunsieve.streaming import windows
-from sunsieve.streaming.job import Batch, StreamJob
+from sunsieve.streaming.job import ROWS, TOO_LATE, Batch, StreamJob
 from sunsieve.streaming.telemetry import append_dead_letters
 from sunsieve.workspace import cached
 
@@ -32,6 +33,10 @@ def window_layout(start: str = "slot_start", **columns: str) -> Layout:
     return Layout(all_columns, "window_date", start, ("plant_id",))
 
 
+def _append(table: Table, batch: Batch) -> None:
+    table.append(batch.rows, batch.load_id, batch.counts[ROWS])
+
+
 FINAL_WINDOWS = window_layout(**METRICS, late_count="bigint")
 
 
@@ -40,7 +45,7 @@ def store_final_windows(
 ) -> None:
     """Append each window once, after waiting for its late readings."""
     finished = windows.final_windows(job, readings, windowing)
-    job.for_each_batch("windows", finished, lambda batch: table.append(batch.rows, batch.load_id))
+    job.for_each_batch("windows", finished, partial(_append, table))
 
 
 PANES = window_layout(pane_index="int", timing="string", **METRICS)
@@ -53,9 +58,10 @@ def store_panes(
     closed_panes = windows.pane_cutter(job, windowing)
     job.for_each_batch(
         "panes",
-        readings.select(*windows.WINDOW_INPUT),
+        with_slot(readings.select(*windows.WINDOW_INPUT), windowing.size),
         lambda batch: table.append(closed_panes(batch, batch.rows), batch.load_id),
         clocked_by="publish_ts",
+        counted={TOO_LATE: windows.too_late(windowing)},
     )
 
 
@@ -127,7 +133,7 @@ def store_forecast_deviations(
         .withColumn("deviation", F.expr(deviation_from("forecast_power_mw")))
         .withColumn("inverter_failure", F.coalesce(F.col("deviation") > threshold, F.lit(False)))
     )
-    job.for_each_batch("compared", compared, lambda batch: table.append(batch.rows, batch.load_id))
+    job.for_each_batch("compared", compared, partial(_append, table))
 
 
 RULE_OUTCOMES = window_layout(
@@ -158,6 +164,6 @@ def store_with_changing_rules(
         with cached(detect(in_force, rules=rules)) as scored:
             table.append(scored.withColumn("failed", F.isnotnull("failure")), batch.load_id)
             failed = dead_letters.from_windows(scored, dead_letters.DETECT_STEP)
-            append_dead_letters(failures, failed, batch, "windows")
+            append_dead_letters(failures, failed, batch, "windows", batch.counts[ROWS])
 
     job.for_each_batch("scored", windows.final_windows(job, readings, windowing), handle)

@@ -10,18 +10,19 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sunsieve.functions.times import shifted
+from sunsieve.functions.times import micros
 from sunsieve.operators import panes, windows
 from sunsieve.operators.windows import MEASURES, WINDOW_KEY, Windowing
 from sunsieve.streaming.carry import CarryOver
-from sunsieve.streaming.job import Batch, StreamJob
+from sunsieve.streaming.job import ROWS, Batch, StreamJob
 
-TOO_LATE = "too_late"
 WINDOW_INPUT = ["plant_id", "event_ts", *MEASURES, "publish_ts"]
 
+Closer = Callable[[Batch, DataFrame], DataFrame]
+
 
 def final_windows(
     job: StreamJob, readings: DataFrame, windowing: Windowing = Windowing()
@@ -53,7 +54,7 @@ def admit(job: StreamJob, readings: DataFrame, windowing: Windowing, start: str)
     timed = readings.withColumns(
         {"expiry": windowing.expiry(start), "is_late": F.col("publish_ts") >= windowing.end(start)}
     )
-    return job.dropping(timed, "publish_ts >= expiry", TOO_LATE)
+    return job.without_late(timed, "publish_ts >= expiry")
 
 
 def aggregate_until_expiry(admitted: DataFrame, keys: list[str], *more: Column) -> DataFrame:
@@ -68,30 +69,51 @@ def aggregate_until_expiry(admitted: DataFrame, keys: list[str], *more: Column)
     return windows.finish(groups.agg(*windows.partials_of_readings(), *more).drop("expiry"))
 
 
-def recent_windows(job: StreamJob, lookback: timedelta) -> Callable[[Batch], DataFrame]:
-    """A function that adds to a batch of final windows those of the ``lookback`` before them.
+def too_late(windowing: Windowing) -> Column:
+    """Whether a reading of a clocked batch, with its ``slot_start``, has missed its window."""
+    return F.col("arrived") >= windowing.expiry()
+
 
-    ``is_new`` tells the batch's own windows from the earlier ones.
+def recent_windows(job: StreamJob, windowing: Windowing, lookback: timedelta) -> Closer:
+    """A function that adds to the panes or windows that a batch closes those of the ``lookback``.
+
+    ``is_new`` tells the batch's own from the earlier ones, which are carried for as long as a
+    window that looks back to them can be open.
     """
     carry = CarryOver(job, "recent")
 
-    def with_recent(batch: Batch) -> DataFrame:
-        known = batch.rows.withColumn("is_new", F.lit(True))
+    def with_recent(batch: Batch, closed: DataFrame) -> DataFrame:
+        known = closed.withColumn("is_new", F.lit(True))
         if lookback:
-            carried = carry.load(batch)
-            known = carried.plus(known)
-            latest = F.max("slot_start").over(Window.partitionBy("plant_id"))
-            needed = known.withColumn("needed", shifted("slot_start", lookback) > latest)
-            kept = needed.where("needed").withColumn("is_new", F.lit(False))
-            carry.save(batch, kept, carried.clock)
+            known = carry.plus(batch, known)
+            needed = F.unix_micros(windowing.expiry()) > batch.clock - micros(lookback)
+            carry.save(batch, known.where(needed).withColumn("is_new", F.lit(False)))
         return known
 
     return with_recent
 
 
-def pane_cutter(
-    job: StreamJob, windowing: Windowing = Windowing()
-) -> Callable[[Batch, DataFrame], DataFrame]:
+def window_closer(job: StreamJob, windowing: Windowing = Windowing()) -> Closer:
+    """A function from a clocked batch and its readings to the metrics of the windows that expire.
+
+    Unlike :func:`final_windows` it leaves the readings to the batch's other uses. It carries one
+    partial per open window.
+    """
+    carry = CarryOver(job, "windows")
+
+    def expired_windows(batch: Batch, readings: DataFrame) -> DataFrame:
+        merged = (
+            _open_partials(carry, batch, readings, windowing)
+            .groupBy(*WINDOW_KEY)
+            .agg(F.min("published").alias("published"), *windows.merged_partials())
+            .withColumns({"pane_index": F.lit(0), "closes": F.unix_micros(windowing.expiry())})
+        )
+        return _closed(batch, carry.save(batch, merged))
+
+    return expired_windows
+
+
+def pane_cutter(job: StreamJob, windowing: Windowing = Windowing()) -> Closer:
     """A function from a clocked batch and its readings to the metrics of the panes that it closes.
 
     Between batches it carries one partial per pane of each open window, and the instants that are
@@ -101,22 +123,27 @@ def pane_cutter(
     carry = CarryOver(job, "panes")
 
     def closed_panes(batch: Batch, readings: DataFrame) -> DataFrame:
-        carried = carry.load(batch)
-        since = F.timestamp_micros(F.lit(carried.since))
-        arrived = readings.withColumn("publish_ts", F.greatest("publish_ts", since))
-        too_late = F.col("publish_ts") >= windowing.expiry()
-        slotted = windows.with_slot(arrived, windowing.size)
-        job.dropped[TOO_LATE] += slotted.where(too_late).count()
-
-        partials = carried.plus(panes.published_partials(arrived, windowing))
-        pending = partials.where(windowing.expiry() > since)
-        state = panes.cut_panes(pending.where(f"published <= {carried.clock}"), windowing)
+        pending = _open_partials(carry, batch, readings, windowing)
+        # Instants carried ahead of the clock were not counted with this batch.
+        at_most = None if job.max_disorder else batch.counts[ROWS]
+        due = pending.where(f"published <= {batch.clock}")
+        state = panes.cut_panes(due, windowing, at_most=at_most)
         # Without disorder, nothing in a first batch can be ahead of the clock.
-        if job.max_disorder or carried.rows is not None:
-            ahead = pending.where(f"published > {carried.clock}")
+        if job.max_disorder or batch.number:
+            ahead = pending.where(f"published > {batch.clock}")
             state = state.unionByName(ahead, allowMissingColumns=True)
-        saved = carry.save(batch, state, carried.clock)
-        closed = saved.where(f"closes > {carried.since} AND closes <= {carried.clock}")
-        return windows.finish(closed.drop("published", "closes"))
+        return _closed(batch, carry.save(batch, state))
 
     return closed_panes
+
+
+def _open_partials(
+    carry: CarryOver, batch: Batch, readings: DataFrame, windowing: Windowing
+) -> DataFrame:
+    own = panes.published_partials(readings.withColumn("publish_ts", F.col("arrived")), windowing)
+    return carry.plus(batch, own).where(F.unix_micros(windowing.expiry()) > batch.since)
+
+
+def _closed(batch: Batch, partials: DataFrame) -> DataFrame:
+    due = partials.where(f"closes > {batch.since} AND closes <= {batch.clock}")
+    return windows.finish(due.drop("published"))

@@ -8,8 +8,9 @@ import uuid
 import pytest
 
 from sunsieve import catalog
-from sunsieve.operators.skew import BUSY_ROWS_SETTING
-from sunsieve.plans import quality, reports, sql, streams, telemetry
+from sunsieve.operators import skew
+from sunsieve.plans import maintenance, quality, reports, sql, streams, telemetry
+from sunsieve.plans.dates import PLANNED_STOP
 from sunsieve.streaming.replay import SLICE_BYTES_SETTING
 from tests import awkward
 from tests.support import NOON, assert_same_rows, connect, payload, records, stated, write_tables
@@ -38,10 +39,16 @@ def test_queries_match_their_statements(compare, side_by_side):
     ("name", "rows"), [("power_curve", 40), ("stuck_sensors", 40), ("sensor_peer_deviation", 3)]
 )
 def test_the_plans_for_busy_groups_give_the_same_rows(compare, setting, name, rows):
-    setting(BUSY_ROWS_SETTING, rows)
+    setting(skew.BUSY_ROWS_SETTING, rows)
     compare(name)
 
 
+def test_treating_all_groups_as_busy_gives_the_same_rows(compare, setting, monkeypatch):
+    setting(skew.BUSY_ROWS_SETTING, 3)
+    monkeypatch.setattr(skew, "_MOST_LISTED", 1)
+    compare("power_curve")
+
+
 def test_a_large_table_is_replayed_in_slices(spark, data_dir, setting, caplog):
     setting(SLICE_BYTES_SETTING, os.path.getsize(f"{data_dir}/sensor_readings.parquet") // 3 + 1)
     with caplog.at_level("INFO", "sunsieve"):
@@ -83,6 +90,37 @@ def test_every_rejected_message_becomes_a_dead_letter(spark, tables):
     assert len({uuid.UUID(row["event_id"]) for row in rows}) == len(rows)
 
 
+def test_each_run_of_the_live_job_ends_with_a_sample_of_its_counts(spark, data_dir):
+    with connect(data_dir) as duck:
+        messages = records(duck.sql("SELECT publish_ts FROM raw_messages"))
+    valid, late = (stated(data_dir, name) for name in ("parse_readings", "stream_late_readings"))
+    samples = records(telemetry.live_progress_job(spark, data_dir).orderBy("sampled_at"))
+    assert len({sample.pop("job_id") for sample in samples}) == 1
+    for run, sample in zip((1, 2), samples, strict=True):
+        read, accepted, dropped = (
+            [row["publish_ts"] for row in rows if (row["publish_ts"] < PLANNED_STOP) == (run == 1)]
+            for rows in (messages, valid, late)
+        )
+        assert sample == {
+            "run_number": run,
+            "sampled_at": sample["sampled_at"],
+            "oldest_pending_ts": None,
+            "watermark_ts": max(read),
+            "backlog_messages": 0,
+            "messages_total": len(read),
+            "rejected_total": len(read) - len(accepted),
+            "too_late_total": len(dropped),
+        }
+
+
+def test_upkeep_leaves_on_disk_just_the_distinct_rows_of_the_kept_days(spark, data_dir):
+    rows = records(maintenance.reclaim_table_storage(spark, data_dir))
+    for row in rows:
+        assert row.pop("bytes_before") > 0 and (row.pop("bytes_after") == 0) == row["expired"]
+        assert row.pop("rows_on_disk") == row["rows_after"]
+    assert_same_rows(rows, stated(data_dir, "_reclaimed_rows"))
+
+
 def test_failures_of_all_steps_share_one_table(spark, tables):
     rows = records(telemetry.dead_letter_union(spark, tables))
     for row in rows:

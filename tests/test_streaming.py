@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import random
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import replace
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from functools import partial
 from itertools import pairwise
 
@@ -15,14 +18,17 @@ from pyspark.errors import StreamingQueryException
 
 from sunsieve import schemas
 from sunsieve.functions.times import MINUTE
+from sunsieve.operators.windows import Windowing
 from sunsieve.plans.dates import ARCHIVE_END
 from sunsieve.plans.telemetry import new_live_run
-from sunsieve.sinks.layouts import LIVE_DEAD_LETTERS
+from sunsieve.sinks import maintenance
+from sunsieve.sinks.layouts import ALERTS, LATE_READINGS, LIVE_DEAD_LETTERS
 from sunsieve.sinks.table import Table
 from sunsieve.sources.feeds import ParquetFeed
 from sunsieve.streaming import alert_jobs, sensor_jobs, window_jobs
 from sunsieve.streaming.job import StreamJob, Until
-from sunsieve.streaming.telemetry import run_telemetry_job
+from sunsieve.streaming.progress import LAG_ALERTS, PROGRESS, Monitor
+from sunsieve.streaming.telemetry import Live, Processing, run_telemetry_job
 from tests.support import (
     assert_same_rows,
     at,
@@ -72,15 +78,15 @@ def cut(rows: list, pieces: int) -> list[list]:
 @contextmanager
 def crash_after_writing(table: Table):
     """Expect the job to die after its next write to the table, before the batch is committed."""
-    add = table._add
 
-    def add_and_die(*arguments):
-        add(*arguments)
+    def write_and_die(write, *arguments):
+        write(*arguments)
         raise ConnectionError("the job was killed")
 
     dies = pytest.raises(StreamingQueryException, match="killed")
     with pytest.MonkeyPatch.context() as patch, dies:
-        patch.setattr(table, "_add", add_and_die)
+        for name in ("append", "upsert"):
+            patch.setattr(table, name, partial(write_and_die, getattr(table, name)))
         yield
 
 
@@ -129,10 +135,12 @@ def test_batch_cuts_restarts_and_crashes_do_not_matter(spark, tmp_path, side_by_
         rig.run(first)
         with crash_after_writing(rig.table):
             rig.run(second)
-        rig.run(third, fourth, until=Until.DRAINED)
+        dropped = rig.run(third, fourth, until=Until.DRAINED)
         expected = stated(whole, name)
         assert len(expected) > 20
         assert_same_rows(records(rig.table.content()), expected)
+        if name in ("stream_final_windows", "stream_window_panes"):
+            assert dropped["too_late"] == len(READINGS) - sum(w["reading_count"] for w in expected)
 
     side_by_side(check, JOBS)
 
@@ -312,25 +320,43 @@ def as_messages(readings: list[dict]) -> list[tuple]:
     return messages
 
 
+def with_all_tables(spark, panes: bool = True) -> Live:
+    alerts, late, *progress = (
+        Table.scratch(spark, "side", layout) for layout in (ALERTS, LATE_READINGS, PROGRESS, LAG_ALERTS)
+    )
+    live = new_live_run(spark, panes)
+    return replace(live, alerts=alerts, late_readings=late, monitor=Monitor(*progress))
+
+
 @pytest.mark.parametrize(
     ("panes", "statement"), [(True, "_live_panes"), (False, "resume_telemetry_job")]
 )
 def test_the_live_job_survives_a_crash(spark, tmp_path, panes, statement):
     messages = as_messages(READINGS)
-    live = new_live_run(spark, panes)
+    live = with_all_tables(spark, panes)
     feed = ParquetFeed(str(tmp_path / "landing"))
     first, second = cut(messages, 2)
 
     land(tmp_path / "landing", schemas.RAW_MESSAGES, first)
     with crash_after_writing(live.telemetry):
         run_telemetry_job(spark, feed, replace(live, until=Until.CAUGHT_UP))
+    for table in (live.telemetry, live.dead_letters, live.late_readings, live.monitor.samples):
+        assert maintenance.compact(table)
     land(tmp_path / "landing", schemas.RAW_MESSAGES, second)
     for _ in range(2):
         outcome = run_telemetry_job(spark, feed, live)
 
-    expected = stated(write_tables(tmp_path / "whole", raw_messages=messages), statement)
+    whole = write_tables(tmp_path / "whole", raw_messages=messages)
+    expected = stated(whole, statement)
     assert_same_rows(records(outcome.windows.select(*expected[0])), expected)
     assert tuples(outcome.dead_letters, "message_id") == [(n,) for n in range(0, len(messages), 10)]
+    late = stated(whole, "stream_late_readings")
+    assert_same_rows(records(live.late_readings.content()), late)
+    assert outcome.dropped["too_late"] == len(late)
+    if panes:
+        assert_same_rows(records(live.alerts.content()), stated(whole, "live_alert_job"))
+    runs = live.monitor.samples.read().groupBy("run_number").agg({"messages_total": "max"})
+    assert sorted(map(tuple, runs.collect())) == [(1, len(first)), (2, len(second)), (3, 0)]
 
 
 @pytest.mark.parametrize("panes", [True, False])
@@ -341,3 +367,62 @@ def test_times_at_the_ends_of_the_calendar_do_not_stop_the_live_job(spark, tmp_p
     feed = ParquetFeed(str(tmp_path / "landing"))
     outcome = run_telemetry_job(spark, feed, new_live_run(spark, panes))
     assert (outcome.windows.count(), outcome.dropped["too_late"]) == (2, 1)
+
+
+def test_a_file_much_older_than_the_newest_is_read(spark, tmp_path):
+    rig = Rig(spark, tmp_path, sensor_jobs.store_unique_readings, sensor_jobs.UNIQUE_READINGS)
+    rig.run([reading(event_id="new")])
+    rig.land([reading(event_id="restored")])
+    os.utime(tmp_path / "landing" / "1.parquet", (1e9 - 8 * 86_400,) * 2)
+    rig.run()
+    assert tuples(rig.table.read(), "event_id") == [("new",), ("restored",)]
+
+
+def test_a_status_update_rewrites_only_the_bucket_of_its_sensor(spark, tmp_path):
+    rig = Rig(spark, tmp_path, sensor_jobs.store_sensor_status, sensor_jobs.SENSOR_STATUS)
+    rig.run([reading(sensor_id=f"s{n}") for n in range(40)], [reading(at(2000), sensor_id="s7")])
+    assert len(rig.table.partitions()) > 8 and len(rig.table.unused_folders()) == 1
+
+
+def test_a_tick_does_not_overtake_waiting_files(spark, tmp_path, side_by_side):
+    def check(name: str) -> None:
+        rig = Rig(spark, tmp_path / name, *JOBS[name])
+        rig.new_job().tick(at(60))
+        dropped = rig.run(*([reading(at(minute))] * 2 for minute in (1, 2, 3)))
+        assert not +dropped
+        assert sum(count for (count,) in tuples(rig.table.read(), "reading_count")) == 6
+
+    side_by_side(check, ["stream_window_panes", "stream_final_windows"])
+
+
+@pytest.mark.parametrize("batch_limit", [None, 1])
+def test_a_waiting_job_writes_its_last_pane_although_the_feed_is_silent(spark, tmp_path, batch_limit):
+    """Three files have waited for an hour, and nothing follows them."""
+    earlier = datetime.now(UTC) - 60 * MINUTE
+    for number in range(3):
+        hot = payload(timestamp=earlier.isoformat(), module_temp_c=90, power_mw=3)
+        land(tmp_path, schemas.RAW_MESSAGES, [(number, earlier, hot)])
+    live = replace(with_all_tables(spark), until=Until.STOPPED)
+    feed = ParquetFeed(str(tmp_path), batch_limit=batch_limit)
+    processing = Processing(Windowing(firing_period=timedelta(seconds=2)))
+    with ThreadPoolExecutor() as pool:
+        outcome = pool.submit(run_telemetry_job, spark, feed, live, processing)
+        deadline = time.monotonic() + 120
+        while not (live.alerts.partitions() or outcome.done() or time.monotonic() > deadline):
+            time.sleep(0.2)
+        for query in spark.streams.active:
+            query.stop()
+    assert not +outcome.result().dropped
+    assert tuples(live.telemetry.read(), "reading_count") == [(3,)]
+    assert tuples(live.alerts.read(), "rule_name") == [("thermal_anomaly",)]
+    assert (earlier,) in tuples(live.monitor.samples.read(), "oldest_pending_ts")
+    assert ("system_lag",) in tuples(live.monitor.alerts.read(), "alert_type")
+
+
+@pytest.mark.parametrize("panes", [True, False])
+def test_a_batch_of_the_live_job_takes_few_spark_jobs(spark, tmp_path, panes):
+    land(tmp_path, schemas.RAW_MESSAGES, as_messages(READINGS))
+    live, jobs_so_far = new_live_run(spark, panes), spark._jsc.sc().dagScheduler().numTotalJobs
+    before = jobs_so_far()
+    run_telemetry_job(spark, ParquetFeed(str(tmp_path)), live)
+    assert jobs_so_far() - before <= 8

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 from urllib.parse import urlparse
@@ -9,8 +10,9 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from sunsieve import schemas
+from sunsieve import files, schemas
 from sunsieve.analytics import reports
+from sunsieve.contract import MESSAGE_CONTRACT
 from sunsieve.operators.dead_letters import DETECT_STEP, PARSE_STEP
 from sunsieve.sinks import maintenance
 from sunsieve.sinks.layouts import DEAD_LETTERS, TELEMETRY
@@ -50,7 +52,7 @@ def test_appends_are_partitioned_clustered_and_safe_to_repeat(spark, table):
     table.append(rows, "first")
     table.append(rows.limit(0), "empty")
     table.expect_rows(3)
-    assert table.partitions() == {("2025-06-12", "first"), ("2025-06-13", "first")}
+    assert table.partitions() == {"2025-06-12", "2025-06-13"}
     [path] = files_of(table.read(["2025-06-12"]))
     assert pq.ParquetFile(path).read()["plant_id"].to_pylist() == ["a", "b"]
     assert pq.ParquetFile(path).metadata.row_group(0).column(0).compression == "ZSTD"
@@ -74,6 +76,8 @@ def test_a_table_deletes_only_folders_that_it_wrote_itself(spark, table):
         later_run.replace(windows_at(spark, 1))
     assert len(later_run.unused_folders()) == 1 + SPARE_VERSIONS
     later_run.drop(later_run.partitions())
+    assert len(later_run.unused_folders()) == 2 + SPARE_VERSIONS
+    later_run.purge()
     assert later_run.unused_folders() == [f"file:{inherited.parent}"]
     assert inherited.exists()
 
@@ -96,13 +100,13 @@ def test_a_stopped_and_repeated_backfill_loses_and_doubles_nothing(spark, table,
 
     alter, done = table._alter, []
 
-    def fail_on_third_change(change):
-        if len(done) == 2:
+    def fail_on_second_change(change):
+        if len(done) == 1:
             raise ConnectionError("the catalog went away")
         done.append(alter(change))
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(table, "_alter", fail_on_third_change)
+        patch.setattr(table, "_alter", fail_on_second_change)
         maintenance.backfill(archive, table)
     expected = [(at(-DAY), 1), (at(4), 2), (at(20), 1), (at(20), 1), (at(DAY), 1)]
     for _ in range(2):
@@ -147,3 +151,90 @@ def test_a_second_replay_adds_no_row(spark):
     }
     assert tuples(recovered.read(), "dead_letter_id", "event_ts") == [("a", NOON), ("b", NOON)]
     assert tuples(remaining.read(), *schemas.DEAD_LETTERS) == letters[3:]
+
+
+def stopping_after(calls: int, function):
+    """``function``, in a process that dies when it has been called so often."""
+    allowed = iter(range(calls))
+
+    def limited(*arguments):
+        if next(allowed, None) is None:
+            raise ConnectionError("the job was killed")
+        return function(*arguments)
+
+    return limited
+
+
+def test_an_append_stopped_between_two_days_is_finished_after_maintenance(spark, table, monkeypatch):
+    rows = windows_at(spark, 0, DAY)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(files, "rename", stopping_after(2, files.rename))
+        table.append(rows, "batch")
+    table.expect_rows(1)
+    maintenance.backfill(frame(spark, schemas.SENSOR_READINGS, [reading(at(4))]), table)
+    for _ in range(2):
+        Table(spark, table.name, TELEMETRY).append(rows, "batch")
+        assert tuples(table.read(), "window_start") == [(at(4),), (at(DAY),)]
+        maintenance.compact(table)
+
+
+def test_a_stopped_compaction_never_shows_a_row_twice(spark, table, monkeypatch):
+    for minute in (0, 1):
+        table.append(windows_at(spark, minute, DAY + minute), f"load-{minute}")
+    expected = tuples(table.read(), "event_id")
+    for owner, step, calls in ((files, "rename", 1), (table, "_alter", 0)):
+        with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+            patch.setattr(owner, step, stopping_after(calls, getattr(owner, step)))
+            maintenance.compact(table)
+        assert tuples(table.read(), "event_id") == expected
+    assert len(maintenance.compact(table)) == 2
+    assert maintenance.compact(table) == set()
+    assert tuples(table.read(), "event_id") == expected
+    assert len(files_of(table.read())) == 2
+
+
+def test_a_rewrite_gives_way_to_an_append_that_came_meanwhile(spark, table, monkeypatch):
+    table.append(windows_at(spark, 0), "first")
+    write = table._write
+
+    def write_while_another_job_appends(rows):
+        Table(spark, table.name, TELEMETRY).append(windows_at(spark, 1), "second")
+        return write(rows)
+
+    monkeypatch.setattr(table, "_write", write_while_another_job_appends)
+    with pytest.raises(TableError, match="meanwhile"):
+        maintenance.compact(table)
+    table.expect_rows(2)
+
+
+def test_a_table_is_registered_again_from_its_folder_alone(spark, table):
+    table.append(windows_at(spark, -9 * DAY, 0, 0), "one")
+    maintenance.upkeep(table, NOON, timedelta(days=2))
+    table.append(windows_at(spark, 1, DAY), "two")
+    spark.sql(f"DROP TABLE {table.name}")
+    with pytest.raises(TableError, match="holds no table"):
+        Table.create(spark, table.name, DEAD_LETTERS, table.location)
+    again = Table.create(spark, table.name, TELEMETRY, table.location)
+    again.append(windows_at(spark, -9 * DAY, 0, 0), "one")
+    assert tuples(again.read(), "window_start") == [(at(0),), (at(1),), (at(DAY),)]
+
+
+def test_writing_one_day_lists_no_other(spark, table, monkeypatch):
+    table.append(windows_at(spark, -DAY, 0), "one")
+    glob, found = files.glob, []
+    monkeypatch.setattr(files, "glob", lambda *query: found.append(glob(*query)) or found[-1])
+    table.append(windows_at(spark, 1), "two")
+    table.upsert(windows_at(spark, 1, 2), ["event_id"], ["2025-06-12"])
+    assert found and "2025-06-11" not in str(found)
+    table.expect_rows(4)
+
+
+def test_a_widened_contract_recovers_dead_letters(spark):
+    letters = [("a", payload(lmd_ghi=1600).decode(), "lmd_ghi: range", NOON, PARSE_STEP)]
+    wider = tuple(replace(f, maximum=2000) if f.name == "lmd_ghi" else f for f in MESSAGE_CONTRACT)
+    recovered = Table.scratch(spark, "recovered", maintenance.RECOVERED_READINGS)
+    remaining = Table.scratch(spark, "remaining", DEAD_LETTERS)
+    for contract, expected in ((MESSAGE_CONTRACT, []), (wider, [(1600,)])):
+        stored = frame(spark, schemas.DEAD_LETTERS, letters)
+        maintenance.replay_dead_letters(stored, recovered, remaining, contract)
+        assert tuples(recovered.read(), "lmd_ghi") == expected
