@@ -7,6 +7,7 @@ import inspect
 import json
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,7 @@ from sunsieve import catalog, logs, schemas
 from sunsieve.analytics import reports
 from sunsieve.contract import MESSAGE_CONTRACT, load_contract
 from sunsieve.history.batch_job import CLEAN_HISTORY, run_history_job
-from sunsieve.learning.plant_power import load_plant_power
-from sunsieve.operators.prediction import default_model
+from sunsieve.learning.live_models import with_saved_model
 from sunsieve.operators.rules import RULE_BUILDERS, build_rules
 from sunsieve.operators.windows import Windowing
 from sunsieve.session import build_session
@@ -24,16 +24,28 @@ from sunsieve.sinks import layouts, maintenance
 from sunsieve.sinks.table import Table, TableError
 from sunsieve.sources.feeds import Feed, JsonLinesFeed, KafkaFeed, ParquetFeed
 from sunsieve.streaming.job import StreamJob, Until
+from sunsieve.streaming.progress import LAG_ALERTS, PROGRESS, Monitor
 from sunsieve.streaming.telemetry import Bounded, Live, Processing, run_telemetry_job
 
 TABLES = {
     "telemetry_validated": layouts.LIVE_TELEMETRY,
     "dead_letter_queue": layouts.LIVE_DEAD_LETTERS,
+    "alerts": layouts.ALERTS,
+    "late_readings": layouts.LATE_READINGS,
+    "job_progress": PROGRESS,
+    "lag_alerts": LAG_ALERTS,
     "recovered_readings": maintenance.RECOVERED_READINGS,
     "remaining_dead_letters": layouts.DEAD_LETTERS,
     "clean_history": CLEAN_HISTORY,
 }
 
+# The tables that the live job appends to, with the columns by which a row's copies are known.
+STREAMED = {
+    "telemetry_validated": ["event_id"],
+    "dead_letter_queue": ["event_id"],
+    **dict.fromkeys(("alerts", "late_readings", "job_progress", "lag_alerts"), ()),
+}
+
 # The standing reports, with the table that each reads.
 REPORTS = {
     "arrivals": (reports.plant_arrivals, "telemetry_validated"),
@@ -69,29 +81,35 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the telemetry job."""
     processing = Processing(
         windowing=Windowing(options.window, options.lateness, options.firing_period),
-        model=load_plant_power(spark, options.model) if options.model else default_model,
         rules=build_rules(dict(options.rule)),
         contract=options.contract,
         strict=options.strict,
     )
+    if options.model:
+        plants = ParquetFeed(options.plants, schemas.PLANTS).read(spark) if options.plants else None
+        processing = with_saved_model(spark, options.model, plants, processing)
     if options.bounded:
         outcome = run_telemetry_job(spark, _feed(options), Bounded(options.failures), processing)
         _deliver(outcome.windows, options)
         outcome.dead_letters.groupBy("failed_step", "error_message").count().show(truncate=100)
         return
+    table = partial(_table, spark, options)
     live = Live(
-        telemetry=_table(spark, options, "telemetry_validated"),
-        dead_letters=_table(spark, options, "dead_letter_queue"),
+        telemetry=table("telemetry_validated"),
+        dead_letters=table("dead_letter_queue"),
         checkpoint=options.checkpoint,
         until=options.until,
         panes=not options.whole_windows,
         max_disorder=options.max_disorder,
+        alerts=table("alerts"),
+        late_readings=table("late_readings"),
+        monitor=Monitor(table("job_progress"), table("lag_alerts")),
     )
     run_telemetry_job(spark, _feed(options), live, processing)
 
 
 def _tick(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Move a job's clock to the present, so that it closes its windows while its feed is idle."""
+    """Let a job's next catch-up run move its clock to the present, although its feed is idle."""
     StreamJob(spark, options.checkpoint).tick(options.now)
 
 
@@ -123,10 +141,10 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _consolidate(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rewrite the telemetry table in few, sorted files without repeated rows."""
-    table = _table(spark, options, "telemetry_validated")
+    """Rewrite the live job's tables in few, sorted files without repeated rows."""
     days = [day.isoformat() for day in options.days] or None
-    maintenance.consolidate(table.read(days), table, days)
+    for name, key in STREAMED.items():
+        maintenance.compact(_table(spark, options, name), key, days)
 
 
 def _expire(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -147,6 +165,8 @@ def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
         _table(spark, options, "dead_letter_queue").read(),
         _table(spark, options, "recovered_readings"),
         _table(spark, options, "remaining_dead_letters"),
+        options.contract,
+        options.strict,
     )
     outcomes.groupBy("outcome").count().show()
 
@@ -188,7 +208,7 @@ def _parser() -> argparse.ArgumentParser:
     expire.add_argument(
         "--dead-letter-days", type=int, default=maintenance.DEAD_LETTER_RETENTION.days
     )
-    command(_replay)
+    _add_contract_options(command(_replay))
     return parser
 
 
@@ -208,9 +228,14 @@ def _add_job_options(run: argparse.ArgumentParser) -> None:
     run.add_argument("--lateness", type=_seconds, default=usual.lateness)
     run.add_argument("--firing-period", type=_seconds, default=usual.firing_period)
     run.add_argument("--rule", type=_rule, action="append", default=[], metavar="NAME=THRESHOLD")
-    run.add_argument("--model", help="folder of a saved plant power model")
-    run.add_argument("--contract", type=load_contract, default=MESSAGE_CONTRACT, help="JSON Schema")
-    run.add_argument("--strict", action="store_true", help="refuse what is only tolerated")
+    run.add_argument("--model", help="folder of a saved plant power model or sequence model")
+    run.add_argument("--plants", help="the plant register as Parquet, for the sequence model")
+    _add_contract_options(run)
+
+
+def _add_contract_options(sub: argparse.ArgumentParser) -> None:
+    sub.add_argument("--contract", type=load_contract, default=MESSAGE_CONTRACT, help="JSON Schema")
+    sub.add_argument("--strict", action="store_true", help="refuse what is only tolerated")
 
 
 def _feed(options: argparse.Namespace) -> Feed:

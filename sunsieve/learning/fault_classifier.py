@@ -9,7 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunsieve import files, workspace
@@ -19,8 +19,6 @@ from sunsieve.operators.rules import NO_ANOMALY
 from sunsieve.operators.windows import WINDOW_KEY
 
 FEATURES = [*DEVIATIONS, "avg_ghi", "avg_module_temp_c"]
-# Crews clear a fault within a few hours. One that outlasts this many windows is left standing.
-STANDING_WINDOWS = 16
 _WINDOWS_PER_TASK = 100_000
 
 
@@ -34,23 +32,17 @@ def with_actual_type(windows: DataFrame, reports: DataFrame) -> DataFrame:
 class FaultClassifier:
     """A random forest over each window's deviations from its plant's ``baselines``.
 
-    A report that is never closed labels nights and healthy days alike. Such windows would only
-    mislead the forest, so it does not see them; instead, a plant whose fault is ``standing`` at
-    the end of training is expected to keep it. There is no ``forest`` if no other fault was seen.
+    There is no ``forest`` if training saw no fault.
     """
 
     baselines: DataFrame
-    standing: DataFrame
     forest: PipelineModel | None
 
     @classmethod
     def fit(cls, labelled: DataFrame, trees: int = 20, seed: int = 0) -> FaultClassifier:
         """Train on described windows that have an ``actual_type``."""
         baselines = workspace.checkpointed(plant_baselines(labelled))
-        marked = workspace.checkpointed(_with_standing(labelled))
-        standing = marked.where("is_standing").selectExpr("plant_id", "actual_type standing_type")
-        forest = _fit_forest(marked.where("NOT is_standing"), baselines, trees, seed)
-        return cls(baselines, standing.distinct(), forest)
+        return cls(baselines, _fit_forest(labelled, baselines, trees, seed))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FaultClassifier:
@@ -58,14 +50,12 @@ class FaultClassifier:
         has_forest = files.glob(spark, f"{path}/forest")
         return cls(
             spark.read.parquet(f"{path}/baselines"),
-            spark.read.parquet(f"{path}/standing"),
             PipelineModel.load(f"{path}/forest") if has_forest else None,
         )
 
     def save(self, path: str) -> None:
         """Write the classifier to a new folder."""
         self.baselines.write.parquet(f"{path}/baselines")
-        self.standing.write.parquet(f"{path}/standing")
         if self.forest is not None:
             self.forest.save(f"{path}/forest")
 
@@ -81,23 +71,11 @@ class FaultClassifier:
             described = _with_features(windows, self.baselines.unionByName(newcomers))
             healthy = vector_to_array("probability")[0]
             judged = self.forest.transform(described).withColumn("healthy", healthy)
-        return judged.join(self.standing, "plant_id", "left").selectExpr(
-            *windows.columns,
-            "coalesce(standing_type, named) AS predicted_type",
-            "nvl2(standing_type, 1, 1 - healthy) AS fault_probability",
+        return judged.selectExpr(
+            *windows.columns, "named AS predicted_type", "1 - healthy AS fault_probability"
         )
 
 
-def _with_standing(labelled: DataFrame) -> DataFrame:
-    """Mark each plant's last run of windows with one fault type, if it is long enough."""
-    from_the_end = Window.partitionBy("plant_id").orderBy(F.desc("slot_start"))
-    unchanged = F.min("actual_type").over(from_the_end) == F.max("actual_type").over(from_the_end)
-    length = F.count_if("in_last_fault").over(Window.partitionBy("plant_id"))
-    return labelled.withColumn(
-        "in_last_fault", unchanged & (F.col("actual_type") != NO_ANOMALY)
-    ).withColumn("is_standing", F.col("in_last_fault") & (length > STANDING_WINDOWS))
-
-
 def _fit_forest(
     labelled: DataFrame, baselines: DataFrame, trees: int, seed: int
 ) -> PipelineModel | None:

@@ -68,7 +68,10 @@ def test_life_of_the_tables(sunsieve, spark, messages, tmp_path):
     assert tuples(spark.table("cli_telemetry_validated"), "load_id") == [("full",)] * 2
     unused = command("expire", now=at(91 * 24 * 60)).out.splitlines()
     assert spark.table("cli_telemetry_validated").isEmpty()
-    assert len(unused) == 2
+    assert [folder.split("/")[-3] for folder in unused] == [
+        *["telemetry_validated"] * 2,
+        "dead_letter_queue",
+    ]
 
 
 def test_kafka_records_become_raw_messages(spark):
