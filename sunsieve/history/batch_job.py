@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sunsieve import files, workspace
@@ -18,9 +17,8 @@ from sunsieve.sources.station_csv import read_station_csv
 
 log = logging.getLogger(__name__)
 
-CLEAN_HISTORY = replace(
-    HISTORY_GRID, columns={**HISTORY_GRID.columns, "is_spike": "boolean", "origin": "string"}
-)
+_FLAGS = dict.fromkeys(("is_spike", "ghi_imputed", "weather_imputed"), "boolean")
+CLEAN_HISTORY = replace(HISTORY_GRID, columns={**HISTORY_GRID.columns, **_FLAGS, "origin": "string"})
 
 _USABLE = "bad_line IS NULL AND station_id IS NOT NULL AND date_time IS NOT NULL"
 _COMPLETE = "_COMPLETE"
@@ -29,31 +27,35 @@ _COMPLETE = "_COMPLETE"
 def run_history_job(spark: SparkSession, csv_path: str, export_folder: str, table: Table) -> str:
     """Replace ``table`` by the cleaned history, and return the folder of its export.
 
-    The export holds ``clean``, as Zstandard Parquet, and ``rejected``, the lines that could not be
+    The export holds ``clean``, as Zstandard Parquet, and ``rejected`` if any lines could not be
     used. It is named after the content of the input, so the same input is exported only once.
     """
-    records = workspace.staged(read_station_csv(spark, csv_path), "station-records")
-    name = f"history-{_fingerprint(records)}"
+    read = Observation()
+    lines = read_station_csv(spark, csv_path)
+    unusable = F.expr(f"count_if(NOT ({_USABLE})) AS unusable")
+    records = workspace.staged(lines.observe(read, _fingerprint(lines), unusable), "station-records")
+    name = f"history-{read.get['fingerprint']}"
     if done := files.glob(spark, f"{export_folder}/{name}-*/{_COMPLETE}"):
         export = done[0].removesuffix(f"/{_COMPLETE}")
     else:
-        export = files.OwnFolder(spark, export_folder, name).path
+        export, written = files.OwnFolder(spark, export_folder, name).path, Observation()
         cleaned = clean(align(records.where(_USABLE).select(*STATION_HISTORY)))
         cleaned = cleaned.fillna({"record_count": 0, "is_spike": False})
-        cleaned.select(*CLEAN_HISTORY.columns).write.parquet(f"{export}/clean", compression="zstd")
-        records.where(f"NOT ({_USABLE})").write.json(f"{export}/rejected")
-        files.write_new_file(spark, export, _COMPLETE, "")
-
-    exported = spark.read.schema(ddl(CLEAN_HISTORY.columns)).parquet(f"{export}/clean")
-    table.replace(exported)
-    table.expect_rows(exported.count())
+        cleaned = cleaned.select(*CLEAN_HISTORY.columns).observe(written, F.expr("count(*) AS rows"))
+        cleaned.write.parquet(f"{export}/clean", compression="zstd")
+        if read.get["unusable"]:
+            records.where(f"NOT ({_USABLE})").write.json(f"{export}/rejected")
+        files.write_new_file(spark, export, _COMPLETE, str(written.get["rows"]))
+
+    table.replace(spark.read.schema(ddl(CLEAN_HISTORY.columns)).parquet(f"{export}/clean"))
+    table.expect_rows(int(files.read_text(spark, f"{export}/{_COMPLETE}")))
     log.info("history loaded", extra={"table": table.name, "export": export})
     return export
 
 
-def _fingerprint(records: DataFrame) -> str:
+def _fingerprint(records: DataFrame) -> Column:
     """A short digest of the rows that does not depend on their order or on the file names."""
     # The hash skips nulls, so it is also told where they are.
     row_hash = F.xxhash64(*records.columns, *map(F.isnull, records.columns))
-    count, total = records.agg(F.count("*"), F.sum(row_hash.cast("decimal(38)"))).first()
-    return hashlib.sha256(f"{count} {total}".encode()).hexdigest()[:16]
+    totals = F.concat_ws(" ", F.count("*"), F.sum(row_hash.cast("decimal(38)")))
+    return F.substring(F.sha2(totals, 256), 1, 16).alias("fingerprint")

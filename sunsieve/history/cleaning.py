@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunsieve.functions.numbers import array_median
-from sunsieve.functions.times import HOUR, MINUTE, SLOT, hours_into_day, micros, period_number
+from sunsieve.functions.times import DAY, HOUR, MINUTE, SLOT, hours_into_day, micros, period_number
 from sunsieve.history.grid import GRID_KEY, POWER, zero_nights
 
 # Values beyond these are instrument faults. Irradiance sensors read slightly below 0 at night.
@@ -90,7 +90,8 @@ def fill_gaps(grid: DataFrame, longest: timedelta = 2 * HOUR) -> DataFrame:
     forwards = Window.partitionBy("station_id").orderBy("slot")
     backwards = Window.partitionBy("station_id").orderBy(F.desc("slot"))
     measured = F.last(F.expr(f"nvl2({POWER}, struct(slot, {POWER} AS power), NULL)"), True)
-    # Each row stands for itself and for the absent grid times up to the next row.
+    # Each row stands for itself and for the absent grid times up to the next row. These are
+    # made a day at a time, as a wrong clock can leave a gap of decades.
     regular = (
         grid.withColumn("slot", period_number("grid_time", SLOT))
         .withColumns(
@@ -100,7 +101,8 @@ def fill_gaps(grid: DataFrame, longest: timedelta = 2 * HOUR) -> DataFrame:
                 "absent": F.zeroifnull(F.lead("slot").over(forwards) - F.col("slot") - 1),
             }
         )
-        .selectExpr("*", "explode(sequence(0, absent)) AS step")
+        .selectExpr("*", f"explode(sequence(0, absent, {DAY // SLOT})) AS first")
+        .selectExpr("*", f"explode(sequence(first, least(first + {DAY // SLOT - 1}, absent))) step")
     )
     share = "(slot + step - before.slot) / (after.slot - before.slot)"
     origin = f"""
@@ -123,10 +125,31 @@ def fill_gaps(grid: DataFrame, longest: timedelta = 2 * HOUR) -> DataFrame:
 
 
 def impute_weather(grid: DataFrame) -> DataFrame:
-    """Fill missing weather with the station's mean for that hour of the day, if it has one."""
+    """Fill missing weather with the station's mean for that hour of the day, if it has one.
+
+    ``ghi_imputed`` marks a filled irradiance and ``weather_imputed`` any filled value. A filled
+    irradiance of 0 makes it night, so missing power becomes a ``filled`` 0. Where power says that
+    it was not night, the irradiance stays unknown.
+    """
     same_hour = Window.partitionBy("station_id", F.floor(hours_into_day("grid_time")))
-    return grid.withColumns(
-        {name: F.coalesce(name, F.avg(name).over(same_hour)) for name in POSSIBLE_RANGES}
+    fills = {
+        f"{name}_fill": F.when(F.isnull(name), F.avg(name).over(same_hour))
+        for name in POSSIBLE_RANGES
+    }
+    contradicted, night = (f"lmd_ghi_fill = 0 AND {POWER} {test}" for test in ("> 0", "IS NULL"))
+    return (
+        grid.withColumns(fills)
+        .withColumn("lmd_ghi_fill", F.expr(f"if({contradicted}, NULL, lmd_ghi_fill)"))
+        .withColumns(
+            {
+                **{name: F.coalesce(name, f"{name}_fill") for name in POSSIBLE_RANGES},
+                POWER: F.expr(f"if({night}, 0, {POWER})"),
+                "origin": F.expr(f"if({night}, 'filled', origin)"),
+                "ghi_imputed": F.isnotnull("lmd_ghi_fill"),
+                "weather_imputed": F.coalesce(*fills).isNotNull(),
+            }
+        )
+        .drop(*fills)
     )
 
 
@@ -164,6 +187,6 @@ def cleaning_report(grid: DataFrame) -> DataFrame:
             F.expr("count_if(origin = 'filled') AS filled_count"),
             F.expr("count_if(origin = 'missing') AS missing_count"),
             F.expr(f"{correlation('raw_ghi', 'raw_power')} AS correlation_before"),
-            F.expr(f"{correlation('lmd_ghi', POWER)} AS correlation_after"),
+            F.expr(f"{correlation('if(ghi_imputed, NULL, lmd_ghi)', POWER)} AS correlation_after"),
         )
     )

@@ -6,10 +6,13 @@ from pathlib import Path
 
 import pytest
 
+from sunsieve import schemas
 from sunsieve.history.batch_job import CLEAN_HISTORY, run_history_job
+from sunsieve.history.cleaning import clean
+from sunsieve.history.grid import POWER, align
 from sunsieve.plans import history
 from sunsieve.sinks.table import Table
-from tests.support import at, records, stated, tuples
+from tests.support import at, frame, records, stated, tuples
 
 HEADER = "station_id,date_time,nwp_ghi,lmd_ghi,ambient_temp_c,wind_speed_ms,local_power_output\n"
 
@@ -65,3 +68,17 @@ def test_cleaning_makes_power_follow_light_more_closely(spark, data_dir):
     assert sum(row["slot_count"] for row in report) == len(stated(data_dir, "history_gap_fill"))
     spiky = [row for row in report if row["correlation_before"] < 0.98]
     assert spiky and all(row["correlation_after"] > row["correlation_before"] for row in spiky)
+
+
+def test_imputed_weather_is_flagged_and_keeps_the_night_rule(spark):
+    # Minutes after noon, irradiance and power: a dark hour, and a bright one.
+    logged = [(-720, 0, 0), (-690, None, 0.2), (-675, None, None), (0, 500, 2), (15, None, 2)]
+    rows = [(1, at(minutes), 0, ghi, 20, 1, power) for minutes, ghi, power in logged]
+    cleaned = clean(align(frame(spark, schemas.STATION_HISTORY, rows))).where("record_count > 0")
+    assert tuples(cleaned, "grid_time", "lmd_ghi", POWER, "origin", "ghi_imputed") == [
+        (at(-720), 0, 0, "measured", False),
+        (at(-690), None, 0.2, "measured", False),
+        (at(-675), 0, 0, "filled", True),
+        (at(0), 500, 2, "measured", False),
+        (at(15), 500, 2, "measured", True),
+    ]
