@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sunsieve.contract import MESSAGE_CONTRACT, Contract
 from sunsieve.functions import json_text, literals
+from sunsieve.functions.barrier import computed_once
 from sunsieve.functions.times import HOUR, floor_to
 from sunsieve.operators import parsing
 from sunsieve.operators.windows import Windowing, with_slot
@@ -21,40 +22,40 @@ def reject_reasons(messages: DataFrame) -> DataFrame:
 def contract_audit(messages: DataFrame, contract_fields: DataFrame) -> DataFrame:
     """For each field of each stored contract version, count what is missing or out of bounds.
 
-    All JSON objects are audited, valid or not. Messages are parsed once and reduced to counts per
-    key and number before they meet the rules, however many versions there are.
+    All JSON objects are audited, valid or not. Messages are parsed once, and their members meet
+    the rules before anything is shuffled, so each task passes on one row of counts per rule.
     """
     # Each message also counts once under the null key, which gives the number of audited ones.
     entries = f"inline(array_append({json_text.entries('members')}, NULL)) AS (name, value)"
     seen = (
         parsing.json_objects(messages)
         .selectExpr(entries)
-        .groupBy("name", F.expr(f"{json_text.number_text('value')} AS number"))
-        .count()
         .selectExpr(
             f"{json_text.string_value('name')} AS key",
-            "nanvl(double(number), NULL) AS number",
-            "count AS messages",
+            f"nanvl(double({json_text.number_text('value')}), NULL) AS number",
         )
+        .transform(computed_once, "key", "number")
     )
-    lookups = contract_fields.selectExpr("*", "explode(array(field_name, NULL)) AS wanted")
-
-    def count(condition: str) -> str:
-        return f"coalesce(sum(messages) FILTER (WHERE {condition}), 0)"
-
-    audited, present = count("wanted IS NULL"), count("wanted IS NOT NULL")
+    tests = {"seen": "true", "below": "number < min_value", "above": "number > max_value"}
+    counts = (
+        seen.join(contract_fields, F.expr("key = field_name"), "left")
+        .groupBy("field_id", F.isnull("key").alias("is_total"))
+        .agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in tests.items()))
+    )
+    audited = F.zeroifnull(F.sum(F.expr("if(is_total, seen, 0)")).over(Window.partitionBy()))
     return (
-        # An inner join can broadcast the rules; the union keeps those that nothing matched.
-        seen.join(lookups, F.expr("wanted <=> key"))
-        .unionByName(lookups, allowMissingColumns=True)
-        .groupBy("field_id", "contract_version", "field_name", "is_required")
-        .agg(
-            F.expr(f"{audited} AS audited_count"),
-            F.expr(f"if(is_required, {audited} - {present}, 0) AS missing_count"),
-            F.expr(f"{count('number < min_value')} AS below_count"),
-            F.expr(f"{count('number > max_value')} AS above_count"),
+        counts.join(contract_fields, "field_id", "full")
+        .withColumn("audited_count", audited)
+        .where("field_id IS NOT NULL")
+        .selectExpr(
+            "field_id",
+            "contract_version",
+            "field_name",
+            "audited_count",
+            "if(is_required, audited_count - zeroifnull(seen), 0) AS missing_count",
+            "zeroifnull(below) AS below_count",
+            "zeroifnull(above) AS above_count",
         )
-        .drop("is_required")
     )
 
 

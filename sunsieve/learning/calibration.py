@@ -53,19 +53,13 @@ def fit_plant_models(readings: DataFrame, reports: DataFrame) -> DataFrame:
         "g * heat AS h",
     )
     products = {name: f"{name[0]} * {name[1]}" for name in ("gg", "gh", "hh", "gp", "hp", "pp")}
-    per_instant = terms.groupBy("plant_id", "event_ts").agg(
-        F.expr("count(*) AS n"),
-        F.expr("min(heat) AS coolest"),
-        F.expr("max(heat) AS hottest"),
-        *(F.expr(f"sum({product}) AS {name}") for name, product in products.items()),
-    )
     sums = (
-        outside_reports(per_instant, reports, "event_ts")
+        outside_reports(terms, reports, "event_ts")
         .groupBy("plant_id")
         .agg(
-            F.expr("sum(n) AS reading_count"),
-            F.expr(f"max(hottest) - min(coolest) >= {MIN_HEAT_SPAN_C} AS fits_heat"),
-            *(F.expr(f"sum({name}) AS {name}") for name in products),
+            F.expr("count(*) AS reading_count"),
+            F.expr(f"max(heat) - min(heat) >= {MIN_HEAT_SPAN_C} AS fits_heat"),
+            *(F.expr(f"sum({product}) AS {name}") for name, product in products.items()),
         )
     )
     return (

@@ -17,6 +17,7 @@ from sunsieve.workspace import checkpointed
 HOURS = 24
 # Shapes closer than this differ only by the order in which they were summed.
 _SAME = 1e-9
+_STARTING_STEPS = 5
 Centres = list[list[float]]
 
 
@@ -36,55 +37,73 @@ def day_profiles(grid: DataFrame) -> DataFrame:
     )
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
+def cluster_profiles(
+    profiles: DataFrame, clusters: int = 4, seed: int = 0, unsettled: float = 0.005
+) -> DataFrame:
     """Split the profiles by k-means into non-empty clusters, numbered from dullest to brightest.
 
-    MLlib does most of the work, but may stop short or leave a cluster empty. Further steps follow
-    until no profile would move; an empty cluster restarts at the profile that fits worst.
+    MLlib finds a start. Further steps follow until at most the share ``unsettled`` of the profiles
+    would move; an empty cluster restarts at the profile that fits worst.
     """
     profiles = checkpointed(profiles)
     centres: Centres = [[0.0] * HOURS]
     # MLlib cannot fit fewer than two distinct points.
     if profiles.select("shape").distinct().limit(2).count() == 2:
         vectors = profiles.select(array_to_vector(F.col("shape")).alias("features"))
-        fitted = KMeans(k=clusters, seed=seed, maxIter=100, tol=_SAME).fit(vectors)
+        fitted = KMeans(k=clusters, seed=seed, maxIter=_STARTING_STEPS).fit(vectors)
         centres = [centre.tolist() for centre in fitted.clusterCenters()]
-    centres = _settle(profiles, centres, clusters)
-    return profiles.withColumn("nearest", _nearest(sorted(centres, key=sum))).selectExpr(
+    centres, means = _settle(profiles, centres, clusters, unsettled)
+    by_brightness = F.lit(sorted(means, key=lambda number: sum(means[number])) or [0])
+    own_mean = f"{_literal([means.get(n, centre) for n, centre in enumerate(centres)])}[own]"
+    return profiles.withColumn("own", _nearest(centres)["number"]).select(
         "station_id",
         "profile_date",
-        f"aggregate(shape, 0D, (total, share) -> total + share) / {HOURS} AS daily_mean",
-        "nearest.cluster_id",
-        "sqrt(nearest.squared) AS centre_distance",
+        F.expr(f"aggregate(shape, 0D, (total, share) -> total + share) / {HOURS} AS daily_mean"),
+        (F.array_position(by_brightness, F.col("own")) - 1).cast("int").alias("cluster_id"),
+        F.expr(f"sqrt({_squared_distance(own_mean)}) AS centre_distance"),
     )
 
 
-def _settle(profiles: DataFrame, centres: Centres, clusters: int) -> Centres:
-    means = ", ".join(f"avg(shape[{hour}])" for hour in range(HOURS))
+def _settle(
+    profiles: DataFrame, centres: Centres, clusters: int, unsettled: float
+) -> tuple[Centres, dict[int, list[float]]]:
+    """Centres that split the profiles in a settled way, and the mean of each one's profiles.
+
+    Each pass splits by the latest means, and counts how many profiles that moves.
+    """
+    averages = ", ".join(f"avg(shape[{hour}])" for hour in range(HOURS))
+    earlier, means = centres, {}
     while True:
-        groups = (
-            profiles.withColumn("nearest", _nearest(centres))
-            .groupBy("nearest.cluster_id")
+        groups = sorted(
+            profiles.withColumns({"nearest": _nearest(centres), "was": _nearest(earlier)})
+            .groupBy("nearest.number")
             .agg(
-                F.expr(f"array({means}) AS mean"),
+                F.expr(f"array({averages}) AS mean"),
                 F.expr("max(struct(nearest.squared, shape)) AS worst"),
+                F.expr(f"count_if(nearest.number <> was.number) - count(*) * {unsettled}D excess"),
             )
             .collect()
         )
         if not groups:
-            return centres
-        moved = any(math.dist(group.mean, centres[group.cluster_id]) > _SAME for group in groups)
-        centres = [group.mean for group in groups]
+            return centres, {}
         worst = max(group.worst for group in groups)
-        if len(centres) < clusters and math.sqrt(worst.squared) > _SAME:
-            centres.append(worst.shape)
-        elif not moved:
-            return centres
+        restart = len(groups) < clusters and math.sqrt(worst.squared) > _SAME
+        if len(means) == len(centres) and not restart and sum(g.excess for g in groups) <= 0:
+            return earlier, means
+        earlier, means = centres, {group.number: group.mean for group in groups}
+        centres = [*means.values(), worst.shape] if restart else list(means.values())
 
 
 def _nearest(centres: Centres) -> Column:
-    """The ``squared`` distance of ``shape`` to the nearest centre, and that ``cluster_id``."""
+    """The ``squared`` distance of ``shape`` to the nearest centre, and that centre's ``number``."""
+    return F.expr(f"""array_min(transform({_literal(centres)},
+        (centre, i) -> named_struct('squared', {_squared_distance("centre")}, 'number', i)))""")
+
+
+def _squared_distance(centre: str) -> str:
+    return f"aggregate(zip_with(shape, {centre}, (a, b) -> pow(a - b, 2)), 0D, (s, x) -> s + x)"
+
+
+def _literal(centres: Centres) -> str:
     points = ", ".join(f"array({', '.join(map(double, centre))})" for centre in centres)
-    squared = "aggregate(zip_with(shape, centre, (a, b) -> (a - b) * (a - b)), 0D, (s, x) -> s + x)"
-    return F.expr(f"""array_min(transform(array({points}),
-        (centre, i) -> named_struct('squared', {squared}, 'cluster_id', i)))""")
+    return f"array({points})"

@@ -14,8 +14,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunsieve.functions.times import HOUR, MICROSECOND, SLOT, period_number
-from sunsieve.operators.ordered import running_max
+from sunsieve.functions.times import DAY, MICROSECOND, SLOT, period_number
+from sunsieve.operators.ordered import rows_before
 
 NEVER = 2**62
 
@@ -34,20 +34,46 @@ def with_slot_range(reports: DataFrame) -> DataFrame:
 
 
 def outside_reports(rows: DataFrame, reports: DataFrame, time: str) -> DataFrame:
-    """The rows whose ``time`` no report of their plant covers."""
-    starts = reports.groupBy("plant_id", F.col("started_at").alias(time)).agg(
-        F.expr(f"max(coalesce(unix_micros(ended_at), {NEVER})) AS _until")
-    )
-    merged = rows.unionByName(starts, allowMissingColumns=True).withColumns(
-        {"_hour": period_number(time, HOUR), "_is_row": F.isnull("_until")}
+    """The rows whose ``time`` no report of their plant covers.
+
+    A row meets one list: its plant's disjoint covered spans on its day. A span that never ends
+    cannot be listed by day, and is looked up by plant.
+    """
+    spans = _disjoint_spans(reports)
+    endless = spans.where(f"until = {NEVER}").selectExpr("plant_id", "since AS _endless")
+    first, last = (period_number(f"timestamp_micros({end})", DAY) for end in ("since", "until - 1"))
+    daily = (
+        spans.where(f"until < {NEVER}")
+        .withColumn("_day", F.explode(F.sequence(first, last)))
+        .groupBy("plant_id", "_day")
+        .agg(F.collect_list(F.struct("since", "until")).alias("_spans"))
     )
+    now = f"unix_micros({time})"
+    covered = f"_endless <= {now} OR exists(_spans, it -> it.since <= {now} AND {now} < it.until)"
     return (
-        running_max(merged, ["plant_id"], "_hour", [time, "_is_row"], "_until")
-        .where(f"_is_row AND (max_before > unix_micros({time})) IS NOT TRUE")
+        rows.withColumn("_day", period_number(time, DAY))
+        .join(daily, ["plant_id", "_day"], "left")
+        .join(endless, "plant_id", "left")
+        .where(f"({covered}) IS NOT TRUE")
         .select(*rows.columns)
     )
 
 
+def _disjoint_spans(reports: DataFrame) -> DataFrame:
+    """Each plant's reports merged where they overlap, from ``since`` to ``until`` in microseconds."""
+    in_order = Window.partitionBy("plant_id").orderBy("since")
+    reached = F.max("until").over(rows_before(["plant_id"], ["since"]))
+    return (
+        reports.groupBy("plant_id", F.unix_micros("started_at").alias("since"))
+        .agg(F.expr(f"max(coalesce(unix_micros(ended_at), {NEVER})) AS until"))
+        .where("since < until")
+        .withColumn("after_gap", reached < F.col("since"))
+        .withColumn("span", F.count_if("after_gap").over(in_order))
+        .groupBy("plant_id", "span")
+        .agg(F.min("since").alias("since"), F.max("until").alias("until"))
+    )
+
+
 def with_reported(windows: DataFrame, reports: DataFrame, flags: Mapping[str, str]) -> DataFrame:
     """Add each of ``flags``: whether a report that meets its SQL condition covers the window."""
     starts = (

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunsieve import workspace
 from sunsieve.analytics import anomalies
 from sunsieve.analytics import fault_clusters as clusters
 from sunsieve.operators import dead_letters
 from sunsieve.operators.detection import alerts, detect
-from sunsieve.operators.prediction import data_sheet_model
+from sunsieve.operators.prediction import PowerModel, data_sheet_model, default_model
 from sunsieve.operators.rules import build_rules
 from sunsieve.operators.windows import distinct_panes
 from sunsieve.schemas import SCORES
@@ -29,16 +29,24 @@ SENSITIVE_THRESHOLDS = {
 }
 
 
-def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the stored windows anew with the default model and rules."""
-    scored = _divert_failures(spark, detect(_stored_windows(spark, data_dir)))
+def detect_anomalies(spark: SparkSession, data_dir: str, failures: str = "") -> DataFrame:
+    """Score the stored windows anew with the default model and rules.
+
+    Windows that fail go to the dead-letter table named ``failures``, or else to a new one.
+    """
+    scored = _rescored(spark, data_dir, default_model, failures)
     return scored.where("failure IS NULL").select("event_id", "plant_id", "window_start", *SCORES)
 
 
-def plant_model_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the stored windows with each plant's data-sheet model, marking where it fails."""
-    model = data_sheet_model(read_table(spark, data_dir, "plants"))
-    scored = _divert_failures(spark, detect(_stored_windows(spark, data_dir), model))
+def plant_model_inference(
+    spark: SparkSession, data_dir: str, failures: str = "", model: PowerModel | None = None
+) -> DataFrame:
+    """Score the stored windows with each plant's data-sheet model, marking where it fails.
+
+    Windows that fail also go to the dead-letter table named ``failures``, or else to a new one.
+    """
+    model = model or data_sheet_model(read_table(spark, data_dir, "plants"))
+    scored = _rescored(spark, data_dir, model, failures)
     return scored.select("event_id", "plant_id", F.isnotnull("failure").alias("failed"), *SCORES)
 
 
@@ -95,10 +103,18 @@ def _stored_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_panes(read_table(spark, data_dir, "telemetry_validated"))
 
 
-def _divert_failures(spark: SparkSession, scored: DataFrame) -> DataFrame:
-    """Score once, and write the windows that failed to a dead-letter table."""
-    scored = workspace.checkpointed(scored.drop("fired_rules"))
-    failed = dead_letters.from_windows(scored, dead_letters.DETECT_STEP)
+def _rescored(spark: SparkSession, data_dir: str, model: PowerModel, failures: str) -> DataFrame:
+    """Write the failures now, and leave the scores to be computed as far as they are asked for.
+
+    Copies are dropped only among the failures, so looking for them shuffles nothing else.
+    """
+    stored = read_table(spark, data_dir, "telemetry_validated")
+    failed = detect(stored, model).where("failure IS NOT NULL")
     if not failed.isEmpty():
-        Table.scratch(spark, "dead_letters", LIVE_DEAD_LETTERS).append(failed, "rescored")
-    return scored
+        if failures:
+            table = Table(spark, failures, LIVE_DEAD_LETTERS)
+        else:
+            table = Table.scratch(spark, "dead_letters", LIVE_DEAD_LETTERS)
+        letters = dead_letters.from_windows(distinct_panes(failed), dead_letters.DETECT_STEP)
+        table.append(letters, f"rescored-{uuid.uuid4().hex}")
+    return detect(distinct_panes(stored), model)

@@ -12,13 +12,26 @@ import pytest
 from sunsieve import schemas
 from sunsieve.learning import network
 from sunsieve.learning.day_profiles import cluster_profiles
-from sunsieve.learning.sequence_model import LOOKBACK, SequenceModel
+from sunsieve.learning.live_models import with_saved_model
+from sunsieve.learning.sequence_model import SequenceModel, Training
+from sunsieve.operators.detection import detect
+from sunsieve.operators.windows import window_metrics
 from sunsieve.plans import models
 from sunsieve.plans.dates import ARCHIVE_HOLDOUT, HISTORY_HOLDOUT
 from sunsieve.plans.telemetry import SCORED_WINDOW, new_live_run
 from sunsieve.sources.feeds import ParquetFeed
-from sunsieve.streaming.telemetry import Bounded, Processing, run_telemetry_job
-from tests.support import assert_same_rows, at, frame, land, payload, records, stated, write_tables
+from sunsieve.streaming.telemetry import Bounded, run_telemetry_job
+from tests.support import (
+    assert_same_rows,
+    at,
+    frame,
+    land,
+    payload,
+    reading,
+    records,
+    stated,
+    write_tables,
+)
 
 GRID_KEY = ["station_id", "grid_time"]
 WINDOW_KEY = ["plant_id", "slot_start"]
@@ -110,11 +123,26 @@ def test_station_models_cope_with_new_dead_and_blind_stations(spark, tmp_path):
         assert all(0 <= row[column] < 3 for row in rows)
 
 
-def test_classifier_names_faults_without_seeing_their_labels(spark, data_dir, other_future):
-    result = table(models.learn_fault_classifier(spark, data_dir), WINDOW_KEY)
+def fault_score(result: pd.DataFrame) -> float:
     predicted, actual = result["predicted_type"] != "none", result["actual_type"] != "none"
     hits = (actual & (result["predicted_type"] == result["actual_type"])).sum()
-    assert 2 * hits / (predicted.sum() + actual.sum()) > 0.7
+    return 2 * hits / (predicted.sum() + actual.sum())
+
+
+def test_a_long_last_report_does_not_condemn_its_plant(spark, data_dir, tmp_path):
+    readings, reports = stored(data_dir, "sensor_readings"), stored(data_dir, "fault_reports")
+    plant = pd.Series(row["plant_id"] for row in readings).value_counts().index[3]
+    span = ARCHIVE_HOLDOUT - timedelta(hours=6), ARCHIVE_HOLDOUT - timedelta(minutes=1)
+    reports.append((-1, plant, "inverter_failure", *span, None))
+    folder = write_tables(tmp_path, sensor_readings=readings, fault_reports=reports)
+    result = table(models.learn_fault_classifier(spark, folder), WINDOW_KEY)
+    assert fault_score(result) > 0.7
+    assert (result.loc[plant].query("actual_type == 'none'")["predicted_type"] == "none").mean() > 0.9
+
+
+def test_classifier_names_faults_without_seeing_their_labels(spark, data_dir, other_future):
+    result = table(models.learn_fault_classifier(spark, data_dir), WINDOW_KEY)
+    assert fault_score(result) > 0.7
     assert result["fault_probability"].between(0, 1).all()
     changed = table(models.learn_fault_classifier(spark, other_future), WINDOW_KEY)
     assert set(changed["actual_type"]) == {"hail"}
@@ -164,6 +192,18 @@ def test_no_cluster_stays_empty_while_profiles_differ(spark, levels, clusters):
     assert {row["cluster_id"] for row in result} == set(range(clusters))
 
 
+def test_clustering_stops_once_few_profiles_would_move(spark):
+    shapes = np.random.default_rng(1).random((400, 24))
+    rows = [(number, at().date(), shape.tolist()) for number, shape in enumerate(shapes)]
+    profiles = spark.createDataFrame(rows, "station_id long, profile_date date, shape array<double>")
+    result = table(cluster_profiles(profiles, unsettled=0.1), ["station_id"])
+    own = result["cluster_id"].to_numpy()
+    means = np.array([shapes[own == cluster].mean(axis=0) for cluster in range(4)])
+    distances = np.linalg.norm(shapes[:, None] - means, axis=2)
+    assert 0 < (distances.argmin(axis=1) != own).mean() <= 0.1
+    assert np.allclose(distances[np.arange(len(own)), own], result["centre_distance"])
+
+
 def test_network_gradient_matches_finite_differences():
     chance = np.random.default_rng(0)
     weights = chance.normal(0, 0.3, len(network.initial_weights(0)))
@@ -181,20 +221,54 @@ def test_sequence_model_beats_the_proportional_baseline(spark, data_dir, tmp_pat
     result = table(models.sequence_model_training(spark, data_dir, save_to=path), GRID_KEY)
     assert mean_miss(result, "predicted_mw") < 0.9 * mean_miss(result, "baseline_mw")
     live = table(models.sequence_model_inference(spark, data_dir, load_from=path), WINDOW_KEY)
-    assert live.query("avg_ghi >= 200")["deviation"].median() < 0.08
+    assert len(live) == len(stated(data_dir, "_live_panes"))
+    bright = live.query("avg_ghi >= 200")
+    assert (bright["avg_power_mw"] / bright["predicted_power_mw"] - 1).abs().median() < 0.08
+
+    # Two equal plants, of which one loses 35% of its power for eight slots.
+    readings = [
+        reading(at(15 * slot), plant_id=plant, module_temp_c=45, power_mw=3.68 * share)
+        for slot in range(16)
+        for plant, share in (("sound", 1), ("faulty", 0.65 if slot >= 8 else 1))
+    ]
+    windows = window_metrics(frame(spark, schemas.SENSOR_READINGS, readings))
+    scored = table(detect(windows, with_saved_model(spark, path).model), WINDOW_KEY)
+    sound, faulty = scored.loc["sound"], scored.loc["faulty"][8:]
+    assert set(sound["anomaly_type"]) == {"none"}
+    assert list(faulty["anomaly_type"]) == ["inverter_failure"] * 8
+    assert faulty["predicted_power_mw"].sum() > 0.97 * sound["predicted_power_mw"][8:].sum()
 
 
-def test_live_sequences_reach_back_into_earlier_batches(spark, tmp_path):
+def test_the_number_of_epochs_does_not_depend_on_the_number_of_rows(spark, monkeypatch, caplog):
+    steps = f"array_repeat(id / 9, {network.STEPS * network.INPUTS}) AS steps"
+    examples = spark.range(9).selectExpr(steps, "id / 10 AS target")
+    monkeypatch.setattr(type(examples), "count", lambda rows: 1_000_000)
+    with caplog.at_level("INFO", "sunsieve"):
+        SequenceModel.fit(examples, Training(epochs=3))
+    assert caplog.messages.count("epoch done") == 3
+
+
+def test_live_sequences_reach_back_into_earlier_batches(spark, tmp_path, side_by_side):
     weights = np.random.default_rng(0).normal(0, 0.3, len(network.initial_weights(0)))
-    model = SequenceModel(weights).for_plants(frame(spark, schemas.PLANTS, []))
-    for slots in ([0, 1, 2, 4], [5, 9], [12, 13, 40]):
-        times = [at(15 * slot) for slot in slots]
-        messages = [(0, t, payload(timestamp=t.isoformat(), power_mw=t.minute / 9)) for t in times]
-        land(tmp_path, schemas.RAW_MESSAGES, messages)
-    feed = ParquetFeed(str(tmp_path), batch_limit=1)
-    processing = Processing(model=model, lookback=LOOKBACK)
-    live, bounded = (
-        records(run_telemetry_job(spark, feed, mode, processing).windows.select(*SCORED_WINDOW))
-        for mode in (new_live_run(spark, panes=False), Bounded())
-    )
-    assert_same_rows(live, bounded)
+    SequenceModel(weights).save(spark, str(tmp_path / "model"))
+    processing = with_saved_model(spark, str(tmp_path / "model"))
+
+    def message(measured: float, published: float) -> tuple:
+        body = payload(timestamp=at(measured).isoformat(), lmd_ghi=200 + measured)
+        return 0, at(published), body
+
+    for slots in ([0, 1, 2, 4], [5, 9], [12, 13]):
+        on_time = [message(15 * slot + minute, 15 * slot + minute) for slot in slots for minute in (0, 2)]
+        land(tmp_path / "feed", schemas.RAW_MESSAGES, on_time)
+    # The first pane of one slot closes only after that of the next.
+    land(tmp_path / "feed", schemas.RAW_MESSAGES, [message(225, 225), message(224, 228)])
+
+    def windows(mode, batch_limit=None) -> list[dict]:
+        feed = ParquetFeed(str(tmp_path / "feed"), batch_limit=batch_limit)
+        return records(run_telemetry_job(spark, feed, mode, processing).windows.select(*SCORED_WINDOW))
+
+    def check(panes: bool) -> None:
+        at_once = windows(new_live_run(spark) if panes else Bounded())
+        assert_same_rows(windows(new_live_run(spark, panes), batch_limit=1), at_once)
+
+    side_by_side(check, [True, False])

@@ -8,7 +8,9 @@ import pytest
 
 from sunsieve import workspace
 from sunsieve.analytics.delivery import active_sensors
+from sunsieve.learning.calibration import fit_plant_models
 from sunsieve.plans import detection, quality, reports, telemetry
+from sunsieve.sources.tables import read_table
 from tests.support import tuples
 
 
@@ -60,6 +62,27 @@ def test_no_query_forms_all_pairs(plan, query):
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(operators(plan(query)))
 
 
+@pytest.mark.parametrize("query", [detection.detect_anomalies, detection.plant_model_inference])
+def test_a_later_filter_on_scored_windows_reaches_the_scan(plan, query):
+    explained = plan(lambda spark, folder: query(spark, folder).where("plant_id = 'north'"))
+    assert "EqualTo(plant_id,north)" in explained and "ExistingRDD" not in explained
+
+
+def test_the_audit_shuffles_counts_per_rule_and_no_values(plan):
+    shuffle_keys = re.findall(r"hashpartitioning\((\w+)", plan(quality.contract_audit))
+    assert set(shuffle_keys) == {"field_id"}
+
+
+def test_plant_models_scan_the_readings_once_and_shuffle_no_instants(plan):
+    def fit(spark, folder):
+        tables = (read_table(spark, folder, name) for name in ("sensor_readings", "fault_reports"))
+        return fit_plant_models(*tables)
+
+    explained = plan(fit)
+    assert explained.count("sensor_readings.parquet") == 1
+    assert not re.search(r"hashpartitioning\([^)]*event_ts", explained)
+
+
 def test_distinct_estimates_depend_neither_on_repeats_nor_on_partitioning(spark):
     def estimates(rows: int, partitions: int):
         readings = spark.range(rows, numPartitions=partitions).selectExpr(
