@@ -18,22 +18,27 @@ from sunsieve.sources.station_csv import read_station_csv
 log = logging.getLogger(__name__)
 
 _FLAGS = dict.fromkeys(("is_spike", "ghi_imputed", "weather_imputed"), "boolean")
-CLEAN_HISTORY = replace(HISTORY_GRID, columns={**HISTORY_GRID.columns, **_FLAGS, "origin": "string"})
+CLEAN_HISTORY = replace(HISTORY_GRID, columns=HISTORY_GRID.columns | _FLAGS | {"origin": "string"})
 
 _USABLE = "bad_line IS NULL AND station_id IS NOT NULL AND date_time IS NOT NULL"
 _COMPLETE = "_COMPLETE"
 
 
 def run_history_job(spark: SparkSession, csv_path: str, export_folder: str, table: Table) -> str:
-    """Replace ``table`` by the cleaned history, and return the folder of its export.
+    """Read the CSV files under a path, and :func:`load_history` from them."""
+    return load_history(read_station_csv(spark, csv_path), export_folder, table)
+
+
+def load_history(lines: DataFrame, export_folder: str, table: Table) -> str:
+    """Replace ``table`` by the cleaned history in parsed lines; return the folder of its export.
 
     The export holds ``clean``, as Zstandard Parquet, and ``rejected`` if any lines could not be
     used. It is named after the content of the input, so the same input is exported only once.
     """
-    read = Observation()
-    lines = read_station_csv(spark, csv_path)
+    spark, read = lines.sparkSession, Observation()
     unusable = F.expr(f"count_if(NOT ({_USABLE})) AS unusable")
-    records = workspace.staged(lines.observe(read, _fingerprint(lines), unusable), "station-records")
+    observed = lines.observe(read, _fingerprint(lines), unusable)
+    records = workspace.staged(observed, "station-records")
     name = f"history-{read.get['fingerprint']}"
     if done := files.glob(spark, f"{export_folder}/{name}-*/{_COMPLETE}"):
         export = done[0].removesuffix(f"/{_COMPLETE}")
@@ -41,7 +46,7 @@ def run_history_job(spark: SparkSession, csv_path: str, export_folder: str, tabl
         export, written = files.OwnFolder(spark, export_folder, name).path, Observation()
         cleaned = clean(align(records.where(_USABLE).select(*STATION_HISTORY)))
         cleaned = cleaned.fillna({"record_count": 0, "is_spike": False})
-        cleaned = cleaned.select(*CLEAN_HISTORY.columns).observe(written, F.expr("count(*) AS rows"))
+        cleaned = cleaned.select(*CLEAN_HISTORY.columns).observe(written, F.expr("count(*) rows"))
         cleaned.write.parquet(f"{export}/clean", compression="zstd")
         if read.get["unusable"]:
             records.where(f"NOT ({_USABLE})").write.json(f"{export}/rejected")

@@ -60,7 +60,7 @@ def outside_reports(rows: DataFrame, reports: DataFrame, time: str) -> DataFrame
 
 
 def _disjoint_spans(reports: DataFrame) -> DataFrame:
-    """Each plant's reports merged where they overlap, from ``since`` to ``until`` in microseconds."""
+    """Each plant's overlapping reports merged, from ``since`` to ``until`` in microseconds."""
     in_order = Window.partitionBy("plant_id").orderBy("since")
     reached = F.max("until").over(rows_before(["plant_id"], ["since"]))
     return (

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sunsieve import workspace
 from sunsieve.history import cleaning, grid
+from sunsieve.history.batch_job import CLEAN_HISTORY, load_history
 from sunsieve.history.grid import GRID_KEY, HISTORY_GRID, POWER
 from sunsieve.sinks.table import Table
+from sunsieve.sources.station_csv import parse_station_lines
 from sunsieve.sources.tables import read_table
 
 
@@ -36,5 +40,29 @@ def history_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.cleaning_report(grid.align(read_table(spark, data_dir, "station_history")))
 
 
+def history_from_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the history job on the loggers' own lines, broken ones too, and give the loaded table."""
+    table = Table.scratch(spark, "clean_history", CLEAN_HISTORY)
+    lines = parse_station_lines(read_table(spark, data_dir, "station_csv_lines"))
+    load_history(lines, workspace.new_path(spark, "exports"), table)
+    return table.content()
+
+
+def station_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per logger file, the period that it covers, its broken lines and the first of them."""
+    lines = read_table(spark, data_dir, "station_csv_lines")
+    return (
+        parse_station_lines(lines, "file_name", "line_number")
+        .groupBy("file_name")
+        .agg(
+            F.count("date_time").alias("record_count"),
+            F.count("bad_line").alias("broken_count"),
+            F.expr("min(nvl2(bad_line, line_number, NULL)) AS first_broken_line"),
+            F.min("date_time").alias("first_time"),
+            F.max("date_time").alias("last_time"),
+        )
+    )
+
+
 def _grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid.history_grid(read_table(spark, data_dir, "station_history"))

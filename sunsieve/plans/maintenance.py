@@ -91,7 +91,7 @@ def reclaim_table_storage(
     dead_letter_retention: timedelta = maintenance.DEAD_LETTER_RETENTION,
     appends: int = 3,
 ) -> DataFrame:
-    """Expire, compact and purge both tables, and give each day's rows and bytes before and after."""
+    """Expire, compact and purge both tables; give each day's rows and bytes before and after."""
 
     def reclaim(name: str, layout: Layout, retention: timedelta) -> DataFrame:
         table, rows = Table.scratch(spark, name, layout), read_table(spark, data_dir, name)

@@ -78,6 +78,13 @@ STATION_MEASURES = {
 
 STATION_HISTORY = {"station_id": "bigint", "date_time": "timestamp", **STATION_MEASURES}
 
+STATION_CSV_LINES = {
+    "line_id": "bigint",
+    "file_name": "string",
+    "line_number": "bigint",
+    "line": "string",
+}
+
 POWER_FORECASTS = {
     "forecast_id": "bigint",
     "plant_id": "string",
@@ -131,6 +138,7 @@ INPUT_TABLES: Mapping[str, Columns] = {
     "dead_letter_queue": DEAD_LETTERS,
     "job_progress": JOB_PROGRESS,
     "station_history": STATION_HISTORY,
+    "station_csv_lines": STATION_CSV_LINES,
     "power_forecasts": POWER_FORECASTS,
     "plants": PLANTS,
     "rule_settings": RULE_SETTINGS,

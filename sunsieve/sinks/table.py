@@ -96,7 +96,7 @@ class Table:
         if not files.glob(spark, f"{location}/*"):
             files.write_new_file(spark, location, "_columns", columns)
         elif not files.exists(spark, described) or files.read_text(spark, described) != columns:
-            raise TableError(f"{location} is not empty, and holds no table with the columns {columns}")
+            raise TableError(f"{location} is not empty, and holds no table of {columns}")
         spark.sql(f"""
             CREATE TABLE {name} ({columns}) USING parquet
             PARTITIONED BY ({layout.partition_column})

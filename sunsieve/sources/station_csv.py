@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sunsieve.schemas import STATION_HISTORY, ddl
+from sunsieve.functions.barrier import computed_once
+from sunsieve.schemas import STATION_HISTORY, STATION_MEASURES, ddl
 
 CSV_OPTIONS = {
     "header": "true",
@@ -13,6 +15,15 @@ CSV_OPTIONS = {
     "negativeInf": "-Infinity",
 }
 
+HEADER = ",".join(STATION_HISTORY)
+# The station, the time in UTC, and each measure.
+_FIELDS = (
+    "[0-9]{1,18}",
+    "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}",
+    *[r"(?:-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|NaN)?"] * len(STATION_MEASURES),
+)
+_WELL_FORMED = r"\A" + ",".join(f'(?:"{field}"|{field})' for field in _FIELDS) + r"\z"
+
 
 def read_station_csv(spark: SparkSession, path: str) -> DataFrame:
     """Station history, with ``bad_line`` holding the text of each line that could not be read.
@@ -24,3 +35,26 @@ def read_station_csv(spark: SparkSession, path: str) -> DataFrame:
         .options(**CSV_OPTIONS)
         .csv(path, enforceSchema=False, mode="PERMISSIVE", columnNameOfCorruptRecord="bad_line")
     )
+
+
+def parse_station_lines(lines: DataFrame, *kept: str) -> DataFrame:
+    """The same columns, after those ``kept``, for a table with one ``line`` of a file per row.
+
+    Lines are read strictly and each on its own, so an open quote spoils no other: seven fields,
+    bare or in double quotes, without padding. Empty lines and headers give no row.
+    """
+    fields = F.when(F.col("line").rlike(_WELL_FORMED), F.expr("""split(replace(line, '"'), ',')"""))
+    values = {"station_id": "bigint(fields[0])", "date_time": "time"}
+    for number, name in enumerate(STATION_MEASURES, len(values)):
+        values[name] = f"double(nullif(fields[{number}], ''))"
+    return (
+        lines.where(~F.col("line").isin("", HEADER))
+        .withColumn("fields", fields)
+        .withColumn("time", F.expr("try_cast(fields[1] || 'Z' AS timestamp)"))
+        .transform(computed_once, "fields", "time")
+        .selectExpr(
+            *kept,
+            *(f"nvl2(time, {value}, NULL) AS {name}" for name, value in values.items()),
+            "nvl2(time, NULL, line) AS bad_line",
+        )
+    )

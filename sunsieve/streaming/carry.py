@@ -34,12 +34,15 @@ class CarryOver:
         if not earlier:
             return None
         last = versions[max(earlier)]
-        return self._spark.read.schema(files.read_text(self._spark, last[0])).parquet(last["folder"])
+        columns = files.read_text(self._spark, last[0])
+        return self._spark.read.schema(columns).parquet(last["folder"])
 
     def plus(self, batch: Batch, rows: DataFrame, condition: str = "true") -> DataFrame:
         """``rows``, together with the carried ones that meet the condition, in the same columns."""
         carried = self.load(batch)
-        return rows if carried is None else rows.union(carried.where(condition).select(rows.columns))
+        if carried is None:
+            return rows
+        return rows.union(carried.where(condition).select(rows.columns))
 
     def save(self, batch: Batch, rows: DataFrame) -> DataFrame:
         """Write this batch's version, and return it as read back."""

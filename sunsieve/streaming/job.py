@@ -245,7 +245,8 @@ class StreamJob:
             return None
         reports = [history[-1] for history in histories]
         sources = (source for report in reports for source in report.sources)
-        if self.paced and any(s.numInputRows for s in sources if not Ticks.is_source(s.description)):
+        feeds = (source for source in sources if not Ticks.is_source(source.description))
+        if self.paced and any(feed.numInputRows for feed in feeds):
             return None
         return min(datetime.fromisoformat(report.timestamp) for report in reports)
 

@@ -51,7 +51,7 @@ class Ledger:
 
     def before(self, batch: float = float("inf")) -> Tally:
         """The last tally before a batch, or the last of all."""
-        numbers = (int(basename(path)) for path in files.glob(self._spark, f"{self._folder}/[0-9]*"))
+        numbers = map(int, map(basename, files.glob(self._spark, f"{self._folder}/[0-9]*")))
         last = max((number for number in numbers if number < batch), default=None)
         return Tally() if last is None else self._read(last)
 

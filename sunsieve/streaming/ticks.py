@@ -33,7 +33,7 @@ class Ticks:
         files.write_new_file(self._spark, self._requested, uuid.uuid4().hex, str(time))
 
     def waiting(self, drain: bool = False) -> dict[str, int]:
-        """By name, the times of the requests not yet released; with ``drain`` also the last tick."""
+        """By name, the times of the requests not yet released; with ``drain`` also the last."""
         times = {
             basename(path): int(files.read_text(self._spark, path))
             for path in files.glob(self._spark, f"{self._requested}/[0-9a-f]*")

@@ -12,7 +12,7 @@ from sunsieve.history.cleaning import clean
 from sunsieve.history.grid import POWER, align
 from sunsieve.plans import history
 from sunsieve.sinks.table import Table
-from tests.support import at, frame, records, stated, tuples
+from tests.support import at, frame, records, stated, tuples, write_tables
 
 HEADER = "station_id,date_time,nwp_ghi,lmd_ghi,ambient_temp_c,wind_speed_ms,local_power_output\n"
 
@@ -82,3 +82,26 @@ def test_imputed_weather_is_flagged_and_keeps_the_night_rule(spark):
         (at(0), 500, 2, "measured", False),
         (at(15), 500, 2, "measured", True),
     ]
+
+
+def test_stored_lines_are_read_strictly_and_each_on_its_own(spark, tmp_path):
+    good = "1,2025-06-12 12:00:00,5e2,500,-1.5,,2"
+    # All but the first two and the last two lines are deliberately broken for the test.
+    lines = [
+        HEADER.strip(),
+        good,
+        '"' + good,
+        good + ",3",
+        good + " ",
+        good.replace("06-12", "02-30"),
+        good.replace("12:00", "24:00"),
+        good.replace("500", "500W"),
+        '"1","2025-06-12 12:15:00","",510,NaN,"1",2.5',
+        "",
+    ]
+    rows = [(number, "a.csv", number, line) for number, line in enumerate(lines, 1)]
+    folder = write_tables(tmp_path, station_csv_lines=rows)
+    audit = history.station_file_audit(spark, folder)
+    assert tuples(audit, *audit.columns) == [("a.csv", 2, 6, 3, at(0), at(15))]
+    loaded = history.history_from_csv_lines(spark, folder)
+    assert tuples(loaded, "grid_time", "nwp_ghi", POWER) == [(at(0), 500, 2), (at(15), 500, 2.5)]

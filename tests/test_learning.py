@@ -137,7 +137,8 @@ def test_a_long_last_report_does_not_condemn_its_plant(spark, data_dir, tmp_path
     folder = write_tables(tmp_path, sensor_readings=readings, fault_reports=reports)
     result = table(models.learn_fault_classifier(spark, folder), WINDOW_KEY)
     assert fault_score(result) > 0.7
-    assert (result.loc[plant].query("actual_type == 'none'")["predicted_type"] == "none").mean() > 0.9
+    healthy = result.loc[plant].query("actual_type == 'none'")
+    assert (healthy["predicted_type"] == "none").mean() > 0.9
 
 
 def test_classifier_names_faults_without_seeing_their_labels(spark, data_dir, other_future):
@@ -195,7 +196,8 @@ def test_no_cluster_stays_empty_while_profiles_differ(spark, levels, clusters):
 def test_clustering_stops_once_few_profiles_would_move(spark):
     shapes = np.random.default_rng(1).random((400, 24))
     rows = [(number, at().date(), shape.tolist()) for number, shape in enumerate(shapes)]
-    profiles = spark.createDataFrame(rows, "station_id long, profile_date date, shape array<double>")
+    columns = "station_id long, profile_date date, shape array<double>"
+    profiles = spark.createDataFrame(rows, columns)
     result = table(cluster_profiles(profiles, unsettled=0.1), ["station_id"])
     own = result["cluster_id"].to_numpy()
     means = np.array([shapes[own == cluster].mean(axis=0) for cluster in range(4)])
@@ -258,14 +260,16 @@ def test_live_sequences_reach_back_into_earlier_batches(spark, tmp_path, side_by
         return 0, at(published), body
 
     for slots in ([0, 1, 2, 4], [5, 9], [12, 13]):
-        on_time = [message(15 * slot + minute, 15 * slot + minute) for slot in slots for minute in (0, 2)]
+        minutes = (15 * slot + minute for slot in slots for minute in (0, 2))
+        on_time = [message(minute, minute) for minute in minutes]
         land(tmp_path / "feed", schemas.RAW_MESSAGES, on_time)
     # The first pane of one slot closes only after that of the next.
     land(tmp_path / "feed", schemas.RAW_MESSAGES, [message(225, 225), message(224, 228)])
 
     def windows(mode, batch_limit=None) -> list[dict]:
         feed = ParquetFeed(str(tmp_path / "feed"), batch_limit=batch_limit)
-        return records(run_telemetry_job(spark, feed, mode, processing).windows.select(*SCORED_WINDOW))
+        outcome = run_telemetry_job(spark, feed, mode, processing)
+        return records(outcome.windows.select(*SCORED_WINDOW))
 
     def check(panes: bool) -> None:
         at_once = windows(new_live_run(spark) if panes else Bounded())

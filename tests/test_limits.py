@@ -166,7 +166,9 @@ CASES = {
         {
             "plants": [NORTH],
             "telemetry_validated": windows(
-                {}, {"anomaly_type": "hot", "avg_power_mw": 0, "reading_count": 3}, {"plant_id": "x"}
+                {},
+                {"anomaly_type": "hot", "avg_power_mw": 0, "reading_count": 3},
+                {"plant_id": "new"},
             ),
         },
         "grid_region plant_count anomalous_count energy_mwh",

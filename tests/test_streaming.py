@@ -322,7 +322,8 @@ def as_messages(readings: list[dict]) -> list[tuple]:
 
 def with_all_tables(spark, panes: bool = True) -> Live:
     alerts, late, *progress = (
-        Table.scratch(spark, "side", layout) for layout in (ALERTS, LATE_READINGS, PROGRESS, LAG_ALERTS)
+        Table.scratch(spark, "side", layout)
+        for layout in (ALERTS, LATE_READINGS, PROGRESS, LAG_ALERTS)
     )
     live = new_live_run(spark, panes)
     return replace(live, alerts=alerts, late_readings=late, monitor=Monitor(*progress))
@@ -396,7 +397,7 @@ def test_a_tick_does_not_overtake_waiting_files(spark, tmp_path, side_by_side):
 
 
 @pytest.mark.parametrize("batch_limit", [None, 1])
-def test_a_waiting_job_writes_its_last_pane_although_the_feed_is_silent(spark, tmp_path, batch_limit):
+def test_a_waiting_job_writes_its_last_pane_on_a_silent_feed(spark, tmp_path, batch_limit):
     """Three files have waited for an hour, and nothing follows them."""
     earlier = datetime.now(UTC) - 60 * MINUTE
     for number in range(3):

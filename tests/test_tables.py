@@ -165,7 +165,7 @@ def stopping_after(calls: int, function):
     return limited
 
 
-def test_an_append_stopped_between_two_days_is_finished_after_maintenance(spark, table, monkeypatch):
+def test_a_half_done_append_is_finished_after_maintenance(spark, table, monkeypatch):
     rows = windows_at(spark, 0, DAY)
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(files, "rename", stopping_after(2, files.rename))
