@@ -28,7 +28,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that resemble an earlier one, and the documents that this leaves wordless."""
+    """Remove the lines that resemble an earlier one, and the documents that then have no word."""
     cleaned = remove_similar_lines(shielded(docs))
     survives = (F.size("removed_lines") == 0) | F.col("kept_text").rlike(r"[^\x20\x09-\x0D]")
     return (

@@ -1,9 +1,9 @@
 """Find documents that hold benchmark items, even with other numbers, names or units put in.
 
-Both sides are reduced to templates (:mod:`sunsieve.llm.question_templates`) and joined on the hashes
-of their windows. Windows that line up with an item in the same way form an alignment. It counts if
-its slots are consistent: what is one value in the item is one value in the document, and different
-names stay different.
+Both sides are reduced to templates (:mod:`sunsieve.llm.question_templates`) and joined on the
+hashes of their windows. Windows that line up with an item in the same way form an alignment. It
+counts if its slots are consistent: what is one value in the item is one value in the document, and
+different names stay different.
 """
 
 from __future__ import annotations
@@ -126,6 +126,7 @@ def _covered_tokens(seen: DataFrame, items: DataFrame) -> DataFrame:
         values = f"transform(filter(slots, s -> {condition}), s -> s.{argument})"
         return f"size({values}) = size(array_distinct({values}))"
 
+    is_name = f"s.kind = {NAME}"
     slots = f"filter(tokens, t -> t.kind <> {WORD} AND t.found IS NOT NULL)"
     return (
         tokens.groupBy(*KEY, *_ITEM, "shift")
@@ -135,7 +136,7 @@ def _covered_tokens(seen: DataFrame, items: DataFrame) -> DataFrame:
         )
         .selectExpr(
             "*",
-            f"{is_function('true', 'value')} AND {is_function(f's.kind = {NAME}', 'found')} AS fits",
+            f"{is_function('true', 'value')} AND {is_function(is_name, 'found')} AS fits",
             "exists(slots, s -> s.value <> s.found) AS changed",
         )
         .selectExpr(

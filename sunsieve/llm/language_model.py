@@ -161,7 +161,9 @@ def _vocabulary(counts: DataFrame, most: int) -> Vocabulary:
     return Vocabulary(table["token"].to_numpy(), count, slots)
 
 
-def _improve(vocabulary: Vocabulary, start: MaxEnt, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+def _improve(
+    vocabulary: Vocabulary, start: MaxEnt, batches: Iterator[pa.RecordBatch]
+) -> np.ndarray:
     maxent = copy.deepcopy(start)
     for batch in in_portions(batches):
         tokens, offsets = _tokens(split_words(batch["text"], lower=True))

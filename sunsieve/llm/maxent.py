@@ -1,7 +1,7 @@
 """A hashed maximum-entropy model of the next token's slot, with a class-factored softmax.
 
-The vocabulary is divided into slots, and the slots into classes. One softmax chooses the class and a
-second the slot within it, so a token costs 32 outputs instead of 256. Both add to the log of the
+The vocabulary is divided into slots, and the slots into classes. One softmax chooses the class and
+a second the slot within it, so a token costs 32 outputs instead of 256. Both add to the log of the
 outcome's overall frequency one hashed weight for each feature of the context.
 """
 

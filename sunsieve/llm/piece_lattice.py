@@ -46,7 +46,8 @@ def best_paths(
     for number, edges in enumerate(np.split(order, np.cumsum(np.bincount(columns))[:-1])):
         start, pieces = first[edges], piece[edges]
         last = start + lengths[pieces] - 1
-        better = np.flatnonzero(improves(start, last, pieces, ending[start - 1] if number else None))
+        before = ending[start - 1] if number else None
+        better = np.flatnonzero(improves(start, last, pieces, before))
         ending[last[better]] = pieces[better]
 
     chosen = np.full(size, NO_PIECE)
@@ -139,6 +140,7 @@ class MergeOrder:
             finished = np.minimum(in_left, in_right) == _NEVER
             apart[live[finished & ~crossed]] = True
             going = ~(finished | crossed)
-            left, right = (left + (in_left <= in_right))[going], (right + (in_left > in_right))[going]
+            left_first = (in_left <= in_right)[going]
+            left, right = left[going] + left_first, right[going] + ~left_first
             live = live[going]
         return apart

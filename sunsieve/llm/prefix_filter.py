@@ -182,10 +182,11 @@ class PrefixFilter:
 
         nearest = nearest[contested]
         none = nearest == np.iinfo(np.int64).max
+        partner = flat["line"].take(nearest & 0xFFFFFFFF, mode="clip")
         return pa.table(
             {
                 **{name: flat[name][contested].astype(np.int64) for name in _KEPT},
-                "partner": pa.array(flat["line"].take(nearest & 0xFFFFFFFF, mode="clip"), mask=none),
+                "partner": pa.array(partner, mask=none),
                 "distance": pa.array(nearest >> 32, mask=none),
             }
         )

@@ -15,7 +15,7 @@ from sunsieve.llm.words import ALPHANUMERIC, Words, rolling_hashes, split_words
 
 WORD, NUMBER, NAME, UNIT = range(4)
 
-# English words for numbers; measures, money and time; and words that open sentences but name nothing.
+# English numbers; measures, money and time; and words that open sentences but name nothing.
 NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
     sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety

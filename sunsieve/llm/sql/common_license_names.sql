@@ -13,7 +13,8 @@ WITH split AS (
         END} FOR i IN range(1, len(words))] IF hit.label IS NOT NULL] AS hits
     FROM split
 )
-SELECT doc_id, n_words, len(hits) AS n_base, hits[1].place AS first_word, hits[-1].place AS last_word,
+SELECT doc_id, n_words, len(hits) AS n_base,
+       hits[1].place AS first_word, hits[-1].place AS last_word,
        coalesce(array_to_string(list_sort(list_distinct([hit.label FOR hit IN hits])), ','), '')
            AS base_labels
 FROM found

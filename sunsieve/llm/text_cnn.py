@@ -67,7 +67,7 @@ class TextCnn:
         """Of the summed log loss: by each of :attr:`dense`, and by some rows of the embeddings."""
         vectors, responses = self._convolve(texts)
         spans = zip(texts.offsets, texts.offsets[1:])
-        peaks = np.column_stack([low + responses[:, low:high].argmax(axis=1) for low, high in spans])
+        peaks = np.column_stack([low + responses[:, low:high].argmax(1) for low, high in spans])
         hidden, predicted = self._head(np.take_along_axis(responses, peaks, axis=1))
         error = predicted - labels
         by_peak = np.outer(self.output, error) * (hidden > 0)
@@ -122,7 +122,9 @@ def fit(texts: Encoded, labels: np.ndarray, cells: int, epochs: int, seed: int)
     return model
 
 
-def _initial(texts: Encoded, labels: np.ndarray, cells: int, random: np.random.Generator) -> TextCnn:
+def _initial(
+    texts: Encoded, labels: np.ndarray, cells: int, random: np.random.Generator
+) -> TextCnn:
     """A network whose first dimension and first filters already respond to telling words.
 
     Max pooling passes a gradient to one place in a text. From a random start that is seldom the

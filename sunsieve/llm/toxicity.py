@@ -81,7 +81,7 @@ def calibrate_thresholds(scored: DataFrame, labels: DataFrame, min_examples: int
 
 
 def flag_toxic(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Add the ``threshold`` of each row's ``lang``, or the default, and whether it is ``flagged``."""
+    """Add the ``threshold`` of a row's ``lang``, or the default, and whether it is ``flagged``."""
     own = spare_name(scored, "own_threshold")
     table = settled(thresholds.select("lang", F.col("threshold").alias(own)), "thresholds")
     threshold = F.coalesce(own, F.lit(DEFAULT_THRESHOLD))

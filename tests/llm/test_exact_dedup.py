@@ -29,7 +29,7 @@ def found(spark, rows: list[tuple], block_bytes: int) -> dict:
 
 def test_odd_rows_and_long_texts_that_differ_in_one_byte(spark):
     long = "é" * 300_000
-    rows = [*ODD_ROWS, (1, long), (2, long + " "), (3, long), (4, long[:-1] + "è"), (5, "A"), (6, "a")]
+    rows = [*ODD_ROWS, *enumerate([long, long + " ", long, long[:-1] + "è", "A", "a"])]
     assert found(spark, rows, 1 << 18) == brute_force(rows)
 
 

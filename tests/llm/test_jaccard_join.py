@@ -34,7 +34,7 @@ def made_up_rows() -> list[tuple]:
     texts += [long, edited(chance, long, 100)]
     chance.shuffle(texts)
     spelled = (chance.choice([" ", "\n", " \t"]).join(words) for words in texts)
-    return [(number, text.upper() if number % 5 == 0 else text) for number, text in enumerate(spelled)]
+    return [(number, text if number % 5 else text.upper()) for number, text in enumerate(spelled)]
 
 
 ROWS = made_up_rows()

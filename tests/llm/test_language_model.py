@@ -35,7 +35,8 @@ def test_base_scores_do_not_depend_on_which_tokens_travel_to_the_tasks(spark, si
         for row in result:
             seen = [counts[token] for token in tokens(row["text"])]
             assert (row["n_tokens"], row["n_known"]) == (len(seen), np.count_nonzero(seen))
-            assert row["base_score"] == pytest.approx(sum(math.log10((c + 0.5) / mass) for c in seen))
+            base = sum(math.log10((count + 0.5) / mass) for count in seen)
+            assert row["base_score"] == pytest.approx(base)
             assert -math.inf < row["score"] < 0
 
     side_by_side(check, [0, 40, 100_000])

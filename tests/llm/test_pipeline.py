@@ -62,7 +62,8 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
 
     result = records(docs)
     assert len(result) == len(clean) + 2
-    assert {(row["score"], row["kept_text"], row["given"]) for row in result} == {("mine", "mine", None)}
+    others = {(row["score"], row["kept_text"], row["given"]) for row in result}
+    assert others == {("mine", "mine", None)}
     library = SentencePieceProcessor(model_file=default_piece_model())
     texts = {row["doc_id"]: library.decode(row["token_ids"]) for row in result}
     assert texts[0] == clean[0][1]

@@ -78,6 +78,7 @@ def test_held_out_toxicity(spark, data_dir):
 
 def test_token_ids_equal_the_librarys(spark, data_dir, docs):
     library = SentencePieceProcessor(model_file=queries.default_piece_model())
-    assert tuples(queries.encoded_documents(spark, data_dir), "doc_id", "token_ids", "round_trip") == [
+    result = queries.encoded_documents(spark, data_dir)
+    assert tuples(result, "doc_id", "token_ids", "round_trip") == [
         (doc_id, library.encode(docs[doc_id]["text"] or ""), True) for doc_id in sorted(docs)
     ]

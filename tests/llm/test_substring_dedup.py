@@ -41,7 +41,8 @@ def test_removed_words_equal_those_of_a_plain_count(spark, side_by_side):
         assert len(result) == len(rows)
         for row in result:
             flags, words = expected[row["text"]], words_of(row["text"])
-            runs = [list(run) for gone, run in groupby(range(len(flags)), flags.__getitem__) if gone]
+            stretches = groupby(range(len(flags)), flags.__getitem__)
+            runs = [list(run) for gone, run in stretches if gone]
             assert (row["n_words"], row["n_removed"]) == (len(flags), sum(flags))
             assert row["removed_spans"] == [{"start": run[0], "stop": run[-1] + 1} for run in runs]
             assert words_of(row["kept_text"]) == [w for w, gone in zip(words, flags) if not gone]
