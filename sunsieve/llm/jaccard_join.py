@@ -95,7 +95,7 @@ def _groups(docs: DataFrame, width: int, similarity: float) -> DataFrame:
     grouped = members.join(settled(groups, "groups"), "component").selectExpr(
         *KEY, "n_shingles", "least_id", "size", "leader = struct(doc, tag)"
     )
-    return settled(alone.union(grouped), "near-duplicates")
+    return settled(alone.union(grouped).distinct(), "near-duplicates")
 
 
 class _Join:

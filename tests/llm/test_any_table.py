@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from sunsieve.llm.decontamination import find_contamination
@@ -15,7 +17,8 @@ from sunsieve.llm.piece_codec import encode_texts, load_piece_model
 from sunsieve.llm.queries import default_piece_model
 from sunsieve.llm.substring_dedup import remove_repeated_passages
 from sunsieve.llm.toxicity import score_toxicity, train_toxicity_model
-from tests.llm.corpora import ODD_ROWS, by_document, documents
+from tests.llm.corpora import ODD_ROWS, documents
+from tests.support import records
 
 OPERATORS = {
     "jaccard join": near_duplicate_groups,
@@ -46,8 +49,9 @@ def test_empty_tables_and_clashing_columns(spark, side_by_side):
         result = OPERATORS[name](documents(spark, ODD_ROWS).select("*", *extras))
         assert sorted(result.columns) == sorted([*empty.columns, *INTERNAL_NAMES])
         assert result.select(empty.columns).dtypes == empty.dtypes
-        kept = by_document(result, *INTERNAL_NAMES)
-        assert kept == dict.fromkeys(ODD_ROWS, ("mine",) * len(INTERNAL_NAMES))
+        rows = records(result)
+        assert Counter((row["doc_id"], row["text"]) for row in rows) == Counter(ODD_ROWS)
+        assert {row[column] for row in rows for column in INTERNAL_NAMES} == {"mine"}
 
     side_by_side(check, OPERATORS)
 
