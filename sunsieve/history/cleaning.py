@@ -77,8 +77,13 @@ def with_spikes(grid: DataFrame, reach: timedelta = 45 * MINUTE, sigmas: float =
 
 
 def replace_spikes(grid: DataFrame) -> DataFrame:
-    """Replace power spikes by the local median, and mark them in ``is_spike``."""
-    return with_spikes(grid).drop(POWER).withColumnRenamed("filtered_power_mw", POWER)
+    """Replace power spikes by the local median, and mark them in ``is_spike``. Nights stay at 0."""
+    return (
+        with_spikes(grid)
+        .withColumn("is_spike", F.expr("is_spike AND lmd_ghi IS DISTINCT FROM 0"))
+        .withColumn(POWER, F.expr(f"if(is_spike, filtered_power_mw, {POWER})"))
+        .drop("filtered_power_mw")
+    )
 
 
 def fill_gaps(grid: DataFrame, longest: timedelta = 2 * HOUR) -> DataFrame:

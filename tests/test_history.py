@@ -105,3 +105,9 @@ def test_stored_lines_are_read_strictly_and_each_on_its_own(spark, tmp_path):
     assert tuples(audit, *audit.columns) == [("a.csv", 2, 6, 3, at(0), at(15))]
     loaded = history.history_from_csv_lines(spark, folder)
     assert tuples(loaded, "grid_time", "nwp_ghi", POWER) == [(at(0), 500, 2), (at(15), 500, 2.5)]
+
+
+def test_a_dark_slot_at_noon_is_no_spike(spark):
+    rows = [(1, at(15 * slot), 0, 500 * (slot != 3), 20, 1, 2 + slot / 100) for slot in range(7)]
+    cleaned = clean(align(frame(spark, schemas.STATION_HISTORY, rows)))
+    assert tuples(cleaned.where("lmd_ghi = 0"), POWER, "is_spike") == [(0, False)]
