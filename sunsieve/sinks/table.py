@@ -181,6 +181,7 @@ class Table:
         if partitions:
             self._alter(f"DROP IF EXISTS {', '.join(map(self._clause, partitions))}")
         for part, version in self._versions(partitions).items():
+            self._pointed.pop(part, None)
             if self._files(part, version):
                 files.make_folder(self.spark, self._folder(part, version + 1))
 
@@ -238,6 +239,9 @@ class Table:
     def _rewrite(self, rows: DataFrame, partitions: Collection[str] | None) -> None:
         before = self._versions(partitions)
         seen = {part: self._files(part, version) for part, version in before.items()}
+        if before:
+            # Spark may remember a listing from before another process appended.
+            self.spark.catalog.refreshTable(self.name)
         draft = self._write(rows)
         drafted = self._drafted(draft.path)
         if partitions is not None and not drafted.keys() <= set(partitions):

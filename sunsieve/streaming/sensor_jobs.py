@@ -24,34 +24,55 @@ UNIQUE_READINGS = Layout(SENSOR_READINGS, "event_date", "event_ts")
 def store_unique_readings(job: StreamJob, readings: DataFrame, table: Table) -> None:
     """Keep one reading per ``event_id``: the first published, and of those the least.
 
-    Ids are remembered for good, so copies are removed however far apart they are. Normally the
-    table is only appended to. If a feed delivers an earlier copy after a later one, only the days
-    on which that id was seen are read and rewritten.
+    Ids are remembered for good, so copies are removed however far apart they are. The state holds
+    no readings, only when and on which days an id was seen. Normally the table is only appended to.
+    If a later batch brings another version that was published no later, it is compared with the
+    stored one, and only that id's days are read and perhaps rewritten.
     """
     others = [name for name in SENSOR_READINGS if name not in ("event_id", "publish_ts")]
-    # In a stream, current_timestamp() is the time of the micro-batch, also when that is repeated.
-    winners = (
-        readings.withColumn("batch_time", F.current_timestamp())
+    reading = F.struct("publish_ts", *others)
+    facts = {
+        # In a stream this is the time of the micro-batch, also when that is repeated.
+        "batch_time": F.current_timestamp(),
+        # The hash skips nulls, so it is also told where they are.
+        "version": F.xxhash64(reading, *map(F.isnull, others)),
+    }
+    histories = (
+        readings.withColumns(facts)
         .groupBy("event_id")
         .agg(
-            F.min(F.struct("publish_ts", *others, "batch_time")).alias("winner"),
-            F.min("batch_time").alias("first_batch"),
-            F.max("batch_time").alias("last_batch"),
-            F.collect_set(utc_date("event_ts")).alias("days"),
+            F.struct(
+                F.expr("min(batch_time) = max(batch_time) AS is_new"),
+                F.expr("min(version) < max(version) AS varies"),
+                F.min("publish_ts").alias("earliest"),
+                F.collect_set(utc_date("event_ts")).alias("days"),
+            ).alias("history")
         )
-        .where("winner.batch_time = last_batch")
-        .selectExpr("event_id", "winner.*", "days", "first_batch < last_batch AS is_correction")
     )
+    in_doubt = F.expr("history.varies AND NOT history.is_new")
 
     def handle(batch: Batch) -> None:
-        table.append(batch.rows.where("NOT is_correction"), batch.load_id, batch.counts[ROWS])
-        if batch.counts["corrections"]:
-            corrections = batch.rows.where("is_correction")
-            days = corrections.select(F.explode("days").alias("day")).selectExpr("string(day)")
-            table.upsert(corrections, ["event_id"], [day for (day,) in days.distinct().collect()])
-
-    counted = {"corrections": F.col("is_correction")}
-    job.for_each_batch("unique", winners, handle, output_mode="update", counted=counted)
+        least = (
+            batch.rows.groupBy("event_id")
+            .agg(F.min("reading").alias("reading"), F.max("history").alias("history"))
+            .select("*", "reading.*")
+        )
+        table.append(least.where("history.is_new"), batch.load_id, batch.counts[ROWS])
+        if batch.counts["in_doubt"]:
+            rivals = least.where(in_doubt).where("publish_ts = history.earliest")
+            stored = table.read(_days_seen(rivals)).select("event_id", reading.alias("stored"))
+            winners = rivals.join(stored, "event_id").where("reading < stored")
+            if days := _days_seen(winners):
+                table.upsert(winners, ["event_id"], days)
+
+    arrived = readings.select("event_id", reading.alias("reading"))
+    both = histories.unionByName(arrived, allowMissingColumns=True)
+    job.for_each_batch("unique", both, handle, "update", counted={"in_doubt": in_doubt})
+
+
+def _days_seen(ids: DataFrame) -> list[str]:
+    days = ids.selectExpr("explode(history.days) AS day").selectExpr("string(day)").distinct()
+    return [day for (day,) in days.collect()]
 
 
 # The latest reading is the greatest in these columns, compared in this order.

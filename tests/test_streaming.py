@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
@@ -256,6 +257,8 @@ def test_an_earlier_copy_that_arrives_later_replaces_the_stored_reading(spark, t
     bystander = reading(at(1), event_id="other")
     rig.run([reading(at(5)), bystander], [reading(at(-24 * 60)), bystander])
     assert tuples(rig.table.read(), "event_ts") == [(at(-24 * 60),), (at(1),)]
+    state = spark.read.format("statestore").load(str(tmp_path / "checkpoint" / "unique"))
+    assert not re.search("double|string", state.schema["value"].simpleString())
 
 
 def test_dead_letters_count_however_late_and_alert_above_the_limit(spark, tmp_path):
