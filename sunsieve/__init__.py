@@ -1,3 +1,3 @@
 """Sunsieve: validation, windowing and fault detection for photovoltaic telemetry on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -12,7 +12,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunsieve import catalog, logs, schemas
+from sunsieve import catalog, files, logs, schemas
 from sunsieve.analytics import reports
 from sunsieve.contract import MESSAGE_CONTRACT, load_contract
 from sunsieve.history.batch_job import CLEAN_HISTORY, run_history_job
@@ -176,6 +176,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master URL")
     parser.add_argument("--conf", type=_pair, action="append", default=[], metavar="KEY=VALUE")
     parser.add_argument("--table-prefix", default="", help="put before table names, as 'solar.'")
+    parser.add_argument("--tables", help="folder of the tables, if the catalog does not keep them")
     parser.add_argument("--now", type=datetime.fromisoformat, default=datetime.now(UTC))
     parser.add_argument("--log-level", default="INFO")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -247,6 +248,8 @@ def _feed(options: argparse.Namespace) -> Feed:
 
 
 def _table(spark: SparkSession, options: argparse.Namespace, name: str) -> Table:
+    if options.tables and files.exists(spark, folder := f"{options.tables}/{name}"):
+        return Table.create(spark, options.table_prefix + name, TABLES[name], folder)
     return Table(spark, options.table_prefix + name, TABLES[name])
 
 

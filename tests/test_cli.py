@@ -5,12 +5,16 @@ from __future__ import annotations
 import json
 import logging
 import os
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
 from sunsieve import cli
+from sunsieve.schemas import RAW_MESSAGES
 from sunsieve.sources.feeds import kafka_messages
-from tests.support import NOON, at, frame, payload, tuples
+from tests.support import NOON, at, frame, land, payload, tuples
 
 
 @pytest.fixture
@@ -74,6 +78,24 @@ def test_life_of_the_tables(sunsieve, spark, messages, tmp_path):
     ]
 
 
+def test_another_process_resumes_the_job_from_its_folders(sunsieve, spark, tmp_path):
+    feed, tables = tmp_path / "feed", tmp_path / "tables"
+    run = ["--tables", tables, "run", feed, "--whole-windows", "--checkpoint", tmp_path / "job"]
+    land(feed, RAW_MESSAGES, [(1, at(1), payload()), (2, at(1), b"")])
+    sunsieve("--table-prefix", "before_", "create-tables", tables)
+    sunsieve("--table-prefix", "before_", *run, "--until", "caught-up")
+
+    land(feed, RAW_MESSAGES, [(3, at(2), payload())])
+    command = [sys.executable, "-m", "sunsieve", "--master", "local[2]", *run, "--until", "drained"]
+    environment = {**os.environ, "PYTHONPATH": str(Path(cli.__file__).parents[1])}
+    subprocess.run(command, cwd=tmp_path, env=environment, check=True, timeout=600)
+
+    for report in ("alive", "dead-letters"):
+        sunsieve("--table-prefix", "after_", "--tables", tables, "report", report)
+    assert tuples(spark.table("after_telemetry_validated"), "reading_count") == [(2,)]
+    assert tuples(spark.table("after_dead_letter_queue"), "message_id") == [(2,)]
+
+
 def test_kafka_records_become_raw_messages(spark):
     columns = {"partition": "int", "offset": "bigint", "timestamp": "timestamp", "value": "binary"}
     records = frame(spark, columns, [(0, 7, NOON, b"{}"), (1, 7, NOON, None)])

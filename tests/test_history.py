@@ -111,3 +111,7 @@ def test_a_dark_slot_at_noon_is_no_spike(spark):
     rows = [(1, at(15 * slot), 0, 500 * (slot != 3), 20, 1, 2 + slot / 100) for slot in range(7)]
     cleaned = clean(align(frame(spark, schemas.STATION_HISTORY, rows)))
     assert tuples(cleaned.where("lmd_ghi = 0"), POWER, "is_spike") == [(0, False)]
+
+
+def test_no_lines_give_an_empty_table(spark, tmp_path):
+    assert history.history_from_csv_lines(spark, write_tables(tmp_path)).isEmpty()
