@@ -11,7 +11,6 @@ table. Only those of a bounded number of frequent ones travel to the tasks; the
 
 from __future__ import annotations
 
-import copy
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -164,7 +163,7 @@ def _vocabulary(counts: DataFrame, most: int) -> Vocabulary:
 def _improve(
     vocabulary: Vocabulary, start: MaxEnt, batches: Iterator[pa.RecordBatch]
 ) -> np.ndarray:
-    maxent = copy.deepcopy(start)
+    maxent = start.copy()
     for batch in in_portions(batches):
         tokens, offsets = _tokens(split_words(batch["text"], lower=True))
         _, slots = vocabulary.look_up(tokens)

@@ -52,6 +52,13 @@ class MaxEnt:
         seen = np.full(cells, _PRIOR_TOKENS, np.float64)
         return cls(shares, np.zeros((FAN, cells), np.float32), seen)
 
+    def copy(self) -> MaxEnt:
+        """A copy to learn on.
+
+        Naming the types matters: on an unpickled array's own, ``np.add.at`` is ten times slower.
+        """
+        return MaxEnt(self.shares, self.weights.astype(np.float32), self.seen.astype(np.float64))
+
     def log_probabilities(self, contexts: np.ndarray, slots: np.ndarray) -> np.ndarray:
         """The natural logarithm of each slot's probability in its context."""
         result = np.zeros(len(slots))
