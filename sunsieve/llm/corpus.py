@@ -39,16 +39,15 @@ def attach(
     Alternatively ``columns`` derives what to add from the result as a struct, null if it is absent.
     With ``once``, only one of the rows that share a key is returned.
     """
-    key, result = spare_name(docs, "key"), spare_name(docs, "result")
+    *key, result = (spare_name(docs, stem) for stem in (*KEY, "result"))
+    rows = docs.withColumns(dict(zip(key, _key())))
+    if once:
+        turn = F.row_number().over(Window.partitionBy(*key).orderBy(*key))
+        rows = rows.withColumn(result, turn).where(F.col(result) == 1).drop(result)
     names = [name for name in results.columns if name not in KEY]
-    packed = results.select(F.struct(*KEY).alias(key), F.struct(*names).alias(result))
+    packed = results.select(*KEY, F.struct(*names)).toDF(*key, result)
     added = columns(F.col(result)) if columns else {name: F.col(result)[name] for name in names}
-    joined = docs.withColumn(key, F.struct(*_key())).join(packed, key, "left")
-    joined = joined.withColumns(dict(added))
-    if once:
-        turn = F.row_number().over(Window.partitionBy(key).orderBy(F.lit(0)))
-        joined = joined.withColumn(result, turn).where(F.col(result) == 1)
-    return joined.drop(key, result)
+    return rows.join(packed, key, "left").withColumns(dict(added)).drop(*key, result)
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
@@ -63,7 +62,7 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def shielded(docs: DataFrame) -> DataFrame:
-    """Id and text, with the whole row as the struct ``given``, where no operator replaces a column."""
+    """Id and text, and the whole row as the struct ``given``, which no operator changes."""
     return docs.select("doc_id", "text", F.struct("*").alias("given"))
 
 
