@@ -1,4 +1,8 @@
-"""Run NumPy code over a DataFrame in portions of bounded size, and move its results compactly."""
+"""Run NumPy code over a DataFrame in portions of bounded size, and move its results compactly.
+
+Unless the session sets ``spark.sql.execution.arrow.maxBytesPerBatch``, these functions lower it
+from Spark's 64 MB, as executors and their Python workers each hold several batches at a time.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +11,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunsieve.llm.arrays import as_lists, as_structs, offsets_of, portions, run_starts
@@ -16,6 +20,7 @@ Columns = Mapping[str, np.ndarray | pa.Array]
 
 # The working arrays for this much text stay close to the processor.
 PORTION_BYTES = 1 << 19
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 << 20
 _PIECE_LENGTH = 1 << 14
 
 
@@ -23,7 +28,7 @@ def in_portions(
     batches: Iterable[pa.RecordBatch], limit: int = PORTION_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, to at most ``limit`` bytes of ``text`` or a single row."""
-    for batch in batches:
+    for batch in _tidily(batches):
         for low, high in _cuts(batch["text"], limit):
             yield batch[low:high]
 
@@ -40,6 +45,7 @@ def map_texts(
         for portion in in_portions(batches, limit):
             yield pa.record_batch(dict(function(portion)))
 
+    _limit_batches(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
@@ -51,12 +57,13 @@ def per_row(
     Portions are measured by the first argument, in bytes of text or elements of arrays.
     """
 
-    def run(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays(
-            as_structs(**function(*(column[low:high] for column in columns)))
-            for low, high in _cuts(columns[0], limit)
-        )
+    def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in _tidily(batches):
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for low, high in _cuts(columns[0], limit):
+                yield as_structs(**function(*(column[low:high] for column in columns)))
 
+    _limit_batches(SparkSession.active())
     return F.arrow_udf(run, schema)
 
 
@@ -90,6 +97,7 @@ def sum_over_tasks(
             sums[start] = sums.get(start, 0) + piece
         yield as_batch(sums)
 
+    _limit_batches(rows.sparkSession)
     schema = "start long, piece binary"
     added = rows.mapInArrow(cut, schema).repartition("start").mapInArrow(add, schema)
     total = zero.flatten()
@@ -108,6 +116,19 @@ def packed(bucket: np.ndarray, columns: Mapping[str, np.ndarray]) -> Columns:
     return {"bucket": bucket[order[firsts]].astype(np.int32), **lists}
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def _tidily(batches: Iterable) -> Iterator:
+    """Return freed memory to the system after each batch; a reused worker would keep its peak."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+
 def _cuts(column: pa.Array, limit: int) -> Iterator[tuple[int, int]]:
     measure = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
     return portions(offsets_of(measure(column).fill_null(0).to_numpy()), limit)

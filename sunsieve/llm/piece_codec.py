@@ -25,8 +25,8 @@ from sunsieve.llm.words import as_binary, byte_ranges
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 # The larger a portion, the smaller the share of its words that is distinct.
-_PORTION_BYTES = 12 << 20
-_LATTICE_BYTES = 1 << 18
+_PORTION_BYTES = 8 << 20
+_LATTICE_BYTES = 3 << 16
 _DECODED_AT_ONCE = 1 << 18
 
 
