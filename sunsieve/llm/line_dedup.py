@@ -47,13 +47,16 @@ def remove_similar_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     Adds ``removed_lines`` (their numbers from 0, ascending) and ``kept_text``.
     """
     threshold, texts = Threshold.of(similarity), keyed(docs)
+    # The largest shuffle comes first, while nothing else takes up disk.
+    postings = _contested_postings(texts, threshold)
+
     schema = "doc long, tag long, number int, line long, check long"
     lines = settled(map_texts(texts, prefix_filter.fingerprints, schema), "lines")
     summary = F.expr(f"min({_PLACE}) AS place"), F.count("*").alias("copies")
     firsts = settled(lines.groupBy("line", "check").agg(*summary), "first-lines")
 
     repeats = lines.join(firsts.where("copies > 1"), ["line", "check"]).where(f"{_PLACE} > place")
-    near = _near_matches(texts, firsts, threshold)
+    near = _near_matches(texts, firsts, postings, threshold)
     removed = (
         repeats.select(*KEY, "number")
         .union(near.select("place.*"))
@@ -68,9 +71,10 @@ def remove_similar_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     return marked.withColumn("kept_text", F.expr(_KEPT_TEXT))
 
 
-def _near_matches(texts: DataFrame, firsts: DataFrame, threshold: Threshold) -> DataFrame:
+def _near_matches(
+    texts: DataFrame, firsts: DataFrame, postings: DataFrame, threshold: Threshold
+) -> DataFrame:
     """The first ``place`` of each set of words that matches a different, earlier set."""
-    postings = _contested_postings(texts, threshold)
     hopes = postings.groupBy("line").agg(F.min_by("partner", "distance").alias("partner"))
     wanted = (
         firsts.join(hopes, "line")
