@@ -74,9 +74,8 @@ def _groups(docs: DataFrame, width: int, similarity: float) -> DataFrame:
     """By document key, the columns to add and whether the document ``leads`` its group."""
     shingler = _Shingler(width, Threshold.of(similarity))
     join = _Join(docs, shingler)
-    sized = map_texts(
-        join.texts, shingler.sizes, "doc long, tag long, doc_id long, digest binary, n_shingles long"
-    )
+    schema = "doc long, tag long, doc_id long, digest binary, n_shingles long"
+    sized = map_texts(join.texts, shingler.sizes, schema)
     members = settled(
         sized.join(join.components(), "digest", "left").drop("digest"), "group-members"
     )
@@ -147,6 +146,7 @@ class _Join:
 
         A cut needs ``distance + 1`` units. A segment's first unit finds equal subsets, and its
         second those a shingle apart; each costs the postings of other sets that it would read.
+        ``typical`` counts how often other sets have one of the cut's segments.
         """
         lengths = self.postings.groupBy("signature").agg(
             F.expr("count_if(whole) AS wholes"), F.expr("count_if(NOT whole) AS deletions")
@@ -156,16 +156,18 @@ class _Join:
             F.expr("sum(if(whole, wholes - 1, 0)) AS equal"),
             F.expr("sum(if(whole, deletions, wholes)) AS near"),
         )
-        cheapest = Window.partitionBy("node", "band").orderBy("cost", "segment", "units")
+        cut = Window.partitionBy("node", "band")
         allocation = (
-            segments.selectExpr("*", "stack(2, 1, equal, 2, greatest(equal, near)) (units, cost)")
-            .withColumn("turn", F.row_number().over(cheapest))
+            segments.withColumn("typical", F.sum("equal").over(cut))
+            .selectExpr("*", "stack(2, 1, equal, 2, greatest(equal, near)) AS (units, cost)")
+            .withColumn("turn", F.row_number().over(cut.orderBy("cost", "segment", "units")))
             .where("turn <= distance + 1 AND cost > 0")
-            .groupBy(*_SEGMENT)
+            .groupBy(*_SEGMENT, "typical")
             .agg(F.max("units").alias("units"))
         )
         chosen = self.postings.join(allocation, _SEGMENT).where("whole OR units = 2")
-        return settled(chosen.selectExpr("signature", "node", "whole AND units = 2 deep"), "probes")
+        probes = chosen.selectExpr("signature", "node", "typical", "whole AND units = 2 AS deep")
+        return settled(probes, "probes")
 
     @cached_property
     def probed(self) -> DataFrame:
@@ -177,22 +179,26 @@ class _Join:
     def components(self) -> DataFrame:
         """The ``component`` of each node's ``digest``.
 
-        Each probing node is first compared with the most typical node that it meets. That joins
-        most of a group of near copies in linear time, and only pairs that it leaves apart remain.
+        The most typical node of a posting list is its pivot, and each probing node is first
+        compared with the pivot that it meets most often. That joins most of a group of near copies
+        in linear time, and only pairs that it leaves apart remain.
         """
-        typical = self.probed.groupBy("node").agg(F.avg("count").alias("demand"))
+        typical = self.probes.groupBy("node").agg(F.max("typical").alias("typical"))
         pivots = (
             self.probed.join(typical, "node")
             .groupBy("signature")
-            .agg(F.max(F.struct("demand", "node")).alias("pivot"))
+            .agg(F.max(F.struct("typical", "node")).alias("pivot"))
         )
         spokes = (
             self.probes.join(settled(pivots, "pivots"), "signature")
+            .where("node <> pivot.node")
+            .groupBy("node", "pivot")
+            .count()
             .groupBy("node")
-            .agg(F.max("pivot").alias("pivot"))
+            .agg(F.max_by("pivot", F.struct("count", "pivot")).alias("pivot"))
             .selectExpr("node AS a", "pivot.node AS b")
         )
-        stars = self._verified(spokes.where("a <> b"))
+        stars = self._verified(spokes)
         joined = settled(self._label(stars).select("node", "component"), "stars")
         sizes = settled(joined.groupBy("component").count(), "star-sizes")
         ranks = joined.join(sizes, "component").selectExpr("node", "struct(count, component) rank")
@@ -260,7 +266,8 @@ class _Shingler:
     def sketch(self, batch: pa.RecordBatch) -> Columns:
         hashes, offsets = shingle_hashes(batch["text"], self.width)
         sketch = dict(zip(_SKETCH, parity_sketches(hashes, offsets, len(_SKETCH)).T))
-        return {"digest": batch["digest"], "text": batch["text"], "size": np.diff(offsets), **sketch}
+        given = {name: batch[name] for name in ("digest", "text")}
+        return {**given, "size": np.diff(offsets), **sketch}
 
     def neighbourhoods(self, batch: pa.RecordBatch) -> Columns:
         cuts = self.bands.partition(*shingle_hashes(batch["text"], self.width))
