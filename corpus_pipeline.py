@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunsieve.llm.corpus import settled, shielded
+from sunsieve.llm.corpus import interim_tables, settled, shielded
 from sunsieve.llm.decontamination import find_contamination
 from sunsieve.llm.jaccard_join import drop_near_duplicates
 from sunsieve.llm.language_id import identify_languages, learn_dictionaries
@@ -64,8 +64,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, keeping each result as Parquet in the shared folder."""
+    """Apply the stages to ``documents``. Each writes Parquet, of which only the last stays."""
     docs = read_table(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = settled(stage(spark, docs, sf_dir), name)
-    return docs
+    *earlier, (last_name, last_stage) = STAGES
+    with interim_tables(spark) as hold:
+        for name, stage in earlier:
+            docs = hold(stage(spark, docs, sf_dir), name)
+        return settled(last_stage(spark, docs, sf_dir), last_name)

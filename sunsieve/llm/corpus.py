@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sunsieve.workspace import staged
+from sunsieve.files import OwnFolder
+from sunsieve.workspace import shared_folder, staged
 
 KEY = ["doc", "tag"]
 
+Settle = Callable[[DataFrame, str], DataFrame]
+
 _NULL_ID = 2**63 - 1
 _WHILE_SETTLING = (
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
@@ -95,6 +99,16 @@ def settled(rows: DataFrame, purpose: str) -> DataFrame:
             settings.set(name, "false")
 
 
+@contextmanager
+def interim_tables(spark: SparkSession) -> Iterator[Settle]:
+    """A function like :func:`settled`, whose tables are deleted when the ``with`` block ends."""
+    folder = OwnFolder(spark, shared_folder(spark), "interim")
+    try:
+        yield lambda rows, purpose: settled(rows, f"{folder.name}/{purpose}")
+    finally:
+        folder.discard()
+
+
 def _key() -> list[Column]:
     return [
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_NULL_ID)).alias("doc"),

@@ -11,7 +11,7 @@ Hashes only propose pairs. A collision of 64-bit hashes cannot create a link.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from sunsieve.llm.arrays import owners, parity_sketches
 from sunsieve.llm.batches import Columns, map_texts
-from sunsieve.llm.corpus import KEY, attach, keyed, settled
+from sunsieve.llm.corpus import KEY, Settle, attach, interim_tables, keyed, settled
 from sunsieve.llm.repeats import Entries, repeated_entries
 from sunsieve.llm.segments import SizeBands, shingle_hashes, shingle_set
 from sunsieve.llm.similarity import Threshold
@@ -58,53 +58,59 @@ def similar_pairs(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> D
     A text is represented by its least id. The result grows with the square of a group of near
     copies, so prefer :func:`near_duplicate_groups` where the groups are enough.
     """
-    join = _Join(docs, _Shingler(width, Threshold.of(similarity)))
-    links = join.links_between(join.nodes.selectExpr("node", "node AS rank"))
-    least = join.texts.groupBy("digest").agg(F.min("doc_id").alias("id"))
-    ids = join.nodes.join(least, "digest")
-    return (
-        links.join(ids.selectExpr("node AS a", "id AS one"), "a")
-        .join(ids.selectExpr("node AS b", "id AS other"), "b")
-        .selectExpr("least(one, other) AS doc_id", "one", "other")
-        .selectExpr("doc_id", "if(doc_id = one, other, one) AS other_id")
-    )
+    with interim_tables(docs.sparkSession) as hold:
+        join = _Join(docs, _Shingler(width, Threshold.of(similarity)), hold)
+        return settled(join.pairs(), "similar-pairs")
 
 
 def _groups(docs: DataFrame, width: int, similarity: float) -> DataFrame:
-    """By document key, the columns to add and whether the document ``leads`` its group."""
-    shingler = _Shingler(width, Threshold.of(similarity))
-    join = _Join(docs, shingler)
-    schema = "doc long, tag long, doc_id long, digest binary, n_shingles long"
-    sized = map_texts(join.texts, shingler.sizes, schema)
-    members = settled(
-        sized.join(join.components(), "digest", "left").drop("digest"), "group-members"
-    )
-    groups = (
-        members.where("component IS NOT NULL")
-        .groupBy("component")
-        .agg(
-            F.min("doc_id").alias("least_id"),
-            F.count("*").alias("size"),
-            F.min(F.struct(*KEY)).alias("leader"),
-        )
-    )
-    alone = members.where("component IS NULL").selectExpr(
-        *KEY, "n_shingles", "doc_id AS component_id", "1L AS component_size", "true AS leads"
-    )
-    grouped = members.join(settled(groups, "groups"), "component").selectExpr(
-        *KEY, "n_shingles", "least_id", "size", "leader = struct(doc, tag)"
-    )
-    return settled(alone.union(grouped).distinct(), "near-duplicates")
+    with interim_tables(docs.sparkSession) as hold:
+        join = _Join(docs, _Shingler(width, Threshold.of(similarity)), hold)
+        return settled(join.groups(), "near-duplicates")
 
 
 class _Join:
     """The tables of one self-join, each written once when it is first needed."""
 
-    def __init__(self, docs: DataFrame, shingler: _Shingler) -> None:
+    def __init__(self, docs: DataFrame, shingler: _Shingler, hold: Settle) -> None:
         self.texts = keyed(docs, "doc_id").withColumns(
             {"doc_id": F.col("doc_id").cast("long"), "digest": _digest()}
         )
-        self.shingler = shingler
+        self.shingler, self.hold = shingler, hold
+
+    def groups(self) -> DataFrame:
+        """By document key, its shingles, its group, and whether it ``leads`` that."""
+        schema = "doc long, tag long, doc_id long, digest binary, n_shingles long"
+        sized = map_texts(self.texts, self.shingler.sizes, schema)
+        members = sized.join(self._components(), "digest", "left").drop("digest")
+        members = self.hold(members, "members")
+        groups = (
+            members.where("component IS NOT NULL")
+            .groupBy("component")
+            .agg(
+                F.min("doc_id").alias("least_id"),
+                F.count("*").alias("size"),
+                F.min(F.struct(*KEY)).alias("leader"),
+            )
+        )
+        alone = members.where("component IS NULL").selectExpr(
+            *KEY, "n_shingles", "doc_id AS component_id", "1L AS component_size", "true AS leads"
+        )
+        grouped = members.join(self.hold(groups, "groups"), "component").selectExpr(
+            *KEY, "n_shingles", "least_id", "size", "leader = struct(doc, tag)"
+        )
+        return alone.union(grouped).distinct()
+
+    def pairs(self) -> DataFrame:
+        """All links, between the least ids of their texts."""
+        least = self.texts.groupBy("digest").agg(F.min("doc_id").alias("id"))
+        ids = self.hold(self.nodes.join(least, "digest").select("node", "id"), "ids")
+        return (
+            self._links_between(self.nodes.selectExpr("node", "node AS rank"))
+            .join(ids.toDF("a", "one"), "a")
+            .join(ids.toDF("b", "other"), "b")
+            .selectExpr("least(one, other) AS doc_id", "if(doc_id = one, other, one) AS other_id")
+        )
 
     @cached_property
     def nodes(self) -> DataFrame:
@@ -118,27 +124,26 @@ class _Join:
             .where("count > spare")
         )
         distinct = (
-            texts.join(settled(contested.select("mark"), "contested-texts"), "mark", "left_semi")
+            texts.join(self.hold(contested.select("mark"), "contested"), "mark", "left_semi")
             .distinct()
             .select(_digest().alias("digest"), "text")
         )
         longs = ", ".join(f"{name} long" for name in ("size", *_SKETCH))
         sketched = map_texts(distinct, self.shingler.sketch, f"digest binary, text string, {longs}")
-        return settled(sketched.withColumn("node", F.monotonically_increasing_id()), "join-nodes")
+        return self.hold(sketched.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
     @cached_property
     def postings(self) -> DataFrame:
         """Each ``whole`` segment under its signature, and the deletions that equal some segment."""
-        entries = map_texts(
-            self.nodes.select("node", "text"),
-            self.shingler.neighbourhoods,
-            "signature long, whole boolean, node long, band long, distance long, segment long",
-        )
-        whole = settled(entries.where("whole"), "segments")
-        useful = entries.where("NOT whole").join(
-            whole.select("signature").distinct(), "signature", "left_semi"
+        texts = self.nodes.select("node", "text")
+        schema = "signature long, whole boolean, node long, band long, distance long, segment long"
+        segments, deletions = (
+            map_texts(texts, partial(self.shingler.postings, whole=whole), schema)
+            for whole in (True, False)
         )
-        return whole.union(settled(useful, "deletions"))
+        segments = self.hold(segments, "segments")
+        useful = deletions.join(segments.select("signature").distinct(), "signature", "left_semi")
+        return segments.union(self.hold(useful, "deletions"))
 
     @cached_property
     def probes(self) -> DataFrame:
@@ -151,7 +156,7 @@ class _Join:
         lengths = self.postings.groupBy("signature").agg(
             F.expr("count_if(whole) AS wholes"), F.expr("count_if(NOT whole) AS deletions")
         )
-        costed = self.postings.join(settled(lengths, "list-lengths"), "signature")
+        costed = self.postings.join(self.hold(lengths, "list-lengths"), "signature")
         segments = costed.groupBy(*_SEGMENT).agg(
             F.expr("sum(if(whole, wholes - 1, 0)) AS equal"),
             F.expr("sum(if(whole, deletions, wholes)) AS near"),
@@ -167,16 +172,16 @@ class _Join:
         )
         chosen = self.postings.join(allocation, _SEGMENT).where("whole OR units = 2")
         probes = chosen.selectExpr("signature", "node", "typical", "whole AND units = 2 AS deep")
-        return settled(probes, "probes")
+        return self.hold(probes, "probes")
 
     @cached_property
     def probed(self) -> DataFrame:
         """The postings that some probe asks for."""
-        asked = settled(self.probes.groupBy("signature").count(), "asked-signatures")
+        asked = self.hold(self.probes.groupBy("signature").count(), "asked-signatures")
         found = self.postings.join(asked, "signature")
-        return settled(found.select("signature", "node", "whole", "count"), "probed-postings")
+        return self.hold(found.select("signature", "node", "whole", "count"), "probed-postings")
 
-    def components(self) -> DataFrame:
+    def _components(self) -> DataFrame:
         """The ``component`` of each node's ``digest``.
 
         The most typical node of a posting list is its pivot, and each probing node is first
@@ -190,7 +195,7 @@ class _Join:
             .agg(F.max(F.struct("typical", "node")).alias("pivot"))
         )
         spokes = (
-            self.probes.join(settled(pivots, "pivots"), "signature")
+            self.probes.join(self.hold(pivots, "pivots"), "signature")
             .where("node <> pivot.node")
             .groupBy("node", "pivot")
             .count()
@@ -199,22 +204,22 @@ class _Join:
             .selectExpr("node AS a", "pivot.node AS b")
         )
         stars = self._verified(spokes)
-        joined = settled(self._label(stars).select("node", "component"), "stars")
-        sizes = settled(joined.groupBy("component").count(), "star-sizes")
+        joined = self.hold(self._label(stars).select("node", "component"), "stars")
+        sizes = self.hold(joined.groupBy("component").count(), "star-sizes")
         ranks = joined.join(sizes, "component").selectExpr("node", "struct(count, component) rank")
-        links = stars.union(self.links_between(ranks))
-        return settled(self._label(links).select("digest", "component"), "components")
+        links = stars.union(self._links_between(ranks))
+        return self.hold(self._label(links).select("digest", "component"), "components")
 
-    def links_between(self, ranks: DataFrame) -> DataFrame:
+    def _links_between(self, ranks: DataFrame) -> DataFrame:
         """All links ``(a, b)`` between nodes of different ``rank``.
 
         Either end of a link finds it, so only the lower rank probes, and the highest rank in a
         posting list never reads it.
         """
         facts = self.nodes.select("node", "size", *_SKETCH).join(ranks, "node")
-        facts = settled(facts, "ranked-nodes")
+        facts = self.hold(facts, "ranked-nodes")
         listed = self.probed.join(facts, "node")
-        tops = settled(listed.groupBy("signature").agg(F.max("rank").alias("top")), "top-ranks")
+        tops = self.hold(listed.groupBy("signature").agg(F.max("rank").alias("top")), "top-ranks")
         asking = self.probes.join(tops, "signature").join(facts, "node").where("rank < top")
 
         flips = " + ".join(f"bit_count(x.{name} ^ y.{name})" for name in _SKETCH)
@@ -231,7 +236,7 @@ class _Join:
         both = pairs.join(self.nodes.selectExpr("node AS a", "text"), "a").join(
             self.nodes.selectExpr("node AS b", "text AS other"), "b"
         )
-        return settled(map_texts(both, self.shingler.verify, "a long, b long"), "links")
+        return self.hold(map_texts(both, self.shingler.verify, "a long, b long"), "links")
 
     def _label(self, links: DataFrame) -> DataFrame:
         labelled = self.nodes.join(connected_components(links), "node", "left")
@@ -269,13 +274,13 @@ class _Shingler:
         given = {name: batch[name] for name in ("digest", "text")}
         return {**given, "size": np.diff(offsets), **sketch}
 
-    def neighbourhoods(self, batch: pa.RecordBatch) -> Columns:
+    def postings(self, batch: pa.RecordBatch, whole: bool) -> Columns:
         cuts = self.bands.partition(*shingle_hashes(batch["text"], self.width))
-        segment = np.append(np.arange(len(cuts.signatures)), cuts.segment)
+        segment = np.arange(len(cuts.signatures)) if whole else cuts.segment
         cut = owners(cuts.offsets)[segment]
         return {
-            "signature": np.append(cuts.signatures, cuts.deletions()).view(np.int64),
-            "whole": np.arange(len(segment)) < len(cuts.signatures),
+            "signature": (cuts.signatures if whole else cuts.deletions()).view(np.int64),
+            "whole": np.full(len(segment), whole),
             "node": batch["node"].to_numpy()[cuts.row][cut],
             "band": cuts.band[cut],
             "distance": cuts.distance[cut],

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from sunsieve.llm.arrays import as_lists, list_sums, run_starts
 from sunsieve.llm.batches import Columns, in_portions, map_texts, sum_over_tasks
-from sunsieve.llm.corpus import KEY, attach, keyed, settled
+from sunsieve.llm.corpus import KEY, Settle, attach, interim_tables, keyed, settled
 from sunsieve.llm.maxent import SLOTS, MaxEnt, context_cells
 from sunsieve.llm.words import Words, split_words
 
@@ -100,10 +100,15 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     The scores are the base-10 logarithms of the whole text's probability under the base and the
     full model. A null or empty text consists of its end token.
     """
+    with interim_tables(docs.sparkSession) as hold:
+        return attach(docs, settled(_scores(keyed(docs), model, hold), "text-scores"))
+
+
+def _scores(texts: DataFrame, model: LanguageModel, hold: Settle) -> DataFrame:
     measure = partial(_measure, model.vocabulary, model.maxent)
     schema = f"doc long, tag long, {_SUMS}, rare array<long>"
-    measured = map_texts(keyed(docs), measure, schema)
-    measured = settled(measured.withColumn("row", F.monotonically_increasing_id()), "text-sums")
+    measured = map_texts(texts, measure, schema)
+    measured = hold(measured.withColumn("row", F.monotonically_increasing_id()), "text-sums")
     rare = (
         measured.select("row", F.explode("rare").alias("token"))
         .join(model.counts, "token")
@@ -123,7 +128,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         base.alias("base_score"),
         (base + F.col("gain")).alias("score"),
     )
-    return attach(docs, settled(scores.dropDuplicates(KEY), "text-scores"))
+    return scores.dropDuplicates(KEY)
 
 
 def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:

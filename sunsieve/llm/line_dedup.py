@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from sunsieve.llm import prefix_filter
 from sunsieve.llm.batches import in_portions, map_texts, sum_over_tasks
-from sunsieve.llm.corpus import KEY, attach, keyed, settled
+from sunsieve.llm.corpus import KEY, Settle, attach, interim_tables, keyed, settled
 from sunsieve.llm.prefix_filter import SKETCH, PrefixFilter
 from sunsieve.llm.similarity import Threshold
 
@@ -46,33 +46,34 @@ def remove_similar_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     Adds ``removed_lines`` (their numbers from 0, ascending) and ``kept_text``.
     """
-    threshold, texts = Threshold.of(similarity), keyed(docs)
+    with interim_tables(docs.sparkSession) as hold:
+        removed = settled(_removals(keyed(docs), Threshold.of(similarity), hold), "removed-lines")
+    marked = attach(
+        docs, removed, lambda found: {"removed_lines": F.coalesce(found["numbers"], F.array())}
+    )
+    return marked.withColumn("kept_text", F.expr(_KEPT_TEXT))
+
+
+def _removals(texts: DataFrame, threshold: Threshold, hold: Settle) -> DataFrame:
+    """By document key, the ``numbers`` of the lines that repeat or match an earlier one."""
     # The largest shuffle comes first, while nothing else takes up disk.
-    postings = _contested_postings(texts, threshold)
+    postings = hold(_contested_postings(texts, threshold), "postings")
 
     schema = "doc long, tag long, number int, line long, check long"
-    lines = settled(map_texts(texts, prefix_filter.fingerprints, schema), "lines")
+    lines = hold(map_texts(texts, prefix_filter.fingerprints, schema), "lines")
     summary = F.expr(f"min({_PLACE}) AS place"), F.count("*").alias("copies")
-    firsts = settled(lines.groupBy("line", "check").agg(*summary), "first-lines")
-
+    firsts = hold(lines.groupBy("line", "check").agg(*summary), "first-lines")
     repeats = lines.join(firsts.where("copies > 1"), ["line", "check"]).where(f"{_PLACE} > place")
-    near = _near_matches(texts, firsts, postings, threshold)
-    removed = (
+    return (
         repeats.select(*KEY, "number")
-        .union(near.select("place.*"))
+        .union(_near_matches(texts, firsts, postings, threshold, hold).select("place.*"))
         .groupBy(*KEY)
         .agg(F.sort_array(F.collect_set("number")).alias("numbers"))
     )
-    marked = attach(
-        docs,
-        settled(removed, "removed-lines"),
-        lambda found: {"removed_lines": F.coalesce(found["numbers"], F.array())},
-    )
-    return marked.withColumn("kept_text", F.expr(_KEPT_TEXT))
 
 
 def _near_matches(
-    texts: DataFrame, firsts: DataFrame, postings: DataFrame, threshold: Threshold
+    texts: DataFrame, firsts: DataFrame, postings: DataFrame, threshold: Threshold, hold: Settle
 ) -> DataFrame:
     """The first ``place`` of each set of words that matches a different, earlier set."""
     hopes = postings.groupBy("line").agg(F.min_by("partner", "distance").alias("partner"))
@@ -82,11 +83,11 @@ def _near_matches(
         .agg(F.collect_list(F.struct("place.number", "line", "partner")).alias("wanted"))
     )
     fetched = map_texts(
-        texts.join(settled(wanted, "wanted-lines"), KEY),
+        texts.join(hold(wanted, "wanted-lines"), KEY),
         prefix_filter.picked_lines,
         "doc long, tag long, number int, line long, partner long, text string, wide array<long>",
     )
-    sets = settled(fetched.selectExpr(f"{_PLACE} AS place", "* EXCEPT (doc, tag, number)"), "sets")
+    sets = hold(fetched.selectExpr(f"{_PLACE} AS place", "* EXCEPT (doc, tag, number)"), "sets")
 
     def verified(pairs: DataFrame) -> DataFrame:
         both = (
@@ -96,7 +97,7 @@ def _near_matches(
         )
         matches = partial(prefix_filter.verify, threshold=threshold)
         schema = "line long, place struct<doc: long, tag: long, number: int>"
-        return settled(map_texts(both, matches, schema), "matched-lines")
+        return hold(map_texts(both, matches, schema), "matched-lines")
 
     easy = verified(sets.select("line", "partner"))
     listed = postings.join(sets.select("line", "place", "wide"), "line")
@@ -113,10 +114,9 @@ def _contested_postings(texts: DataFrame, threshold: Threshold) -> DataFrame:
     counts = sum_over_tasks(texts.select("text"), count, prefix_filter.word_counts([]))
     sieve = PrefixFilter(threshold, counts)
     packs = map_texts(texts, sieve.postings, prefix_filter.PACK_SCHEMA, _POSTING_PORTION_BYTES)
-    contested = packs.groupBy("bucket").applyInArrow(
+    return packs.groupBy("bucket").applyInArrow(
         lambda table: sieve.contested(table), prefix_filter.CONTESTED_SCHEMA
     )
-    return settled(contested, "contested-postings")
 
 
 def _candidates(later: DataFrame, earlier: DataFrame, threshold: Threshold) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from fractions import Fraction
 
+from sunsieve import files, workspace
 from sunsieve.llm.line_dedup import remove_similar_lines
 from tests.llm.corpora import ODD_ROWS, by_document, documents, edited, made_up_words, words_of
 
@@ -55,7 +56,10 @@ def test_removed_lines_equal_those_of_all_pairs(spark, side_by_side):
     side_by_side(check, [0.5, 0.8, 0.9, 1.0])
 
 
-def test_a_removed_line_still_removes_later_ones(spark):
+def test_a_removed_line_still_removes_later_ones_and_no_interim_table_stays(spark):
     rows = [(1, "a b c d"), (2, "\nd c b a e"), (3, "a b c d e f\na b c\n")]
+    interim = f"{workspace.shared_folder(spark)}/interim-*"
+    before = files.glob(spark, interim)
     found = by_document(remove_similar_lines(documents(spark, rows)), "kept_text")
+    assert files.glob(spark, interim) == before
     assert [found[row] for row in rows] == [("a b c d",), ("",), ("a b c\n",)]
