@@ -11,7 +11,7 @@ with all their candidates.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable
 from functools import partial
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from sunsieve.llm import prefix_filter
 from sunsieve.llm.batches import in_portions, map_texts, sum_over_tasks
 from sunsieve.llm.corpus import KEY, Settle, attach, interim_tables, keyed, settled
-from sunsieve.llm.prefix_filter import SKETCH, PrefixFilter
+from sunsieve.llm.prefix_filter import SKETCH, PostingLists, Prefixes
 from sunsieve.llm.similarity import Threshold
 
 _PLACE = "struct(doc, tag, number)"
@@ -35,7 +35,9 @@ _KEPT_TEXT = """
 """
 
 
-def remove_similar_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+def remove_similar_lines(
+    docs: DataFrame, similarity: float = 0.8, capacity: int = 1 << 17
+) -> DataFrame:
     """Remove each line whose set of words reaches ``similarity`` with that of an earlier line.
 
     Lines end at line feeds. They are ordered by ``doc_id`` and then by their number, and different
@@ -44,20 +46,22 @@ def remove_similar_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     A line without words stays, a null text stays null, and rows that repeat both id and text are
     one document, so all keep the same lines.
 
-    Adds ``removed_lines`` (their numbers from 0, ascending) and ``kept_text``.
+    Adds ``removed_lines`` (their numbers from 0, ascending) and ``kept_text``. ``capacity`` is the
+    number of postings that a task filters at a time, and does not change the result.
     """
     with interim_tables(docs.sparkSession) as hold:
-        removed = settled(_removals(keyed(docs), Threshold.of(similarity), hold), "removed-lines")
+        removed = _removals(keyed(docs), Threshold.of(similarity), capacity, hold)
+        removed = settled(removed, "removed-lines")
     marked = attach(
         docs, removed, lambda found: {"removed_lines": F.coalesce(found["numbers"], F.array())}
     )
     return marked.withColumn("kept_text", F.expr(_KEPT_TEXT))
 
 
-def _removals(texts: DataFrame, threshold: Threshold, hold: Settle) -> DataFrame:
+def _removals(texts: DataFrame, threshold: Threshold, capacity: int, hold: Settle) -> DataFrame:
     """By document key, the ``numbers`` of the lines that repeat or match an earlier one."""
     # The largest shuffle comes first, while nothing else takes up disk.
-    postings = hold(_contested_postings(texts, threshold), "postings")
+    postings = hold(_contested_postings(texts.drop("tag"), threshold, capacity), "postings")
 
     schema = "doc long, tag long, number int, line long, check long"
     lines = hold(map_texts(texts, prefix_filter.fingerprints, schema), "lines")
@@ -105,20 +109,33 @@ def _near_matches(
     return easy.union(verified(_candidates(unsettled, listed, threshold)))
 
 
-def _contested_postings(texts: DataFrame, threshold: Threshold) -> DataFrame:
+def _contested_postings(texts: DataFrame, threshold: Threshold, capacity: int) -> DataFrame:
     """The prefix postings that the filters cannot clear, each with its best earlier ``partner``."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        return prefix_filter.word_counts(portion["text"] for portion in in_portions(batches))
-
-    counts = sum_over_tasks(texts.select("text"), count, prefix_filter.word_counts([]))
-    sieve = PrefixFilter(threshold, counts)
-    packs = map_texts(texts, sieve.postings, prefix_filter.PACK_SCHEMA, _POSTING_PORTION_BYTES)
+    prefixes = Prefixes(threshold, _counted(texts.select("text"), prefix_filter.word_cells))
+    lists = PostingLists(threshold, _counted(texts, prefixes.token_cells), capacity)
+    packs = map_texts(
+        texts,
+        lambda batch: lists.deal(prefixes.postings(batch)),
+        prefix_filter.PACK_SCHEMA,
+        _POSTING_PORTION_BYTES,
+    )
     return packs.groupBy("bucket").applyInArrow(
-        lambda table: sieve.contested(table), prefix_filter.CONTESTED_SCHEMA
+        lambda table: lists.contested(table), prefix_filter.CONTESTED_SCHEMA
     )
 
 
+def _counted(texts: DataFrame, cells_of: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+    """How often each cell occurs in the whole corpus."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+        counts = np.zeros(prefix_filter.CELLS, np.int64)
+        for portion in in_portions(batches):
+            np.add.at(counts, cells_of(portion), 1)
+        return counts
+
+    return sum_over_tasks(texts, count, count([]))
+
+
 def _candidates(later: DataFrame, earlier: DataFrame, threshold: Threshold) -> DataFrame:
     """All pairs of a ``line`` and an earlier ``partner`` whose postings pass the filters."""
     flips = " + ".join(f"bit_count(x.{name} ^ y.{name})" for name in SKETCH)

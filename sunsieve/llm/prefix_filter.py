@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,12 +39,14 @@ PACK_SCHEMA = ", ".join(
 _KEPT = ["token", "line", "size", "position", *SKETCH]
 CONTESTED_SCHEMA = ", ".join(f"{name} long" for name in (*_KEPT, "partner", "distance"))
 
-_COUNT_CELLS = 1 << 20
+# Counts are kept by hash cell. What shares a cell only seems more frequent than it is.
+CELLS = 1 << 20
 # A token is a word's hash with its frequency class in the top byte, so tokens sort by rarity.
 _CLASS_SHIFT, _CLASSES_PER_DOUBLING = 56, 4
-_POSTINGS_PER_BUCKET = 1 << 17
-_LONGEST_LIST = 1 << 12
 _PAIRS_AT_ONCE = 1 << 18
+# In a list longer than this, each posting first looks for a partner among a few others.
+_CROWDED, _FEW = 1 << 12, 32
+_NONE = np.iinfo(np.int64).max
 # Lines of more words fill the usual sketch, and get a wide one as well.
 _WIDE_FROM, _WIDE_LONGS = 128, 64
 
@@ -73,12 +75,9 @@ class _Lines:
         return self.hashes[distinct], offsets_of(list_sums(distinct, self.offsets))
 
 
-def word_counts(columns: Iterable[pa.Array]) -> np.ndarray:
-    """Occurrences by hash cell. Words that share a cell only seem more frequent than they are."""
-    counts = np.zeros(_COUNT_CELLS, np.int64)
-    for texts in columns:
-        np.add.at(counts, scaled(split_words(texts, lower=True).hashes(), _COUNT_CELLS), 1)
-    return counts
+def word_cells(batch: pa.RecordBatch) -> np.ndarray:
+    """The cell of every word."""
+    return scaled(split_words(batch["text"], lower=True).hashes(), CELLS)
 
 
 def fingerprints(batch: pa.RecordBatch) -> Columns:
@@ -115,114 +114,159 @@ def verify(batch: pa.RecordBatch, threshold: Threshold) -> Columns:
     return {name: batch[name].filter(matched) for name in ("line", "place")}
 
 
-class PrefixFilter:
-    """Deals the prefixes of all lines into buckets of bounded size, and filters within each."""
+class Prefixes:
+    """Orders the words of lines by their ``counts`` in the corpus, and takes the rarest."""
 
     def __init__(self, threshold: Threshold, counts: np.ndarray) -> None:
         self.threshold = threshold
-        self.classes = (np.log2(counts + 1) * _CLASSES_PER_DOUBLING).astype(np.uint8)
-        words = int(counts.sum())
-        postings = max(words - threshold.least_partner(words), words // 8)
-        self.buckets = 1 + postings // _POSTINGS_PER_BUCKET
+        self._classes = (np.log2(counts + 1) * _CLASSES_PER_DOUBLING).astype(np.uint8)
 
-    def postings(self, batch: pa.RecordBatch) -> Columns:
+    def token_cells(self, batch: pa.RecordBatch) -> np.ndarray:
+        """The cell of every posting's token."""
+        _, hashes, offsets, owner, position = self._cut(batch)
+        return scaled(mix(self._tokens(hashes[offsets[owner] + position])), CELLS)
+
+    def postings(self, batch: pa.RecordBatch) -> dict[str, np.ndarray]:
         """One entry for each prefix token of each distinct line of the portion."""
+        lines, hashes, offsets, owner, position = self._cut(batch)
+        sketches = parity_sketches(hashes, offsets, len(SKETCH))
+        return {
+            "token": self._tokens(hashes[offsets[owner] + position]).view(np.int64),
+            "line": list_sums(hashes, offsets)[owner].view(np.int64),
+            "doc": batch["doc"].to_numpy()[lines.row][owner],
+            **{name: column[owner] for name, column in zip(SKETCH, sketches.T)},
+            "number": lines.number[owner],
+            "size": np.diff(offsets)[owner].astype(np.int32),
+            "position": position.astype(np.int32),
+        }
+
+    def _cut(self, batch: pa.RecordBatch) -> tuple:
+        """The lines, their sorted sets and offsets, and the line and position of each posting."""
         lines = _Lines.of(batch["text"])
-        codes, hashes = pd.factorize(lines.hashes)
-        rarity = self.classes[scaled(hashes, _COUNT_CELLS)].astype(np.uint64)
-        tokens = rarity << _CLASS_SHIFT | hashes >> (64 - _CLASS_SHIFT)
-        by_rarity = np.argsort(tokens)
+        codes, distinct = pd.factorize(lines.hashes)
+        by_rarity = np.argsort(self._tokens(distinct))
         ordered = np.sort(owners(lines.offsets) << 32 | np.argsort(by_rarity)[codes])
         ordered = ordered[run_starts(ordered)]
         offsets = np.searchsorted(ordered, np.arange(len(lines.offsets)) << 32)
-        codes = by_rarity[ordered & 0xFFFFFFFF]
-
-        size, line = np.diff(offsets), list_sums(hashes[codes], offsets)
-        doc = batch["doc"].to_numpy()[lines.row]
-        earliest = np.lexsort((lines.number, doc))
-        earliest = earliest[first_occurrences(line[earliest])]
-        prefix = (size - self.threshold.least_partner(size) + 1)[earliest]
-        owner, position = np.repeat(earliest, prefix), ranges(0, prefix)
-        token = tokens[codes[offsets[owner] + position]]
-        sketches = parity_sketches(hashes[codes], offsets, len(SKETCH))
-        return packed(
-            scaled(_list_keys(token, line[owner]), self.buckets),
-            {
-                "token": token.view(np.int64),
-                "line": line[owner].view(np.int64),
-                "doc": doc[owner],
-                **{name: column[owner] for name, column in zip(SKETCH, sketches.T)},
-                "number": lines.number[owner],
-                "size": size[owner].astype(np.int32),
-                "position": position.astype(np.int32),
-            },
-        )
+        hashes = distinct[by_rarity][ordered & 0xFFFFFFFF]
+
+        earliest = np.lexsort((lines.number, batch["doc"].to_numpy()[lines.row]))
+        earliest = earliest[first_occurrences(list_sums(hashes, offsets)[earliest])]
+        size = np.diff(offsets)[earliest]
+        prefix = size - self.threshold.least_partner(size) + 1
+        return lines, hashes, offsets, np.repeat(earliest, prefix), ranges(0, prefix)
+
+    def _tokens(self, hashes: np.ndarray) -> np.ndarray:
+        rarity = self._classes[scaled(hashes, CELLS)].astype(np.uint64)
+        return rarity << _CLASS_SHIFT | hashes >> (64 - _CLASS_SHIFT)
+
+
+class PostingLists:
+    """Deals postings into buckets of about ``capacity``, and filters the pairs within each list.
+
+    A token whose postings, by the counted ``lengths``, would overfill a bucket gets several lists.
+    """
+
+    def __init__(self, threshold: Threshold, lengths: np.ndarray, capacity: int) -> None:
+        self._threshold = threshold
+        self._shards = (1 + lengths // capacity).astype(np.int32)
+        self._buckets = 1 + int(lengths.sum()) // capacity
+
+    def deal(self, postings: dict[str, np.ndarray]) -> Columns:
+        """One row of arrays for each bucket."""
+        return packed(scaled(self._lists(postings), self._buckets), postings)
 
     def contested(self, packs: pa.Table) -> pa.Table:
         """The postings of a bucket that pass all filters with another, or whose list is split.
 
-        ``partner`` is the earlier candidate whose sketch is nearest, at ``distance``.
+        ``partner`` is an earlier candidate whose sketch is near, at ``distance``. Two postings that
+        both have one already are not compared, which keeps a crowd of near copies cheap.
         """
         flat = {name: pc.list_flatten(packs[name]).to_numpy() for name in packs.column_names[1:]}
-        line = flat["line"].view(np.uint64)
-        lists = _list_keys(flat["token"].view(np.uint64), line)
-        axis = pd.factorize(lists)[0] << 32 | flat["size"]
-        order = np.argsort(flat["doc"])
-        order = order[first_occurrences((lists + line)[order])]
-        order = order[np.argsort(axis[order])]
-        flat = {name: values[order] for name, values in flat.items()}
-
-        doc, number = flat["doc"], flat["number"]
-        contested = _shards(flat["token"].view(np.uint64)) > 1
-        nearest = np.full(len(order), np.iinfo(np.int64).max)
-        for x, y, distance in self._pairs(axis[order], flat):
-            contested[x] = contested[y] = True
-            swap = (doc[x] < doc[y]) | ((doc[x] == doc[y]) & (number[x] < number[y]))
-            np.minimum.at(nearest, np.where(swap, y, x), distance << 32 | np.where(swap, x, y))
+        lists = self._lists(flat)
+        flat["axis"] = pd.factorize(lists)[0] << 32 | flat["size"]
+        order = np.lexsort((flat["number"], flat["doc"]))
+        order = order[first_occurrences((lists.view(np.int64) + flat["line"])[order])]
+        age = np.argsort(flat["axis"][order], kind="stable")
+        flat = {name: values[order[age]] for name, values in flat.items()}
+
+        contested, nearest = self._shards_of(flat["token"]) > 1, np.full(len(age), _NONE)
+        pairs, everyone = _Pairs(self._threshold, flat), np.ones(len(age), bool)
+
+        def note(found: Iterator[tuple]) -> None:
+            for x, y, distance in found:
+                contested[x] = contested[y] = True
+                later, earlier = np.where(age[x] > age[y], (x, y), (y, x))
+                np.minimum.at(nearest, later, distance << 32 | earlier)
+
+        note(pairs.glance())
+        served = nearest != _NONE
+        note(pairs.between(~served, everyone))
+        note(pairs.between(served, ~served))
 
         nearest = nearest[contested]
-        none = nearest == np.iinfo(np.int64).max
         partner = flat["line"].take(nearest & 0xFFFFFFFF, mode="clip")
         return pa.table(
             {
                 **{name: flat[name][contested].astype(np.int64) for name in _KEPT},
-                "partner": pa.array(partner, mask=none),
-                "distance": pa.array(nearest >> 32, mask=none),
+                "partner": pa.array(partner, mask=nearest == _NONE),
+                "distance": pa.array(nearest >> 32, mask=nearest == _NONE),
             }
         )
 
-    def _pairs(self, axis: np.ndarray, flat: dict[str, np.ndarray]) -> Iterable[tuple]:
-        """Pairs of postings that pass the length, positional and sketch filters, a few at a time.
-
-        Along ``axis`` postings are sorted by list and size, so the possible smaller partners of
-        each form a range.
-        """
-        size, rest = flat["size"].astype(np.int64), flat["size"] - flat["position"]
-        largest = self.threshold.largest_partner(size, rest.astype(np.int64))
-        indexed = np.flatnonzero(largest >= size)
-        origin = axis - size
-        low = np.searchsorted(axis[indexed], origin + self.threshold.least_partner(size))
-        high = np.searchsorted(axis[indexed], origin + np.minimum(largest, size), "right")
-        high = np.minimum(high, np.searchsorted(indexed, np.arange(len(axis))))
+    def _shards_of(self, tokens: np.ndarray) -> np.ndarray:
+        return self._shards[scaled(mix(tokens), CELLS)]
+
+    def _lists(self, postings: dict[str, np.ndarray]) -> np.ndarray:
+        shard = postings["line"] % self._shards_of(postings["token"])
+        return mix(mix(postings["token"]) + shard.view(np.uint64))
+
+
+class _Pairs:
+    """Pairs of postings that pass the length, positional and sketch filters, a few at a time.
+
+    Along ``axis`` the postings are sorted by list and size, so the possible smaller partners of
+    each form a range.
+    """
+
+    def __init__(self, threshold: Threshold, postings: dict[str, np.ndarray]) -> None:
+        self._threshold, self._axis = threshold, postings["axis"]
+        self._size = postings["size"].astype(np.int64)
+        self._largest = threshold.largest_partner(self._size, self._size - postings["position"])
+        self._sketches = [postings[name].view(np.uint64) for name in SKETCH]
+
+    def between(self, larger: np.ndarray, smaller: np.ndarray) -> Iterator[tuple]:
+        """All pairs of one of the postings marked ``larger`` and one marked ``smaller``."""
+        return self._filtered(*self._ranges(larger, smaller))
+
+    def glance(self) -> Iterator[tuple]:
+        """The pairs of each posting in a crowded list with the last few of its range."""
+        everyone = np.ones(len(self._size), bool)
+        probes, indexed, low, high = self._ranges(everyone, everyone)
+        crowded = np.bincount(self._axis >> 32)[self._axis >> 32] > _CROWDED
+        low = np.where(crowded, np.maximum(high - _FEW, low), high)
+        return self._filtered(probes, indexed, low, high)
+
+    def _ranges(self, larger: np.ndarray, smaller: np.ndarray) -> tuple[np.ndarray, ...]:
+        probes = np.flatnonzero(larger)
+        indexed = np.flatnonzero(smaller & (self._largest >= self._size))
+        size, axis = self._size[probes], self._axis[indexed]
+        origin = self._axis[probes] - size
+        low = np.searchsorted(axis, origin + self._threshold.least_partner(size))
+        high = np.searchsorted(axis, origin + np.minimum(self._largest[probes], size), "right")
+        return probes, indexed, low, np.minimum(high, np.searchsorted(indexed, probes))
+
+    def _filtered(
+        self, probes: np.ndarray, indexed: np.ndarray, low: np.ndarray, high: np.ndarray
+    ) -> Iterator[tuple]:
         counts = np.maximum(high - low, 0)
-        sketches = [flat[name].view(np.uint64) for name in SKETCH]
         for start, stop in portions(offsets_of(counts), _PAIRS_AT_ONCE):
-            x = np.repeat(np.arange(start, stop), counts[start:stop])
+            x = np.repeat(probes[start:stop], counts[start:stop])
             y = indexed[ranges(low[start:stop], counts[start:stop])]
             distance = np.zeros(len(x), np.int64)
-            possible = size[x] <= largest[y]
-            for sketch in sketches:
+            possible = self._size[x] <= self._largest[y]
+            for sketch in self._sketches:
                 x, y = x[possible], y[possible]
                 distance = distance[possible] + np.bitwise_count(sketch[x] ^ sketch[y])
-                possible = self.threshold.allows(distance, size[x], size[y])
+                possible = self._threshold.allows(distance, self._size[x], self._size[y])
             yield x[possible], y[possible], distance[possible]
-
-
-def _shards(tokens: np.ndarray) -> np.ndarray:
-    """Into how many lists the postings of each token are split, judging by its frequency."""
-    occurrences = np.exp2(np.arange(256) / _CLASSES_PER_DOUBLING)
-    return np.ceil(occurrences / _LONGEST_LIST).astype(np.uint64)[tokens >> _CLASS_SHIFT]
-
-
-def _list_keys(tokens: np.ndarray, lines: np.ndarray) -> np.ndarray:
-    return mix(mix(tokens) + lines % _shards(tokens))

@@ -8,10 +8,11 @@ from fractions import Fraction
 from sunsieve import files, workspace
 from sunsieve.llm.line_dedup import remove_similar_lines
 from tests.llm.corpora import ODD_ROWS, by_document, documents, edited, made_up_words, words_of
+from tests.support import tuples
 
 
 def made_up_rows() -> list[tuple]:
-    """Edited lines of all lengths, and so many lines of a few words that their lists are split."""
+    """Edited lines of all lengths, and many lines of the same few words."""
     chance, lines = random.Random(2), [""] * 30
     for length in (1, 2, 4, 5, 6, 9, 10, 15, 20, 45, 130, 700):
         for _ in range(4):
@@ -49,11 +50,12 @@ def brute_force(rows: list[tuple], similarity: float) -> dict:
 def test_removed_lines_equal_those_of_all_pairs(spark, side_by_side):
     rows = made_up_rows() + ODD_ROWS
 
-    def check(similarity: float) -> None:
-        result = remove_similar_lines(documents(spark, rows), similarity)
+    def check(case: tuple[float, int]) -> None:
+        similarity, capacity = case
+        result = remove_similar_lines(documents(spark, rows), similarity, capacity)
         assert by_document(result, "removed_lines", "kept_text") == brute_force(rows, similarity)
 
-    side_by_side(check, [0.5, 0.8, 0.9, 1.0])
+    side_by_side(check, [(0.5, 10_000), (0.8, 10_000), (0.8, 40), (0.9, 100), (1.0, 10_000)])
 
 
 def test_a_removed_line_still_removes_later_ones_and_no_interim_table_stays(spark):
@@ -63,3 +65,13 @@ def test_a_removed_line_still_removes_later_ones_and_no_interim_table_stays(spar
     found = by_document(remove_similar_lines(documents(spark, rows)), "kept_text")
     assert files.glob(spark, interim) == before
     assert [found[row] for row in rows] == [("a b c d",), ("",), ("a b c\n",)]
+
+
+def test_a_crowd_of_near_copies_leaves_its_first_line_and_those_that_differ_more(spark):
+    footer = "this page was last changed by one of our editors on day"
+    lines = [f"{footer} {number}" for number in range(30_000)]
+    lines[20_000] = f"{footer} x y z"
+    # Matches only the line before it.
+    lines[20_001] = f"{footer} x y z and more"
+    result = remove_similar_lines(documents(spark, list(enumerate(lines))), capacity=20_000)
+    assert tuples(result.where("kept_text <> ''"), "doc_id") == [(0,), (20_000,)]
