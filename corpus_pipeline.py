@@ -1,7 +1,12 @@
 """From raw documents to token ids: filter by language, deduplicate, decontaminate and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. All
-but the last return the rows that they keep, with the columns that they were given.
+but the last return the rows that they keep, with the columns that they were given, whatever their
+names; the last replaces those named like its results.
+
+Null and empty texts go in the first stage. Given to a later one they pass, as they repeat and hold
+nothing, and get no tokens. A null id counts as the greatest, and a row that was delivered twice
+leaves the Jaccard join once. Texts of any length are processed whole, and no rows give no rows.
 """
 
 from __future__ import annotations

@@ -4,6 +4,8 @@ Both sides are reduced to templates (:mod:`sunsieve.llm.question_templates`) and
 hashes of their windows. Windows that line up with an item in the same way form an alignment. It
 counts if its slots are consistent: what is one value in the item is one value in the document, and
 different names stay different.
+
+Null ids, long texts, repeated rows, empty tables and clashing columns: see :mod:`sunsieve.llm`.
 """
 
 from __future__ import annotations

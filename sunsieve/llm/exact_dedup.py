@@ -3,6 +3,8 @@
 Texts are cut into blocks of a fixed size. Sorting all blocks gives equal ones, and only those, the
 same integer name. Adjacent names are then paired and named in the same way, level by level, until
 one name is left of each text. No row is larger than a block, however long the text.
+
+Null ids, long texts, repeated rows, empty tables and clashing columns: see :mod:`sunsieve.llm`.
 """
 
 from __future__ import annotations

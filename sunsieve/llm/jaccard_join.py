@@ -7,6 +7,8 @@
 4. Candidates that pass a size and a sketch filter are verified on their real shingles.
 
 Hashes only propose pairs. A collision of 64-bit hashes cannot create a link.
+
+Null ids, long texts, repeated rows, empty tables and clashing columns: see :mod:`sunsieve.llm`.
 """
 
 from __future__ import annotations

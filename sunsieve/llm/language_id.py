@@ -1,4 +1,7 @@
-"""Tell a text's language by which language's sample lets Zstandard compress it best."""
+"""Tell a text's language by which language's sample lets Zstandard compress it best.
+
+Null ids, long texts, repeated rows, empty tables and clashing columns: see :mod:`sunsieve.llm`.
+"""
 
 from __future__ import annotations
 

@@ -7,6 +7,8 @@ one end token for each text. The *base* model gives a token seen c times among N
 The full model (:mod:`sunsieve.llm.maxent`) predicts the token's slot from the words before it, and
 the tokens of a slot divide its probability as in the base model. The counts of all tokens stay in a
 table. Only those of a bounded number of frequent ones travel to the tasks; the rest are joined.
+
+Null ids, long texts, repeated rows, empty tables and clashing columns: see :mod:`sunsieve.llm`.
 """
 
 from __future__ import annotations

@@ -3,6 +3,8 @@
 Each template is indexed under its words of highest IDF, with their positions. Wherever a text has
 such a word, it votes for the place at which the template would have to start. Only places on which
 enough votes agree are compared with the template and searched for its key phrases.
+
+Null ids, long texts, repeated rows, empty tables and clashing columns: see :mod:`sunsieve.llm`.
 """
 
 from __future__ import annotations

@@ -7,6 +7,8 @@ share a word in their first few (the prefix filter), early enough for the rest t
 A line needs only one earlier match to go. So each is first tried against its most promising earlier
 candidate, which settles groups of near copies in linear time. Only the lines left open are joined
 with all their candidates.
+
+Null ids, long texts, repeated rows, empty tables and clashing columns: see :mod:`sunsieve.llm`.
 """
 
 from __future__ import annotations

@@ -2,6 +2,8 @@
 
 The distinct words of a portion are joined into one text and indexed by a suffix array. A binary
 search for every piece gives the edges of the lattice, whose best paths are the words' pieces.
+
+Null ids, long texts, repeated rows, empty tables and clashing columns: see :mod:`sunsieve.llm`.
 """
 
 from __future__ import annotations

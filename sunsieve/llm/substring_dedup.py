@@ -1,4 +1,7 @@
-"""Remove passages that occur more than once in a corpus, found by hashing every window of words."""
+"""Remove passages that occur more than once in a corpus, found by hashing every window of words.
+
+Null ids, long texts, repeated rows, empty tables and clashing columns: see :mod:`sunsieve.llm`.
+"""
 
 from __future__ import annotations
 

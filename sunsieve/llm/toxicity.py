@@ -1,4 +1,7 @@
-"""Score texts for toxicity with a convolutional classifier, and set thresholds by language."""
+"""Score texts for toxicity with a convolutional classifier, and set thresholds by language.
+
+Null ids, long texts, repeated rows, empty tables and clashing columns: see :mod:`sunsieve.llm`.
+"""
 
 from __future__ import annotations
 
