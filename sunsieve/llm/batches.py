@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunsieve.llm.arrays import as_lists, as_structs, offsets_of, portions, run_starts
+from sunsieve.llm.corpus import settled
 
 Columns = Mapping[str, np.ndarray | pa.Array]
 
@@ -101,7 +102,7 @@ def sum_over_tasks(
     schema = "start long, piece binary"
     added = rows.mapInArrow(cut, schema).repartition("start").mapInArrow(add, schema)
     total = zero.flatten()
-    for start, piece in each_piece(added.toArrow().to_batches()):
+    for start, piece in each_piece(settled(added, "sums").toArrow().to_batches()):
         total[start : start + len(piece)] = piece
     return total.reshape(zero.shape)
 
