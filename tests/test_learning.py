@@ -13,7 +13,7 @@ from sunsieve import schemas
 from sunsieve.learning import network
 from sunsieve.learning.day_profiles import cluster_profiles
 from sunsieve.learning.live_models import with_saved_model
-from sunsieve.learning.sequence_model import SequenceModel, Training
+from sunsieve.learning.sequence_model import SequenceModel, Training, with_sequences
 from sunsieve.operators.detection import detect
 from sunsieve.operators.windows import window_metrics
 from sunsieve.plans import models
@@ -218,6 +218,68 @@ def test_network_gradient_matches_finite_differences():
         assert model.gradient[position] == pytest.approx((above - below) @ slope / 2e-6, abs=1e-7)
 
 
+def plain_network(weights: np.ndarray, sequence: np.ndarray) -> float:
+    """The network's formulas for a single sequence, head by head and step by step."""
+    pieces = np.split(weights, np.cumsum([np.prod(shape) for shape in network.SHAPES.values()]))
+    of = {name: part.reshape(shape) for (name, shape), part in zip(network.SHAPES.items(), pieces)}
+
+    def normal(x: np.ndarray) -> np.ndarray:
+        return (x - x.mean(axis=1)[:, None]) / np.sqrt(x.var(axis=1)[:, None] + 1e-5)
+
+    x = sequence @ of["embedding"] + of["position"]
+    parts, heads = np.hsplit(normal(x) @ of["query_key_value"], 3 * network.HEADS), []
+    for head in range(network.HEADS):
+        query, key, value = parts[head :: network.HEADS]
+        shares = np.exp(query @ key.T / np.sqrt(key.shape[1]))
+        heads.append(shares / shares.sum(axis=1)[:, None] @ value)
+    x = x + np.hstack(heads) @ of["attended"]
+    x = x + np.maximum(normal(x) @ of["widen"], 0) @ of["narrow"]
+    last = []
+    for name, steps in (("forwards", x), ("backwards", x[::-1])):
+        hidden = cell = np.zeros(network.HIDDEN)
+        for step in steps:
+            offer, *raw = np.split(np.r_[step, hidden, 1] @ of[name], 4)
+            write, keep, show = 1 / (1 + np.exp(-np.array(raw)))
+            cell = keep * cell + write * np.tanh(offer)
+            hidden = show * np.tanh(cell)
+        last.append(hidden)
+    return (np.concatenate(last) @ of["head"]).item()
+
+
+@pytest.mark.parametrize("size", [1, 2, 9, 127])
+def test_network_gives_each_sequence_what_its_formulas_say(size):
+    chance = np.random.default_rng(size)
+    weights = chance.normal(0, 0.3, len(network.initial_weights(0)))
+    sequences = chance.random((size, network.STEPS, network.INPUTS))
+    expected = [plain_network(weights, sequence) for sequence in sequences]
+    assert network.Network(weights)(sequences)[0] == pytest.approx(expected, abs=1e-12)
+
+
+def test_both_lstm_directions_step_together_and_take_each_tanh_once(monkeypatch):
+    sizes, tanh = [], np.tanh
+
+    def counted(values: np.ndarray, **options) -> np.ndarray:
+        sizes.append(values.size)
+        return tanh(values, **options)
+
+    monkeypatch.setattr(np, "tanh", counted)
+    model = network.Network(network.initial_weights(0))
+    model(np.ones((1, network.STEPS, network.INPUTS)))[1](np.ones(1))
+    assert sizes == [2 * 4 * network.HIDDEN, 2 * network.HIDDEN] * network.STEPS
+
+
+def test_sequences_hold_the_known_past_without_a_lambda_per_step(spark):
+    slots = [(0, 1.0, 0), (1, 2.0, 1), (3, None, 3), (3, 3.0, 3), (7, 4.0, 10), (9, 5.0, 9)]
+    rows = [("north", at(15 * slot), 500.0, power, 10.0, closes) for slot, power, closes in slots]
+    columns = "site string, time timestamp, ghi double, power double, scale double, closes long"
+    given = spark.createDataFrame(rows, columns)
+    result = with_sequences(given, "site", "time", "ghi", "power", "closes")
+    steps, unknown = table(result, ["closes"])["steps"], [0, 0, 0]
+    assert steps[0] == unknown * 8 + [0.5, 0, 0]
+    assert steps[9] == [0.5, 0.2, 1] + unknown + [0.5, 0.3, 1] + unknown * 5 + [0.5, 0, 0]
+    assert result._jdf.queryExecution().optimizedPlan().toString().count("lambdafunction") == 1
+
+
 def test_sequence_model_beats_the_proportional_baseline(spark, data_dir, tmp_path):
     path = str(tmp_path / "model")
     result = table(models.sequence_model_training(spark, data_dir, save_to=path), GRID_KEY)
