@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from datetime import timedelta
 
 import numpy as np
@@ -280,6 +281,37 @@ def test_sequences_hold_the_known_past_without_a_lambda_per_step(spark):
     assert result._jdf.queryExecution().optimizedPlan().toString().count("lambdafunction") == 1
 
 
+def test_predicting_many_sequences_takes_little_memory():
+    sequences = np.ones((10_000, network.STEPS, network.INPUTS))
+    tracemalloc.start()
+    try:
+        network.predict(network.initial_weights(0), sequences)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 16e6
+
+
+def test_a_task_predicts_all_its_rows_in_small_passes(spark, monkeypatch):
+    weights = np.random.default_rng(0).normal(0, 0.1, len(network.initial_weights(0)))
+    sun, whole = np.arange(1100) / 1100, network.Network.__call__
+    sequences = sun[:, None, None] * np.ones((network.STEPS, network.INPUTS))
+    expected = 2 * sun * (1 + network.Network(weights)(sequences)[0])
+
+    def small(model: network.Network, batch: np.ndarray) -> network.Layer:
+        if len(batch) > 256:
+            raise MemoryError(f"{len(batch)} sequences in one pass")
+        return whole(model, batch)
+
+    monkeypatch.setattr(network.Network, "__call__", small)
+    steps = f"array_repeat(id / 1100, {network.STEPS * network.INPUTS}) AS steps"
+    rows = spark.range(1100, numPartitions=1).selectExpr("id", steps, "2D AS scale")
+    result = table(rows.withColumn("mw", SequenceModel(weights).power()), ["id"])
+    assert result["mw"].to_numpy() == pytest.approx(expected, abs=1e-12)
+    broken = table(rows.withColumn("mw", SequenceModel(weights * np.nan).power()), ["id"])
+    assert set(broken["mw"]) == {0}
+
+
 def test_sequence_model_beats_the_proportional_baseline(spark, data_dir, tmp_path):
     path = str(tmp_path / "model")
     result = table(models.sequence_model_training(spark, data_dir, save_to=path), GRID_KEY)
